@@ -1,0 +1,74 @@
+"""The splits that a tree may choose from, learned from the training rows.
+
+Every input column is cut into bins, numbered in one sequence across the columns. A numeric column
+has its value bins in order and then a bin for null; the categorical column has a bin per category
+and then one for the rest. Every possible split then sends one unbroken run of bins to the right.
+"""
+
+from collections.abc import Iterator
+from dataclasses import dataclass
+from typing import NamedTuple
+
+import numpy as np
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from yeartwo.functions.hashing import seeded_uniform
+from yeartwo.ml.features import FeatureSpec
+
+# Edges are exact quantiles of about this many rows, chosen by key so that row order cannot matter.
+_ROWS_FOR_EDGES = 50_000
+
+
+class Split(NamedTuple):
+    feature: str
+    threshold: float
+    missing_left: bool
+    column: int
+    right_from: int
+    right_until: int
+
+
+NO_SPLIT = Split("", 0.0, False, 0, 0, 0)
+
+
+@dataclass(frozen=True)
+class Binning:
+    spec: FeatureSpec
+    edges: list[np.ndarray]
+    categories: list[str]
+
+    @classmethod
+    def learn(
+        cls, rows: DataFrame, n_rows: int, spec: FeatureSpec, max_bins: int, max_categories: int, seed: int
+    ) -> "Binning":
+        """Categories beyond the ``max_categories`` commonest are encoded like unseen ones."""
+        levels = [k / max_bins for k in range(1, max_bins + 1)]
+        sample = rows.where(seeded_uniform(seed, "edges", spec.key) * n_rows < _ROWS_FOR_EDGES)
+        quantiles = sample.select(F.array(*[F.percentile(spec.value(name), levels) for name in spec.numeric]))
+        counts = rows.groupBy(spec.categorical).count().dropna()
+        commonest = counts.orderBy(F.desc("count"), spec.categorical).take(max_categories)
+        edges = [np.unique(values or []) for values in quantiles.first()[0]]
+        return cls(spec, edges, sorted(row[0] for row in commonest))
+
+    @property
+    def features(self) -> list[str]:
+        return [*self.spec.numeric, *map(self.spec.indicator_name, self.categories)]
+
+    @property
+    def first_bins(self) -> list[int]:
+        """Each column's first bin, and after them the number of bins."""
+        widths = [*(len(edges) + 2 for edges in self.edges), len(self.categories) + 1]
+        return np.cumsum([0, *widths]).tolist()
+
+    def splits(self) -> Iterator[Split]:
+        """Every candidate, starting with the one that sends nothing to the right."""
+        yield NO_SPLIT
+        first = self.first_bins
+        for column, (feature, edges) in enumerate(zip(self.spec.numeric, self.edges, strict=True)):
+            null_bin = first[column + 1] - 1
+            for above, edge in enumerate(edges.tolist(), first[column] + 1):
+                yield Split(feature, edge, False, column, above, null_bin + 1)
+                yield Split(feature, edge, True, column, above, null_bin)
+        for own, category in enumerate(self.categories, first[-2]):
+            yield Split(self.spec.indicator_name(category), 0.5, True, len(self.edges), own, own + 1)

@@ -1,0 +1,177 @@
+"""The training rows as cached blocks, and the sums that one scan of them yields.
+
+This is the only place where the package uses RDDs. Training scans the same compact blocks about a
+hundred times, and a tree-shaped reduction of a few fixed-size arrays is the cheapest way to do that.
+"""
+
+import pickle
+import sys
+from collections.abc import Iterable, Iterator, Sequence
+from functools import partial
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import StorageLevel, cloudpickle
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from yeartwo.functions.hashing import seeded_hash
+from yeartwo.ml.binning import Binning
+from yeartwo.session import shared_folder
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+_FEWEST_ROWS_PER_TASK = 8_000
+_MOST_ROWS_PER_TASK = 2_000_000
+_ADVANCES_PER_CHECKPOINT = 4
+
+# Gradients are held to multiples of this, which makes their sums exact in any order of addition.
+# The fitted trees therefore do not depend on how the rows are partitioned.
+_RESOLUTION = 2.0**-20
+
+
+class Shapes(NamedTuple):
+    """Consecutive trees of every model, as far as they have been grown."""
+
+    splits: np.ndarray  # [model, tree, slot, (column, right_from, right_until)]
+    depth: int
+    salts: np.ndarray  # [tree], odd multipliers that pick each tree's rows
+
+
+class Sums(NamedTuple):
+    """Sums over each tree's own sample of rows, except that ``rows`` counts them all."""
+
+    histograms: np.ndarray  # [model, tree, (gradient, hessian), slot, bin], for trees still growing
+    gradients: np.ndarray  # [model, tree, leaf], for trees that have their full shape
+    hessians: np.ndarray  # [model, tree, other tree, leaf, other tree's leaf]
+    rows: np.ndarray  # [model, tree, leaf]
+
+
+class TrainingBlocks:
+    """Each model's rows as blocks of bin numbers, with the margin that the trees so far give them."""
+
+    def __init__(self, rows: DataFrame, n_rows: int, binning: Binning, members: Sequence[Column], seed: int):
+        spec, spark = binning.spec, rows.sparkSession
+        shared_folder(spark)
+        cores = spark.sparkContext.defaultParallelism
+        tasks = max(1, min(cores, n_rows // _FEWEST_ROWS_PER_TASK), n_rows // _MOST_ROWS_PER_TASK)
+        inputs = rows.repartition(tasks, spec.key).select(
+            spec.vector(spec.numeric),
+            F.col(spec.categorical).cast("string"),
+            F.col(spec.label).cast("tinyint"),
+            seeded_hash(seed, "rows", spec.key),
+            *[member.eqNullSafe(True) for member in members],
+        )
+        to_blocks = partial(_to_blocks, binning.edges, binning.categories, binning.first_bins)
+        names = [f"_{place}" for place in range(len(inputs.columns))]
+        packed = inputs.toDF(*names).mapInArrow(to_blocks, "block binary")
+        self._held = [packed.rdd.map(lambda row: pickle.loads(row[0])).persist(StorageLevel.MEMORY_AND_DISK)]
+        self._n_bins = binning.first_bins[-1]
+        self._reduce_depth = 1 if tasks <= 64 else 2 if tasks <= 4096 else 3
+        self._advances = 0
+
+    def advance(self, trees: Shapes, values: np.ndarray) -> None:
+        """Add finished trees to the stored margins. The next scan does the work."""
+        blocks = self._held[-1].map(partial(_advanced, trees, values)).persist(StorageLevel.MEMORY_AND_DISK)
+        self._advances += 1
+        if self._advances % _ADVANCES_PER_CHECKPOINT == 0:
+            blocks.checkpoint()
+        self._held.append(blocks)
+
+    def scan(
+        self, recent: Shapes, values: np.ndarray, shaped: Shapes, growing: Sequence[Shapes], row_share: float
+    ) -> Sums:
+        """Sum the gradients that remain after the stored margins and the ``recent`` finished trees."""
+        per_task = partial(_task_sums, recent, values, shaped, growing, row_share, self._n_bins)
+        total = self._held[-1].mapPartitions(per_task).treeReduce(_add, self._reduce_depth)
+        self.release(keep=1)
+        return Sums(*total)
+
+    def release(self, keep: int = 0) -> None:
+        while len(self._held) > keep:
+            self._held.pop(0).unpersist()
+
+
+def _to_blocks(
+    edges: list[np.ndarray], categories: list[str], first_bins: list[int], batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        vectors, category, labels, draws, *members = batch.columns
+        numbers = vectors.flatten().to_numpy(zero_copy_only=False).reshape(len(batch), len(edges)).T
+        columns = [
+            np.where(np.isnan(values), len(cuts) + 1, np.searchsorted(cuts, values, "right"))
+            for values, cuts in zip(numbers, edges, strict=True)
+        ]
+        columns.append(pc.index_in(category, pa.array(categories, category.type)).fill_null(len(categories)))
+        bins = (np.array(columns) + np.array(first_bins[:-1])[:, None]).astype(np.min_scalar_type(first_bins[-1]))
+        labels, draws = labels.to_numpy(), draws.to_numpy().view(np.uint64)
+        for model, member in enumerate(members):
+            own = np.flatnonzero(member.to_numpy(zero_copy_only=False))
+            block = (model, bins.take(own, axis=1), labels[own], draws[own], np.zeros(len(own)))
+            yield pa.record_batch({"block": [pickle.dumps(block)]})
+
+
+def _route(bins: np.ndarray, splits: np.ndarray, depth: int) -> np.ndarray:
+    """The node that each row reaches at ``depth``, numbered from the left."""
+    node = np.zeros(bins.shape[1], np.uint8)
+    for level in range(depth):
+        right = np.zeros(len(node), bool)
+        for number, (column, start, stop) in enumerate(splits[2**level : 2 ** (level + 1)].tolist()):
+            if start < stop:
+                right |= (node == number) & (bins[column] >= start) & (bins[column] < stop)
+        node = node + node + right
+    return node.astype(np.intp)
+
+
+def _advanced(trees: Shapes, values: np.ndarray, block: tuple) -> tuple:
+    model, bins, labels, draws, margins = block
+    for splits, leaf_values in zip(trees.splits[model], values[model], strict=True):
+        margins = margins + leaf_values.take(_route(bins, splits, trees.depth))
+    return model, bins, labels, draws, margins
+
+
+def _task_sums(
+    recent: Shapes,
+    values: np.ndarray,
+    shaped: Shapes,
+    growing: Sequence[Shapes],
+    row_share: float,
+    n_bins: int,
+    blocks: Iterable[tuple],
+) -> Iterator[tuple]:
+    n_models, _, leaves = values.shape
+    width = max(len(group.salts) for group in [shaped, *growing])
+    sums = Sums(
+        histograms=np.zeros((n_models, width, 2, leaves, n_bins)),
+        gradients=np.zeros((n_models, width, leaves)),
+        hessians=np.zeros((n_models, width, width, leaves, leaves)),
+        rows=np.zeros((n_models, width, leaves), np.int64),
+    )
+    drawn_below = min(int(row_share * 2**64), 2**64 - 1)
+    for model, bins, labels, draws, margins in map(partial(_advanced, recent, values), blocks):
+        p = 1 / (1 + np.exp(-margins))
+        derivatives = np.rint(np.array([p - labels, p * (1 - p)]) / _RESOLUTION) * _RESOLUTION
+
+        for group in growing:
+            nodes = 2**group.depth
+            for tree, salt in enumerate(group.salts):
+                cells = (bins + _route(bins, group.splits[model, tree], group.depth) * n_bins).ravel()
+                for kind, weights in enumerate(derivatives * (draws * salt <= drawn_below)):
+                    totals = np.bincount(cells, np.tile(weights, len(bins)), nodes * n_bins)
+                    sums.histograms[model, tree, kind, nodes : 2 * nodes] += totals.reshape(nodes, n_bins)
+
+        reached = [_route(bins, splits, shaped.depth) for splits in shaped.splits[model]]
+        for tree, salt in enumerate(shaped.salts):
+            gradient, hessian = derivatives * (draws * salt <= drawn_below)
+            sums.rows[model, tree] += np.bincount(reached[tree], minlength=leaves)
+            sums.gradients[model, tree] += np.bincount(reached[tree], gradient, leaves)
+            for other in range(tree + 1):
+                shared = np.bincount(reached[tree] * leaves + reached[other], hessian, leaves * leaves)
+                sums.hessians[model, tree, other] += shared.reshape(leaves, leaves)
+    yield tuple(sums)
+
+
+def _add(left: tuple, right: tuple) -> tuple:
+    return tuple(map(np.add, left, right))
