@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yeartwo.functions.numeric import round_half_even
-from yeartwo.operators.fairness import rounded_audit
+from yeartwo.operators.fairness import formatted_audit, rounded_audit
 from yeartwo.plans.monitoring import fairness_audit, score_metrics
 from yeartwo.plans.outreach import AT_RISK_BANDS, outreach_worklist
 from yeartwo.session import new_run_folder, run_concurrently
@@ -42,6 +42,11 @@ def transparency_table(spark: SparkSession, results: str) -> DataFrame:
     return audit.withColumn("overall", overall.scalar()).select(*audit.columns, "overall.*")
 
 
+def transparency_text(spark: SparkSession, results: str) -> DataFrame:
+    """A stored audit as formatted text, in reading order."""
+    return formatted_audit(Results(spark, results).read(FAIRNESS_AUDIT)).orderBy("attribute", "group_value")
+
+
 def model_transparency(spark: SparkSession, folder: str) -> DataFrame:
     """Evaluate and audit the given score, store both as training does, and publish from those files."""
     results = Results(spark, new_run_folder(spark, "transparency"))

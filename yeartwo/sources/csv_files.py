@@ -4,6 +4,7 @@ import csv
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from yeartwo.errors import ColumnError
 from yeartwo.sources.schemas import TableSpec
@@ -51,6 +52,13 @@ def read_csv(spark: SparkSession, path: str, spec: TableSpec, multi_line: bool =
     return rows.select(*[name for name in spec.columns if name in header])
 
 
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The unparsed lines of text files, as ``line_id``, ``file_name`` and ``raw_line``."""
+    return spark.read.text(path).select(
+        F.monotonically_increasing_id().alias("line_id"), "_metadata.file_name", F.col("value").alias("raw_line")
+    )
+
+
 def _read_header(spark: SparkSession, path: str, spec: TableSpec) -> tuple[list[str], str]:
     # The line end is stated to the parser because, left to detect it, the parser also rewrites
     # the line breaks inside quoted text.

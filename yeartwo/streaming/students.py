@@ -48,9 +48,14 @@ def track_risk_scores(feed: Feed, output: str, students: DataFrame, ensemble: Tr
     return feed.start(each_batch(measures, store), output, _LIVE_SCORES.name)
 
 
-def track_student_updates(feed: Feed, dimension: StudentDimension) -> StreamingQuery:
-    """Merge each batch of the registrar's changes into the dimension. Names in the feed are never read."""
-    return feed.start(each_batch(feed.read(NAMELESS_UPDATES), dimension.merge), dimension.folder, "student_updates")
+def track_student_updates(feed: Feed, output: str, students: DataFrame) -> StreamingQuery:
+    """Merge each batch of the registrar's changes into a dimension that starts from ``students``.
+
+    Names in the feed are never read.
+    """
+    dimension = StudentDimension(feed.spark, output)
+    dimension.start_from(students)
+    return feed.start(each_batch(feed.read(NAMELESS_UPDATES), dimension.merge), output, NAMELESS_UPDATES.name)
 
 
 def stream_risk_scores(spark: SparkSession, folder: str) -> DataFrame:
@@ -65,7 +70,6 @@ def stream_risk_scores(spark: SparkSession, folder: str) -> DataFrame:
 def stream_student_updates(spark: SparkSession, folder: str) -> DataFrame:
     """Stream a folder's updates into a dimension that starts from its students, and return that."""
     tables, run = Tables(spark, folder), new_run_folder(spark, "students")
-    dimension = StudentDimension(spark, run)
-    dimension.start_from(tables.students)
-    backfill(tables.updates, files.join(run, "feed"), partial(track_student_updates, dimension=dimension))
-    return dimension.read()
+    job = partial(track_student_updates, output=run, students=tables.students)
+    backfill(tables.updates, files.join(run, "feed"), job)
+    return StudentDimension(spark, run).read()
