@@ -46,6 +46,7 @@ class Sums(NamedTuple):
     histograms: np.ndarray  # [model, tree, (gradient, hessian), slot, bin], for trees still growing
     gradients: np.ndarray  # [model, tree, leaf], for trees that have their full shape
     hessians: np.ndarray  # [model, tree, other tree, leaf, other tree's leaf]
+    hessian_slopes: np.ndarray  # [model, tree, leaf]
     rows: np.ndarray  # [model, tree, leaf]
 
 
@@ -147,26 +148,29 @@ def _task_sums(
         histograms=np.zeros((n_models, width, 2, leaves, n_bins)),
         gradients=np.zeros((n_models, width, leaves)),
         hessians=np.zeros((n_models, width, width, leaves, leaves)),
+        hessian_slopes=np.zeros((n_models, width, leaves)),
         rows=np.zeros((n_models, width, leaves), np.int64),
     )
     drawn_below = min(int(row_share * 2**64), 2**64 - 1)
     for model, bins, labels, draws, margins in map(partial(_advanced, recent, values), blocks):
         p = 1 / (1 + np.exp(-margins))
-        derivatives = np.rint(np.array([p - labels, p * (1 - p)]) / _RESOLUTION) * _RESOLUTION
+        derivatives = np.array([p - labels, p * (1 - p), p * (1 - p) * (1 - 2 * p)])
+        derivatives = np.rint(derivatives / _RESOLUTION) * _RESOLUTION
 
         for group in growing:
             nodes = 2**group.depth
             for tree, salt in enumerate(group.salts):
                 cells = (bins + _route(bins, group.splits[model, tree], group.depth) * n_bins).ravel()
-                for kind, weights in enumerate(derivatives * (draws * salt <= drawn_below)):
+                for kind, weights in enumerate(derivatives[:2] * (draws * salt <= drawn_below)):
                     totals = np.bincount(cells, np.tile(weights, len(bins)), nodes * n_bins)
                     sums.histograms[model, tree, kind, nodes : 2 * nodes] += totals.reshape(nodes, n_bins)
 
         reached = [_route(bins, splits, shaped.depth) for splits in shaped.splits[model]]
         for tree, salt in enumerate(shaped.salts):
-            gradient, hessian = derivatives * (draws * salt <= drawn_below)
+            gradient, hessian, slope = derivatives * (draws * salt <= drawn_below)
             sums.rows[model, tree] += np.bincount(reached[tree], minlength=leaves)
             sums.gradients[model, tree] += np.bincount(reached[tree], gradient, leaves)
+            sums.hessian_slopes[model, tree] += np.bincount(reached[tree], slope, leaves)
             for other in range(tree + 1):
                 shared = np.bincount(reached[tree] * leaves + reached[other], hessian, leaves * leaves)
                 sums.hessians[model, tree, other] += shared.reshape(leaves, leaves)

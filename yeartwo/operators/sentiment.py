@@ -5,6 +5,8 @@ joined again for the three words before them, and summed per comment. All of tha
 task that reads the text; only one narrow row per comment is shuffled.
 """
 
+import re
+import string
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -12,12 +14,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from yeartwo.functions.numeric import round_half_away, whole_units
+from yeartwo.operators.sizing import broadcast_if_small
 
 SCORE_DIGITS = 4
 NEGATIVE_BELOW = -0.1
 
-# A run without ASCII white space, less the ASCII punctuation at its two ends.
-WORD = r"[^\s\p{Punct}](?:\S*[^\s\p{Punct}])?"
+# A word is a run without ASCII white space, less the ASCII punctuation at its two ends. The
+# characters are listed because Java matches a list five times faster than a union of named classes.
+_WORD_END = f"[^{re.escape(string.whitespace + string.punctuation)}]"
+WORD = rf"{_WORD_END}(?:\S*{_WORD_END})?"
 
 
 @dataclass(frozen=True)
@@ -64,6 +69,7 @@ def score_comments(
 
     Rows with the same key must have the same text. A comment without a word of feeling scores 0.
     """
+    cues = broadcast_if_small(cues)
     words = _words_in_context(comments, key, text, rules)
     for back in range(len(rules.booster_by_distance) + 1):
         at_distance = cues.toDF(*[f"_{column}_{back}" for column in cues.columns])

@@ -91,7 +91,7 @@ _FACES = "|".join(map(re.escape, EMOTICONS))
 
 FULL_RULES = replace(
     BASIC_RULES,
-    word_pattern=rf"(?i:{_PHRASES}|(?<!\S)(?:{_FACES}))(?=\p{{Punct}}*+(?!\S))|{WORD}",
+    word_pattern=rf"(?=\S)(?i:{_PHRASES}|(?<!\S)(?:{_FACES}))(?=\p{{Punct}}*+(?!\S))|{WORD}",
     capital_boosters=BASIC_RULES.capitals,
     question_emphasis=(0.0, 0.0, 0.36, 0.54, 0.96),
 )
@@ -101,7 +101,8 @@ def score_comments_fully(comments: DataFrame, key: Sequence[str], text: str, lex
     """As ``score_comments``, under the complete rules."""
     tidy = F.replace(text, F.lit("’"), F.lit("'"))
     tidy = F.regexp_replace(tidy, f"({_EMOJI}){_EMOJI_STYLING}*", " $1 ")
-    tidy = F.regexp_replace(tidy, r"\s\s+|[\t-\r]", " ")
+    is_ascii = F.octet_length(text) == F.length(text)
+    tidy = F.regexp_replace(F.when(is_ascii, F.col(text)).otherwise(tidy), r"\s+", " ")
     return score_comments(comments.withColumn(text, tidy), key, text, full_cues(lexicon), FULL_RULES)
 
 

@@ -1,11 +1,14 @@
 """Decisions that depend on how large a table is."""
 
 from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 
 from yeartwo.errors import YearTwoError
 
 _BYTES_WORTH_A_TASK = 256 * 1024
 _BYTES_PER_SCAN_TASK = 128 * 1024 * 1024
+_BROADCAST_BYTES = 8 * 1024 * 1024
+_BROADCAST_ROWS = 500_000
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -30,6 +33,16 @@ def spread(rows: DataFrame, bytes_worth_a_task: int = _BYTES_WORTH_A_TASK) -> Da
     return rows.repartition(tasks) if is_small and len(rows.inputFiles()) < tasks else rows
 
 
+def broadcast_if_small(words: DataFrame) -> DataFrame:
+    """Mark a word list for broadcast if it is small; a larger one is left to a shuffle join.
+
+    Spark's estimate of a derived table can be far too high, and it would find out only after it had
+    shuffled the other side. So a list that looks large is counted.
+    """
+    is_small = estimated_bytes(words) <= _BROADCAST_BYTES or words.count() <= _BROADCAST_ROWS
+    return F.broadcast(words) if is_small else words
+
+
 def collect_bounded(rows: DataFrame, max_rows: int, what: str) -> list[Row]:
     """Collect a table that is meant to be small, and fail rather than exhaust memory if it is not."""
     collected = rows.take(max_rows + 1)
