@@ -110,7 +110,7 @@ def pairwise_auc(labels: Sequence[int], scores: Sequence[float]) -> float | None
 def executed_plan(rows: DataFrame) -> str:
     """The physical plan that adaptive execution settled on."""
     rows.collect()
-    return rows._jdf.queryExecution().executedPlan().toString()
+    return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
 few_examples = settings(

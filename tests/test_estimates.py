@@ -80,6 +80,7 @@ def test_roc_area_with_clustered_scores_a_rare_class_and_one_class(spark):
         "returners": [(1, 0.2), (1, 0.9)],
         "leavers": [(0, 0.2)],
     }
-    rows = local_table(spark, [(g, *pair) for g, pairs in groups.items() for pair in pairs], "g string, y int, p double")
-    areas = {row.g: row.roc_auc for row in estimated_roc_area(rows, "y", "p", ["g"]).collect()}
-    assert areas == pytest.approx({g: pairwise_auc(*zip(*pairs, strict=True)) for g, pairs in groups.items()}, abs=0.005)
+    data = [(group, *pair) for group, pairs in groups.items() for pair in pairs]
+    estimates = estimated_roc_area(local_table(spark, data, "g string, y int, p double"), "y", "p", ["g"])
+    exact = {group: pairwise_auc(*zip(*pairs, strict=True)) for group, pairs in groups.items()}
+    assert {row.g: row.roc_auc for row in estimates.collect()} == pytest.approx(exact, abs=0.005)

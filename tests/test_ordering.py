@@ -12,7 +12,8 @@ from tests.support import column, few_examples, pairwise_auc, sorted_rows
 from yeartwo.operators.distributions import describe, histogram
 from yeartwo.operators.evaluation import binary_metrics
 from yeartwo.operators.fairness import audit
-from yeartwo.operators.ordering import latest_per_key, running_totals, top_k, with_tile
+from yeartwo.operators.ordering import running_totals, top_k, with_tile
+from yeartwo.sources.keyed_table import latest_per_key
 from yeartwo.sources.literals import local_table
 
 pytestmark = pytest.mark.usefixtures("as_if_large")

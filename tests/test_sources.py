@@ -35,6 +35,14 @@ def test_any_text_survives_csv_and_a_second_write_replaces_the_first(spark, tmp_
     assert sorted_rows(read_csv(spark, str(tmp_path), NOTES)) == sorted_rows(rows)
 
 
+def test_files_that_no_run_wrote_are_never_replaced(spark, tmp_path):
+    (tmp_path / "thesis.txt").write_text("the only copy")
+    for path in (tmp_path, tmp_path / "thesis.txt"):
+        with pytest.raises(YearTwoError, match="Refusing to replace"):
+            write_csv(spark.range(1), str(path))
+    assert (tmp_path / "thesis.txt").read_text() == "the only copy"
+
+
 def test_columns_bind_by_name_in_a_spreadsheet_export(spark, tmp_path):
     (tmp_path / "a.csv").write_bytes('\ufeffid,extra,"head"\r\n1,x,"p\r\nq\nr"\r\n2,y,z\r\n'.encode())
     assert sorted_rows(read_csv(spark, str(tmp_path), NOTES)) == [("p\r\nq\nr", 1), ("z", 2)]
@@ -71,9 +79,8 @@ def test_personal_names_are_never_read(spark, odd):
 
 
 def test_keyed_table_upserts_and_ignores_unfinished_writes(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), COUNTS, ["k"])
-    assert not table.exists() and table.read().isEmpty()
-    table.create(local_table(spark, [("a", 1), ("b", 1)], COUNTS.ddl))
+    assert KeyedTable(spark, str(tmp_path), COUNTS, ["k"]).read().isEmpty()
+    table = KeyedTable(spark, str(tmp_path), COUNTS, ["k"], base=local_table(spark, [("a", 1), ("b", 1)], COUNTS.ddl))
     for n in range(2, 13):
         table.upsert(local_table(spark, [("b", n), ("c", -n)], COUNTS.ddl), f"set-{n}")
     assert sorted_rows(table.read()) == [("a", 1), ("b", 12), ("c", -12)]

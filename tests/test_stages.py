@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from tests import odd_rows
-from tests.support import assert_same_rows, duck, pairwise_auc, read_result, sorted_rows, write_tables
+from tests.support import assert_same_rows, duck, read_result, sorted_rows, write_tables
 from yeartwo.cli import main
 from yeartwo.errors import MissingInputError, YearTwoError
 from yeartwo.jobs import export, publish, reports, text, train
@@ -103,7 +103,8 @@ def test_an_export_leaves_out_the_columns_of_an_absent_result(spark, odd, tmp_pa
 def test_plans_can_use_the_stored_results(spark, small, refreshed):
     scores = read_result(f"{refreshed.results}/risk_scores")
     folders = (spark, refreshed.warehouse, refreshed.results)
-    assert {row.risk_band: row.n for row in risk.risk_band_lift(*folders).collect()} == dict(scores.risk_band.value_counts())
+    sizes = {row.risk_band: row.n for row in risk.risk_band_lift(*folders).collect()}
+    assert sizes == dict(scores.risk_band.value_counts())
     assert outreach.outreach_kpis(*folders, cohorts=[], bands=[]).first().students_flagged == len(scores)
     assert_same_rows(sentiment.voice_of_student(*folders), duck(small, VOICE_OF_STUDENT))
     assert {row.overall_n for row in publish.transparency_table(spark, refreshed.results).collect()} == {
@@ -166,7 +167,8 @@ def test_a_full_refresh_of_odd_rows(spark, odd):
     exact = "student_id, cohort_year, college, mean_term_gpa, returned_year_2, n_evals, mean_sentiment"
     expected = duck(odd, f"SELECT {exact} FROM ({STUDENT_VIEW}) LEFT JOIN ({STUDENT_SENTIMENT}) USING (student_id)")
     assert_same_rows(digest.select(*expected.column_names), expected)
-    assert all(abs(row.retention_probability + row.risk_score - 1) < 1.1e-4 and row.risk_band for row in digest.collect())
+    for row in digest.collect():
+        assert abs(row.retention_probability + row.risk_score - 1) < 1.1e-4 and row.risk_band
 
 
 def test_a_rejected_load_ends_the_refresh_with_no_rows(spark, tmp_path):

@@ -34,7 +34,7 @@ _STREAMS = {
     "risk-scores": lambda feed, output, tables: students.track_risk_scores(
         feed, output, tables.students, TreeEnsemble.from_table(tables.model_nodes)
     ),
-    "student-updates": lambda feed, output, tables: students.track_student_updates(feed, output, tables.students),
+    "student-updates": lambda feed, output, tables: students.track_student_updates(feed, output),
 }
 
 
@@ -130,10 +130,11 @@ def _parse_lines(spark: SparkSession, args: Namespace) -> None:
 
 
 def _merge_updates(spark: SparkSession, args: Namespace) -> None:
-    """Upsert a folder's student updates into a stored dimension."""
-    updates.merge_student_updates(spark, args.folder, args.dimension)
+    """Upsert a CSV file or folder of the registrar's changes into the warehouse's student dimension."""
+    warehouse = Warehouse(spark, args.warehouse)
+    updates.merge_updates(warehouse, read_csv(spark, args.updates, updates.NAMELESS_UPDATES))
     if args.compact:
-        updates.StudentDimension(spark, args.dimension).table.compact()
+        warehouse.current_students().compact()
 
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
@@ -184,7 +185,7 @@ def build_parser() -> ArgumentParser:
     sub = command("transparency", _transparency, "results", may_write=True)
     sub.add_argument("--as-text", action="store_true", help="format the figures, with a dash for none")
     command("parse-lines", _parse_lines, "files", "output")
-    sub = command("merge-updates", _merge_updates, "folder", "dimension")
+    sub = command("merge-updates", _merge_updates, "updates", "warehouse")
     sub.add_argument("--compact", action="store_true", help="fold all changes into a new snapshot afterwards")
     sub = command("stream", _stream, "job", "feed", "output")
     sub.add_argument("--tables", help="folder with the job's static tables: students, lexicon or model nodes")

@@ -25,7 +25,7 @@ def advisor_outreach_list(
     colleges: Sequence[str] = (),
 ) -> DataFrame:
     """Write the worklist as CSV, highest risk first, and return it. The choices are ``outreach_worklist``'s."""
-    worklist = outreach_worklist(spark, folder, results, cohorts, bands, colleges).orderBy("row_rank")
+    worklist = outreach_worklist(spark, folder, results, cohorts, bands, colleges)
     return Results(spark, output or new_run_folder(spark, "outreach")).publish(OUTREACH_LIST, worklist)
 
 

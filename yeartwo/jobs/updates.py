@@ -1,70 +1,58 @@
-"""Keeping the student dimension current from the registrar's changes, without rebuilding it."""
+"""Keeping the warehouse's student dimension current from the registrar's changes, without rebuilding it.
+
+Which update wins follows from the updates themselves, so they may come late, twice or out of order.
+No personal name is stored, not even with the updates that are set aside.
+"""
 
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from yeartwo.errors import MissingInputError
-from yeartwo.operators.ordering import latest_per_key
 from yeartwo.session import new_run_folder, run_concurrently
 from yeartwo.sources import files
-from yeartwo.sources.keyed_table import KeyedTable
-from yeartwo.sources.schemas import DIM_STUDENT, PERSONAL_NAMES, STUDENT_UPDATES, TableSpec
+from yeartwo.sources.keyed_table import latest_per_key
+from yeartwo.sources.schemas import DIM_STUDENT, PERSONAL_NAMES, RECENCY, STUDENT_UPDATES, TableSpec
 from yeartwo.sources.tables import Tables
+from yeartwo.sources.warehouse import Warehouse, write_table
 
 NAMELESS_UPDATES = STUDENT_UPDATES.without(*PERSONAL_NAMES)
-_RECENCY = ("changed_at", "update_id")
-_STORED = TableSpec(
-    "current_students", {**DIM_STUDENT.types, "changed_at": "timestamp", "update_id": "bigint"}, optional=_RECENCY
-)
+UNUSABLE_UPDATES = TableSpec("unusable_updates", {**NAMELESS_UPDATES.types, "source": "string"})
 
 
-class StudentDimension:
-    """Each student's newest whole record. No personal name is stored anywhere in its folder.
+def merge_updates(warehouse: Warehouse, updates: DataFrame, source: str | None = None) -> None:
+    """Upsert whole student records. Updates without a student, a cohort or a time are set aside.
 
-    Which update wins follows from the updates themselves, the latest ``changed_at`` and then the
-    highest ``update_id``. So they may come late, twice or out of order.
+    A caller that may retry names its ``source``, so that the retry replaces its first attempt.
     """
+    source = source or f"merge-{uuid.uuid4().hex}"
+    dimension, updates = warehouse.current_students(), NAMELESS_UPDATES.conform(updates)
+    usable = F.expr("student_id IS NOT NULL AND cohort_year IS NOT NULL AND changed_at IS NOT NULL")
+    aside = files.join(warehouse.folder, UNUSABLE_UPDATES.name, f"source={source}")
+    run_concurrently(
+        warehouse.spark,
+        [
+            lambda: dimension.upsert(latest_per_key(updates.where(usable), dimension.key, RECENCY), source),
+            lambda: files.replacing(updates.where(~usable), aside).parquet(aside),
+        ],
+    )
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self.spark, self.folder = spark, folder
-        self.table = KeyedTable(spark, files.join(folder, _STORED.name), _STORED, ["student_id"], _RECENCY)
-        self._unusable = files.join(folder, "unusable_updates")
-
-    def start_from(self, students: DataFrame) -> None:
-        """Store the registrar's file as the starting point, unless the dimension already has one."""
-        if not self.table.exists():
-            self.table.create(students)
 
-    def merge(self, updates: DataFrame, source: str | None = None) -> None:
-        """Upsert the updates. Those without a student, a cohort or a time are set aside."""
-        source = source or f"merge-{uuid.uuid4().hex}"
-        updates = NAMELESS_UPDATES.conform(updates)
-        usable = F.expr("student_id IS NOT NULL AND cohort_year IS NOT NULL AND changed_at IS NOT NULL")
-        aside = files.join(self._unusable, f"source={source}")
-        run_concurrently(
-            self.spark,
-            [
-                lambda: self.table.upsert(latest_per_key(updates.where(usable), ["student_id"], _RECENCY), source),
-                lambda: updates.where(~usable).write.parquet(aside, mode="overwrite"),
-            ],
-        )
+def students_with_last_update(warehouse: Warehouse) -> DataFrame:
+    """The dimension, with the ``update_id`` behind each record; null for an untouched student."""
+    return warehouse.current_students().read().drop("changed_at")
 
-    def read(self) -> DataFrame:
-        """The dimension, with the ``update_id`` behind each record; null for an untouched student."""
-        if not self.table.exists():
-            raise MissingInputError([_STORED.name], self.folder)
-        return self.table.read().drop("changed_at")
 
-    def unusable_updates(self) -> DataFrame:
-        return self.spark.read.schema(f"{NAMELESS_UPDATES.ddl}, source string").parquet(self._unusable)
+def store_students(students: DataFrame) -> Warehouse:
+    """A new warehouse on shared storage that holds only a student dimension."""
+    warehouse = Warehouse(students.sparkSession, new_run_folder(students.sparkSession, "students"))
+    write_table(students, warehouse.folder, DIM_STUDENT)
+    return warehouse
 
 
-def merge_student_updates(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Merge a folder's updates into the dimension at ``output``, which starts from the folder's students."""
+def merge_student_updates(spark: SparkSession, folder: str) -> DataFrame:
+    """Store a folder's students, merge its updates into them, and return the stored dimension."""
     tables = Tables(spark, folder)
-    dimension = StudentDimension(spark, output or new_run_folder(spark, "students"))
-    dimension.start_from(tables.students)
-    dimension.merge(tables.updates)
-    return dimension.read()
+    warehouse = store_students(tables.students)
+    merge_updates(warehouse, tables.updates)
+    return students_with_last_update(warehouse)

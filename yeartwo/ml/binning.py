@@ -43,12 +43,12 @@ class Binning:
         cls, rows: DataFrame, n_rows: int, spec: FeatureSpec, max_bins: int, max_categories: int, seed: int
     ) -> "Binning":
         """Categories beyond the ``max_categories`` commonest are encoded like unseen ones."""
-        levels = [k / max_bins for k in range(1, max_bins + 1)]
+        levels = ", ".join(f"{k / max_bins}D" for k in range(1, max_bins + 1))
         sample = rows.where(seeded_uniform(seed, "edges", spec.key) * n_rows < _ROWS_FOR_EDGES)
-        quantiles = sample.select(F.array(*[F.percentile(spec.value(name), levels) for name in spec.numeric]))
+        quantiles = sample.selectExpr(*[f"percentile(nanvl(`{name}`, NULL), array({levels}))" for name in spec.numeric])
         counts = rows.groupBy(spec.categorical).count().dropna()
         commonest = counts.orderBy(F.desc("count"), spec.categorical).take(max_categories)
-        edges = [np.unique(values or []) for values in quantiles.first()[0]]
+        edges = [np.unique(values or []) for values in quantiles.first()]
         return cls(spec, edges, sorted(row[0] for row in commonest))
 
     @property

@@ -1,13 +1,11 @@
 """Which columns the risk model may see, and how they become numbers."""
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from yeartwo.functions.arrays import fan_out
-from yeartwo.functions.numeric import nan_to_null
 from yeartwo.operators.joins import attach_dimension
 from yeartwo.operators.ordering import with_rank
 from yeartwo.operators.quality import check_columns
@@ -52,17 +50,6 @@ class FeatureSpec:
     def indicator_name(self, category: str) -> str:
         return f"{self.categorical}_{category}"
 
-    def value(self, feature: str) -> Column:
-        """A feature as a double. An indicator is 0 for every other category, and for null."""
-        prefix = self.indicator_name("")
-        if feature not in self.numeric and feature.startswith(prefix):
-            return F.col(self.categorical).eqNullSafe(feature.removeprefix(prefix)).cast("double")
-        check_columns(self.numeric, required=[feature])
-        return nan_to_null(F.col(feature).cast("double"))
-
-    def vector(self, features: Sequence[str]) -> Column:
-        return F.array(*[self.value(feature) for feature in features]).cast("array<double>")
-
 
 def encode(rows: DataFrame, spec: FeatureSpec) -> DataFrame:
     """The model's input matrix as sparse rows: ``feature_index``, ``feature`` and ``feature_value``.
@@ -75,7 +62,7 @@ def encode(rows: DataFrame, spec: FeatureSpec) -> DataFrame:
     seen = rows.dropna(subset=[spec.label, spec.categorical]).select(spec.categorical).distinct()
     indexed = attach_dimension(rows, with_rank(seen, [spec.categorical]), spec.categorical, "left")
     cells = [
-        {"feature_index": index, "feature": name, "feature_value": spec.value(name)}
+        {"feature_index": index, "feature": name, "feature_value": F.col(name).cast("double")}
         for index, name in enumerate(spec.numeric)
     ]
     own_indicator = {

@@ -43,7 +43,7 @@ class Shapes(NamedTuple):
 class Sums(NamedTuple):
     """Sums over each tree's own sample of rows, except that ``rows`` counts them all."""
 
-    histograms: np.ndarray  # [model, tree, (gradient, hessian), slot, bin], for trees still growing
+    histograms: np.ndarray  # [model, tree, slot, bin, (gradient, hessian)], for trees still growing
     gradients: np.ndarray  # [model, tree, leaf], for trees that have their full shape
     hessians: np.ndarray  # [model, tree, other tree, leaf, other tree's leaf]
     hessian_slopes: np.ndarray  # [model, tree, leaf]
@@ -59,7 +59,7 @@ class TrainingBlocks:
         cores = spark.sparkContext.defaultParallelism
         tasks = max(1, min(cores, n_rows // _FEWEST_ROWS_PER_TASK), n_rows // _MOST_ROWS_PER_TASK)
         inputs = rows.repartition(tasks, spec.key).select(
-            spec.vector(spec.numeric),
+            F.array(*spec.numeric).cast("array<double>"),
             F.col(spec.categorical).cast("string"),
             F.col(spec.label).cast("tinyint"),
             seeded_hash(seed, "rows", spec.key),
@@ -145,7 +145,7 @@ def _task_sums(
     n_models, _, leaves = values.shape
     width = max(len(group.salts) for group in [shaped, *growing])
     sums = Sums(
-        histograms=np.zeros((n_models, width, 2, leaves, n_bins)),
+        histograms=np.zeros((n_models, width, leaves, n_bins, 2)),
         gradients=np.zeros((n_models, width, leaves)),
         hessians=np.zeros((n_models, width, width, leaves, leaves)),
         hessian_slopes=np.zeros((n_models, width, leaves)),
@@ -157,13 +157,15 @@ def _task_sums(
         derivatives = np.array([p - labels, p * (1 - p), p * (1 - p) * (1 - 2 * p)])
         derivatives = np.rint(derivatives / _RESOLUTION) * _RESOLUTION
 
+        # Seen as one complex number, a gradient and its hessian are added to a cell in one step.
+        pairs = derivatives[0] + 1j * derivatives[1]
         for group in growing:
-            nodes = 2**group.depth
             for tree, salt in enumerate(group.salts):
-                cells = (bins + _route(bins, group.splits[model, tree], group.depth) * n_bins).ravel()
-                for kind, weights in enumerate(derivatives[:2] * (draws * salt <= drawn_below)):
-                    totals = np.bincount(cells, np.tile(weights, len(bins)), nodes * n_bins)
-                    sums.histograms[model, tree, kind, nodes : 2 * nodes] += totals.reshape(nodes, n_bins)
+                cells = sums.histograms[model, tree].view(complex).reshape(-1)
+                first_cell = (2**group.depth + _route(bins, group.splits[model, tree], group.depth)) * n_bins
+                drawn = pairs * (draws * salt <= drawn_below)
+                for column in bins:
+                    np.add.at(cells, first_cell + column, drawn)
 
         reached = [_route(bins, splits, shaped.depth) for splits in shaped.splits[model]]
         for tree, salt in enumerate(shaped.salts):

@@ -6,17 +6,19 @@ large for the JVM to compile, and run many times slower.
 
 import sys
 from collections import defaultdict
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yeartwo.ml.features import FeatureSpec
+from yeartwo.operators.quality import check_columns
 from yeartwo.operators.sizing import collect_bounded
 from yeartwo.sources.literals import local_table
 from yeartwo.sources.schemas import MODEL_NODES
@@ -70,35 +72,53 @@ class TreeEnsemble:
 
     def margin(self, spec: FeatureSpec) -> Column:
         """The sum of the leaves that a row reaches."""
-        trees, features = self.trees, self.features
+        trees, encoder = self.trees, batch_encoder(spec, self.features)
 
         @F.arrow_udf("double")
-        def tree_margin(vectors: pa.Array) -> pa.Array:
-            values = by_feature(vectors, features)
-            total = np.zeros(len(vectors))
+        def tree_margin(inputs: pa.Array) -> pa.Array:
+            values = encoder.encode(inputs)
+            total = np.zeros(len(inputs))
             for tree in trees:
-                total += _leaf_values(tree, values, len(vectors))
+                total += _leaf_values(tree, values)
             return pa.array(total)
 
-        return tree_margin(spec.vector(features))
+        return tree_margin(F.struct(*spec.inputs))
 
 
-def by_feature(vectors: pa.Array, features: Sequence[str]) -> dict[str, np.ndarray]:
-    """A batch of feature vectors as one contiguous array per feature, with NaN for null."""
-    matrix = vectors.flatten().to_numpy(zero_copy_only=False).reshape(len(vectors), len(features))
-    return dict(zip(features, np.ascontiguousarray(matrix.T), strict=True))
+class BatchEncoder(NamedTuple):
+    """Turns a batch of input columns into one array per feature, with NaN for null."""
 
+    numeric: list[str]
+    categorical: str
+    indicators: dict[str, str]
 
-def _leaf_values(tree: Tree, values: Mapping[str, np.ndarray], n_rows: int) -> np.ndarray:
-    def leaves(slot: int, arriving: np.ndarray) -> Iterator[tuple[float, np.ndarray]]:
+    def encode(self, inputs: pa.StructArray) -> dict[str, np.ndarray]:
+        numbers = {name: inputs.field(name).cast(pa.float64(), safe=False) for name in self.numeric}
+        category = inputs.field(self.categorical).cast(pa.string())
+        flags = {name: pc.equal(category, value).fill_null(False) for name, value in self.indicators.items()}
+        return {name: np.asarray(column, float) for name, column in (numbers | flags).items()}
+
+
+def batch_encoder(spec: FeatureSpec, features: Sequence[str]) -> BatchEncoder:
+    """The encoder for a model's features. It refuses any that ``spec`` does not allow."""
+    prefix = spec.indicator_name("")
+    indicators = {f: f.removeprefix(prefix) for f in features if f.startswith(prefix) and f not in spec.numeric}
+    numeric = [feature for feature in features if feature not in indicators]
+    check_columns(spec.numeric, required=numeric)
+    return BatchEncoder(numeric, spec.categorical, indicators)
+
+
+def _leaf_values(tree: Tree, values: Mapping[str, np.ndarray]) -> np.ndarray:
+    worth, as_number = [], np.min_scalar_type(len(tree)).type
+
+    def leaf_reached(slot: int) -> np.ndarray:
         node = tree[slot]
         if node.feature == LEAF:
-            yield node.leaf_value, arriving
-        else:
-            left = arriving & node.sends_left(values[node.feature])
-            yield from leaves(2 * slot, left)
-            yield from leaves(2 * slot + 1, arriving ^ left)
-
-    worth, reached = zip(*leaves(1, np.ones(n_rows, bool)), strict=True)
-    numbers = np.arange(len(worth), dtype=np.min_scalar_type(len(worth)))
-    return np.take(worth, (numbers[:, None] * np.array(reached)).max(axis=0))
+            worth.append(node.leaf_value)
+            return as_number(len(worth) - 1)
+        # Leaves are numbered from the right, so the greater number is the left one's if it applies.
+        right, left = leaf_reached(2 * slot + 1), leaf_reached(2 * slot)
+        return np.maximum(right, left * node.sends_left(values[node.feature]))
+
+    reached = leaf_reached(1)
+    return np.take(worth, reached)

@@ -1,11 +1,11 @@
-"""Medians, quantiles and histograms."""
+"""Medians, quantiles, histograms and drift."""
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from yeartwo.functions.numeric import whole_units
+from yeartwo.functions.numeric import share, whole_units
 from yeartwo.operators.ordering import running_totals
 from yeartwo.session import checkpoint
 
@@ -43,6 +43,24 @@ def describe(
     )
 
 
+def drift(rows: DataFrame, measures: Sequence[str], period: str) -> DataFrame:
+    """Each measure's level per period. ``shift`` is its change in deviations of the period before."""
+    value = F.col("value")
+    in_order = Window.partitionBy("feature").orderBy(period)
+    change = F.col("mean") - F.lag("mean").over(in_order)
+    return (
+        rows.unpivot(period, list(measures), "feature", "value")
+        .groupBy("feature", period)
+        .agg(
+            F.count("*").alias("n"),
+            share(value.isNull()).alias("missing_share"),
+            F.avg(value).alias("mean"),
+            F.stddev_samp(value).alias("stddev"),
+        )
+        .withColumn("shift", F.try_divide(change, F.lag("stddev").over(in_order)))
+    )
+
+
 def estimated_cuts(value: Column | str, tiles: int) -> Column:
     """Aggregate: the ``tiles - 1`` values that cut a group into nearly equal parts, from a sketch."""
     return F.percentile_approx(value, [k / tiles for k in range(1, tiles)], SKETCH_ACCURACY)

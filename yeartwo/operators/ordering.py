@@ -1,10 +1,14 @@
 """Exact ranks, tiles and running totals that never sort a whole table or group in one task.
 
 A window ordered over everything runs in a single task, and a window per group is little better when
-one group holds a third of the rows. Here the order is cut into slices: each slice is summed on its
-own, and the small table of slice totals supplies what came before.
+one group holds a third of the rows. Here the order is cut into slices: each is worked on its own,
+and the small table of slice totals supplies what came before.
+
+The slices are Spark's sampled ranges, so they are even whatever the distribution. They are
+checkpointed because a second sample would cut them differently.
 """
 
+import json
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -16,61 +20,75 @@ from yeartwo.session import checkpoint
 Order = Sequence[Column | str]
 
 
+def with_rank(rows: DataFrame, order: Order, name: str = "row_rank") -> DataFrame:
+    """Sort a table of any size and number its rows from 1."""
+    return _ranked(rows, order, name)[0]
+
+
+def with_tile(rows: DataFrame, order: Order, tiles: int, name: str) -> DataFrame:
+    """SQL's ``NTILE`` for a table of any size: sizes differ by at most one, larger tiles first."""
+    ranked, n_rows = _ranked(rows, order, name)
+    size, larger = divmod(n_rows, tiles)
+    index = F.col(name) - 1
+    tile = F.when(index < larger * (size + 1), _div(index, size + 1)).otherwise(_div(index - larger, size))
+    return ranked.withColumn(name, (tile + 1).cast("int"))
+
+
+def _ranked(rows: DataFrame, order: Order, name: str) -> tuple[DataFrame, int]:
+    """Ids are consecutive within a slice, so one number per slice turns them into ranks."""
+    places = {"_slice": F.spark_partition_id(), name: F.monotonically_increasing_id()}
+    rows = checkpoint(rows.orderBy(*order).withColumns(places))
+    shifts, n_rows = [], 0
+    for number, size, first_id in sorted(rows.groupBy("_slice").agg(F.count("*"), F.min(name)).collect()):
+        shifts += [n_rows + 1 - first_id] * (number + 1 - len(shifts))
+        n_rows += size
+    shift = F.get(F.from_json(F.lit(json.dumps(shifts)), "array<bigint>"), "_slice")
+    return rows.withColumn(name, F.col(name) + shift).drop("_slice"), n_rows
+
+
 def running_totals(
-    rows: DataFrame,
-    order: Order,
-    amounts: Mapping[str, Column],
-    by: Sequence[str] = (),
-    slice_no: Column | None = None,
+    rows: DataFrame, order: Order, amounts: Mapping[str, Column], by: Sequence[str] = ()
 ) -> DataFrame:
     """Add, for each named amount, its sum up to and including the row, and ``<name>_total``.
 
-    Both are taken within the ``by`` groups, and ``order`` must have no ties within one. Slices are
-    Spark's sampled ranges, so they are even whatever the distribution; they are checkpointed
-    because a second sample would cut them differently. A caller that can cut even slices by a rule
-    passes ``slice_no``, which must never fall along the order.
+    Both are taken within the ``by`` groups, and ``order`` must have no ties within one.
     """
-    if slice_no is None:
-        rows = checkpoint(rows.repartitionByRange(*by, *order).withColumn("_no", F.spark_partition_id()))
-    else:
-        rows = rows.withColumn("_no", slice_no)
-    # As fields of one struct, null group values match each other in the join.
-    rows = rows.withColumn("_slice", F.struct(*by, "_no")).drop("_no")
-
-    group = Window.partitionBy(*[f"_slice.{column}" for column in by])
-    earlier = group.orderBy("_slice._no").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (
-        rows.groupBy("_slice")
+    amounts = {name: F.coalesce(amount, F.lit(0)) for name, amount in amounts.items()}
+    sliced = checkpoint(rows.repartitionByRange(*by, *order).withColumn("_slice", F.spark_partition_id()))
+
+    # Only a group that crosses a cut has anything to carry. There is at most one such group per cut,
+    # so this table has under two rows per slice, however many groups there are.
+    group = Window.partitionBy(*by)
+    earlier = group.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (
+        sliced.groupBy(*by, "_slice")
         .agg(*[F.sum(amount).alias(name) for name, amount in amounts.items()])
         .select(
-            "_slice",
-            *[F.coalesce(F.sum(name).over(earlier), F.lit(0)).alias(f"_before_{name}") for name in amounts],
-            *[F.sum(name).over(group).alias(f"{name}_total") for name in amounts],
+            F.struct(*by, "_slice").alias("_piece"),
+            F.count("*").over(group).alias("_pieces"),
+            *[F.sum(name).over(earlier).alias(f"_before_{name}") for name in amounts],
+            *[F.sum(name).over(group).alias(f"_whole_{name}") for name in amounts],
         )
+        .where(F.col("_pieces") > 1)
     )
-    so_far = Window.partitionBy("_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+
+    piece = Window.partitionBy(*by, "_slice").orderBy(*order)
+    so_far = piece.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = piece.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    local, joined = {}, {}
+    for name, amount in amounts.items():
+        local |= {name: F.sum(amount).over(so_far), f"{name}_total": F.sum(amount).over(whole)}
+        joined[name] = F.col(name) + F.coalesce(f"_before_{name}", F.lit(0))
+        joined[f"{name}_total"] = F.coalesce(f"_whole_{name}", f"{name}_total")
     return (
-        rows.withColumns({name: F.sum(amount).over(so_far) for name, amount in amounts.items()})
-        .join(offsets, "_slice")
-        .withColumns({name: F.col(name) + F.col(f"_before_{name}") for name in amounts})
-        .drop("_slice", *[f"_before_{name}" for name in amounts])
+        sliced.repartitionById(max(sliced.rdd.getNumPartitions(), 2), "_slice")
+        .withColumns(local)
+        .join(F.broadcast(carried), F.struct(*by, "_slice") == F.col("_piece"), "left")
+        .select(*rows.columns, *[total.alias(name) for name, total in joined.items()])
     )
 
 
-def with_rank(rows: DataFrame, order: Order, name: str = "row_rank") -> DataFrame:
-    """Number the rows of a table of any size from 1."""
-    return running_totals(rows, order, {name: F.lit(1)}).drop(f"{name}_total")
-
-
-def with_tile(rows: DataFrame, order: Order, tiles: int, name: str) -> DataFrame:
-    """SQL's ``NTILE`` for a table of any size: sizes differ by at most one, larger tiles first."""
-    index, size, larger = F.col("_n") - 1, _div(F.col("_n_total"), tiles), F.col("_n_total") % tiles
-    tile = F.when(index < larger * (size + 1), _div(index, size + 1)).otherwise(_div(index - larger, size))
-    ranked = running_totals(rows, order, {"_n": F.lit(1)})
-    return ranked.withColumn(name, (tile + 1).cast("int")).drop("_n", "_n_total")
-
-
-def _div(dividend: Column, divisor: Column | int) -> Column:
+def _div(dividend: Column, divisor: int) -> Column:
     return F.call_function("div", dividend, F.lit(divisor))
 
 
@@ -90,12 +108,3 @@ def with_band_order(report: DataFrame, band: str, labels: Sequence[str]) -> Data
     return report.select(band, ordinal(F.col(band), labels).alias("band_order"), *measures).orderBy(
         "band_order"
     )
-
-
-def latest_per_key(rows: DataFrame, key: Sequence[str], recency: Sequence[str]) -> DataFrame:
-    """Each key's row with the greatest ``recency`` values; a null is older than any value.
-
-    Spark applies the top-one limit before the shuffle too, so a busy key costs one row per task.
-    """
-    newest_first = Window.partitionBy(*key).orderBy(*[F.desc_nulls_last(column) for column in recency])
-    return rows.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1").drop("_age")

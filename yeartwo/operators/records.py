@@ -4,6 +4,8 @@
 numbers, while it refuses ``15.0`` for an integer.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,22 +13,24 @@ from yeartwo.sources.schemas import TableSpec
 
 OK = "ok"
 
-# A field is wholly quoted or has no quote. Possessive repeats keep long fields off the regex stack.
-_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^,"]*+)'
-_NUMBER_PATTERNS = {
-    "int": r"\A(-?[0-9]++)(?:\.0++)?\z",
-    "bigint": r"\A(-?[0-9]++)(?:\.0++)?\z",
-    "double": r"\A(-?[0-9]++(?:\.[0-9]++)?)\z",
-}
+# Possessive repeats keep long fields off the regex stack.
+_QUOTED = r'[^"]*+(?:""[^"]*+)*+'
+_BARE = r'[^,"]*+'
+_WHOLE = r"(?:-?[0-9]++(?:\.0++)?)?"
+_NUMBERS = {"int": _WHOLE, "bigint": _WHOLE, "double": r"(?:-?[0-9]++(?:\.[0-9]++)?)?"}
+_CONTENT = rf'"?+((?<="){_QUOTED}|{_BARE})"?+,'
 
 
-def _unquoted(field: Column) -> Column:
-    inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(~field.isin("", '""'), F.when(field.startswith('"'), inner).otherwise(field))
+def _line_pattern(kinds: Iterable[str]) -> str:
+    """Each field is wholly in quotes or has none."""
+    fields = [f'(?:"{_NUMBERS.get(kind, _QUOTED)}"|{_NUMBERS.get(kind, _BARE)})' for kind in kinds]
+    return rf"\A{','.join(fields)}\z"
 
 
-def _typed(text: Column, kind: str) -> Column:
-    return text if kind == "string" else F.regexp_extract(text, _NUMBER_PATTERNS[kind], 1).try_cast(kind)
+def _typed(content: Column, kind: str) -> Column:
+    if kind == "string":
+        return F.when(content != "", F.replace(content, F.lit('""'), F.lit('"')))
+    return (content if kind == "double" else F.substring_index(content, ".", 1)).try_cast(kind)
 
 
 def type_lines(lines: DataFrame, line: str, spec: TableSpec) -> DataFrame:
@@ -35,21 +39,20 @@ def type_lines(lines: DataFrame, line: str, spec: TableSpec) -> DataFrame:
     The status is the first that applies of ``bad_shape``, ``bad_number``, ``missing_value`` and
     ``ok``. Nothing is trimmed, and an empty field is null whether or not it is quoted.
     """
-    well_formed = F.col(line).rlike(rf"\A{_FIELD}(?:,{_FIELD}){{{len(spec.types) - 1}}}\z")
-    fields = F.when(well_formed, F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1))
-    texts = {f"_text_{name}": _unquoted(F.get("_fields", place)) for place, name in enumerate(spec.types)}
-    values = {name: _typed(F.col(f"_text_{name}"), kind) for name, kind in spec.types.items()}
-    unreadable = " OR ".join(f"(_text_{name} IS NOT NULL AND {name} IS NULL)" for name in spec.types)
+    well_formed = F.col(line).rlike(_line_pattern(["string"] * len(spec.types)))
+    well_typed = F.col(line).rlike(_line_pattern(spec.types.values()))
+    fields = F.when(well_typed, F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_CONTENT), 1))
+    values = {name: _typed(F.get("_fields", place), spec.types[name]) for place, name in enumerate(spec.types)}
+    overflows = " OR ".join(f"{name} IS NULL AND _fields[{place}] != ''" for place, name in enumerate(spec.types))
     incomplete = " OR ".join(f"{name} IS NULL" for name in spec.not_null) or "false"
     status = (
-        F.when(F.col("_fields").isNull(), "bad_shape")
-        .when(F.expr(unreadable), "bad_number")
+        F.when(F.col("_fields").isNull() & ~well_formed, "bad_shape")
+        .when(F.col("_fields").isNull() | F.expr(overflows), "bad_number")
         .when(F.expr(incomplete), "missing_value")
         .otherwise(OK)
     )
     return (
         lines.withColumn("_fields", fields)
-        .withColumns(texts)
         .withColumns(values)
         .withColumn("status", status)
         .select(

@@ -33,14 +33,14 @@ def spread(rows: DataFrame, bytes_worth_a_task: int = _BYTES_WORTH_A_TASK) -> Da
     return rows.repartition(tasks) if is_small and len(rows.inputFiles()) < tasks else rows
 
 
-def broadcast_if_small(words: DataFrame) -> DataFrame:
-    """Mark a word list for broadcast if it is small; a larger one is left to a shuffle join.
+def broadcast_if_small(lookup: DataFrame) -> DataFrame:
+    """Mark a table of short rows, such as words or codes, for broadcast; a large one is left to be shuffled.
 
     Spark's estimate of a derived table can be far too high, and it would find out only after it had
-    shuffled the other side. So a list that looks large is counted.
+    shuffled the other side. So a table that looks large is counted.
     """
-    is_small = estimated_bytes(words) <= _BROADCAST_BYTES or words.count() <= _BROADCAST_ROWS
-    return F.broadcast(words) if is_small else words
+    is_small = estimated_bytes(lookup) <= _BROADCAST_BYTES or lookup.count() <= _BROADCAST_ROWS
+    return F.broadcast(lookup) if is_small else lookup
 
 
 def collect_bounded(rows: DataFrame, max_rows: int, what: str) -> list[Row]:

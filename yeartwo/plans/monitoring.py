@@ -1,15 +1,21 @@
 """Watching a score against the outcomes: ranking quality, calibration and fairness.
 
-These plans judge the probability that comes with the outcomes. The operators beneath them take any
+Most of these plans judge the probability that comes with the outcomes. The operators beneath them take any
 table of labels and probabilities, and the training job runs the same ones on its holdout.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from yeartwo.functions.numeric import logistic, round_half_even
 from yeartwo.ml.calibration import calibration_table
+from yeartwo.ml.features import NUMERIC_FEATURES, FeatureSpec
+from yeartwo.ml.trees import TreeEnsemble
 from yeartwo.operators import evaluation, fairness
-from yeartwo.plans.views import students_with_outcomes
+from yeartwo.operators.distributions import drift
+from yeartwo.operators.scoring import RISK_DIGITS
+from yeartwo.plans.risk import with_scorecard
+from yeartwo.plans.views import enrolled_students, students_with_outcomes
 from yeartwo.sources.results import METRICS
 from yeartwo.sources.schemas import GIVEN_SCORE, OUTCOME, PROTECTED_ATTRIBUTES
 from yeartwo.sources.tables import Tables
@@ -67,3 +73,31 @@ def approx_group_auc(spark: SparkSession, folder: str) -> DataFrame:
         .where(F.col("n") >= fairness.MIN_GROUP_SIZE)
         .withColumnRenamed("positives", "retained_n")
     )
+
+
+def compare_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The given score, the scorecard and the saved trees side by side, on the students who have all three.
+
+    A learned model has to beat the scorecard to be worth its opacity. Probabilities are compared as
+    they are published, to four decimals.
+    """
+    tables = Tables(spark, folder)
+    students = with_scorecard(enrolled_students(tables), "scorecard").join(tables.outcomes, "student_id")
+    scores = {
+        "given": F.col(GIVEN_SCORE),
+        "scorecard": F.col("scorecard"),
+        "saved_trees": logistic(TreeEnsemble.from_table(tables.model_nodes).margin(FeatureSpec())),
+    }
+    published = students.dropna(subset=[GIVEN_SCORE, "scorecard"]).select(
+        OUTCOME, *[round_half_even(score, RISK_DIGITS).alias(name) for name, score in scores.items()]
+    )
+    metrics = evaluation.binary_metrics(published.unpivot(OUTCOME, list(scores), "model", "p"), OUTCOME, "p", ["model"])
+    return metrics.select("model", "n", "positive_rate", "mean_score", "brier", "roc_auc", "pr_auc")
+
+
+def feature_drift_by_cohort(spark: SparkSession, folder: str) -> DataFrame:
+    """How each numeric model input has moved since the cohort before.
+
+    This needs no outcomes, so it can warn about the newest cohort a year before the metrics can.
+    """
+    return drift(enrolled_students(Tables(spark, folder)), NUMERIC_FEATURES, "cohort_year")

@@ -1,6 +1,8 @@
 """The score monitors, stated in DuckDB SQL over the input tables. ROC area comes from rank sums."""
 
-from yeartwo.plans.views_sql import STUDENTS_WITH_OUTCOMES
+from yeartwo.ml.features import NUMERIC_FEATURES
+from yeartwo.plans.risk_sql import RETENTION_SCORECARD, SAVED_MODEL_SCORES, to_even
+from yeartwo.plans.views_sql import ENROLLED_STUDENTS, STUDENTS_WITH_OUTCOMES
 
 _SCORED = """
     SELECT cohort_year, retention_probability_true AS p, returned_year_2 AS y
@@ -79,3 +81,32 @@ PARITY_GAPS_BY_COHORT = f"""
     )
     GROUP BY ALL
 """
+
+_THREE_SCORES = f"""
+    UNPIVOT (
+        SELECT returned_year_2 AS y, {to_even("retention_probability_true * 10000")} / 10000 AS given,
+               {to_even("probability * 10000")} / 10000 AS scorecard, retention_probability AS saved_trees
+        FROM retention_outcomes
+        JOIN ({RETENTION_SCORECARD}) USING (student_id) JOIN ({SAVED_MODEL_SCORES}) USING (student_id)
+        WHERE retention_probability_true + probability IS NOT NULL
+    )
+    ON given, scorecard, saved_trees INTO NAME model VALUE p
+"""
+
+SCORE_COMPARISON = f"""
+    SELECT model, count(*) AS n, avg(y) AS positive_rate, avg(p) AS mean_score,
+           avg((p - y) ** 2) AS brier, {_ROC_AREA} AS roc_auc, {_AVERAGE_PRECISION} AS pr_auc
+    FROM ({_RANKED.format(rows=_THREE_SCORES, within="PARTITION BY model")})
+    GROUP BY model
+"""
+
+FEATURE_DRIFT = " UNION ALL ".join(
+    f"""SELECT *, (mean - lag(mean) OVER years) / nullif(lag(stddev) OVER years, 0) AS shift
+        FROM (
+            SELECT '{name}' AS feature, cohort_year, count(*) AS n, 1 - count({name}) / n AS missing_share,
+                   avg({name}) AS mean, stddev_samp({name}) AS stddev
+            FROM ({ENROLLED_STUDENTS}) GROUP BY cohort_year
+        )
+        WINDOW years AS (ORDER BY cohort_year)"""
+    for name in NUMERIC_FEATURES
+)

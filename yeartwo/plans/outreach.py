@@ -15,7 +15,7 @@ from yeartwo.operators.joins import enrich
 from yeartwo.operators.ordering import with_rank
 from yeartwo.operators.scoring import rule_weights, with_risk
 from yeartwo.plans.risk import with_tree_risk
-from yeartwo.plans.views import enrolled_students, students_with_outcomes
+from yeartwo.plans.views import enrolled_students, students_with_outcomes, with_program
 from yeartwo.sources.results import RISK_SCORES, Results
 from yeartwo.sources.schemas import GIVEN_SCORE
 from yeartwo.sources.tables import Tables
@@ -61,7 +61,7 @@ def _flagged_students(
         scored = enrich(stored, tables.students, "student_id", ["hs_gpa", "unmet_need"])
     if cohorts is None:
         scored = at_latest(scored, "cohort_year")
-    scored = enrich(scored, tables.programs, "program_code", ["college"])
+    scored = with_program(scored, tables, "left")
     return facet_filter(scored, {"cohort_year": cohorts, "risk_band": bands, "college": colleges})
 
 

@@ -46,6 +46,12 @@ def risk_table(students: DataFrame, probability: str, *keep: str) -> DataFrame:
     )
 
 
+def with_scorecard(students: DataFrame, name: str) -> DataFrame:
+    """Add the scorecard's probability to students who have their first-year measures."""
+    flags = {f"is_{flag}": indicator(F.col(flag) == "Yes") for flag in EQUITY_FLAGS}
+    return students.withColumns(flags).withColumn(name, scorecard(SCORECARD_INTERCEPT, SCORECARD_TERMS)).drop(*flags)
+
+
 def with_tree_risk(students: DataFrame, ensemble: TreeEnsemble) -> DataFrame:
     """Add an ensemble's ``margin`` and the risk that it stands for."""
     return with_risk(students.withColumn("margin", ensemble.margin(FeatureSpec())), logistic(F.col("margin")))
@@ -77,11 +83,8 @@ def retention_scorecard(spark: SparkSession, folder: str) -> DataFrame:
     model never may.
     """
     tables = Tables(spark, folder)
-    return (
-        tables.students.join(roll_up_terms(tables.terms), "student_id", "left")
-        .withColumns({f"is_{flag}": indicator(F.col(flag) == "Yes") for flag in EQUITY_FLAGS})
-        .select("student_id", scorecard(SCORECARD_INTERCEPT, SCORECARD_TERMS).alias("probability"))
-    )
+    students = tables.students.join(roll_up_terms(tables.terms), "student_id", "left")
+    return with_scorecard(students, "probability").select("student_id", "probability")
 
 
 def score_saved_model(spark: SparkSession, folder: str) -> DataFrame:
@@ -102,3 +105,12 @@ def feature_attributions(spark: SparkSession, folder: str) -> DataFrame:
 def feature_importance(spark: SparkSession, folder: str) -> DataFrame:
     """The saved trees' features, ranked by mean absolute Shapley value over all enrolled students."""
     return attribution.importance(feature_attributions(spark, folder))
+
+
+def attribution_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Which way each of the saved trees' features pushes, and how far: the figures of a summary plot.
+
+    A positive ``value_correlation`` means that higher values of the feature speak for returning.
+    """
+    tables = Tables(spark, folder)
+    return attribution.summary(enrolled_students(tables), TreeEnsemble.from_table(tables.model_nodes), FeatureSpec())

@@ -109,3 +109,14 @@ FEATURE_IMPORTANCE = f"""
     SELECT *, row_number() OVER (ORDER BY mean_abs_shap DESC, feature)::INT AS row_rank
     FROM (SELECT feature, avg(abs(attribution)) AS mean_abs_shap FROM ({FEATURE_ATTRIBUTIONS}) GROUP BY ALL)
 """
+
+ATTRIBUTION_SUMMARY = f"""
+    SELECT feature, min(attribution) AS min_attribution, avg(attribution) AS mean_attribution,
+           max(attribution) AS max_attribution, nullif(corr(attribution, x), 'NaN') AS value_correlation,
+           avg(attribution) FILTER (x IS NULL) AS mean_when_missing
+    FROM (
+        SELECT feature, attribution, {_FEATURE_VALUE} AS x
+        FROM ({FEATURE_ATTRIBUTIONS}) JOIN ({ENROLLED_STUDENTS}) USING (student_id)
+    )
+    GROUP BY feature
+"""

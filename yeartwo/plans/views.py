@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from yeartwo.functions.calendar import term_key
 from yeartwo.operators.joins import attach_dimension
+from yeartwo.operators.sizing import broadcast_if_small
 from yeartwo.sources.schemas import DIM_STUDENT, GIVEN_SCORE, OUTCOME, PROTECTED_ATTRIBUTES, TERM_ENROLLMENT
 from yeartwo.sources.tables import Tables
 
@@ -55,6 +56,11 @@ def students_with_outcomes(tables: Tables) -> DataFrame:
     return tables.students.join(tables.outcomes.drop("cohort_year"), "student_id")
 
 
+def with_program(students: DataFrame, tables: Tables, how: str = "inner") -> DataFrame:
+    """Add ``program_name`` and ``college``. One program can hold many of the students, so avoid a shuffle."""
+    return students.join(broadcast_if_small(tables.programs), "program_code", how)
+
+
 def enrolled_students(tables: Tables) -> DataFrame:
     """Students who have a term row, with their first-year measures."""
     return tables.students.join(roll_up_terms(tables.terms), "student_id")
@@ -77,22 +83,15 @@ def modeling_table(spark: SparkSession, folder: str) -> DataFrame:
 def cohort_view(spark: SparkSession, folder: str) -> DataFrame:
     """Each outcome with its student's attributes and listed program: the base of cohort reporting."""
     tables = Tables(spark, folder)
-    return (
-        students_with_outcomes(tables)
-        .join(tables.programs, "program_code")
-        .select(*DIM_STUDENT.columns, "program_name", "college", GIVEN_SCORE, OUTCOME)
-    )
+    listed = with_program(students_with_outcomes(tables), tables)
+    return listed.select(*DIM_STUDENT.columns, "program_name", "college", GIVEN_SCORE, OUTCOME)
 
 
 def student_view(spark: SparkSession, folder: str) -> DataFrame:
     """One wide row per student who has a listed program, an outcome and a term row."""
     tables = Tables(spark, folder)
-    return (
-        students_with_outcomes(tables)
-        .join(roll_up_terms(tables.terms), "student_id")
-        .join(tables.programs, "program_code")
-        .select(*STUDENT_VIEW_COLUMNS)
-    )
+    enrolled = students_with_outcomes(tables).join(roll_up_terms(tables.terms), "student_id")
+    return with_program(enrolled, tables).select(*STUDENT_VIEW_COLUMNS)
 
 
 def term_view(spark: SparkSession, folder: str) -> DataFrame:

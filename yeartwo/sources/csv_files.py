@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yeartwo.errors import ColumnError
+from yeartwo.sources import files
 from yeartwo.sources.schemas import TableSpec
 
 # RFC 4180. Spark's defaults would escape with backslashes, trim outer white space, lose NUL
@@ -25,9 +26,8 @@ _TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 def write_csv(rows: DataFrame, folder: str) -> None:
     """Write one file with a header per task, in place of an earlier result."""
-    rows.write.mode("overwrite").options(**_DIALECT, lineSep="\n", timestampFormat=_TIMESTAMP_FORMAT).csv(
-        folder
-    )
+    writer = files.replacing(rows, folder).options(**_DIALECT)
+    writer.csv(folder, lineSep="\n", timestampFormat=_TIMESTAMP_FORMAT)
 
 
 def read_csv(spark: SparkSession, path: str, spec: TableSpec, multi_line: bool = True) -> DataFrame:

@@ -1,6 +1,8 @@
 """Paths on any file system that the session can reach: local, HDFS or an object store."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+
+from yeartwo.errors import YearTwoError
 
 
 def join(folder: str, *names: str) -> str:
@@ -23,6 +25,21 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in system.globStatus(location) or [])
 
 
+def replacing(rows: DataFrame, path: str) -> DataFrameWriter:
+    """A writer whose output takes the place of the same job's earlier output at ``path``.
+
+    Spark's overwrite clears whatever is there. So a path is refused unless it is empty or bears one
+    of the markers that Spark's own writes leave: a mistyped folder must not cost anyone their files.
+    """
+    spark = rows.sparkSession
+    system, location = _locate(spark, path)
+    if system.exists(location) and not matching(spark, join(path, "{_SUCCESS,_temporary,__magic*}")):
+        if len(system.listStatus(location)):
+            raise YearTwoError(f"Refusing to replace {path}: it is not the output of an earlier run.")
+    options = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+    return rows.write.mode("overwrite").options(**options)
+
+
 def write_note(spark: SparkSession, path: str, text: str) -> None:
     """Write a short marker file."""
     system, location = _locate(spark, path)

@@ -4,17 +4,17 @@ A change therefore costs as much as its own rows, however large the table is. Ea
 folder of its own, which counts only once Spark has marked it complete, so a job that dies halfway
 leaves nothing that a reader could see.
 
-    <folder>/snapshot/version=0/source=initial/
     <folder>/changes/version=1/source=batch-0/
+    <folder>/snapshot/version=1/source=compaction/
 """
 
 import re
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from yeartwo.operators.ordering import latest_per_key
 from yeartwo.sources import files
 from yeartwo.sources.literals import local_table
 from yeartwo.sources.schemas import TableSpec
@@ -23,6 +23,15 @@ _SNAPSHOT, _CHANGES = "snapshot", "changes"
 _COMPLETE_PART = re.compile(r"(.*/version=(\d+)/source=([^/]+))/_SUCCESS")
 
 
+def latest_per_key(rows: DataFrame, key: Sequence[str], recency: Sequence[str]) -> DataFrame:
+    """Each key's row with the greatest ``recency`` values; a null is older than any value.
+
+    Spark applies the top-one limit before the shuffle too, so a busy key costs one row per task.
+    """
+    newest_first = Window.partitionBy(*key).orderBy(*[F.desc_nulls_last(column) for column in recency])
+    return rows.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1").drop("_age")
+
+
 class _Part(NamedTuple):
     version: int
     source: str
@@ -33,7 +42,8 @@ class KeyedTable:
     """A stored table with one row per key, for one writer at a time.
 
     Of a key's rows, the one with the greatest ``recency`` values wins, and then the one written last.
-    A table of running totals passes ``combine`` to add a key's rows up instead.
+    A table of running totals passes ``combine`` to add a key's rows up instead. ``base`` holds rows
+    that are stored elsewhere and come before all changes.
     """
 
     def __init__(
@@ -44,17 +54,12 @@ class KeyedTable:
         key: Sequence[str],
         recency: Sequence[str] = (),
         combine: Callable[[DataFrame], DataFrame] | None = None,
+        base: DataFrame | None = None,
     ):
+        self._base = local_table(spark, [], spec.ddl) if base is None else spec.conform(base)
         self.spark, self.folder, self.spec, self.key = spark, folder, spec, list(key)
         self._combine = combine or (lambda rows: latest_per_key(rows, key, [*recency, "version"]))
 
-    def exists(self) -> bool:
-        return bool(self._parts(_SNAPSHOT) or self._parts(_CHANGES))
-
-    def create(self, rows: DataFrame) -> None:
-        """Store the rows that the table starts from."""
-        self._write(rows, _SNAPSHOT, 0, "initial")
-
     def upsert(self, rows: DataFrame, source: str) -> None:
         """Add a set of changes. The same ``source`` again replaces its own set, so a retry doubles nothing."""
         versions = {part.source: part.version for part in self._parts(_CHANGES)}
@@ -64,7 +69,7 @@ class KeyedTable:
         """The current rows. Only those whose key has changed are shuffled to be merged."""
         snapshot = self._parts(_SNAPSHOT)[-1:]
         changes = [part for part in self._parts(_CHANGES) if not snapshot or part.version > snapshot[0].version]
-        rows = self._scan(_SNAPSHOT, snapshot)
+        rows = self._scan(_SNAPSHOT, snapshot) if snapshot else self._base.withColumn("version", F.lit(0))
         if changes:
             changed = self._scan(_CHANGES, changes)
             contested = rows.join(changed, self.key, "left_semi").unionByName(changed)
@@ -86,16 +91,9 @@ class KeyedTable:
         return sorted(_Part(int(found[2]), found[3], found[1]) for found in map(_COMPLETE_PART.fullmatch, markers))
 
     def _scan(self, kind: str, parts: Sequence[_Part]) -> DataFrame:
-        ddl = f"{self.spec.ddl}, version bigint, source string"
-        if not parts:
-            return local_table(self.spark, [], ddl)
-        reader = self.spark.read.schema(ddl).option("basePath", files.join(self.folder, kind))
-        return reader.parquet(*[part.path for part in parts])
+        reader = self.spark.read.schema(f"{self.spec.ddl}, version bigint, source string")
+        return reader.option("basePath", files.join(self.folder, kind)).parquet(*[p.path for p in parts]).drop("source")
 
     def _write(self, rows: DataFrame, kind: str, version: int, source: str) -> None:
-        (
-            self.spec.conform(rows)
-            .write.mode("overwrite")
-            .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-            .parquet(files.join(self.folder, kind, f"version={version}", f"source={source}"))
-        )
+        path = files.join(self.folder, kind, f"version={version}", f"source={source}")
+        files.replacing(self.spec.conform(rows), path).parquet(path)

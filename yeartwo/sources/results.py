@@ -118,9 +118,8 @@ class Results:
 
     def write_metrics(self, record: DataFrame) -> None:
         """Write the one-row metrics record as JSON."""
-        METRICS.spec.conform(record).write.json(
-            self.path(METRICS.name), mode="overwrite", ignoreNullFields=False
-        )
+        path = self.path(METRICS.name)
+        files.replacing(METRICS.spec.conform(record), path).json(path, ignoreNullFields=False)
 
     def read_metrics(self) -> DataFrame:
         """Read the metrics record, whether it stands on one line or is indented over several."""

@@ -148,6 +148,11 @@ MODEL_NODES = TableSpec(
 )
 
 DIM_STUDENT = replace(STUDENTS.without(*PERSONAL_NAMES), name="dim_student", partition_by=("cohort_year",))
+# Of a student's records the newest wins: the latest ``changed_at``, and then the highest ``update_id``.
+RECENCY = ("changed_at", "update_id")
+STUDENT_CHANGES = TableSpec(
+    "student_changes", {**DIM_STUDENT.types, "changed_at": "timestamp", "update_id": "bigint"}, optional=RECENCY
+)
 DIM_PROGRAM = replace(PROGRAMS, name="dim_program")
 DIM_TERM = TableSpec("dim_term", {"term_key": "string", **_TERM}, ("term_key", *_TERM), key="term_key")
 FACT_TERM_ENROLLMENT = TableSpec(

@@ -1,5 +1,6 @@
 """The stored star schema: one Parquet folder per table."""
 
+import uuid
 from collections.abc import Mapping
 from functools import partial
 
@@ -8,21 +9,18 @@ from pyspark.sql import DataFrame, SparkSession
 from yeartwo.errors import MissingInputError
 from yeartwo.session import run_concurrently
 from yeartwo.sources import files
-from yeartwo.sources.schemas import STAR, TableSpec
+from yeartwo.sources.keyed_table import KeyedTable
+from yeartwo.sources.schemas import DIM_STUDENT, RECENCY, STAR, STUDENT_CHANGES, TableSpec
 
+# Holds the id of the last load, or this word while one is under way.
 _STATE_FILE = "_load_state"
-_LOADING, _COMPLETE = "loading", "complete"
+_LOADING = "loading"
 
 
 def write_table(rows: DataFrame, folder: str, spec: TableSpec) -> None:
     """Store ``rows`` as the table ``spec.name`` inside ``folder``, as a full refresh."""
-    (
-        spec.conform(rows)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "static")
-        .partitionBy(*spec.partition_by)
-        .parquet(files.join(folder, spec.name))
-    )
+    path = files.join(folder, spec.name)
+    files.replacing(spec.conform(rows), path).partitionBy(*spec.partition_by).parquet(path)
 
 
 def read_table(spark: SparkSession, folder: str, spec: TableSpec) -> DataFrame:
@@ -48,18 +46,29 @@ class Warehouse:
             raise MissingInputError(missing, self.folder, run_first="load")
 
     def table(self, name: str) -> DataFrame:
+        """A table's rows. The student dimension includes the changes merged since the last load."""
+        if name == DIM_STUDENT.name and self.has(STUDENT_CHANGES.name):
+            return self.current_students().read().drop(*RECENCY)
         self.require(name)
         return read_table(self.spark, self.folder, STAR[name])
 
+    def current_students(self) -> KeyedTable:
+        """The student dimension as a table that takes upserts. A new load starts without any."""
+        self.require(DIM_STUDENT.name)
+        load_id = files.read_note(self.spark, self._state_file) or "initial"
+        changes = files.join(self.folder, STUDENT_CHANGES.name, load_id)
+        loaded = read_table(self.spark, self.folder, DIM_STUDENT)
+        return KeyedTable(self.spark, changes, STUDENT_CHANGES, [DIM_STUDENT.key], RECENCY, base=loaded)
+
     def replace(self, tables: Mapping[str, DataFrame]) -> None:
         """Refresh every table. If this is cut short, readers refuse the mixture of old and new."""
         writes = [partial(write_table, tables[name], self.folder, spec) for name, spec in STAR.items()]
         files.write_note(self.spark, self._state_file, _LOADING)
         run_concurrently(self.spark, writes)
-        files.write_note(self.spark, self._state_file, _COMPLETE)
+        files.write_note(self.spark, self._state_file, f"load-{uuid.uuid4().hex}")
 
     def register_views(self) -> None:
         """Make the tables available to ``spark.sql`` under their own names."""
         self.require()
-        for name, spec in STAR.items():
-            read_table(self.spark, self.folder, spec).createOrReplaceTempView(name)
+        for name in STAR:
+            self.table(name).createOrReplaceTempView(name)

@@ -88,8 +88,7 @@ def stream_evaluation_ingest(spark: SparkSession, folder: str) -> DataFrame:
 def stream_course_ratings(spark: SparkSession, folder: str) -> DataFrame:
     """Stream a folder's evaluations into weekly course ratings, and return the stored weeks."""
     run = new_run_folder(spark, "course-ratings")
-    history = Tables(spark, folder).evaluations.drop("comment")
-    backfill(history, files.join(run, "feed"), partial(track_course_ratings, output=run))
+    backfill(Tables(spark, folder).evaluations, files.join(run, "feed"), partial(track_course_ratings, output=run))
     return course_weeks(spark, run).read()
 
 

@@ -6,15 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from yeartwo.jobs.updates import NAMELESS_UPDATES, StudentDimension
+from yeartwo.jobs.updates import NAMELESS_UPDATES, merge_updates, store_students, students_with_last_update
 from yeartwo.ml.trees import TreeEnsemble
 from yeartwo.plans.risk import with_tree_risk
 from yeartwo.plans.views import first_year_measures
 from yeartwo.session import new_run_folder
 from yeartwo.sources import files
 from yeartwo.sources.keyed_table import KeyedTable
-from yeartwo.sources.schemas import TERM_ENROLLMENT, TableSpec
+from yeartwo.sources.schemas import DIM_STUDENT, TERM_ENROLLMENT, TableSpec
 from yeartwo.sources.tables import Tables
+from yeartwo.sources.warehouse import Warehouse
 from yeartwo.streaming.feeds import Feed, backfill, each_batch
 
 _LIVE_SCORES = TableSpec(
@@ -48,14 +49,12 @@ def track_risk_scores(feed: Feed, output: str, students: DataFrame, ensemble: Tr
     return feed.start(each_batch(measures, store), output, _LIVE_SCORES.name)
 
 
-def track_student_updates(feed: Feed, output: str, students: DataFrame) -> StreamingQuery:
-    """Merge each batch of the registrar's changes into a dimension that starts from ``students``.
-
-    Names in the feed are never read.
-    """
-    dimension = StudentDimension(feed.spark, output)
-    dimension.start_from(students)
-    return feed.start(each_batch(feed.read(NAMELESS_UPDATES), dimension.merge), output, NAMELESS_UPDATES.name)
+def track_student_updates(feed: Feed, warehouse: str) -> StreamingQuery:
+    """Merge each batch of the registrar's changes into the warehouse. Names in the feed are never read."""
+    target = Warehouse(feed.spark, warehouse)
+    target.require(DIM_STUDENT.name)
+    writer = each_batch(feed.read(NAMELESS_UPDATES), partial(merge_updates, target))
+    return feed.start(writer, warehouse, NAMELESS_UPDATES.name)
 
 
 def stream_risk_scores(spark: SparkSession, folder: str) -> DataFrame:
@@ -69,7 +68,8 @@ def stream_risk_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_student_updates(spark: SparkSession, folder: str) -> DataFrame:
     """Stream a folder's updates into a dimension that starts from its students, and return that."""
-    tables, run = Tables(spark, folder), new_run_folder(spark, "students")
-    job = partial(track_student_updates, output=run, students=tables.students)
-    backfill(tables.updates, files.join(run, "feed"), job)
-    return StudentDimension(spark, run).read()
+    tables = Tables(spark, folder)
+    warehouse = store_students(tables.students)
+    job = partial(track_student_updates, warehouse=warehouse.folder)
+    backfill(tables.updates, new_run_folder(spark, "feed"), job)
+    return students_with_last_update(warehouse)
