@@ -35,6 +35,16 @@ _ARROW_TYPES = {
     "timestamp": pa.timestamp("us", "UTC"),
 }
 
+# Plan as for big tables: nothing is broadcast unasked, and small partitions are not merged into one.
+AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+
+few_examples = settings(
+    max_examples=8,
+    deadline=None,
+    derandomize=True,
+    suppress_health_check=[HealthCheck.function_scoped_fixture, HealthCheck.too_slow],
+)
+
 
 def arrow_table(spec: schemas.TableSpec, rows: Iterable[dict | tuple]) -> pa.Table:
     """Rows are tuples of all columns, or dictionaries that leave the null ones out."""
@@ -111,11 +121,3 @@ def executed_plan(rows: DataFrame) -> str:
     """The physical plan that adaptive execution settled on."""
     rows.collect()
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
-
-
-few_examples = settings(
-    max_examples=8,
-    deadline=None,
-    derandomize=True,
-    suppress_health_check=[HealthCheck.function_scoped_fixture, HealthCheck.too_slow],
-)

@@ -16,7 +16,7 @@ from yeartwo.sources.warehouse import Warehouse
 FILES = {
     "students": [
         ",".join(STUDENTS.columns),
-        f'S1,{FIRST_NAME},"Doe, Jr.",2022,F,A,Yes,No,NaN,1200,BIO,100.0,0.0,5000.0,12',
+        f'S1,{FIRST_NAME},"Doe, Jr.",2022,F,A,Yes,No,NaN,1200.0,BIO,100.0,0.0,5000.0,12',
         f"S2,{FIRST_NAME},Roe,2023,M,B,No,No,3.5,,BIO,100.0,0.0,5000.0,12",
     ],
     "programs": ["college,program_code,program_name", "Science,BIO,Biology"],
@@ -72,9 +72,14 @@ def test_a_refused_delivery_leaves_every_file_as_it_was(spark, tmp_path, loaded)
     with pytest.raises(ColumnError, match="college"):
         load(spark, deliver(tmp_path / "narrow", programs=["program_code,program_name"]), loaded.folder)
 
-    garbled = [*FILES["term_enrollment"], "S1,2022,Fall,1,3.0,15,fifteen,5,1,0"]
-    with pytest.raises(Exception, match="FAILED_READ_FILE"):
-        load(spark, deliver(tmp_path / "garbled", term_enrollment=garbled), loaded.folder)
+    for credits, fault in {"fifteen": "FAILED_READ_FILE.*term_enrollment", "15.5": "credits_earned holds 15.5"}.items():
+        garbled = [*FILES["term_enrollment"], f"S1,2022,Fall,1,3.0,15,{credits},5,1,0"]
+        with pytest.raises(RejectedLoadError, match=fault):
+            load(spark, deliver(tmp_path / credits, term_enrollment=garbled), loaded.folder)
+
+    ambiguous = ["token,kind,weight", "good,term,2", "good,term,1"]
+    with pytest.raises(RejectedLoadError, match="sentiment_lexicon"):
+        load(spark, deliver(tmp_path / "ambiguous", sentiment_lexicon=ambiguous), loaded.folder)
 
     broken = deliver(
         tmp_path / "broken",

@@ -2,8 +2,6 @@
 
 import math
 
-import pytest
-
 from tests.odd_rows import LEXICON
 from tests.support import sorted_rows
 from yeartwo.operators.sentiment import author_summary, author_totals, lexicon_cues, score_comments

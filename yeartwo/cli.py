@@ -14,7 +14,7 @@ from yeartwo.ml.trees import TreeEnsemble
 from yeartwo.operators.scoring import RISK_BANDS
 from yeartwo.plans.catalog import all_plans
 from yeartwo.session import build_session
-from yeartwo.sources.csv_files import read_lines
+from yeartwo.sources.csv_files import read_csv, read_lines
 from yeartwo.sources.lexicon import find_lexicon, read_lexicon
 from yeartwo.sources.results import Results
 from yeartwo.sources.tables import Tables
@@ -23,7 +23,7 @@ from yeartwo.streaming import evaluations, students
 from yeartwo.streaming.feeds import Feed
 
 _ROWS_SHOWN = 300
-_CHOICES = ("results", "cohorts", "bands", "colleges")
+_CHOICES = ("results", "cohorts", "bands", "colleges", "split")
 
 _STREAMS = {
     "evaluations": lambda feed, output, tables: evaluations.ingest(feed, output),
@@ -47,7 +47,7 @@ def _present(rows: DataFrame, name: str = "", output: str | None = None) -> None
 
 
 def _chosen(args: Namespace) -> dict[str, object]:
-    return {name: getattr(args, name) for name in _CHOICES if getattr(args, name) is not None}
+    return {name: getattr(args, name) for name in _CHOICES if getattr(args, name, None) is not None}
 
 
 def _load(spark: SparkSession, args: Namespace) -> None:
@@ -169,7 +169,9 @@ def build_parser() -> ArgumentParser:
     sub.add_argument("--single-line", action="store_true", help="no field has a line break, so files may be split")
     command("reports", _reports, "warehouse", may_write=True).add_argument("names", nargs="*")
     command("sql", _sql, "warehouse", "statement", may_write=True)
-    _add_choices(command("plan", _plan, "name", "folder", may_write=True))
+    sub = command("plan", _plan, "name", "folder", may_write=True)
+    sub.add_argument("--split", choices=("train", "test"), help="only these rows of the stored scores")
+    _add_choices(sub)
     command("train", _train, "warehouse", "output")
     command("retrain", _retrain, "warehouse", "model")
     command("score", _score, "warehouse", "model", "output")

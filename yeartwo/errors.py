@@ -22,4 +22,4 @@ class ColumnError(YearTwoError):
 
 
 class RejectedLoadError(YearTwoError):
-    """A delivery breaks a key or lacks a required value, so nothing was loaded."""
+    """A delivery is malformed, breaks a key or lacks a required value, so nothing was loaded."""

@@ -32,6 +32,17 @@ def attach_dimension(facts: DataFrame, dimension: DataFrame, key: str, how: str
     return salted.join(dimension.withColumn("_salt", F.explode(copies)), [key, "_salt"], how).drop("_salt")
 
 
+def look_up_words(rows: DataFrame, words: DataFrame, word: str, how: str = "inner") -> DataFrame:
+    """An equi-join on the string column ``word``, for when there is a row per word of a corpus.
+
+    Spark probes a table with a single integer key faster than one with string keys. So the key is
+    the word's hash, and the words themselves are compared only when the hashes match.
+    """
+    own, listed = F.col(word), F.col("_listed")
+    same_word = (F.xxhash64(own) == F.xxhash64(listed)) & own.between(listed, listed)
+    return rows.join(words.withColumnRenamed(word, "_listed"), same_word, how).drop("_listed")
+
+
 def enrich(rows: DataFrame, lookup: DataFrame | None, key: str, columns: Sequence[str]) -> DataFrame:
     """Add columns from a one-row-per-key table, null where it has none. No table, no columns."""
     return rows if lookup is None else rows.join(lookup.select(key, *columns), key, "left")

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from yeartwo.functions.numeric import round_half_away, whole_units
+from yeartwo.operators.joins import look_up_words
 from yeartwo.operators.sizing import broadcast_if_small
 
 SCORE_DIGITS = 4
@@ -73,7 +74,7 @@ def score_comments(
     words = _words_in_context(comments, key, text, rules)
     for back in range(len(rules.booster_by_distance) + 1):
         at_distance = cues.toDF(*[f"_{column}_{back}" for column in cues.columns])
-        words = words.join(at_distance, f"_token_{back}", "left")
+        words = look_up_words(words, at_distance, f"_token_{back}", "left")
         if back == 0:
             # A comment's first word stays, feeling or not, so that every copy is counted once.
             words = words.where(F.col("_valence_0").isNotNull() | F.col("_first"))

@@ -9,12 +9,11 @@ from yeartwo.functions.hashing import weighted_choice
 from yeartwo.functions.numeric import clamp, round_half_even, share
 from yeartwo.ml.attribution import main_reasons
 from yeartwo.ml.features import FeatureSpec
-from yeartwo.ml.trees import TreeEnsemble
 from yeartwo.operators.facets import at_latest, facet_filter
 from yeartwo.operators.joins import enrich
 from yeartwo.operators.ordering import with_rank
 from yeartwo.operators.scoring import rule_weights, with_risk
-from yeartwo.plans.risk import with_tree_risk
+from yeartwo.plans.risk import saved_trees, with_tree_risk
 from yeartwo.plans.views import enrolled_students, students_with_outcomes, with_program
 from yeartwo.sources.results import RISK_SCORES, Results
 from yeartwo.sources.schemas import GIVEN_SCORE
@@ -98,10 +97,10 @@ def outreach_kpis(
     )
 
 
-def outreach_reasons(spark: SparkSession, folder: str, reasons: int = 3) -> DataFrame:
+def outreach_reasons(spark: SparkSession, folder: str, results: str | None = None, reasons: int = 3) -> DataFrame:
     """For the newest cohort's at-risk students, the features that most lower the saved trees' score."""
     tables = Tables(spark, folder)
-    ensemble = TreeEnsemble.from_table(tables.model_nodes)
+    ensemble = saved_trees(tables, results)
     scored = with_tree_risk(at_latest(enrolled_students(tables), "cohort_year"), ensemble)
     at_risk = facet_filter(scored, {"risk_band": AT_RISK_BANDS})
     return main_reasons(at_risk, ensemble, FeatureSpec(), reasons, keep=["risk_score", "risk_band"])

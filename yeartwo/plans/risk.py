@@ -5,15 +5,17 @@ from pyspark.sql import functions as F
 
 from yeartwo.functions.numeric import indicator, logistic
 from yeartwo.ml import attribution
+from yeartwo.ml.calibrated import CalibratedModel
 from yeartwo.ml.features import FeatureSpec
 from yeartwo.ml.trees import TreeEnsemble
 from yeartwo.operators.distributions import histogram
 from yeartwo.operators.ordering import with_band_order
+from yeartwo.operators.quality import check_columns
 from yeartwo.operators.rates import rate_by
 from yeartwo.operators.scoring import RISK_BANDS, RISK_COLUMNS, RISK_DIGITS, ScorecardTerm, scorecard, with_risk
 from yeartwo.plans.retention import EQUITY_FLAGS
 from yeartwo.plans.views import enrolled_students, roll_up_terms, students_with_outcomes
-from yeartwo.sources.results import RISK_SCORES, Results
+from yeartwo.sources.results import MODEL, RISK_SCORES, Results
 from yeartwo.sources.schemas import GIVEN_SCORE, OUTCOME, PROTECTED_ATTRIBUTES
 from yeartwo.sources.tables import Tables
 
@@ -52,6 +54,13 @@ def with_scorecard(students: DataFrame, name: str) -> DataFrame:
     return students.withColumns(flags).withColumn(name, scorecard(SCORECARD_INTERCEPT, SCORECARD_TERMS)).drop(*flags)
 
 
+def saved_trees(tables: Tables, results: str | None) -> TreeEnsemble:
+    """The trained model's first fold, before calibration, if ``results`` is named; else ``model_nodes``."""
+    if results is None:
+        return TreeEnsemble.from_table(tables.model_nodes)
+    return CalibratedModel.load(tables.spark, Results(tables.spark, results).path(MODEL)).ensembles[0]
+
+
 def with_tree_risk(students: DataFrame, ensemble: TreeEnsemble) -> DataFrame:
     """Add an ensemble's ``margin`` and the risk that it stands for."""
     return with_risk(students.withColumn("margin", ensemble.margin(FeatureSpec())), logistic(F.col("margin")))
@@ -65,9 +74,18 @@ def risk_scores(spark: SparkSession, folder: str, results: str | None = None) ->
     return risk_table(students.where(F.col(GIVEN_SCORE).isNotNull()), GIVEN_SCORE)
 
 
-def risk_band_lift(spark: SparkSession, folder: str, results: str | None = None) -> DataFrame:
-    """How many students fall in each risk band, and the share of them who did return."""
-    rates = rate_by(risk_scores(spark, folder, results), ["risk_band"], ACTUAL_OUTCOME)
+def risk_band_lift(
+    spark: SparkSession, folder: str, results: str | None = None, split: str | None = None
+) -> DataFrame:
+    """How many students fall in each risk band, and the share of them who did return.
+
+    A trained model's bands look far sharper on the students it learned from; ``split="test"`` leaves them out.
+    """
+    scores = risk_scores(spark, folder, results)
+    if split is not None:
+        check_columns(scores.columns, required=["split"])
+        scores = scores.where(F.col("split") == split)
+    rates = rate_by(scores, ["risk_band"], ACTUAL_OUTCOME)
     return with_band_order(rates, "risk_band", RISK_BANDS)
 
 
@@ -87,30 +105,30 @@ def retention_scorecard(spark: SparkSession, folder: str) -> DataFrame:
     return with_scorecard(students, "probability").select("student_id", "probability")
 
 
-def score_saved_model(spark: SparkSession, folder: str) -> DataFrame:
-    """Score every enrolled student with the trees in ``model_nodes``, without training."""
+def score_saved_model(spark: SparkSession, folder: str, results: str | None = None) -> DataFrame:
+    """Score every enrolled student with saved trees, without training."""
     tables = Tables(spark, folder)
-    scored = with_tree_risk(enrolled_students(tables), TreeEnsemble.from_table(tables.model_nodes))
+    scored = with_tree_risk(enrolled_students(tables), saved_trees(tables, results))
     return scored.select("student_id", "cohort_year", "margin", *RISK_COLUMNS)
 
 
-def feature_attributions(spark: SparkSession, folder: str) -> DataFrame:
+def feature_attributions(spark: SparkSession, folder: str, results: str | None = None) -> DataFrame:
     """Every enrolled student's margin under the saved trees, as a base value and one part per feature."""
     tables = Tables(spark, folder)
-    ensemble = TreeEnsemble.from_table(tables.model_nodes)
+    ensemble = saved_trees(tables, results)
     explained = attribution.attributions(enrolled_students(tables), ensemble, FeatureSpec())
     return explained.withColumn("base_value", F.lit(attribution.base_value(ensemble)))
 
 
-def feature_importance(spark: SparkSession, folder: str) -> DataFrame:
+def feature_importance(spark: SparkSession, folder: str, results: str | None = None) -> DataFrame:
     """The saved trees' features, ranked by mean absolute Shapley value over all enrolled students."""
-    return attribution.importance(feature_attributions(spark, folder))
+    return attribution.importance(feature_attributions(spark, folder, results))
 
 
-def attribution_summary(spark: SparkSession, folder: str) -> DataFrame:
+def attribution_summary(spark: SparkSession, folder: str, results: str | None = None) -> DataFrame:
     """Which way each of the saved trees' features pushes, and how far: the figures of a summary plot.
 
     A positive ``value_correlation`` means that higher values of the feature speak for returning.
     """
     tables = Tables(spark, folder)
-    return attribution.summary(enrolled_students(tables), TreeEnsemble.from_table(tables.model_nodes), FeatureSpec())
+    return attribution.summary(enrolled_students(tables), saved_trees(tables, results), FeatureSpec())

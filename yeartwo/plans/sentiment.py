@@ -13,6 +13,7 @@ from yeartwo.operators.sentiment import author_summary, author_totals, lexicon_c
 from yeartwo.operators.sentiment_phrases import score_comments_fully
 from yeartwo.operators.sizing import spread
 from yeartwo.plans.views import student_view
+from yeartwo.sources.lexicon import find_lexicon
 from yeartwo.sources.results import STUDENT_SENTIMENT, Results
 from yeartwo.sources.schemas import OUTCOME, SENTIMENT_LEXICON
 from yeartwo.sources.tables import Tables
@@ -34,24 +35,25 @@ def retention_by_sentiment_band(per_student: DataFrame, outcomes: DataFrame) ->
     return with_band_order(rates, "sentiment_band", SENTIMENT_BANDS)
 
 
+def _corpus(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    return spread(Tables(spark, folder).evaluations), find_lexicon(spark, folder)
+
+
 def comment_sentiment(spark: SparkSession, folder: str) -> DataFrame:
     """Each comment from -1 to 1, with rules for negation, boosters, capitals, "but" and exclamation."""
-    tables = Tables(spark, folder)
-    cues = lexicon_cues(tables.lexicon)
-    return score_comments(spread(tables.evaluations), ["evaluation_id"], "comment", cues).drop("copies")
+    evaluations, lexicon = _corpus(spark, folder)
+    return score_comments(evaluations, ["evaluation_id"], "comment", lexicon_cues(lexicon)).drop("copies")
 
 
 def comment_sentiment_full_rules(spark: SparkSession, folder: str) -> DataFrame:
     """As ``comment_sentiment``, adding idioms, special negations, question marks, emoticons and emoji."""
-    tables = Tables(spark, folder)
-    scored = score_comments_fully(spread(tables.evaluations), ["evaluation_id"], "comment", tables.lexicon)
-    return scored.drop("copies")
+    evaluations, lexicon = _corpus(spark, folder)
+    return score_comments_fully(evaluations, ["evaluation_id"], "comment", lexicon).drop("copies")
 
 
 def student_sentiment(spark: SparkSession, folder: str) -> DataFrame:
     """Each student's number of evaluations, mean rating, and mean, lowest and negative share of sentiment."""
-    tables = Tables(spark, folder)
-    return author_summary(sentiment_totals(spread(tables.evaluations), tables.lexicon), "student_id")
+    return author_summary(sentiment_totals(*_corpus(spark, folder)), "student_id")
 
 
 def sentiment_vs_retention(spark: SparkSession, folder: str) -> DataFrame:
@@ -78,7 +80,7 @@ def most_negative_students(spark: SparkSession, folder: str, students: int = 20)
 
 
 def _available_sentiment(spark: SparkSession, folder: str, results: str | None) -> DataFrame | None:
-    """The text stage's stored summary if ``results`` is named, else a fresh one if there is a lexicon."""
+    """The text stage's stored summary if ``results`` is named, else a fresh one if the folder has a lexicon."""
     if results is not None:
         return Results(spark, results).read_if_present(STUDENT_SENTIMENT)
     return student_sentiment(spark, folder) if Tables(spark, folder).has(SENTIMENT_LEXICON) else None

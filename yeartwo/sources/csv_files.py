@@ -1,6 +1,7 @@
 """CSV in and out, without changing free text and without guessing types."""
 
 import csv
+import re
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +22,7 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
     "timeZone": "UTC",
 }
+_READ_FAULT = re.compile(r"\[(?:FAILED_READ_FILE|MALFORMED_RECORD|NOT_AN_INTEGER)[^\n]*")
 _TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
@@ -43,13 +45,27 @@ def read_csv(spark: SparkSession, path: str, spec: TableSpec, multi_line: bool =
     absent = [name for name in spec.columns if name not in header and name not in spec.optional]
     if absent:
         raise ColumnError(f"The header of {path} lacks the columns: {', '.join(absent)}.")
-    as_filed = replace(spec, types={name: spec.types.get(name, "string") for name in header})
+    kinds = {name: spec.types.get(name, "string") for name in header}
+    as_filed = replace(spec, types={name: "double" if kind == "int" else kind for name, kind in kinds.items()})
     rows = (
         spark.read.schema(as_filed.ddl)
         .options(**_DIALECT, lineSep=line_end, multiLine=multi_line, enforceSchema=False, mode="FAILFAST")
         .csv(path)
     )
-    return rows.select(*[name for name in spec.columns if name in header])
+    declared = [name for name in spec.columns if name in header]
+    return rows.selectExpr(*[_as_int(name) if kinds[name] == "int" else f"`{name}`" for name in declared])
+
+
+def _as_int(name: str) -> str:
+    """Many tools write 15 as ``15.0`` once a column has a gap, so any whole number is accepted."""
+    fault = f"concat('[NOT_AN_INTEGER] {name} holds ', `{name}`)"
+    whole = f"try_cast(`{name}` AS int)"
+    return f"CASE WHEN `{name}` <=> {whole} THEN {whole} ELSE raise_error({fault}) END AS `{name}`"
+
+
+def read_faults(error: Exception) -> list[str]:
+    """The lines of a failed Spark job's report that blame a file or a record; none if it had another cause."""
+    return list(dict.fromkeys(_READ_FAULT.findall(str(error))))
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:

@@ -64,11 +64,15 @@ def read_lexicon(spark: SparkSession, path: str) -> DataFrame:
 
 
 def find_lexicon(spark: SparkSession, folder: str) -> DataFrame:
-    """A folder's own ``sentiment_lexicon``, as Parquet or CSV, or the starter lexicon if it has none."""
-    tables, as_csv = Tables(spark, folder), files.join(folder, f"{SENTIMENT_LEXICON.name}.csv")
+    """A folder's own ``sentiment_lexicon``, or the starter lexicon if it has none."""
+    tables = Tables(spark, folder)
     if tables.has(SENTIMENT_LEXICON):
         return tables.lexicon
-    if files.exists(spark, as_csv):
-        return read_lexicon(spark, as_csv)
     log.warning("%s has no %s; scoring with the starter lexicon", folder, SENTIMENT_LEXICON.name)
     return starter_lexicon(spark)
+
+
+def store_lexicon(lexicon: DataFrame, folder: str) -> None:
+    """Make a lexicon the folder's own, so that every plan and job on that folder scores alike."""
+    path = files.join(folder, f"{SENTIMENT_LEXICON.name}.parquet")
+    files.replacing(SENTIMENT_LEXICON.conform(lexicon), path).parquet(path)

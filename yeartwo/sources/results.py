@@ -26,6 +26,8 @@ def _doubles(*names: str) -> dict[str, str]:
     return dict.fromkeys(names, "double")
 
 
+MODEL = "model"
+
 RISK_SCORES = StageResult(
     TableSpec(
         "risk_scores",

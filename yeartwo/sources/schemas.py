@@ -129,7 +129,10 @@ ENROLLMENT_LINES = TableSpec(
 )
 
 SENTIMENT_LEXICON = TableSpec(
-    "sentiment_lexicon", {"token": "string", "kind": "string", "weight": "double"}, key="token"
+    "sentiment_lexicon",
+    {"token": "string", "kind": "string", "weight": "double"},
+    not_null=("token", "kind", "weight"),
+    key="token",
 )
 
 MODEL_NODES = TableSpec(

@@ -15,7 +15,7 @@ from yeartwo.sources.keyed_table import KeyedTable
 from yeartwo.sources.schemas import COURSE_EVALUATIONS, FACT_COURSE_EVALUATION, TableSpec
 from yeartwo.sources.tables import Tables
 from yeartwo.sources.warehouse import read_table
-from yeartwo.streaming.feeds import Feed, backfill, each_batch
+from yeartwo.streaming.feeds import Feed, backfill, each_batch, first_of_each
 
 _COURSE_WEEKS = TableSpec(
     "course_weeks", {"course_code": "string", "week_start": "date", "n_evals": "bigint", "mean_rating": "double"}
@@ -31,12 +31,9 @@ _SENTIMENT_TOTALS = TableSpec(
 
 
 def ingest(feed: Feed, output: str) -> StreamingQuery:
-    """Add each response to the stored facts once, however much later it is sent again.
-
-    The state holds only the ids seen, and Spark's file sink commits each batch exactly once.
-    """
+    """Add each response to the stored facts once. Spark's file sink commits each batch exactly once."""
     facts = FACT_COURSE_EVALUATION
-    responses = feed.read(COURSE_EVALUATIONS).dropDuplicates(["evaluation_id"])
+    responses = first_of_each(feed.read(COURSE_EVALUATIONS), "evaluation_id")
     writer = responses.writeStream.format("parquet").partitionBy(*facts.partition_by)
     return feed.start(writer.option("path", files.join(output, facts.name)), output, facts.name)
 
@@ -47,11 +44,13 @@ def course_weeks(spark: SparkSession, output: str) -> KeyedTable:
 
 def track_course_ratings(feed: Feed, output: str) -> StreamingQuery:
     """Keep responses and mean rating per course and week. A late response corrects its own week."""
-    weeks = (
+    dated = (
         feed.read(COURSE_EVALUATIONS)
         .where(F.col("submitted_at").isNotNull())
         .select("evaluation_id", "course_code", utc_week_start("submitted_at").alias("week_start"), "rating")
-        .dropDuplicates(["evaluation_id"])
+    )
+    weeks = (
+        first_of_each(dated, "evaluation_id")
         .groupBy("course_code", "week_start")
         .agg(F.count("*").alias("n_evals"), F.avg("rating").alias("mean_rating"))
     )

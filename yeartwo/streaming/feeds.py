@@ -4,6 +4,8 @@ from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -68,6 +70,20 @@ def _settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None
                 spark.conf.set(name, value)
 
 
+def first_of_each(stream: DataFrame, key: str) -> DataFrame:
+    """Let each key through once, however much later a copy comes. The state holds only the keys.
+
+    Unlike its batch form, streaming deduplication has no step before the shuffle, so a flood of
+    copies would all travel to one task. They are therefore thinned out where they are read.
+    """
+
+    def without_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch[key], return_index=True)[1])
+
+    return stream.mapInArrow(without_nearby_copies, stream.schema).dropDuplicates([key])
+
+
 def each_batch(stream: DataFrame, store: Callable[[DataFrame, str], None]) -> DataStreamWriter:
     """Hand each batch's new or changed rows to ``store``, under a name that a retry repeats."""
     return stream.writeStream.outputMode("update").foreachBatch(lambda rows, number: store(rows, f"batch-{number}"))
