@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.support import column, few_examples, pairwise_auc, sorted_rows
-from yeartwo.operators.distributions import describe, histogram
+from yeartwo.operators.distributions import describe, exact_cuts, histogram
 from yeartwo.operators.evaluation import binary_metrics
 from yeartwo.operators.fairness import audit
 from yeartwo.operators.ordering import running_totals, top_k, with_tile
@@ -84,6 +84,12 @@ def test_histogram_judges_edges_exactly(spark, units):
     assert (bins[0].bin_start, bins[-1].bin_end) == (low / 10000, high / 10000)
 
 
+def test_exact_cuts_skip_missing_values_and_name_a_tied_value_once(spark):
+    data = [(x, 7.0 if x <= 80 else float("nan"), None) for x in range(1, 101)]
+    cuts = exact_cuts(local_table(spark, data, "a int, b double, c double"), ["a", "b", "c"], 4)
+    assert sorted_rows(cuts) == [("a", 25), ("a", 50), ("a", 75), ("a", 100), ("b", 7)]
+
+
 def test_top_k_and_latest_per_key(spark):
     rows = local_table(spark, [("a", None), ("a", 2), ("a", 2), ("b", None), ("c", 1)], "k string, t int")
     assert sorted_rows(latest_per_key(rows, ["k"], ["t"])) == [("a", 2), ("b", None), ("c", 1)]

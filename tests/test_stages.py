@@ -19,6 +19,7 @@ from yeartwo.plans import outreach, retention, risk, sentiment
 from yeartwo.plans.risk_sql import RISK_SCORES
 from yeartwo.plans.sentiment_sql import SENTIMENT_VS_RETENTION, STUDENT_SENTIMENT, VOICE_OF_STUDENT
 from yeartwo.plans.views_sql import COHORT_VIEW, ENROLLED_STUDENTS, MODELING_TABLE, STUDENT_VIEW, TERM_VIEW
+from yeartwo.session import run_concurrently
 from yeartwo.sources.csv_files import write_csv
 from yeartwo.sources.results import Results
 from yeartwo.sources.tables import Tables
@@ -158,6 +159,16 @@ def test_protected_attributes_and_the_given_score_never_affect_the_model(spark,
     assert sorted_rows(scores[0]) == sorted_rows(scores[1]) != []
 
 
+def test_the_one_call_stages_cover_every_odd_student(spark, odd):
+    scores, summary = run_concurrently(
+        spark, [lambda: train.train_retention_model(spark, odd), lambda: text.analyze_evaluations(spark, odd)]
+    )
+    known = "student_id, cohort_year, race_ethnicity, program_code, returned_year_2 AS actual_returned_year_2"
+    for result, statement in ((scores, f"SELECT {known} FROM ({MODELING_TABLE})"), (summary, STUDENT_SENTIMENT)):
+        expected = duck(odd, statement)
+        assert_same_rows(result.select(*expected.column_names), expected)
+
+
 def test_training_on_no_students_stores_empty_results(spark, empty, tmp_path):
     assert train.train(spark, empty, str(tmp_path), settings=BRIEF_BOOSTING).isEmpty()
     assert Results(spark, str(tmp_path)).read_metrics().first().n == 0

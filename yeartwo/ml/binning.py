@@ -5,6 +5,7 @@ has its value bins in order and then a bin for null; the categorical column has
 and then one for the rest. Every possible split then sends one unbroken run of bins to the right.
 """
 
+import logging
 from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -13,11 +14,10 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from yeartwo.functions.hashing import seeded_uniform
 from yeartwo.ml.features import FeatureSpec
+from yeartwo.operators.distributions import exact_cuts
 
-# Edges are exact quantiles of about this many rows, chosen by key so that row order cannot matter.
-_ROWS_FOR_EDGES = 50_000
+log = logging.getLogger(__name__)
 
 
 class Split(NamedTuple):
@@ -39,17 +39,19 @@ class Binning:
     categories: list[str]
 
     @classmethod
-    def learn(
-        cls, rows: DataFrame, n_rows: int, spec: FeatureSpec, max_bins: int, max_categories: int, seed: int
-    ) -> "Binning":
-        """Categories beyond the ``max_categories`` commonest are encoded like unseen ones."""
-        levels = ", ".join(f"{k / max_bins}D" for k in range(1, max_bins + 1))
-        sample = rows.where(seeded_uniform(seed, "edges", spec.key) * n_rows < _ROWS_FOR_EDGES)
-        quantiles = sample.selectExpr(*[f"percentile(nanvl(`{name}`, NULL), array({levels}))" for name in spec.numeric])
+    def learn(cls, rows: DataFrame, spec: FeatureSpec, max_bins: int, max_categories: int) -> "Binning":
+        """Edges are exact quantiles of all the rows.
+
+        Every task returns a histogram over the bins, so their number needs a bound. Categories beyond
+        the ``max_categories`` commonest are encoded like unseen ones; their rows still take part.
+        """
+        cuts = exact_cuts(rows, spec.numeric, max_bins).collect()
+        edges = [np.sort([float(cut.value) for cut in cuts if cut.measure == name]) for name in spec.numeric]
         counts = rows.groupBy(spec.categorical).count().dropna()
-        commonest = counts.orderBy(F.desc("count"), spec.categorical).take(max_categories)
-        edges = [np.unique(values or []) for values in quantiles.first()]
-        return cls(spec, edges, sorted(row[0] for row in commonest))
+        commonest = counts.orderBy(F.desc("count"), spec.categorical).take(max_categories + 1)
+        if len(commonest) > max_categories:
+            log.warning("Only the %d commonest values of %s get an indicator", max_categories, spec.categorical)
+        return cls(spec, edges, sorted(str(row[0]) for row in commonest[:max_categories]))
 
     @property
     def features(self) -> list[str]:

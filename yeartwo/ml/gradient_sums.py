@@ -1,6 +1,6 @@
 """The training rows as cached blocks, and the sums that one scan of them yields.
 
-This is the only place where the package uses RDDs. Training scans the same compact blocks about a
+This is the only work that the package does on RDDs. Training scans the same compact blocks about a
 hundred times, and a tree-shaped reduction of a few fixed-size arrays is the cheapest way to do that.
 """
 

@@ -95,8 +95,8 @@ def backfill(history: DataFrame, folder: str, job: Callable[[Feed], StreamingQue
     The rows land in ``folder`` as two deliveries and the job is run after each, as a schedule would
     run it, so the second run takes up the progress that the first one saved.
     """
-    spark, tasks = history.sparkSession, tasks_for(history)
-    feed = Feed(spark, folder, files_per_batch=tasks, partitions=min(tasks, shuffle_partitions(spark)))
+    tasks = min(tasks_for(history), shuffle_partitions(history.sparkSession))
+    feed = Feed(history.sparkSession, folder, files_per_batch=tasks, partitions=tasks)
     batches = [2, 1]
     for delivery, n_batches in zip(history.randomSplit([*map(float, batches)], seed=1), batches, strict=True):
         delivery.repartition(n_batches * tasks).write.parquet(folder, mode="append")
