@@ -8,6 +8,9 @@ import pytest
 from tests.support import duck, pairwise_auc, sorted_rows
 from yeartwo.operators.evaluation import estimated_roc_area
 from yeartwo.plans import academics, feedback, monitoring
+from yeartwo.plans.academics_sql import SORTED_FIRST_TERM_GRADES
+from yeartwo.plans.feedback_sql import EXACT_RESPONDENTS
+from yeartwo.plans.monitoring_sql import SCORES_BY_PROGRAM
 from yeartwo.plans.views_sql import FIRST_YEAR_ROLLUP
 from yeartwo.sources.literals import local_table
 
@@ -24,13 +27,8 @@ def assert_near_quantile(estimate: float, values: list[float], level: float) ->
 
 
 def test_gpa_quartiles(spark, folder):
-    grades = """
-        SELECT cohort_year, pell_eligible, list(term_gpa ORDER BY term_gpa)
-        FROM term_enrollment JOIN students USING (student_id)
-        WHERE term_seq = 1 AND term_gpa IS NOT NULL GROUP BY ALL
-    """
     estimates = sorted_rows(academics.approx_gpa_quartiles(spark, folder))
-    for row, (*group, values) in zip(estimates, sorted_rows(duck(folder, grades)), strict=True):
+    for row, (*group, values) in zip(estimates, sorted_rows(duck(folder, SORTED_FIRST_TERM_GRADES)), strict=True):
         assert row[:3] == (*group, len(values))
         for k, estimate in enumerate(row[3:], 1):
             assert_near_quantile(estimate, values, k / 4)
@@ -50,24 +48,14 @@ def test_engagement_quartiles(spark, folder):
 
 
 def test_respondents(spark, folder):
-    exact = """
-        SELECT course_code, term_year, count(*), count(DISTINCT student_id)
-        FROM course_evaluations GROUP BY GROUPING SETS ((course_code, term_year), (course_code))
-    """
     estimates = sorted_rows(feedback.approx_respondents(spark, folder))
-    for row, truth in zip(estimates, sorted_rows(duck(folder, exact)), strict=True):
+    for row, truth in zip(estimates, sorted_rows(duck(folder, EXACT_RESPONDENTS)), strict=True):
         assert row[:3] == truth[:3] and abs(row[3] - truth[3]) <= max(2, 0.05 * truth[3])
 
 
 def test_roc_area_per_program(spark, folder):
-    scores = """
-        SELECT program_code, list([returned_year_2, retention_probability_true])
-        FROM retention_outcomes JOIN students USING (student_id)
-        WHERE retention_probability_true IS NOT NULL AND program_code IS NOT NULL
-        GROUP BY ALL HAVING count(*) >= 30
-    """
     estimates = sorted_rows(monitoring.approx_group_auc(spark, folder))
-    for row, (program, pairs) in zip(estimates, sorted_rows(duck(folder, scores)), strict=True):
+    for row, (program, pairs) in zip(estimates, sorted_rows(duck(folder, SCORES_BY_PROGRAM)), strict=True):
         labels, values = zip(*pairs, strict=True)
         assert row == (program, len(labels), sum(labels), pytest.approx(pairwise_auc(labels, values), abs=0.005))
 

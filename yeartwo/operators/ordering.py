@@ -105,6 +105,4 @@ def top_k(rows: DataFrame, order: Order, k: int) -> DataFrame:
 def with_band_order(report: DataFrame, band: str, labels: Sequence[str]) -> DataFrame:
     """Put ``band_order`` after a band's label and sort by it, since labels do not sort as text."""
     measures = [column for column in report.columns if column != band]
-    return report.select(band, ordinal(F.col(band), labels).alias("band_order"), *measures).orderBy(
-        "band_order"
-    )
+    return report.select(band, ordinal(F.col(band), labels).alias("band_order"), *measures).orderBy("band_order")

@@ -28,3 +28,10 @@ RETENTION_BY_LMS_QUARTILE = f"""
     SELECT lms_quartile, count(*) AS n, {PERCENT} AS retention_rate_pct
     FROM ({LMS_QUARTILES}) JOIN retention_outcomes USING (student_id) GROUP BY ALL
 """
+
+# What the estimated quartiles are judged against.
+SORTED_FIRST_TERM_GRADES = """
+    SELECT cohort_year, pell_eligible, list(term_gpa ORDER BY term_gpa) AS grades
+    FROM term_enrollment JOIN students USING (student_id)
+    WHERE term_seq = 1 AND term_gpa IS NOT NULL GROUP BY ALL
+"""

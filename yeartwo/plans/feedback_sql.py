@@ -33,3 +33,8 @@ FINANCIAL_STRESS_PILOT = """
     WHERE first_generation = 'Yes' AND pell_eligible = 'Yes'
     GROUP BY ALL HAVING money_comments > 0
 """
+
+EXACT_RESPONDENTS = """
+    SELECT course_code, term_year, count(*) AS evaluations, count(DISTINCT student_id) AS respondents
+    FROM course_evaluations GROUP BY GROUPING SETS ((course_code, term_year), (course_code))
+"""

@@ -110,3 +110,12 @@ FEATURE_DRIFT = " UNION ALL ".join(
         WINDOW years AS (ORDER BY cohort_year)"""
     for name in NUMERIC_FEATURES
 )
+
+# What the isotonic fit and the estimated ROC areas are judged against.
+SCORE_COUNTS = f"SELECT p AS score, count(*) AS n, sum(y)::BIGINT AS retained_n FROM ({_SCORED}) GROUP BY p"
+
+SCORES_BY_PROGRAM = f"""
+    SELECT program_code, list([returned_year_2, retention_probability_true]) AS labels_and_scores
+    FROM ({STUDENTS_WITH_OUTCOMES}) WHERE retention_probability_true IS NOT NULL AND program_code IS NOT NULL
+    GROUP BY ALL HAVING count(*) >= 30
+"""

@@ -81,3 +81,7 @@ VOICE_OF_STUDENT = f"""
            avg(rating) AS mean_rating, (SELECT avg(mean_sentiment) FROM ({STUDENT_SENTIMENT})) AS mean_sentiment
     FROM course_evaluations
 """
+
+ALL_COMMENTS = "SELECT * EXCLUDE (submitted_at) FROM course_evaluations"
+
+MOST_NEGATIVE_STUDENTS_COMMENTS = f"{ALL_COMMENTS} SEMI JOIN ({MOST_NEGATIVE_STUDENTS}) USING (student_id)"

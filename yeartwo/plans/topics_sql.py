@@ -1,6 +1,7 @@
 """Tokens, vocabulary and term counts, stated in DuckDB SQL over the input tables."""
 
 from yeartwo.functions.text import STOP_WORDS
+from yeartwo.plans.sentiment_sql import STUDENT_SENTIMENT
 
 _WORDS = f"""
     list_filter(
@@ -32,3 +33,14 @@ COMMENT_TERM_COUNTS = f"""
     JOIN ({COMMENT_VOCABULARY}) USING (term)
     GROUP BY ALL
 """
+
+# What holds whichever topics are learned.
+TERMS_PER_COMMENT = f"""
+    SELECT evaluation_id, coalesce(sum(term_count), 0)::INT AS n_terms
+    FROM ({_DISTINCT_COMMENTS}) LEFT JOIN ({COMMENT_TERM_COUNTS}) USING (evaluation_id) GROUP BY ALL
+"""
+
+TOTALS_OVER_ALL_TOPICS = f"""
+    SELECT count(*) AS n, sum(returned_year_2)::DOUBLE AS retained, sum(mean_sentiment) AS sentiment
+    FROM ({STUDENT_SENTIMENT}) JOIN retention_outcomes USING (student_id)
+"""

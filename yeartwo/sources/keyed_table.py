@@ -62,11 +62,13 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame, source: str) -> None:
         """Add a set of changes. The same ``source`` again replaces its own set, so a retry doubles nothing."""
-        versions = {part.source: part.version for part in self._parts(_CHANGES)}
-        self._write(rows, _CHANGES, versions.get(source, max(versions.values(), default=0) + 1), source)
+        changes = self._parts(_CHANGES)
+        latest = max((part.version for part in changes + self._parts(_SNAPSHOT)), default=0)
+        version = next((part.version for part in changes if part.source == source), latest + 1)
+        self._write(rows, _CHANGES, version, source)
 
     def read(self) -> DataFrame:
-        """The current rows. Only those whose key has changed are shuffled to be merged."""
+        """The current rows. While the changed keys are few enough to broadcast, no other row is shuffled."""
         snapshot = self._parts(_SNAPSHOT)[-1:]
         changes = [part for part in self._parts(_CHANGES) if not snapshot or part.version > snapshot[0].version]
         rows = self._scan(_SNAPSHOT, snapshot) if snapshot else self._base.withColumn("version", F.lit(0))
