@@ -55,9 +55,11 @@ def running_totals(
     """
     amounts = {name: F.coalesce(amount, F.lit(0)) for name, amount in amounts.items()}
     sliced = checkpoint(rows.repartitionByRange(*by, *order).withColumn("_slice", F.spark_partition_id()))
+    n_slices = sliced.rdd.getNumPartitions()
 
     # Only a group that crosses a cut has anything to carry. There is at most one such group per cut,
-    # so this table has under two rows per slice, however many groups there are.
+    # so this table has under two rows per slice, however many groups there are. With no cut at all,
+    # the optimizer drops it from the plan.
     group = Window.partitionBy(*by)
     earlier = group.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     carried = (
@@ -69,7 +71,7 @@ def running_totals(
             *[F.sum(name).over(earlier).alias(f"_before_{name}") for name in amounts],
             *[F.sum(name).over(group).alias(f"_whole_{name}") for name in amounts],
         )
-        .where(F.col("_pieces") > 1)
+        .where((F.col("_pieces") > 1) & F.lit(n_slices > 1))
     )
 
     piece = Window.partitionBy(*by, "_slice").orderBy(*order)
@@ -81,7 +83,7 @@ def running_totals(
         joined[name] = F.col(name) + F.coalesce(f"_before_{name}", F.lit(0))
         joined[f"{name}_total"] = F.coalesce(f"_whole_{name}", f"{name}_total")
     return (
-        sliced.repartitionById(max(sliced.rdd.getNumPartitions(), 2), "_slice")
+        sliced.repartitionById(max(n_slices, 2), "_slice")
         .withColumns(local)
         .join(F.broadcast(carried), F.struct(*by, "_slice") == F.col("_piece"), "left")
         .select(*rows.columns, *[total.alias(name) for name, total in joined.items()])
