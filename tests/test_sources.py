@@ -55,12 +55,22 @@ def test_a_wrong_header_fails_at_once(spark, tmp_path, content):
         read_csv(spark, str(tmp_path), NOTES)
 
 
-@pytest.mark.parametrize("second", ["head,id\na,one\n", "head,id\na\n", "head,id\na,1,2\n", "id,head\n1,2\n"])
-def test_a_malformed_record_or_a_different_header_fails_the_scan(spark, tmp_path, second):
+@pytest.mark.parametrize("multi_line", [True, False])
+@pytest.mark.parametrize("second", ["head,id\na\n", "head,id\na,1,2\n", "id,head\n1,2\n", "head,id\r\na,1\r\n"])
+def test_a_malformed_record_or_a_different_header_fails_any_scan(spark, tmp_path, second, multi_line):
     (tmp_path / "a.csv").write_text("head,id\na long and well-formed record,1\n")
-    (tmp_path / "b.csv").write_text(second)
+    (tmp_path / "b.csv").write_bytes(second.encode())
+    rows = read_csv(spark, str(tmp_path), NOTES, multi_line)
+    for columns in (["head", "id"], ["head"]):
+        with pytest.raises(Exception, match="FAILED_READ_FILE"):
+            rows.select(*columns).collect()
+
+
+@pytest.mark.parametrize("multi_line", [True, False])
+def test_a_word_for_a_number_fails_when_its_column_is_read(spark, tmp_path, multi_line):
+    (tmp_path / "a.csv").write_text("head,id\na,one\n")
     with pytest.raises(Exception, match="FAILED_READ_FILE"):
-        read_csv(spark, str(tmp_path), NOTES).collect()
+        read_csv(spark, str(tmp_path), NOTES, multi_line).collect()
 
 
 def test_metrics_may_be_indented_and_their_absence_is_explained(spark, tmp_path):

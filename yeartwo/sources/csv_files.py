@@ -22,6 +22,8 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
     "timeZone": "UTC",
 }
+# With pruning on, a record of the wrong length would pass whenever some column goes unused.
+_STRICT = {"mode": "FAILFAST", "enforceSchema": False, "columnPruning": False}
 _READ_FAULT = re.compile(r"\[(?:FAILED_READ_FILE|MALFORMED_RECORD|NOT_AN_INTEGER)[^\n]*")
 _TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
@@ -35,8 +37,9 @@ def write_csv(rows: DataFrame, folder: str) -> None:
 def read_csv(spark: SparkSession, path: str, spec: TableSpec, multi_line: bool = True) -> DataFrame:
     """Read a CSV file or folder, binding its columns to ``spec`` by name.
 
-    The result has the file's own columns that ``spec`` declares. A missing column fails at once; a
-    malformed record, or a file whose header differs from the first, fails when it is scanned.
+    The result has the file's own columns that ``spec`` declares. A missing column fails at once. A
+    record of the wrong length, or a file whose header differs from the first, fails any scan; a value
+    of the wrong type fails a scan that reads its column.
 
     Files that may hold line breaks inside quotes cannot be split, so each is read by one task.
     Deliver a large table as many files, or pass ``multi_line=False`` if no field has a line break.
@@ -49,7 +52,7 @@ def read_csv(spark: SparkSession, path: str, spec: TableSpec, multi_line: bool =
     as_filed = replace(spec, types={name: "double" if kind == "int" else kind for name, kind in kinds.items()})
     rows = (
         spark.read.schema(as_filed.ddl)
-        .options(**_DIALECT, lineSep=line_end, multiLine=multi_line, enforceSchema=False, mode="FAILFAST")
+        .options(**_DIALECT, **_STRICT, lineSep=line_end, multiLine=multi_line)
         .csv(path)
     )
     declared = [name for name in spec.columns if name in header]
