@@ -1,11 +1,15 @@
 import os
+from functools import partial
 from pathlib import Path
 
+import pandas as pd
 import pytest
 
 from tests import odd_rows
 from tests.support import AS_IF_LARGE, write_tables
-from yeartwo.session import build_session
+from yeartwo.jobs.train import score_current_students
+from yeartwo.plans.modeling import backtest_retraining, fit_boosted_trees, fit_calibrated_model
+from yeartwo.session import build_session, run_concurrently
 
 
 @pytest.fixture(scope="session")
@@ -34,6 +38,14 @@ def medium() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def full_fits(spark, medium) -> dict[str, pd.DataFrame]:
+    """The results of all 400 trees. One fit is a long chain of tiny jobs, so they are run side by side."""
+    fits = [fit_boosted_trees, fit_calibrated_model, score_current_students, backtest_retraining]
+    results = run_concurrently(spark, [partial(fit, spark, medium) for fit in fits])
+    return {fit.__name__: rows.toArrow().to_pandas() for fit, rows in zip(fits, results, strict=True)}
+
+
 @pytest.fixture(scope="session")
 def odd(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("odd"), **odd_rows.tables())

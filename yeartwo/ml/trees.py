@@ -82,7 +82,8 @@ class TreeEnsemble:
                 total += _leaf_values(tree, values)
             return pa.array(total)
 
-        return tree_margin(F.struct(*spec.inputs))
+        # So marked, it is not run a second time for a filter on its result.
+        return tree_margin.asNondeterministic()(F.struct(*spec.inputs))
 
 
 class BatchEncoder(NamedTuple):

@@ -61,19 +61,6 @@ def drift(rows: DataFrame, measures: Sequence[str], period: str) -> DataFrame:
     )
 
 
-def exact_cuts(rows: DataFrame, measures: Sequence[str], tiles: int) -> DataFrame:
-    """``measure`` and ``value`` wherever another ``1 / tiles`` of a measure's values is reached.
-
-    That is at most ``tiles`` rows per measure. Unlike a sketch's, they do not depend on row order.
-    """
-    counts = rows.unpivot([], list(measures), "measure", "value").dropna().groupBy("measure", "value").count()
-    return (
-        running_totals(counts, ["value"], {"upto": F.col("count")}, ["measure"])
-        .where(f"upto * {tiles} div upto_total > (upto - count) * {tiles} div upto_total")
-        .select("measure", "value")
-    )
-
-
 def estimated_cuts(value: Column | str, tiles: int) -> Column:
     """Aggregate: the ``tiles - 1`` values that cut a group into nearly equal parts, from a sketch."""
     return F.percentile_approx(value, [k / tiles for k in range(1, tiles)], SKETCH_ACCURACY)
