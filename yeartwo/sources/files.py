@@ -1,5 +1,9 @@
 """Paths on any file system that the session can reach: local, HDFS or an object store."""
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from yeartwo.errors import YearTwoError
@@ -40,14 +44,39 @@ def replacing(rows: DataFrame, path: str) -> DataFrameWriter:
     return rows.write.mode("overwrite").options(**options)
 
 
+@contextmanager
+def undone_on_error(spark: SparkSession, path: str) -> Iterator[None]:
+    """Make a new folder for the block to fill, and remove it again if the block fails."""
+    system, location = _locate(spark, path)
+    if system.exists(location):
+        raise YearTwoError(f"{path} already exists.")
+    system.mkdirs(location)
+    try:
+        yield
+    except Exception:
+        system.delete(location, True)
+        raise
+
+
+def largest_file_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of the largest one in a folder."""
+    system, location = _locate(spark, path)
+    return max((status.getLen() for status in system.listStatus(location)), default=0)
+
+
 def write_note(spark: SparkSession, path: str, text: str) -> None:
-    """Write a short marker file."""
+    """Write a short marker file. It is renamed into place, so no reader sees a part of it."""
     system, location = _locate(spark, path)
-    stream = system.create(location, True)
+    draft = location.suffix(f".{uuid.uuid4().hex}.draft")
+    stream = system.create(draft, False)
     try:
         stream.write(text.encode())
     finally:
         stream.close()
+    rename = getattr(spark._jvm, "org.apache.hadoop.fs.Options$Rename")
+    options = spark.sparkContext._gateway.new_array(rename, 1)
+    options[0] = rename.OVERWRITE
+    getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").rename(system, draft, location, options)
 
 
 def read_note(spark: SparkSession, path: str) -> str | None:

@@ -1,27 +1,17 @@
-"""Upserts on plain Parquet: changes are written beside the table and merged when it is read.
+"""Upserts on plain Parquet: changes are logged beside the table and merged when it is read.
 
-A change therefore costs as much as its own rows, however large the table is. Each write goes to a
-folder of its own, which counts only once Spark has marked it complete, so a job that dies halfway
-leaves nothing that a reader could see.
-
-    <folder>/changes/version=1/source=batch-0/
-    <folder>/snapshot/version=1/source=compaction/
+A change therefore costs about as much as its own rows, however large the table is.
 """
 
-import re
 from collections.abc import Callable, Sequence
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from yeartwo.sources import files
+from yeartwo.sources.change_log import ChangeLog
 from yeartwo.sources.literals import local_table
 from yeartwo.sources.schemas import TableSpec
 
-_SNAPSHOT, _CHANGES = "snapshot", "changes"
-_COMPLETE_PART = re.compile(r"(.*/version=(\d+)/source=([^/]+))/_SUCCESS")
-
 
 def latest_per_key(rows: DataFrame, key: Sequence[str], recency: Sequence[str]) -> DataFrame:
     """Each key's row with the greatest ``recency`` values; a null is older than any value.
@@ -32,12 +22,6 @@ def latest_per_key(rows: DataFrame, key: Sequence[str], recency: Sequence[str])
     return rows.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1").drop("_age")
 
 
-class _Part(NamedTuple):
-    version: int
-    source: str
-    path: str
-
-
 class KeyedTable:
     """A stored table with one row per key, for one writer at a time.
 
@@ -57,45 +41,26 @@ class KeyedTable:
         base: DataFrame | None = None,
     ):
         self._base = local_table(spark, [], spec.ddl) if base is None else spec.conform(base)
-        self.spark, self.folder, self.spec, self.key = spark, folder, spec, list(key)
+        self.spec, self.key = spec, list(key)
         self._combine = combine or (lambda rows: latest_per_key(rows, key, [*recency, "version"]))
+        self._log = ChangeLog(spark, folder, spec, self._combine)
 
     def upsert(self, rows: DataFrame, source: str) -> None:
-        """Add a set of changes. The same ``source`` again replaces its own set, so a retry doubles nothing."""
-        changes = self._parts(_CHANGES)
-        latest = max((part.version for part in changes + self._parts(_SNAPSHOT)), default=0)
-        version = next((part.version for part in changes if part.source == source), latest + 1)
-        self._write(rows, _CHANGES, version, source)
+        """Add a set of changes. A retry under the same ``source`` doubles nothing."""
+        self._log.append(rows, source)
 
     def read(self) -> DataFrame:
         """The current rows. While the changed keys are few enough to broadcast, no other row is shuffled."""
-        snapshot = self._parts(_SNAPSHOT)[-1:]
-        changes = [part for part in self._parts(_CHANGES) if not snapshot or part.version > snapshot[0].version]
-        rows = self._scan(_SNAPSHOT, snapshot) if snapshot else self._base.withColumn("version", F.lit(0))
-        if changes:
-            changed = self._scan(_CHANGES, changes)
+        stored = self._log.manifest()
+        rows = self._log.scan([stored.snapshot]) if stored.snapshot else self._base.withColumn("version", F.lit(0))
+        if stored.parts:
+            changed = self._log.scan([part.path for part in stored.parts])
             contested = rows.join(changed, self.key, "left_semi").unionByName(changed)
             untouched = rows.join(changed, self.key, "left_anti")
             rows = untouched.unionByName(self._combine(contested), allowMissingColumns=True)
         return rows.select(*self.spec.columns)
 
     def compact(self) -> None:
-        """Fold the changes into a new snapshot, which makes reads a plain scan again.
-
-        Older folders are no longer read afterwards; expiring them is left to the storage's own policy.
-        """
-        snapshots, changes = self._parts(_SNAPSHOT), self._parts(_CHANGES)
-        if changes and (not snapshots or snapshots[-1].version < changes[-1].version):
-            self._write(self.read(), _SNAPSHOT, changes[-1].version, "compaction")
-
-    def _parts(self, kind: str) -> list[_Part]:
-        markers = files.matching(self.spark, files.join(self.folder, kind, "version=*", "source=*", "_SUCCESS"))
-        return sorted(_Part(int(found[2]), found[3], found[1]) for found in map(_COMPLETE_PART.fullmatch, markers))
-
-    def _scan(self, kind: str, parts: Sequence[_Part]) -> DataFrame:
-        reader = self.spark.read.schema(f"{self.spec.ddl}, version bigint, source string")
-        return reader.option("basePath", files.join(self.folder, kind)).parquet(*[p.path for p in parts]).drop("source")
-
-    def _write(self, rows: DataFrame, kind: str, version: int, source: str) -> None:
-        path = files.join(self.folder, kind, f"version={version}", f"source={source}")
-        files.replacing(self.spec.conform(rows), path).parquet(path)
+        """Rewrite the whole table with its changes, which makes reads a plain scan again."""
+        if self._log.manifest().parts:
+            self._log.replace_by_snapshot(self.read())
