@@ -7,11 +7,12 @@ import pytest
 from tests.odd_rows import FIRST_NAME
 from tests.support import assert_same_rows, column, holds_text, sorted_rows
 from yeartwo.errors import ColumnError, MissingInputError, RejectedLoadError
-from yeartwo.jobs.load import INPUTS, extract_inputs, load, stored_row_counts, write_delivery
-from yeartwo.sources import warehouse as storage
+from yeartwo.jobs import load as load_stage
+from yeartwo.jobs.load import INPUTS, extract_inputs, load, read_delivery, stored_row_counts, write_delivery
+from yeartwo.sources.lexicon import find_lexicon
 from yeartwo.sources.schemas import FACT_COURSE_EVALUATION, STAR, STUDENTS, TERM_ENROLLMENT
 from yeartwo.sources.tables import Tables
-from yeartwo.sources.warehouse import Warehouse
+from yeartwo.sources.warehouse import Warehouse, write_table
 
 FILES = {
     "students": [
@@ -103,13 +104,35 @@ def test_a_good_delivery_leaves_nothing_of_the_last(spark, configure, tmp_path,
     assert evaluations.isEmpty() and evaluations.columns == FACT_COURSE_EVALUATION.columns
 
 
-def test_a_load_that_is_cut_short_is_not_read(spark, monkeypatch, tmp_path, loaded):
-    def fail(*_):
-        raise OSError("disk full")
+def test_a_lexicon_does_not_outlive_its_load(spark, tmp_path, loaded):
+    load(spark, deliver(tmp_path / "second", sentiment_lexicon=["token,kind,weight", "good,term,2"]), loaded.folder)
+    assert sorted_rows(find_lexicon(spark, loaded.folder)) == [("good", "term", 2.0)]
+    load(spark, str(tmp_path / "first"), loaded.folder)
+    with pytest.raises(MissingInputError, match="sentiment_lexicon.*--starter-lexicon"):
+        find_lexicon(spark, loaded.folder)
 
+
+def test_a_failed_write_leaves_the_last_load_readable(spark, monkeypatch, tmp_path, loaded):
+    def fail_on_outcomes(rows, folder, spec):
+        if spec.name == "fact_retention":
+            raise OSError("disk full")
+        write_table(rows, folder, spec)
+
+    second = deliver(tmp_path / "second", students=FILES["students"][:2])
     with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(storage, "write_table", fail)
-        load(spark, deliver(tmp_path / "second"), loaded.folder)
-    with pytest.raises(MissingInputError, match="finished load"):
-        loaded.table("dim_student")
-    assert load(spark, str(tmp_path / "second"), loaded.folder).accepted and loaded.table("dim_student").count() == 2
+        patch.setattr(load_stage, "write_table", fail_on_outcomes)
+        load(spark, second, loaded.folder)
+    assert loaded.table("dim_student").count() == 2
+    assert load(spark, second, loaded.folder).accepted and loaded.table("dim_student").count() == 1
+
+
+@pytest.mark.parametrize("multi_line", [None, ["course_evaluations"]], ids=["found out", "stated"])
+def test_a_large_file_is_split_unless_it_has_line_breaks_in_quotes(spark, configure, tmp_path, multi_line):
+    configure({"spark.sql.files.maxPartitionBytes": "2000"})
+    terms = [FILES["term_enrollment"][0], *['"S1",2022,Fall,1,3.0,15,15,5,1,0'] * 300]
+    comments = [FILES["course_evaluations"][0], *['S1,2022,Fall,C,5,"two ""long""\nlines"'] * 300]
+    delivery = deliver(tmp_path / "large", term_enrollment=terms, course_evaluations=comments)
+    inputs = read_delivery(spark, delivery, multi_line)
+    tasks = column(inputs["term_enrollment"].selectExpr("spark_partition_id() AS task"), "task")
+    assert len(tasks) == 300 and len(set(tasks)) > 3
+    assert column(inputs["course_evaluations"], "comment") == ['two "long"\nlines'] * 300

@@ -2,8 +2,11 @@
 
 import math
 
+import pytest
+
 from tests.odd_rows import LEXICON
 from tests.support import sorted_rows
+from yeartwo.errors import LexiconError
 from yeartwo.operators.sentiment import author_summary, author_totals, lexicon_cues, score_comments
 from yeartwo.operators.sentiment_phrases import score_comments_fully
 from yeartwo.plans import sentiment
@@ -109,3 +112,14 @@ def test_lexicons_have_each_token_once(spark, tmp_path):
     assert {("fun", "term", 2.5), ("no", "negator", 0.0), ("very", "booster", 0.293)} <= set(sorted_rows(published))
     for lexicon in (published, starter_lexicon(spark)):
         assert lexicon.count() == lexicon.select("token").distinct().count()
+
+
+@pytest.mark.parametrize("entry", [("good", "term", 1.0), ("fine", "term", None)])
+def test_a_lexicon_with_a_repeat_or_a_gap_is_refused(spark, entry):
+    with pytest.raises(LexiconError, match="repeat a token or lack a value"):
+        lexicon_cues(local_table(spark, [*LEXICON, entry], SENTIMENT_LEXICON.ddl))
+
+
+def test_very_negative_students_return_less_often_than_positive_ones(spark, medium):
+    rates = {row.sentiment_band: row.retention_rate for row in sentiment.sentiment_vs_retention(spark, medium).collect()}
+    assert rates["Very Negative"] < rates["Positive"] - 0.1

@@ -9,17 +9,16 @@ from pyspark.sql import functions as F
 
 from tests.support import sorted_rows
 from yeartwo.errors import ColumnError, MissingInputError, YearTwoError
+from yeartwo.operators import sizing
 from yeartwo.operators.sizing import collect_bounded
 from yeartwo.session import shared_folder
 from yeartwo.sources.csv_files import read_csv, write_csv
-from yeartwo.sources.keyed_table import KeyedTable
 from yeartwo.sources.literals import local_table
-from yeartwo.sources.results import Results
+from yeartwo.sources.results import FAIRNESS_AUDIT, RISK_SCORES, Results
 from yeartwo.sources.schemas import PERSONAL_NAMES, TableSpec
 from yeartwo.sources.tables import Tables
 
 NOTES = TableSpec("notes", {"head": "string", "id": "int", "tail": "string"}, optional=("tail",))
-COUNTS = TableSpec("counts", {"k": "string", "n": "bigint"})
 
 
 def test_any_text_survives_csv_and_a_second_write_replaces_the_first(spark, tmp_path):
@@ -79,6 +78,7 @@ def test_metrics_may_be_indented_and_their_absence_is_explained(spark, tmp_path)
         results.read_metrics()
     (tmp_path / "metrics").mkdir()
     (tmp_path / "metrics" / "by-hand.json").write_text(json.dumps({"roc_auc": 0.7, "n": 12}, indent=2))
+    (tmp_path / "metrics" / "_SUCCESS").touch()
     [record] = results.read_metrics().collect()
     assert (record.roc_auc, record.n, record.brier) == (0.7, 12, None)
 
@@ -88,29 +88,29 @@ def test_personal_names_are_never_read(spark, odd):
     assert not set(PERSONAL_NAMES) & {*tables.students.columns, *tables.updates.columns}
 
 
-def test_keyed_table_upserts_and_ignores_unfinished_writes(spark, tmp_path):
-    assert KeyedTable(spark, str(tmp_path), COUNTS, ["k"]).read().isEmpty()
-    table = KeyedTable(spark, str(tmp_path), COUNTS, ["k"], base=local_table(spark, [("a", 1), ("b", 1)], COUNTS.ddl))
-    for n in range(2, 13):
-        table.upsert(local_table(spark, [("b", n), ("c", -n)], COUNTS.ddl), f"set-{n}")
-    assert sorted_rows(table.read()) == [("a", 1), ("b", 12), ("c", -12)]
-    next(tmp_path.glob("changes/*/source=set-12/_SUCCESS")).unlink()
-    assert sorted_rows(table.read()) == [("a", 1), ("b", 11), ("c", -11)]
-
-
-def test_running_totals_survive_retries_and_compaction(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), COUNTS, ["k"], combine=lambda r: r.groupBy("k").agg(F.sum("n").alias("n")))
-    ones = local_table(spark, [("a", 1), ("b", 1)], COUNTS.ddl)
-    for source in ("first", "second", "second"):
-        table.upsert(ones, source)
-    table.compact()
-    table.compact()
-    table.upsert(ones, "second")
-    assert sorted_rows(table.read()) == [("a", 2), ("b", 2)]
-    for expired in tmp_path.glob("changes/*/*/_SUCCESS"):
-        expired.unlink()
-    table.upsert(ones.limit(1), "third")
-    assert sorted_rows(table.read()) == [("a", 3), ("b", 2)]
+def test_a_result_counts_only_if_its_writing_and_its_stage_finished_on_the_same_load(spark, tmp_path):
+    results, rows = Results(spark, str(tmp_path), "load-1"), local_table(spark, [], RISK_SCORES.spec.ddl)
+    with pytest.raises(OSError), results.stage("train"):
+        results.write(RISK_SCORES.name, rows)
+        raise OSError("disk full")
+    with pytest.raises(MissingInputError, match="run that finished.*'train' stage"):
+        results.read_if_present(RISK_SCORES)
+
+    with results.stage("train"):
+        results.write(RISK_SCORES.name, rows)
+    assert results.has(RISK_SCORES) and not results.has(FAIRNESS_AUDIT)
+    with pytest.raises(MissingInputError, match="current load.*'train' stage"):
+        Results(spark, str(tmp_path), "load-2").read_if_present(RISK_SCORES)
+
+    (tmp_path / RISK_SCORES.name / "_SUCCESS").unlink()
+    with pytest.raises(MissingInputError, match="writing finished.*'train' stage"):
+        results.read_if_present(RISK_SCORES)
+
+
+def test_few_rows_of_long_words_are_not_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(sizing, "estimated_bytes", lambda _: 2**40)
+    words = spark.range(100).select(F.col("id").cast("string").alias("word"))
+    assert sizing.is_small(words) and not sizing.is_small(words.select(F.repeat("word", 100_000).alias("word")))
 
 
 def test_a_table_that_should_be_small_is_not_collected_if_it_is_not(spark):

@@ -3,7 +3,7 @@ import pytest
 from tests.odd_rows import FIRST_NAME
 from tests.support import assert_same_rows, duck, holds_text
 from yeartwo.errors import MissingInputError
-from yeartwo.jobs.load import build_star, extract_inputs
+from yeartwo.jobs.load import extract_inputs, load, write_delivery
 from yeartwo.jobs.updates import UNUSABLE_UPDATES, merge_updates, store_students, students_with_last_update
 from yeartwo.jobs.updates_sql import CURRENT_STUDENTS
 from yeartwo.sources.tables import Tables
@@ -29,14 +29,15 @@ def test_older_updates_after_a_compaction_change_nothing(spark, odd):
 
 
 def test_plans_see_merged_changes_until_the_next_load(spark, odd, tmp_path):
-    warehouse, star = Warehouse(spark, str(tmp_path)), build_star(spark, extract_inputs(spark, odd))
+    warehouse, delivery = Warehouse(spark, str(tmp_path / "warehouse")), str(tmp_path / "delivery")
+    write_delivery(spark, extract_inputs(spark, odd), delivery)
     with pytest.raises(MissingInputError, match="'load' stage"):
         merge_updates(warehouse, Tables(spark, odd).updates)
 
-    warehouse.replace(star)
+    load(spark, delivery, warehouse.folder)
     merge_updates(warehouse, Tables(spark, odd).updates)
     merged = duck(odd, f"SELECT * EXCLUDE (update_id) FROM ({CURRENT_STUDENTS})")
     assert_same_rows(Tables(spark, warehouse.folder).students, merged)
 
-    warehouse.replace(star)
+    load(spark, delivery, warehouse.folder)
     assert_same_rows(Tables(spark, warehouse.folder).students, Tables(spark, odd).students)

@@ -10,11 +10,15 @@ class YearTwoError(Exception):
 class MissingInputError(YearTwoError):
     """Tables or result files that a job needs are absent."""
 
-    def __init__(self, missing: Iterable[str], folder: str, run_first: str | None = None):
+    def __init__(self, missing: Iterable[str], folder: str, run_first: str | None = None, advice: str = ""):
         self.missing = sorted(missing)
         self.run_first = run_first
-        advice = f" Run the '{run_first}' stage first." if run_first else ""
-        super().__init__(f"Missing from {folder}: {', '.join(self.missing)}.{advice}")
+        advice = f"Run the '{run_first}' stage first." if run_first else advice
+        super().__init__(f"Missing from {folder}: {', '.join(self.missing)}. {advice}".strip())
+
+
+class LexiconError(YearTwoError):
+    """A lexicon lists a token twice, or lacks a token, kind or weight."""
 
 
 class ColumnError(YearTwoError):

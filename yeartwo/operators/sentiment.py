@@ -13,9 +13,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from yeartwo.errors import LexiconError
 from yeartwo.functions.numeric import round_half_away, whole_units
 from yeartwo.operators.joins import look_up_words
+from yeartwo.operators.quality import unloadable_rows
 from yeartwo.operators.sizing import broadcast_if_small
+from yeartwo.sources.schemas import SENTIMENT_LEXICON
 
 SCORE_DIGITS = 4
 NEGATIVE_BELOW = -0.1
@@ -51,8 +54,16 @@ BASIC_RULES = SentimentRules()
 CUE_SCHEMA = "token string, valence double, increment double, factor double, reach int"
 
 
+def check_lexicon(lexicon: DataFrame) -> None:
+    """Refuse a lexicon with a gap or a repeated token, which the joins would count once per listing."""
+    _, faults = unloadable_rows(lexicon, SENTIMENT_LEXICON.key, SENTIMENT_LEXICON.not_null).first()
+    if faults:
+        raise LexiconError(f"{faults:,} rows of {SENTIMENT_LEXICON.name} repeat a token or lack a value.")
+
+
 def lexicon_cues(lexicon: DataFrame, rules: SentimentRules = BASIC_RULES) -> DataFrame:
-    """Turn a lexicon of terms, boosters and negators into cues."""
+    """Turn a lexicon of terms, boosters and negators into cues. Every lexicon is checked here before it is used."""
+    check_lexicon(lexicon)
     kind, weight = F.col("kind"), F.col("weight")
     return lexicon.select(
         "token",
@@ -148,18 +159,20 @@ def _valence(rules: SentimentRules) -> Column:
     return valence * F.col("_contrast")
 
 
-def author_totals(scored: DataFrame, author: str, rating: str = "rating") -> DataFrame:
-    """Per author, the sums behind ``author_summary``. Scores are summed as whole numbers, so exactly."""
+def author_totals(scored: DataFrame, author: str, rating: str = "rating", also: Sequence[Column] = ()) -> DataFrame:
+    """Per author, the sums behind ``author_summary``, and the aggregates in ``also``.
+
+    Scores are summed as whole numbers, so exactly.
+    """
     copies, sentiment = F.col("copies"), F.col("sentiment")
-    per_comment = scored.select(
-        author,
-        copies.alias("n_evals"),
-        (copies * F.col(rating)).alias("rating_sum"),
-        (copies * whole_units(sentiment, SCORE_DIGITS)).alias("sentiment_units"),
-        F.when(sentiment < NEGATIVE_BELOW, copies).otherwise(0).alias("negatives"),
-        sentiment.alias("min_sentiment"),
+    return scored.groupBy(author).agg(
+        F.sum(copies).alias("n_evals"),
+        F.sum(copies * F.col(rating)).alias("rating_sum"),
+        F.sum(copies * whole_units(sentiment, SCORE_DIGITS)).alias("sentiment_units"),
+        F.sum(F.when(sentiment < NEGATIVE_BELOW, copies).otherwise(0)).alias("negatives"),
+        F.min(sentiment).alias("min_sentiment"),
+        *also,
     )
-    return add_author_totals(per_comment, author)
 
 
 def add_author_totals(totals: DataFrame, author: str) -> DataFrame:
@@ -168,7 +181,7 @@ def add_author_totals(totals: DataFrame, author: str) -> DataFrame:
     return totals.groupBy(author).agg(*sums, F.min("min_sentiment").alias("min_sentiment"))
 
 
-def author_summary(totals: DataFrame, author: str) -> DataFrame:
+def author_summary(totals: DataFrame, author: str, keep: Sequence[str] = ()) -> DataFrame:
     n = F.col("n_evals")
     return totals.select(
         author,
@@ -177,4 +190,5 @@ def author_summary(totals: DataFrame, author: str) -> DataFrame:
         (F.col("sentiment_units") / (n * 10**SCORE_DIGITS)).alias("mean_sentiment"),
         "min_sentiment",
         (F.col("negatives") / n).alias("share_negative"),
+        *keep,
     )

@@ -29,18 +29,26 @@ def spread(rows: DataFrame, bytes_worth_a_task: int = _BYTES_WORTH_A_TASK) -> Da
     enough to fill the cluster by itself is returned as it is, so no big table is shuffled.
     """
     tasks = tasks_for(rows, bytes_worth_a_task)
-    is_small = 1 < tasks <= rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(tasks) if is_small and len(rows.inputFiles()) < tasks else rows
+    fits_one_wave = 1 < tasks <= rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(tasks) if fits_one_wave and len(rows.inputFiles()) < tasks else rows
 
 
-def broadcast_if_small(lookup: DataFrame) -> DataFrame:
-    """Mark a table of short rows, such as words or codes, for broadcast; a large one is left to be shuffled.
+def is_small(lookup: DataFrame) -> bool:
+    """Whether a table of words or codes has few enough rows and bytes to be broadcast.
 
     Spark's estimate of a derived table can be far too high, and it would find out only after it had
-    shuffled the other side. So a table that looks large is counted.
+    shuffled the other side. So a table that looks large is measured.
     """
-    is_small = estimated_bytes(lookup) <= _BROADCAST_BYTES or lookup.count() <= _BROADCAST_ROWS
-    return F.broadcast(lookup) if is_small else lookup
+    if estimated_bytes(lookup) <= _BROADCAST_BYTES:
+        return True
+    widths = [F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in lookup.dtypes if kind == "string"]
+    n_rows, text_bytes = lookup.select(F.count("*"), F.sum(sum(widths, F.lit(0)))).first()
+    return n_rows <= _BROADCAST_ROWS and (text_bytes or 0) <= _BROADCAST_BYTES
+
+
+def broadcast_if_small(lookup: DataFrame) -> DataFrame:
+    """Mark a small table for broadcast; a large one is left to be shuffled."""
+    return F.broadcast(lookup) if is_small(lookup) else lookup
 
 
 def collect_bounded(rows: DataFrame, max_rows: int, what: str) -> list[Row]:

@@ -13,15 +13,16 @@ from yeartwo.sources.schemas import OUTCOME
 from yeartwo.sources.tables import Tables
 
 
-def _first_term_grades(tables: Tables, per_student: DataFrame) -> DataFrame:
-    grades = tables.terms.where(F.col("term_seq") == 1).select("student_id", "term_gpa")
+def _first_term_grades(terms: DataFrame, per_student: DataFrame) -> DataFrame:
+    """Filter ``terms`` beforehand: no filter on the result can pass the join's salt to reach the scan."""
+    grades = terms.where(F.col("term_seq") == 1).select("student_id", "term_gpa")
     return attach_dimension(grades, per_student, "student_id")
 
 
 def first_term_gpa_by_pell(spark: SparkSession, folder: str) -> DataFrame:
     """Mean, exact median and sample deviation of first-term grades by Pell eligibility."""
     tables = Tables(spark, folder)
-    return describe(_first_term_grades(tables, tables.students), "term_gpa", ["pell_eligible"]).select(
+    return describe(_first_term_grades(tables.terms, tables.students), "term_gpa", ["pell_eligible"]).select(
         "pell_eligible",
         round_half_away(F.col("mean"), 3).alias("avg_term_gpa"),
         round_half_away(F.col("median"), 3).alias("median_term_gpa"),
@@ -34,8 +35,7 @@ def approx_gpa_quartiles(spark: SparkSession, folder: str) -> DataFrame:
     tables = Tables(spark, folder)
     cuts = F.col("cuts")
     return (
-        _first_term_grades(tables, tables.students)
-        .where(F.col("term_gpa").isNotNull())
+        _first_term_grades(tables.terms.where(F.col("term_gpa").isNotNull()), tables.students)
         .groupBy("cohort_year", "pell_eligible")
         .agg(F.count("*").alias("n"), estimated_cuts("term_gpa", 4).alias("cuts"))
         .withColumns({"gpa_q1": cuts[0], "gpa_median": cuts[1], "gpa_q3": cuts[2]})
@@ -46,7 +46,7 @@ def approx_gpa_quartiles(spark: SparkSession, folder: str) -> DataFrame:
 def gpa_retention_correlation(spark: SparkSession, folder: str) -> DataFrame:
     """One row: how strongly first-term grades go with returning, as a Pearson correlation."""
     tables = Tables(spark, folder)
-    return _first_term_grades(tables, tables.outcomes).select(
+    return _first_term_grades(tables.terms, tables.outcomes).select(
         F.count("term_gpa").alias("n"), correlation(F.col("term_gpa"), F.col(OUTCOME)).alias("correlation")
     )
 

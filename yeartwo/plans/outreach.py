@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from yeartwo.functions.hashing import weighted_choice
@@ -13,10 +13,10 @@ from yeartwo.operators.facets import at_latest, facet_filter
 from yeartwo.operators.joins import enrich
 from yeartwo.operators.ordering import with_rank
 from yeartwo.operators.scoring import rule_weights, with_risk
-from yeartwo.plans.risk import saved_trees, with_tree_risk
+from yeartwo.plans.risk import risk_scores, saved_trees, with_tree_risk
 from yeartwo.plans.views import enrolled_students, students_with_outcomes, with_program
-from yeartwo.sources.results import RISK_SCORES, Results
-from yeartwo.sources.schemas import GIVEN_SCORE
+from yeartwo.sources.results import RISK_SCORES
+from yeartwo.sources.schemas import GIVEN_SCORE, OUTCOME
 from yeartwo.sources.tables import Tables
 
 AT_RISK_BANDS = ("Elevated", "High")
@@ -56,7 +56,7 @@ def _flagged_students(
     if results is None:
         scored = with_risk(students_with_outcomes(tables).where(F.col(GIVEN_SCORE).isNotNull()), F.col(GIVEN_SCORE))
     else:
-        stored = Results(tables.spark, results).read(RISK_SCORES)
+        stored = tables.results(results).read(RISK_SCORES)
         scored = enrich(stored, tables.students, "student_id", ["hs_gpa", "unmet_need"])
     if cohorts is None:
         scored = at_latest(scored, "cohort_year")
@@ -114,6 +114,35 @@ def outreach_arms(
     return Tables(spark, folder).students.select("student_id", arm.alias("arm"))
 
 
+def contact_effect(contacts: DataFrame, folder: str, control: str = "control", results: str | None = None) -> DataFrame:
+    """Each arm's retention against the control arm's, overall (``All``) and within each risk band.
+
+    ``contacts`` is a log of ``student_id``, ``arm`` and ``contacted_at``; rows that lack one are ignored. A student
+    with an outcome counts under the arm of their earliest contact, ties alphabetical, whatever came later.
+    ``crossover_n`` tells how many were also contacted in another arm. ``std_error`` is that of the ``effect``.
+    """
+    spark, rate = contacts.sparkSession, F.col("retention_rate")
+    assigned = (
+        contacts.dropna(subset=["student_id", "arm", "contacted_at"])
+        .groupBy("student_id")
+        .agg(F.min(F.struct("contacted_at", "arm"))["arm"].alias("arm"), (F.min("arm") < F.max("arm")).alias("crossed"))
+    )
+    students = assigned.join(students_with_outcomes(Tables(spark, folder)), "student_id")
+    rates = (
+        enrich(students, risk_scores(spark, folder, results), "student_id", ["risk_band"])
+        .withColumn("risk_band", F.explode(F.array(F.lit("All"), F.coalesce("risk_band", F.lit("Unscored")))))
+        .groupBy("arm", "risk_band")
+        .agg(F.count("*").alias("n"), F.count_if("crossed").alias("crossover_n"), F.avg(OUTCOME).alias("retention_rate"))
+    )
+
+    def of_control(figure: Column) -> Column:
+        in_band = F.max(F.when(F.col("arm") == control, figure)).over(Window.partitionBy("risk_band"))
+        return F.when(F.col("arm") != control, in_band)
+
+    variance = rate * (1 - rate) / F.col("n")
+    return rates.withColumns({"effect": rate - of_control(rate), "std_error": F.sqrt(variance + of_control(variance))})
+
+
 def concern_weights(spark: SparkSession, folder: str) -> DataFrame:
     """How likely each of eight feedback themes is for each student, by fixed rules."""
     return rule_weights(students_with_outcomes(Tables(spark, folder)), "student_id", CONCERNS, CONCERN_RULES)

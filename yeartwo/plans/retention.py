@@ -75,15 +75,19 @@ def latest_cohort_equity(spark: SparkSession, folder: str) -> DataFrame:
     return percent_by(newest, EQUITY_FLAGS, percent_as="retention_pct")
 
 
-def cohort_college_trend(spark: SparkSession, folder: str) -> DataFrame:
+def cohort_college_trend(
+    spark: SparkSession, folder: str, cohorts: Sequence[int] = (), colleges: Sequence[str] = ()
+) -> DataFrame:
     """Each college's retention from cohort to cohort, over the students of the exported view."""
-    return rate_by(student_view(spark, folder), ["cohort_year", "college"])
+    return rate_by(student_view(spark, folder, cohorts, colleges), ["cohort_year", "college"])
 
 
-def equity_gaps(spark: SparkSession, folder: str) -> DataFrame:
+def equity_gaps(
+    spark: SparkSession, folder: str, cohorts: Sequence[int] = (), colleges: Sequence[str] = ()
+) -> DataFrame:
     """How far each first-generation and Pell combination lies from students who are neither."""
     neither = (F.col("first_generation") == "No") & (F.col("pell_eligible") == "No")
-    return with_gap(rate_by(student_view(spark, folder), EQUITY_FLAGS), neither)
+    return with_gap(rate_by(student_view(spark, folder, cohorts, colleges), EQUITY_FLAGS), neither)
 
 
 def cohort_overview(spark: SparkSession, folder: str, cohorts: Sequence[int] = ()) -> DataFrame:

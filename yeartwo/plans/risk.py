@@ -1,5 +1,7 @@
 """Each student's risk of leaving: from a given probability, a scorecard or a saved tree model."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,12 +11,13 @@ from yeartwo.ml.calibrated import CalibratedModel
 from yeartwo.ml.features import FeatureSpec
 from yeartwo.ml.trees import TreeEnsemble
 from yeartwo.operators.distributions import histogram
+from yeartwo.operators.facets import facet_filter
 from yeartwo.operators.ordering import with_band_order
 from yeartwo.operators.quality import check_columns
 from yeartwo.operators.rates import rate_by
 from yeartwo.operators.scoring import RISK_BANDS, RISK_COLUMNS, RISK_DIGITS, ScorecardTerm, scorecard, with_risk
 from yeartwo.plans.retention import EQUITY_FLAGS
-from yeartwo.plans.views import enrolled_students, roll_up_terms, students_with_outcomes
+from yeartwo.plans.views import enrolled_students, roll_up_terms, students_with_outcomes, with_program
 from yeartwo.sources.results import MODEL, RISK_SCORES, Results
 from yeartwo.sources.schemas import GIVEN_SCORE, OUTCOME, PROTECTED_ATTRIBUTES
 from yeartwo.sources.tables import Tables
@@ -58,7 +61,10 @@ def saved_trees(tables: Tables, results: str | None) -> TreeEnsemble:
     """The trained model's first fold, before calibration, if ``results`` is named; else ``model_nodes``."""
     if results is None:
         return TreeEnsemble.from_table(tables.model_nodes)
-    return CalibratedModel.load(tables.spark, Results(tables.spark, results).path(MODEL)).ensembles[0]
+    # Unlike its scores, a model may serve a later load than the one it learned from.
+    stored = Results(tables.spark, results)
+    stored.require(RISK_SCORES)
+    return CalibratedModel.load(tables.spark, stored.path(MODEL)).ensembles[0]
 
 
 def with_tree_risk(students: DataFrame, ensemble: TreeEnsemble) -> DataFrame:
@@ -69,13 +75,18 @@ def with_tree_risk(students: DataFrame, ensemble: TreeEnsemble) -> DataFrame:
 def risk_scores(spark: SparkSession, folder: str, results: str | None = None) -> DataFrame:
     """Risk scores and triage bands: the trained model's if ``results`` is named, else the given score's."""
     if results is not None:
-        return Results(spark, results).read(RISK_SCORES)
+        return Tables(spark, folder).results(results).read(RISK_SCORES)
     students = students_with_outcomes(Tables(spark, folder))
     return risk_table(students.where(F.col(GIVEN_SCORE).isNotNull()), GIVEN_SCORE)
 
 
 def risk_band_lift(
-    spark: SparkSession, folder: str, results: str | None = None, split: str | None = None
+    spark: SparkSession,
+    folder: str,
+    results: str | None = None,
+    split: str | None = None,
+    cohorts: Sequence[int] = (),
+    colleges: Sequence[str] = (),
 ) -> DataFrame:
     """How many students fall in each risk band, and the share of them who did return.
 
@@ -85,7 +96,9 @@ def risk_band_lift(
     if split is not None:
         check_columns(scores.columns, required=["split"])
         scores = scores.where(F.col("split") == split)
-    rates = rate_by(scores, ["risk_band"], ACTUAL_OUTCOME)
+    if colleges:
+        scores = with_program(scores, Tables(spark, folder))
+    rates = rate_by(facet_filter(scores, {"cohort_year": cohorts, "college": colleges}), ["risk_band"], ACTUAL_OUTCOME)
     return with_band_order(rates, "risk_band", RISK_BANDS)
 
 

@@ -1,4 +1,9 @@
-"""How students feel in what they write, and whether that goes with returning."""
+"""How students feel in what they write, and whether that goes with returning.
+
+Comments are scored afresh unless ``results`` names the folder of a text stage, whose summary is then read.
+"""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,13 +19,14 @@ from yeartwo.operators.sentiment_phrases import score_comments_fully
 from yeartwo.operators.sizing import spread
 from yeartwo.plans.views import student_view
 from yeartwo.sources.lexicon import find_lexicon
-from yeartwo.sources.results import STUDENT_SENTIMENT, Results
+from yeartwo.sources.results import STUDENT_SENTIMENT
 from yeartwo.sources.schemas import OUTCOME, SENTIMENT_LEXICON
 from yeartwo.sources.tables import Tables
 
 # Bands of a student's mean sentiment and their edges. A mean of exactly 0 is slightly negative.
 SENTIMENT_BANDS = ("Very Negative", "Slightly Negative", "Slightly Positive", "Positive")
 SENTIMENT_EDGES = (-1.01, -0.2, 0.0, 0.2, 1.01)
+SENTIMENT_BIN_WIDTH = 0.1
 
 
 def sentiment_totals(evaluations: DataFrame, lexicon: DataFrame) -> DataFrame:
@@ -51,19 +57,29 @@ def comment_sentiment_full_rules(spark: SparkSession, folder: str) -> DataFrame:
     return score_comments_fully(evaluations, ["evaluation_id"], "comment", lexicon).drop("copies")
 
 
-def student_sentiment(spark: SparkSession, folder: str) -> DataFrame:
+def student_sentiment(spark: SparkSession, folder: str, results: str | None = None) -> DataFrame:
     """Each student's number of evaluations, mean rating, and mean, lowest and negative share of sentiment."""
+    if results is not None:
+        return STUDENT_SENTIMENT.spec.conform(Tables(spark, folder).results(results).read(STUDENT_SENTIMENT))
     return author_summary(sentiment_totals(*_corpus(spark, folder)), "student_id")
 
 
-def sentiment_vs_retention(spark: SparkSession, folder: str) -> DataFrame:
+def sentiment_vs_retention(spark: SparkSession, folder: str, results: str | None = None) -> DataFrame:
     """Retention by band of a student's mean sentiment: a signal that the numeric tables lack."""
-    return retention_by_sentiment_band(student_sentiment(spark, folder), Tables(spark, folder).outcomes)
+    return retention_by_sentiment_band(student_sentiment(spark, folder, results), Tables(spark, folder).outcomes)
 
 
-def retention_by_sentiment_bin(spark: SparkSession, folder: str, width: float = 0.1) -> DataFrame:
+def retention_by_sentiment_bin(
+    spark: SparkSession,
+    folder: str,
+    width: float = SENTIMENT_BIN_WIDTH,
+    results: str | None = None,
+    cohorts: Sequence[int] = (),
+    colleges: Sequence[str] = (),
+) -> DataFrame:
     """Students of the exported view in bins of mean sentiment; those who wrote nothing have a null bin."""
-    students = enrich(student_view(spark, folder), student_sentiment(spark, folder), "student_id", ["mean_sentiment"])
+    students = student_view(spark, folder, cohorts, colleges)
+    students = enrich(students, student_sentiment(spark, folder, results), "student_id", ["mean_sentiment"])
     rates = rate_by(students, [fixed_width_bin(F.col("mean_sentiment"), width).alias("bin_index")])
     bin_start = round_half_even(F.col("bin_index") * width, 12)
     return rates.select("bin_index", bin_start.alias("bin_start"), "n", "retention_rate")
@@ -74,15 +90,17 @@ def _most_negative(per_student: DataFrame, students: int) -> DataFrame:
     return top_k(summary, ["mean_sentiment", "student_id"], students)
 
 
-def most_negative_students(spark: SparkSession, folder: str, students: int = 20) -> DataFrame:
+def most_negative_students(
+    spark: SparkSession, folder: str, students: int = 20, results: str | None = None
+) -> DataFrame:
     """The students whose comments are most negative on average."""
-    return _most_negative(student_sentiment(spark, folder), students)
+    return _most_negative(student_sentiment(spark, folder, results), students)
 
 
 def _available_sentiment(spark: SparkSession, folder: str, results: str | None) -> DataFrame | None:
     """The text stage's stored summary if ``results`` is named, else a fresh one if the folder has a lexicon."""
     if results is not None:
-        return Results(spark, results).read_if_present(STUDENT_SENTIMENT)
+        return Tables(spark, folder).results(results).read_if_present(STUDENT_SENTIMENT)
     return student_sentiment(spark, folder) if Tables(spark, folder).has(SENTIMENT_LEXICON) else None
 
 
@@ -105,6 +123,14 @@ def voice_of_student(spark: SparkSession, folder: str, results: str | None = Non
 
     Sentiment is a mean of students' means, so the busiest account weighs no more than any other.
     """
+    if results is None and Tables(spark, folder).has(SENTIMENT_LEXICON):
+        students = author_summary(sentiment_totals(*_corpus(spark, folder)), "student_id", keep=["rating_sum"])
+        return students.select(
+            F.coalesce(F.sum("n_evals"), F.lit(0)).alias("evaluations"),
+            F.count("*").alias("students_with_comments"),
+            (F.sum("rating_sum") / F.sum("n_evals")).alias("mean_rating"),
+            F.avg("mean_sentiment").alias("mean_sentiment"),
+        )
     per_student = _available_sentiment(spark, folder, results)
     sentiment = F.lit(None) if per_student is None else per_student.select(F.avg("mean_sentiment")).scalar()
     figures = Tables(spark, folder).evaluations.select(

@@ -4,10 +4,13 @@ Keys match exactly as written. Term rows are rolled up before they are joined, a
 ``student_id`` come together so that they share one partitioning.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from yeartwo.functions.calendar import term_key
+from yeartwo.operators.facets import facet_filter
 from yeartwo.operators.joins import attach_dimension
 from yeartwo.operators.sizing import broadcast_if_small
 from yeartwo.sources.schemas import DIM_STUDENT, GIVEN_SCORE, OUTCOME, PROTECTED_ATTRIBUTES, TERM_ENROLLMENT
@@ -87,11 +90,17 @@ def cohort_view(spark: SparkSession, folder: str) -> DataFrame:
     return listed.select(*DIM_STUDENT.columns, "program_name", "college", GIVEN_SCORE, OUTCOME)
 
 
-def student_view(spark: SparkSession, folder: str) -> DataFrame:
-    """One wide row per student who has a listed program, an outcome and a term row."""
+def student_view(
+    spark: SparkSession, folder: str, cohorts: Sequence[int] = (), colleges: Sequence[str] = ()
+) -> DataFrame:
+    """One wide row per student who has a listed program, an outcome and a term row.
+
+    An empty list of cohorts or colleges means all of them.
+    """
     tables = Tables(spark, folder)
     enrolled = students_with_outcomes(tables).join(roll_up_terms(tables.terms), "student_id")
-    return with_program(enrolled, tables).select(*STUDENT_VIEW_COLUMNS)
+    view = with_program(enrolled, tables).select(*STUDENT_VIEW_COLUMNS)
+    return facet_filter(view, {"cohort_year": cohorts, "college": colleges})
 
 
 def term_view(spark: SparkSession, folder: str) -> DataFrame:

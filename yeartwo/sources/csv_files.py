@@ -34,20 +34,22 @@ def write_csv(rows: DataFrame, folder: str) -> None:
     writer.csv(folder, lineSep="\n", timestampFormat=_TIMESTAMP_FORMAT)
 
 
-def read_csv(spark: SparkSession, path: str, spec: TableSpec, multi_line: bool = True) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, spec: TableSpec, multi_line: bool | None = None) -> DataFrame:
     """Read a CSV file or folder, binding its columns to ``spec`` by name.
 
     The result has the file's own columns that ``spec`` declares. A missing column fails at once. A
     record of the wrong length, or a file whose header differs from the first, fails any scan; a value
     of the wrong type fails a scan that reads its column.
 
-    Files that may hold line breaks inside quotes cannot be split, so each is read by one task.
-    Deliver a large table as many files, or pass ``multi_line=False`` if no field has a line break.
+    Files with line breaks inside quotes cannot be split, so each is read by one task; deliver such a
+    table as many files. Unless ``multi_line`` says whether there are any, large files are searched for one.
     """
     header, line_end = _read_header(spark, path, spec)
     absent = [name for name in spec.columns if name not in header and name not in spec.optional]
     if absent:
         raise ColumnError(f"The header of {path} lacks the columns: {', '.join(absent)}.")
+    if multi_line is None:
+        multi_line = not _is_worth_splitting(spark, path) or _has_quoted_line_break(spark, path, line_end)
     kinds = {name: spec.types.get(name, "string") for name in header}
     as_filed = replace(spec, types={name: "double" if kind == "int" else kind for name, kind in kinds.items()})
     rows = (
@@ -59,6 +61,16 @@ def read_csv(spark: SparkSession, path: str, spec: TableSpec, multi_line: bool =
     return rows.selectExpr(*[_as_int(name) if kinds[name] == "int" else f"`{name}`" for name in declared])
 
 
+def _is_worth_splitting(spark: SparkSession, path: str) -> bool:
+    return files.largest_file_bytes(spark, path) > spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+
+
+def _has_quoted_line_break(spark: SparkSession, path: str, line_end: str) -> bool:
+    """Quotes come in pairs, so a line with an odd number of them ends inside a field. This scan is split."""
+    n_quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    return not spark.read.text(path, lineSep=line_end).where(n_quotes % 2 == 1).isEmpty()
+
+
 def _as_int(name: str) -> str:
     """Many tools write 15 as ``15.0`` once a column has a gap, so any whole number is accepted."""
     fault = f"concat('[NOT_AN_INTEGER] {name} holds ', `{name}`)"

@@ -1,18 +1,14 @@
 """Word lists for sentiment scoring."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from yeartwo.sources import files
+from yeartwo.errors import MissingInputError
 from yeartwo.sources.csv_files import read_csv
 from yeartwo.sources.literals import local_table
 from yeartwo.sources.schemas import SENTIMENT_LEXICON
 from yeartwo.sources.tables import Tables
 
-log = logging.getLogger(__name__)
-
 # Words that change a following word of feeling, by kind and weight.
 _MODIFIERS = {
     ("booster", 0.293): "absolutely completely deeply especially extremely highly incredibly really so "
@@ -64,15 +60,9 @@ def read_lexicon(spark: SparkSession, path: str) -> DataFrame:
 
 
 def find_lexicon(spark: SparkSession, folder: str) -> DataFrame:
-    """A folder's own ``sentiment_lexicon``, or the starter lexicon if it has none."""
+    """A folder's own ``sentiment_lexicon``. Another list would give other scores, so none is put in its place."""
     tables = Tables(spark, folder)
-    if tables.has(SENTIMENT_LEXICON):
-        return tables.lexicon
-    log.warning("%s has no %s; scoring with the starter lexicon", folder, SENTIMENT_LEXICON.name)
-    return starter_lexicon(spark)
-
-
-def store_lexicon(lexicon: DataFrame, folder: str) -> None:
-    """Make a lexicon the folder's own, so that every plan and job on that folder scores alike."""
-    path = files.join(folder, f"{SENTIMENT_LEXICON.name}.parquet")
-    files.replacing(SENTIMENT_LEXICON.conform(lexicon), path).parquet(path)
+    if not tables.has(SENTIMENT_LEXICON):
+        advice = "Deliver sentiment_lexicon.csv with the load, or ask for the built-in list with --starter-lexicon."
+        raise MissingInputError([SENTIMENT_LEXICON.name], folder, advice=advice)
+    return tables.lexicon

@@ -1,5 +1,8 @@
 """The result files through which the stages hand their work to each other and to readers."""
 
+import json
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from yeartwo.errors import MissingInputError
 from yeartwo.sources import files
 from yeartwo.sources.csv_files import read_csv, write_csv
+from yeartwo.sources.literals import local_table
 from yeartwo.sources.schemas import PROTECTED_ATTRIBUTES, TableSpec
 
 
@@ -27,6 +31,7 @@ def _doubles(*names: str) -> dict[str, str]:
 
 
 MODEL = "model"
+TOPIC_MODEL = "topic_model"
 
 RISK_SCORES = StageResult(
     TableSpec(
@@ -73,6 +78,10 @@ FAIRNESS_AUDIT = StageResult(
     stage="train",
 )
 
+FEATURE_IMPORTANCE = StageResult(
+    TableSpec("feature_importance", {"feature": "string", "mean_abs_shap": "double", "row_rank": "int"}), stage="train"
+)
+
 STUDENT_SENTIMENT = StageResult(
     TableSpec(
         "student_sentiment",
@@ -85,26 +94,81 @@ STUDENT_SENTIMENT = StageResult(
     stage="text",
 )
 
+TOPICS = StageResult(
+    TableSpec("topics", {"topic": "int", "label": "string", "top_terms": "string", "term_weights": "string"}),
+    stage="text",
+)
+
+SENTIMENT_VS_RETENTION = StageResult(
+    TableSpec(
+        "sentiment_vs_retention",
+        {"sentiment_band": "string", "band_order": "int", "n": "bigint", "retention_rate": "double"},
+    ),
+    stage="text",
+)
+
+_DECLARED = (RISK_SCORES, METRICS, FAIRNESS_AUDIT, FEATURE_IMPORTANCE, STUDENT_SENTIMENT, TOPICS, SENTIMENT_VS_RETENTION)
+# These have a row per student. Later stages read a Parquet copy of them, which can be split and pruned.
+_COPIED = (RISK_SCORES.name, STUDENT_SENTIMENT.name)
+
 
 class Results:
-    """A folder of results. Each has a subfolder of its own, which a rerun replaces."""
+    """A folder of results. Each has a subfolder of its own, which a rerun replaces.
+
+    A result is refused if its own writing or its stage did not finish, or if the stage ran on another load
+    than ``load_id``.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, load_id: str | None = None):
         self.spark = spark
         self.folder = folder
+        self.load_id = load_id
+        self._written: set[str] = set()
 
     def path(self, name: str) -> str:
         return files.join(self.folder, name)
 
+    @contextmanager
+    def stage(self, stage: str) -> Iterator["Results"]:
+        """Make what the block writes count as a whole. An earlier result that it does not write again is emptied."""
+        self._mark(stage, finished=False)
+        self._written.clear()
+        yield self
+        written = sorted(self._written)
+        for result in _DECLARED:
+            if result.stage == stage and result.name not in written and files.exists(self.spark, self.path(result.name)):
+                self.write(result.name, local_table(self.spark, [], result.spec.ddl))
+        self._mark(stage, finished=True, load_id=self.load_id, results=written)
+
     def has(self, result: StageResult) -> bool:
-        return files.exists(self.spark, self.path(result.name))
+        """Whether a result was made. One that is there but cannot be trusted is an error, not an absence."""
+
+        def refuse(wanted: str) -> MissingInputError:
+            return MissingInputError([f"{result.name} {wanted}"], self.folder, run_first=result.stage)
+
+        run = json.loads(files.read_note(self.spark, self._marker(result.stage)) or "null")
+        if run and not run["finished"]:
+            raise refuse("from a run that finished")
+        if run and self.load_id and run["load_id"] not in (self.load_id, None):
+            raise refuse("from the current load")
+        if (run and result.name not in run["results"]) or not files.exists(self.spark, self.path(result.name)):
+            return False
+        for path in {self.path(result.name), self._read_from(result.name)}:
+            if not files.exists(self.spark, files.join(path, "_SUCCESS")):
+                raise refuse("whose writing finished")
+        return True
 
     def require(self, result: StageResult) -> None:
         if not self.has(result):
             raise MissingInputError([result.name], self.folder, run_first=result.stage)
 
     def write(self, name: str, rows: DataFrame) -> None:
+        if name in _COPIED:
+            copy = self._read_from(name)
+            files.replacing(rows, copy).parquet(copy)
+            rows = self.spark.read.schema(rows.schema).parquet(copy)
         write_csv(rows, self.path(name))
+        self._written.add(name)
 
     def publish(self, name: str, rows: DataFrame) -> DataFrame:
         """Write ``rows`` and return the stored copy, so that using it does not repeat their work."""
@@ -113,7 +177,8 @@ class Results:
 
     def read(self, result: StageResult) -> DataFrame:
         self.require(result)
-        return read_csv(self.spark, self.path(result.name), result.spec)
+        path = self._read_from(result.name)
+        return self.spark.read.parquet(path) if result.name in _COPIED else read_csv(self.spark, path, result.spec)
 
     def read_if_present(self, result: StageResult) -> DataFrame | None:
         return self.read(result) if self.has(result) else None
@@ -122,6 +187,7 @@ class Results:
         """Write the one-row metrics record as JSON."""
         path = self.path(METRICS.name)
         files.replacing(METRICS.spec.conform(record), path).json(path, ignoreNullFields=False)
+        self._written.add(METRICS.name)
 
     def read_metrics(self) -> DataFrame:
         """Read the metrics record, whether it stands on one line or is indented over several."""
@@ -129,3 +195,12 @@ class Results:
         return self.spark.read.schema(METRICS.spec.ddl).json(
             self.path(METRICS.name), multiLine=True, mode="FAILFAST"
         )
+
+    def _read_from(self, name: str) -> str:
+        return self.path(f"{name}.parquet" if name in _COPIED else name)
+
+    def _marker(self, stage: str) -> str:
+        return self.path(f"_{stage}_stage.json")
+
+    def _mark(self, stage: str, **run: object) -> None:
+        files.write_note(self.spark, self._marker(stage), json.dumps(run))

@@ -124,6 +124,8 @@ STUDENT_UPDATES = TableSpec(
     optional=PERSONAL_NAMES,
 )
 
+CONTACTS = TableSpec("contacts", {"student_id": "string", "arm": "string", "contacted_at": "timestamp"})
+
 ENROLLMENT_LINES = TableSpec(
     "enrollment_lines", {"line_id": "bigint", "file_name": "string", "raw_line": "string"}, key="line_id"
 )
@@ -188,4 +190,5 @@ STORED_AS = {
     TERM_ENROLLMENT.name: FACT_TERM_ENROLLMENT,
     RETENTION_OUTCOMES.name: FACT_RETENTION,
     COURSE_EVALUATIONS.name: FACT_COURSE_EVALUATION,
+    SENTIMENT_LEXICON.name: SENTIMENT_LEXICON,
 }

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from yeartwo.errors import MissingInputError
 from yeartwo.sources import files, schemas
+from yeartwo.sources.results import Results
 from yeartwo.sources.schemas import PERSONAL_NAMES, STORED_AS, TableSpec
 from yeartwo.sources.warehouse import Warehouse
 
@@ -13,13 +14,21 @@ from yeartwo.sources.warehouse import Warehouse
 class Tables:
     """Reads ``<name>.parquet`` if the folder has it, else the warehouse table loaded from it.
 
-    Personal names are left out of the read schema, so no plan can leak them.
+    Personal names are left out of the read schema, so no plan can leak them. All tables come from one load,
+    even if another finishes meanwhile.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
-        self._warehouse = Warehouse(spark, folder)
+
+    @cached_property
+    def _warehouse(self) -> Warehouse:
+        return Warehouse(self.spark, self.folder, Warehouse(self.spark, self.folder).load_id)
+
+    def results(self, folder: str) -> Results:
+        """The stage results in ``folder``, which must come from the same load as these tables."""
+        return Results(self.spark, folder, self._warehouse.load_id)
 
     def _extract(self, spec: TableSpec) -> str:
         return files.join(self.folder, f"{spec.name}.parquet")

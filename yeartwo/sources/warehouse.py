@@ -1,26 +1,39 @@
-"""The stored star schema: one Parquet folder per table."""
+"""The stored star schema.
+
+Each load has a folder of its own, with one Parquet folder per table, its lexicon, and the changes that have
+arrived since. A state file names the current load. Switching that file replaces everything at once, so a load
+that fails or is refused leaves the last one readable, and a good one starts clean. Earlier loads are never read
+again; expiring them is left to the storage's own policy.
+"""
 
 import uuid
-from collections.abc import Mapping
-from functools import partial
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from yeartwo.errors import MissingInputError
-from yeartwo.session import run_concurrently
 from yeartwo.sources import files
+from yeartwo.sources.change_log import ChangeLog
 from yeartwo.sources.keyed_table import KeyedTable
-from yeartwo.sources.schemas import DIM_STUDENT, RECENCY, STAR, STUDENT_CHANGES, TableSpec
+from yeartwo.sources.schemas import (
+    DIM_STUDENT,
+    FACT_COURSE_EVALUATION,
+    RECENCY,
+    SENTIMENT_LEXICON,
+    STAR,
+    STUDENT_CHANGES,
+    TableSpec,
+)
 
-# Holds the id of the last load, or this word while one is under way.
 _STATE_FILE = "_load_state"
-_LOADING = "loading"
+_ARRIVED_EVALUATIONS = "arrived_evaluations"
+_STORED = STAR | {SENTIMENT_LEXICON.name: SENTIMENT_LEXICON}
 
 
 def write_table(rows: DataFrame, folder: str, spec: TableSpec) -> None:
-    """Store ``rows`` as the table ``spec.name`` inside ``folder``, as a full refresh."""
-    path = files.join(folder, spec.name)
-    files.replacing(spec.conform(rows), path).partitionBy(*spec.partition_by).parquet(path)
+    """Store ``rows`` as the new table ``spec.name`` inside ``folder``."""
+    spec.conform(rows).write.partitionBy(*spec.partition_by).parquet(files.join(folder, spec.name))
 
 
 def read_table(spark: SparkSession, folder: str, spec: TableSpec) -> DataFrame:
@@ -29,46 +42,73 @@ def read_table(spark: SparkSession, folder: str, spec: TableSpec) -> DataFrame:
 
 
 class Warehouse:
-    def __init__(self, spark: SparkSession, folder: str):
+    """The load named by ``load_id``, or else whichever is current at each call."""
+
+    def __init__(self, spark: SparkSession, folder: str, load_id: str | None = None):
         self.spark = spark
         self.folder = folder
+        self._load_id = load_id
         self._state_file = files.join(folder, _STATE_FILE)
 
+    @property
+    def load_id(self) -> str | None:
+        return self._load_id or files.read_note(self.spark, self._state_file)
+
+    @property
+    def load_folder(self) -> str:
+        """Before any load, tables that were stored one by one lie in the warehouse's own folder."""
+        load_id = self.load_id
+        return files.join(self.folder, load_id) if load_id else self.folder
+
+    @contextmanager
+    def new_load(self) -> Iterator["Warehouse"]:
+        """An empty load that no reader sees until the block ends well. If it fails, its folder is taken away again."""
+        staged = Warehouse(self.spark, self.folder, f"load-{uuid.uuid4().hex}")
+        with files.undone_on_error(self.spark, staged.load_folder):
+            yield staged
+        files.write_note(self.spark, self._state_file, staged.load_id)
+
     def has(self, name: str) -> bool:
-        return files.exists(self.spark, files.join(self.folder, name))
+        is_stored = files.exists(self.spark, files.join(self.load_folder, name))
+        return is_stored or (name == FACT_COURSE_EVALUATION.name and bool(self.arrived_evaluations().manifest().parts))
 
     def require(self, *names: str) -> None:
-        """Fail unless the named tables, by default all, are there from a load that finished."""
+        """Fail unless the named tables, by default all, are there."""
         missing = [name for name in names or STAR if not self.has(name)]
-        if not missing and files.read_note(self.spark, self._state_file) == _LOADING:
-            missing = ["a finished load"]
         if missing:
             raise MissingInputError(missing, self.folder, run_first="load")
 
     def table(self, name: str) -> DataFrame:
-        """A table's rows. The student dimension includes the changes merged since the last load."""
+        """A table's rows, with the student changes and the evaluations that have come since the load."""
+        self.require(name)
         if name == DIM_STUDENT.name and self.has(STUDENT_CHANGES.name):
             return self.current_students().read().drop(*RECENCY)
-        self.require(name)
-        return read_table(self.spark, self.folder, STAR[name])
+        if name == FACT_COURSE_EVALUATION.name:
+            return self._all_evaluations()
+        return read_table(self.spark, self.load_folder, _STORED[name])
 
     def current_students(self) -> KeyedTable:
-        """The student dimension as a table that takes upserts. A new load starts without any."""
+        """The student dimension as a table that takes upserts."""
         self.require(DIM_STUDENT.name)
-        load_id = files.read_note(self.spark, self._state_file) or "initial"
-        changes = files.join(self.folder, STUDENT_CHANGES.name, load_id)
-        loaded = read_table(self.spark, self.folder, DIM_STUDENT)
+        folder = self.load_folder
+        changes, loaded = files.join(folder, STUDENT_CHANGES.name), read_table(self.spark, folder, DIM_STUDENT)
         return KeyedTable(self.spark, changes, STUDENT_CHANGES, [DIM_STUDENT.key], RECENCY, base=loaded)
 
-    def replace(self, tables: Mapping[str, DataFrame]) -> None:
-        """Refresh every table. If this is cut short, readers refuse the mixture of old and new."""
-        writes = [partial(write_table, tables[name], self.folder, spec) for name, spec in STAR.items()]
-        files.write_note(self.spark, self._state_file, _LOADING)
-        run_concurrently(self.spark, writes)
-        files.write_note(self.spark, self._state_file, f"load-{uuid.uuid4().hex}")
+    def arrived_evaluations(self) -> ChangeLog:
+        """The responses that were added to the loaded ones."""
+        return ChangeLog(self.spark, files.join(self.load_folder, _ARRIVED_EVALUATIONS), FACT_COURSE_EVALUATION)
 
     def register_views(self) -> None:
         """Make the tables available to ``spark.sql`` under their own names."""
         self.require()
         for name in STAR:
             self.table(name).createOrReplaceTempView(name)
+
+    def _all_evaluations(self) -> DataFrame:
+        folder, log = self.load_folder, self.arrived_evaluations()
+        parts = [part.path for part in log.manifest().parts]
+        if not parts:
+            return read_table(self.spark, folder, FACT_COURSE_EVALUATION)
+        arrived = log.scan(parts).drop("version")
+        is_loaded = files.exists(self.spark, files.join(folder, FACT_COURSE_EVALUATION.name))
+        return read_table(self.spark, folder, FACT_COURSE_EVALUATION).unionByName(arrived) if is_loaded else arrived

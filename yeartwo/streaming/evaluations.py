@@ -9,12 +9,12 @@ from pyspark.sql.streaming import StreamingQuery
 from yeartwo.functions.calendar import utc_week_start
 from yeartwo.operators.sentiment import add_author_totals, author_summary
 from yeartwo.plans.sentiment import sentiment_totals
-from yeartwo.session import new_run_folder
+from yeartwo.session import cached, new_run_folder
 from yeartwo.sources import files
 from yeartwo.sources.keyed_table import KeyedTable
 from yeartwo.sources.schemas import COURSE_EVALUATIONS, FACT_COURSE_EVALUATION, TableSpec
 from yeartwo.sources.tables import Tables
-from yeartwo.sources.warehouse import read_table
+from yeartwo.sources.warehouse import Warehouse
 from yeartwo.streaming.feeds import Feed, backfill, each_batch, first_of_each
 
 _COURSE_WEEKS = TableSpec(
@@ -30,12 +30,24 @@ _SENTIMENT_TOTALS = TableSpec(
 )
 
 
-def ingest(feed: Feed, output: str) -> StreamingQuery:
-    """Add each response to the stored facts once. Spark's file sink commits each batch exactly once."""
-    facts = FACT_COURSE_EVALUATION
-    responses = first_of_each(feed.read(COURSE_EVALUATIONS), "evaluation_id")
-    writer = responses.writeStream.format("parquet").partitionBy(*facts.partition_by)
-    return feed.start(writer.option("path", files.join(output, facts.name)), output, facts.name)
+def add_responses(warehouse: Warehouse, responses: DataFrame, source: str) -> None:
+    """Add the responses whose ids the warehouse does not hold yet, each once.
+
+    Only the stored ids within the batch's range are read, which Parquet's statistics make cheap.
+    """
+    key = F.col("evaluation_id")
+    with cached(responses.dropDuplicates(["evaluation_id"])) as new:
+        if warehouse.has(FACT_COURSE_EVALUATION.name):
+            lowest, highest = new.select(F.min(key), F.max(key)).first()
+            stored = warehouse.table(FACT_COURSE_EVALUATION.name).where(key.between(F.lit(lowest), F.lit(highest)))
+            new = new.join(stored.select(key).distinct(), "evaluation_id", "left_anti")
+        warehouse.arrived_evaluations().append(new, source)
+
+
+def ingest(feed: Feed, warehouse: str) -> StreamingQuery:
+    """Add each response to the warehouse's facts once. The facts say what has been seen, so no state is needed."""
+    writer = each_batch(feed.read(COURSE_EVALUATIONS), partial(add_responses, Warehouse(feed.spark, warehouse)))
+    return feed.start(writer, warehouse, FACT_COURSE_EVALUATION.name)
 
 
 def course_weeks(spark: SparkSession, output: str) -> KeyedTable:
@@ -80,8 +92,8 @@ def current_student_sentiment(spark: SparkSession, output: str) -> DataFrame:
 def stream_evaluation_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Stream a folder's evaluations into a new fact table, and return it: one row per response."""
     run = new_run_folder(spark, "ingest")
-    backfill(Tables(spark, folder).evaluations, files.join(run, "feed"), partial(ingest, output=run))
-    return read_table(spark, run, FACT_COURSE_EVALUATION)
+    backfill(Tables(spark, folder).evaluations, files.join(run, "feed"), partial(ingest, warehouse=run))
+    return Tables(spark, run).evaluations
 
 
 def stream_course_ratings(spark: SparkSession, folder: str) -> DataFrame:
