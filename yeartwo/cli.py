@@ -9,14 +9,16 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from yeartwo.errors import YearTwoError
-from yeartwo.jobs import export, intake, load, publish, refresh, reports, text, train, updates
+from yeartwo.jobs import dashboard, export, intake, load, publish, refresh, reports, text, train, updates, worksheets
 from yeartwo.ml.trees import TreeEnsemble
 from yeartwo.operators.scoring import RISK_BANDS
 from yeartwo.plans.catalog import all_plans
+from yeartwo.plans.outreach import contact_effect
 from yeartwo.session import build_session
 from yeartwo.sources.csv_files import read_csv, read_lines
-from yeartwo.sources.lexicon import find_lexicon, read_lexicon
+from yeartwo.sources.lexicon import find_lexicon, read_lexicon, starter_lexicon
 from yeartwo.sources.results import Results
+from yeartwo.sources.schemas import CONTACTS
 from yeartwo.sources.tables import Tables
 from yeartwo.sources.warehouse import Warehouse
 from yeartwo.streaming import evaluations, students
@@ -50,9 +52,15 @@ def _chosen(args: Namespace) -> dict[str, object]:
     return {name: getattr(args, name) for name in _CHOICES if getattr(args, name, None) is not None}
 
 
+def _lexicon(spark: SparkSession, args: Namespace) -> DataFrame | None:
+    if args.starter_lexicon:
+        return starter_lexicon(spark)
+    return read_lexicon(spark, args.lexicon) if args.lexicon else None
+
+
 def _load(spark: SparkSession, args: Namespace) -> None:
     """Validate a delivery of CSV files and replace the warehouse with it."""
-    report = load.load(spark, args.delivery, args.warehouse, multi_line=not args.single_line)
+    report = load.load(spark, args.delivery, args.warehouse, args.multi_line, _lexicon(spark, args))
     _present(report.to_table(spark))
     report.raise_if_rejected()
 
@@ -97,8 +105,18 @@ def _score(spark: SparkSession, args: Namespace) -> None:
 
 def _text(spark: SparkSession, args: Namespace) -> None:
     """Score all comments for sentiment and topics, and summarise them per student."""
-    lexicon = read_lexicon(spark, args.lexicon) if args.lexicon else find_lexicon(spark, args.warehouse)
-    text.analyze(spark, args.warehouse, args.output, lexicon, args.labels)
+    text.analyze(spark, args.warehouse, args.output, _lexicon(spark, args), args.labels)
+
+
+def _relabel(spark: SparkSession, args: Namespace) -> None:
+    """Label the stored topics by position, without learning them again."""
+    _present(text.relabel_topics(Results(spark, args.results), args.labels))
+
+
+def _place_comments(spark: SparkSession, args: Namespace) -> None:
+    """Place a warehouse's comments, new ones included, in the stored topics."""
+    placed = text.place_in_topics(Tables(spark, args.warehouse).evaluations, Results(spark, args.results))
+    _present(placed, "placed_comments", args.output)
 
 
 def _export(spark: SparkSession, args: Namespace) -> None:
@@ -109,7 +127,24 @@ def _export(spark: SparkSession, args: Namespace) -> None:
 
 def _refresh(spark: SparkSession, args: Namespace) -> None:
     """Run load, train, text and export in turn, or a part of them."""
-    refresh.Refresh(spark, args.delivery, args.output).run(args.start_at, args.stop_after)
+    site = refresh.Refresh(spark, args.delivery, args.output, multi_line=args.multi_line, lexicon=_lexicon(spark, args))
+    site.run(args.start_at, args.stop_after)
+
+
+def _worksheets(spark: SparkSession, args: Namespace) -> None:
+    """Build the four BI worksheets from an exported student view."""
+    _present(worksheets.worksheets_from_export(spark, args.exports, **_chosen(args)), "worksheets", args.output)
+
+
+def _dashboard(spark: SparkSession, args: Namespace) -> None:
+    """Fill the feature, fairness and sentiment panels from stored results."""
+    _present(dashboard.dashboard_panels(spark, args.results), "dashboard", args.output)
+
+
+def _effect(spark: SparkSession, args: Namespace) -> None:
+    """Compare the retention of each arm of a CSV contact log with that of the control arm."""
+    contacts = read_csv(spark, args.contacts, CONTACTS)
+    _present(contact_effect(contacts, args.warehouse, args.control, args.results), "outreach_effect", args.output)
 
 
 def _outreach(spark: SparkSession, args: Namespace) -> None:
@@ -143,13 +178,30 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
     _STREAMS[args.job](feed, args.output, Tables(spark, args.tables or args.output)).awaitTermination()
 
 
-def _add_choices(parser: ArgumentParser) -> None:
-    parser.add_argument("--results", help="use the scores and sentiment stored in this folder")
+def _add_filters(parser: ArgumentParser) -> None:
     parser.add_argument("--cohorts", nargs="*", type=int, help="cohort years; none listed means all")
-    parser.add_argument("--bands", nargs="*", choices=RISK_BANDS, help="risk bands; none listed means all")
     parser.add_argument("--colleges", nargs="*", help="colleges; none listed means all")
 
 
+def _add_choices(parser: ArgumentParser) -> None:
+    _add_filters(parser)
+    parser.add_argument("--results", help="use the scores, sentiment and topics stored in this folder")
+    parser.add_argument("--bands", nargs="*", choices=RISK_BANDS, help="risk bands; none listed means all")
+
+
+def _add_lexicon(parser: ArgumentParser) -> None:
+    either = parser.add_mutually_exclusive_group()
+    either.add_argument("--lexicon", help="a .csv of token, kind and weight, or a tab-separated list of valences")
+    either.add_argument("--starter-lexicon", action="store_true", help="score sentiment with the small built-in list")
+
+
+def _add_load_options(parser: ArgumentParser) -> None:
+    _add_lexicon(parser)
+    parser.add_argument(
+        "--multi-line", nargs="*", metavar="INPUT", help="the inputs with line breaks in quotes; saves searching for any"
+    )
+
+
 def build_parser() -> ArgumentParser:
     parser = ArgumentParser(prog="yeartwo", description="First-year student retention analytics on Spark.")
     parser.add_argument("--master", help="Spark master, unless spark-submit sets it")
@@ -165,8 +217,7 @@ def build_parser() -> ArgumentParser:
             sub.add_argument("--output", help="write the whole result as CSV inside this folder")
         return sub
 
-    sub = command("load", _load, "delivery", "warehouse")
-    sub.add_argument("--single-line", action="store_true", help="no field has a line break, so files may be split")
+    _add_load_options(command("load", _load, "delivery", "warehouse"))
     command("reports", _reports, "warehouse", may_write=True).add_argument("names", nargs="*")
     command("sql", _sql, "warehouse", "statement", may_write=True)
     sub = command("plan", _plan, "name", "folder", may_write=True)
@@ -176,14 +227,22 @@ def build_parser() -> ArgumentParser:
     command("retrain", _retrain, "warehouse", "model")
     command("score", _score, "warehouse", "model", "output")
     sub = command("text", _text, "warehouse", "output")
-    sub.add_argument("--lexicon", help="a .csv of token, kind and weight, or a tab-separated list of valences")
+    _add_lexicon(sub)
     sub.add_argument("--labels", nargs="*", default=(), help="topic labels, by position")
+    command("relabel", _relabel, "results").add_argument("labels", nargs="+")
+    command("place-comments", _place_comments, "warehouse", "results", may_write=True)
     sub = command("export", _export, "warehouse", "output")
     sub.add_argument("--results", help="add the risk and sentiment stored in this folder")
     sub = command("refresh", _refresh, "delivery", "output")
     sub.add_argument("--start-at", choices=refresh.STAGES, default=refresh.STAGES[0])
     sub.add_argument("--stop-after", choices=refresh.STAGES, default=refresh.STAGES[-1])
+    _add_load_options(sub)
+    _add_filters(command("worksheets", _worksheets, "exports", may_write=True))
+    command("dashboard", _dashboard, "results", may_write=True)
     _add_choices(command("outreach", _outreach, "warehouse", "output"))
+    sub = command("outreach-effect", _effect, "warehouse", "contacts", may_write=True)
+    sub.add_argument("--control", default="control", help="the name of the arm that the others are compared with")
+    sub.add_argument("--results", help="take the risk bands from the scores stored in this folder")
     sub = command("transparency", _transparency, "results", may_write=True)
     sub.add_argument("--as-text", action="store_true", help="format the figures, with a dash for none")
     command("parse-lines", _parse_lines, "files", "output")
