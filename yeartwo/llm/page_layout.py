@@ -19,8 +19,15 @@ _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _TEXT_TAGS = _HEADINGS | frozenset("address blockquote caption dd dl dt figcaption figure li ol p pre ul".split())
 _VOID_TAGS = frozenset("area base col embed hr img input link meta param source track wbr".split())
 _FURNITURE_TAGS = frozenset("aside audio button canvas dialog footer form header menu nav object video".split())
+# Whatever their names say, these are no furniture if they hold a title and most of the page's text.
+_WRAPPER_TAGS = frozenset("article div form section".split())
 # The open elements that a start tag ends, besides a paragraph.
-_ENDS = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"td", "th", "tr"}}
+_ENDS = {
+    "li": {"li"},
+    "tr": {"td", "th", "tr"},
+    **dict.fromkeys(["dd", "dt"], {"dd", "dt"}),
+    **dict.fromkeys(["td", "th"], {"td", "th"}),
+}
 
 # Words in a class, id or role that mark what surrounds an article, and those that mark the article.
 _FURNITURE_WORDS = frozenset(
@@ -38,11 +45,15 @@ _DESCRIBING_WORDS = frozenset("category has no tag with without".split())
 
 _TAG_BONUS = {"article": 1.8, "main": 1.2}
 _NAME_BONUS = 1.2
-_SHARE_PASSED_UP = 0.75
+# Prose counts for half in each further container around it, but in full all the way up to its article.
+_SHARE_PASSED_UP = 0.5
+_BODY_SHARE_OF_ARTICLE = 0.75
 _MENU_LINK_SHARE = 0.7
 
 _MARKUP = re.compile(
-    r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*)(?:>|\Z)|<[!?/][^>]*(?:>|\Z)""",
+    r"<!--.*?(?:-->|\Z)"
+    r"""|<(/?)([a-zA-Z][^\s/>]*)((?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*)(?:>|\Z)"""
+    r"|<[!?/][^>]*(?:>|\Z)",
     re.DOTALL,
 )
 _END_OF = {tag: re.compile(rf"</{tag}\b[^>]*>?|\Z", re.IGNORECASE) for tag in UNSEEN_TAGS}
@@ -81,9 +92,15 @@ class Page:
         self._weigh()
 
     def best_container(self) -> Element | None:
-        """The container with the most prose close beneath it, outside furniture; the outermost of equals."""
+        """The container with the most prose close beneath it, outside furniture; the outermost of equals.
+
+        If its title stands just outside it, with little else, the container of both is taken.
+        """
         containers = [element for element in self._containers() if element.prose]
-        return max(containers, key=lambda element: element.prose * element.bonus, default=None)
+        best = around = max(containers, key=lambda element: element.prose * element.bonus, default=None)
+        while around and not around.holds_title:
+            around = around.parent
+        return around if around in containers and best.chars >= _BODY_SHARE_OF_ARTICLE * around.chars else best
 
     def main_text(self, paths: Sequence[int]) -> tuple[str, str | None, bool]:
         """The text under the first of ``paths`` that holds prose here, or else under the page's own best path.
@@ -111,17 +128,20 @@ class Page:
         for element in reversed(self._elements[1:]):
             parent = element.parent
             holds_most = 2 * (element.chars - element.link_chars) > unlinked
-            if element.holds_main or (element.holds_title and holds_most and element.tag in ("div", "form")):
+            is_wrapper = element.holds_title and holds_most and element.tag in _WRAPPER_TAGS
+            is_link_list = element.n_links > 1 and element.link_chars > _MENU_LINK_SHARE * element.chars
+            if element.holds_main or is_wrapper:
                 element.is_furniture = False
-            elif element.n_links > 1 and element.link_chars > _MENU_LINK_SHARE * element.chars:
-                element.is_furniture |= element.tag not in ("p", "article") and not element.holds_title and not holds_most
+            elif is_link_list and element.tag not in ("p", "article") and not (element.holds_title or holds_most):
+                element.is_furniture = True
             parent.holds_main |= element.holds_main
             parent.holds_title |= element.holds_title
             if not element.is_furniture:
                 parent.chars += element.chars
                 parent.link_chars += element.link_chars
                 parent.n_links += element.n_links
-                parent.prose += element.prose * (1 if element.tag in _TEXT_TAGS else _SHARE_PASSED_UP)
+                in_full = element.tag in _TEXT_TAGS or parent.in_article
+                parent.prose += element.prose * (1 if in_full else _SHARE_PASSED_UP)
         for element in self._elements[1:]:
             element.is_furniture |= element.parent.is_furniture
 
