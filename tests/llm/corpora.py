@@ -47,7 +47,9 @@ def prose(seed: int, n_words: int, language: str = "en") -> str:
     draw, (syllables, function_words) = random.Random(seed), LANGUAGES[language]
 
     def word() -> str:
-        return draw.choice(function_words) if draw.random() < 0.25 else "".join(draw.choices(syllables, k=draw.randint(2, 4)))
+        if draw.random() < 0.25:
+            return draw.choice(function_words)
+        return "".join(draw.choices(syllables, k=draw.randint(2, 4)))
 
     return " ".join(word() for _ in range(n_words))
 

@@ -53,7 +53,8 @@ def test_only_texts_without_letters_are_undetermined(spark, model):
 def test_a_tie_goes_to_the_first_language_and_no_training_gives_none(spark):
     docs = documents(spark, ["same words"])
     for examples, expected in (([("same words", "b"), ("same words", "a")], "a"), ([], "und")):
-        assert identify_languages(docs, fit_languages(local_table(spark, examples, LABELLED))).first().lang_pred == expected
+        model = fit_languages(local_table(spark, examples, LABELLED))
+        assert identify_languages(docs, model).first().lang_pred == expected
 
 
 def test_the_filter_drops_unknown_scripts_and_keeps_repeats_with_their_columns(spark, model):

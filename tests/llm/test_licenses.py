@@ -19,7 +19,8 @@ def edit_distance(one: str, other: str) -> int:
 
 
 def test_spans_point_into_the_original_text(spark):
-    text = "É😀 code: UNDER the\nMIT-Licence. See CC BY-NC, cc/by/nc; not thunder the xmit license, cc by ncx or cc by ncé."
+    text = "É😀 code: UNDER the\nMIT-Licence. See CC BY-NC, cc/by/nc; "
+    text += "not thunder the xmit license, cc by ncx or cc by ncé."
     [row] = scan_licenses(documents(spark, [text])).collect()
     assert [(n.label, n.edits, n.start_word, n.matched) for n in row.notices] == [
         ("mit", 1, 2, "UNDER the\nMIT-Licence"),

@@ -31,7 +31,8 @@ def test_lines_go_as_they_do_by_hand(spark, configure, settings):
     rows = [(n, host and f"https://{host}/{n}", "\n".join(lines)) for n, (host, lines) in enumerate(zip(hosts, pages))]
     kept = [[line for line in lines if stays(host, line)] for host, lines in zip(hosts, pages)]
     cleaned = drop_boilerplate_lines(local_table(spark, rows, PAGES), max_ratio=0.25).drop("url")
-    assert sorted_rows(cleaned) == [(n, "\n".join(k), len(p), len(p) - len(k)) for n, (k, p) in enumerate(zip(kept, pages))]
+    expected = [(n, "\n".join(rest), len(pages[n]), len(pages[n]) - len(rest)) for n, rest in enumerate(kept)]
+    assert sorted_rows(cleaned) == expected
     assert kept != pages and "Python" not in executed_plan(cleaned)
 
 

@@ -50,7 +50,8 @@ def fit_languages(labelled: DataFrame, text: str = "text", label: str = "lang")
     The model takes half a megabyte per language whatever the corpus. More than ``MAX_LANGUAGES`` is an error.
     """
     examples = labelled.select(F.col(label).cast("string").alias("lang"), or_empty(text).alias("text")).dropna()
-    languages = sorted(row.lang for row in collect_bounded(examples.select("lang").distinct(), MAX_LANGUAGES, "languages"))
+    labels = collect_bounded(examples.select("lang").distinct(), MAX_LANGUAGES, "languages")
+    languages = sorted(row.lang for row in labels)
     alphabet = per_worker(labelled.sparkSession, _alphabet)
 
     def count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -61,7 +62,8 @@ def fit_languages(labelled: DataFrame, text: str = "text", label: str = "lang")
                     ngrams = _ngrams(b" ".join(chunk).decode(errors="replace"), alphabet())
                     counts += np.bincount(ngrams, minlength=_N_BUCKETS)
                 buckets = np.flatnonzero(counts)
-                yield pa.record_batch({"cell": buckets * len(languages) + languages.index(language), "n": counts[buckets]})
+                cells = buckets * len(languages) + languages.index(language)
+                yield pa.record_batch({"cell": cells, "n": counts[buckets]})
 
     cells = examples.mapInArrow(count_ngrams, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
     counts = np.zeros((_N_BUCKETS, len(languages)), np.float32)

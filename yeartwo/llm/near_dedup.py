@@ -58,7 +58,8 @@ def find_near_copies(
     )
 
     members = checkpoint(_neighbourhoods(_inverted_lists(distinct, similarity), block_docs))
-    sets = checkpoint(_full_sets(texts, members, similarity))
+    # Spark takes every array to be short, and would broadcast the sets on that estimate.
+    sets = checkpoint(_full_sets(texts, members, similarity)).hint("merge")
     roots = smallest_reachable(_compare(_dealt_twice(members), sets, similarity))
     apart = checkpoint(_still_apart(members, roots))
     if not apart.isEmpty():
@@ -71,7 +72,10 @@ def find_near_copies(
     placed = attach_groups(rows, by_set, "set_key", "n_copies", spread_by, "left", payload_bytes=16)
     component = F.coalesce("component", "doc")
     return placed.select(
-        F.col("doc").alias(key), "n_shingles", component.alias("component_id"), component.eqNullSafe(F.col("doc")).alias("kept")
+        F.col("doc").alias(key),
+        "n_shingles",
+        component.alias("component_id"),
+        component.eqNullSafe(F.col("doc")).alias("kept"),
     )
 
 
