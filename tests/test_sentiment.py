@@ -1,7 +1,9 @@
 """Sentiment rules against sums worked out by hand. The comments are made up for the tests."""
 
 import math
+from functools import partial
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.odd_rows import LEXICON
@@ -12,7 +14,7 @@ from yeartwo.operators.sentiment_phrases import score_comments_fully
 from yeartwo.plans import sentiment
 from yeartwo.sources.lexicon import read_lexicon, starter_lexicon
 from yeartwo.sources.literals import local_table
-from yeartwo.sources.schemas import SENTIMENT_LEXICON
+from yeartwo.sources.schemas import EMOJI_DESCRIPTIONS, SENTIMENT_LEXICON, SENTIMENT_PHRASES
 
 SUMS_UNDER_BOTH_RULE_SETS = {
     " ": 0,
@@ -87,6 +89,33 @@ def test_full_rules(spark):
     assert scores(spark, sums, score_comments_fully) == normalised(sums)
 
 
+def test_listed_phrases_and_emoji_come_before_the_built_in_ones(spark):
+    phrases = [("the bomb", "idiom", -1.0), ("a bit", "booster", -0.5), ("a bit much", "idiom", -1.5)]
+    phrases += [("much to say", "idiom", 1.0), (":o)", "emoticon", 2.2)]
+    emoji = [("😂", "not very good"), ("👍", "bad"), ("‼", "the bomb")]
+    sums = {
+        "it was the bomb": -1,
+        "a bit\tgood": 1.5,
+        "A Bit much to say": -1.5,
+        "a bit, much": 0,
+        "hi :O)": 2.2,
+        "so😂🏽": 2.293 * -0.74,
+        "👍‼": 2.9 - 1,
+    }
+    lists = {
+        "phrases": local_table(spark, phrases, SENTIMENT_PHRASES.ddl),
+        "emoji": local_table(spark, emoji, EMOJI_DESCRIPTIONS.ddl),
+    }
+    assert scores(spark, sums, partial(score_comments_fully, **lists)) == normalised(sums)
+
+
+def test_every_phone_response_gets_a_score_that_goes_with_its_rating(spark, small):
+    scored = sentiment.mobile_sentiment(spark, small).toArrow().to_pandas()
+    sent = pq.read_table(f"{small}/mobile_evaluations.parquet")["evaluation_id"].to_pylist()
+    assert sorted(scored.evaluation_id) == sorted(set(sent)) and scored.sentiment.between(-1, 1).all()
+    assert scored.sentiment.corr(scored.rating) > 0.3
+
+
 def test_full_rules_score_every_comment_and_mostly_agree_with_the_basic_ones(spark, small):
     basic = dict(sorted_rows(sentiment.comment_sentiment(spark, small)))
     full = dict(sorted_rows(sentiment.comment_sentiment_full_rules(spark, small)))
@@ -121,5 +150,6 @@ def test_a_lexicon_with_a_repeat_or_a_gap_is_refused(spark, entry):
 
 
 def test_very_negative_students_return_less_often_than_positive_ones(spark, medium):
-    rates = {row.sentiment_band: row.retention_rate for row in sentiment.sentiment_vs_retention(spark, medium).collect()}
+    bands = sentiment.sentiment_vs_retention(spark, medium)
+    rates = dict(bands.select("sentiment_band", "retention_rate").collect())
     assert rates["Very Negative"] < rates["Positive"] - 0.1

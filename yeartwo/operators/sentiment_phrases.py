@@ -2,18 +2,20 @@
 
 No new scoring logic is needed for these. A phrase or a face is cut from the text as one token, and
 is given a row among the cues, so the same join scores it. The caller's lexicon always has the last
-word on a token that it lists.
+word on a token that it lists, and the caller's phrases and emoji come before the built-in ones.
 """
 
+import json
 import re
 import unicodedata
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from yeartwo.operators.sentiment import BASIC_RULES, CUE_SCHEMA, WORD, lexicon_cues, score_comments
+from yeartwo.operators.sizing import collect_bounded
 from yeartwo.session import checkpoint
 from yeartwo.sources.literals import local_table
 
@@ -86,39 +88,72 @@ EMOJI_BLOCKS = ((0x2600, 0x27BF), (0x1F300, 0x1FAFF))
 
 _EMOJI = "[" + "".join(rf"\x{{{first:X}}}-\x{{{last:X}}}" for first, last in EMOJI_BLOCKS) + "]"
 _EMOJI_STYLING = r"[\x{200D}\x{FE0F}\x{1F3FB}-\x{1F3FF}]"
-_PHRASES = "|".join(phrase for phrase in [*IDIOMS, *MODIFIERS] if " " in phrase)
-_FACES = "|".join(map(re.escape, EMOTICONS))
 
-FULL_RULES = replace(
-    BASIC_RULES,
-    word_pattern=rf"(?=\S)(?i:{_PHRASES}|(?<!\S)(?:{_FACES}))(?=\p{{Punct}}*+(?!\S))|{WORD}",
-    capital_boosters=BASIC_RULES.capitals,
-    question_emphasis=(0.0, 0.0, 0.36, 0.54, 0.96),
-)
-
-
-def score_comments_fully(comments: DataFrame, key: Sequence[str], text: str, lexicon: DataFrame) -> DataFrame:
-    """As ``score_comments``, under the complete rules."""
+# Phrases become one pattern and emoji one map, so longer lists are refused.
+_MAX_LISTED = 10_000
+
+
+def score_comments_fully(
+    comments: DataFrame,
+    key: Sequence[str],
+    text: str,
+    lexicon: DataFrame,
+    phrases: DataFrame | None = None,
+    emoji: DataFrame | None = None,
+) -> DataFrame:
+    """As ``score_comments``, under the complete rules.
+
+    ``phrases`` lists more of them, as ``phrase``, ``kind`` (idiom, booster or emoticon) and ``weight``. Where
+    phrases overlap, the first wins, and then the longest. ``emoji`` gives each ``emoji`` a ``description``, which
+    is read in its place, with any boosters, negators and idioms that it holds.
+    """
+    listed = [] if phrases is None else collect_bounded(phrases, _MAX_LISTED, "phrases")
+    rules = replace(
+        BASIC_RULES,
+        word_pattern=_word_pattern(listed),
+        capital_boosters=BASIC_RULES.capitals,
+        question_emphasis=(0.0, 0.0, 0.36, 0.54, 0.96),
+    )
     tidy = F.replace(text, F.lit("’"), F.lit("'"))
     tidy = F.regexp_replace(tidy, f"({_EMOJI}){_EMOJI_STYLING}*", " $1 ")
+    if emoji is not None:
+        tidy = _in_words(tidy, emoji.join(lexicon, F.col("emoji") == F.col("token"), "left_anti"))
     is_ascii = F.octet_length(text) == F.length(text)
     tidy = F.regexp_replace(F.when(is_ascii, F.col(text)).otherwise(tidy), r"\s+", " ")
-    return score_comments(comments.withColumn(text, tidy), key, text, full_cues(lexicon), FULL_RULES)
+    return score_comments(comments.withColumn(text, tidy), key, text, _full_cues(lexicon, listed), rules)
+
+
+def _word_pattern(listed: Sequence[Row]) -> str:
+    def any_of(strings: Iterable[str]) -> str:
+        return "|".join(map(re.escape, sorted(set(strings), key=lambda string: (-len(string), string))))
+
+    phrases = any_of([*IDIOMS, *MODIFIERS, *(row.phrase for row in listed if row.kind != "emoticon")])
+    faces = any_of([*EMOTICONS, *(row.phrase for row in listed if row.kind == "emoticon")])
+    return rf"(?=\S)(?i:{phrases}|(?<!\S)(?:{faces}))(?=\p{{Punct}}*+(?!\S))|{WORD}"
+
+
+def _in_words(text: Column, emoji: DataFrame) -> Column:
+    words = {row.emoji: f" {row.description} " for row in collect_bounded(emoji, _MAX_LISTED, "emoji")}
+    described = F.from_json(F.lit(json.dumps(words)), "map<string,string>")
+    pieces = F.regexp_extract_all(text, F.lit(r"\p{ASCII}+|\P{ASCII}"), 0)
+    return F.array_join(F.transform(pieces, lambda piece: F.coalesce(described[piece], piece)), "")
 
 
-def full_cues(lexicon: DataFrame) -> DataFrame:
+def _full_cues(lexicon: DataFrame, listed: Sequence[Row]) -> DataFrame:
     """The lexicon's cues, with those of phrases, faces and described emoji where it has none."""
     own = lexicon_cues(lexicon)
-    added = _built_in_cues(lexicon.sparkSession).unionByName(_emoji_cues(own), allowMissingColumns=True)
+    added = _phrase_cues(lexicon.sparkSession, listed).unionByName(_emoji_cues(own), allowMissingColumns=True)
     return checkpoint(own.unionByName(added.join(own, "token", "left_anti")))
 
 
-def _built_in_cues(spark: SparkSession) -> DataFrame:
+def _phrase_cues(spark: SparkSession, listed: Sequence[Row]) -> DataFrame:
     negators = [*CONTRACTIONS, *(word.replace("'", "") for word in CONTRACTIONS)]
     modifiers = MODIFIERS | dict.fromkeys(negators, (0.0, BASIC_RULES.negation, 3))
-    rows = [(token, valence, None, None, None) for token, valence in (IDIOMS | EMOTICONS).items()]
-    rows += [(token, None, *effect) for token, effect in modifiers.items()]
-    return local_table(spark, rows, CUE_SCHEMA)
+    cues = {token: (valence, None, None, None) for token, valence in (IDIOMS | EMOTICONS).items()}
+    cues |= {token: (None, *effect) for token, effect in modifiers.items()}
+    for row in listed:
+        cues[row.phrase] = (None, row.weight, 1.0, 3) if row.kind == "booster" else (row.weight, None, None, None)
+    return local_table(spark, [(token, *cue) for token, cue in cues.items()], CUE_SCHEMA)
 
 
 def _emoji_cues(cues: DataFrame) -> DataFrame:

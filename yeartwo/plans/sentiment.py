@@ -20,7 +20,13 @@ from yeartwo.operators.sizing import spread
 from yeartwo.plans.views import student_view
 from yeartwo.sources.lexicon import find_lexicon
 from yeartwo.sources.results import STUDENT_SENTIMENT
-from yeartwo.sources.schemas import OUTCOME, SENTIMENT_LEXICON
+from yeartwo.sources.schemas import (
+    EMOJI_DESCRIPTIONS,
+    MOBILE_EVALUATIONS,
+    OUTCOME,
+    SENTIMENT_LEXICON,
+    SENTIMENT_PHRASES,
+)
 from yeartwo.sources.tables import Tables
 
 # Bands of a student's mean sentiment and their edges. A mean of exactly 0 is slightly negative.
@@ -57,6 +63,15 @@ def comment_sentiment_full_rules(spark: SparkSession, folder: str) -> DataFrame:
     return score_comments_fully(evaluations, ["evaluation_id"], "comment", lexicon).drop("copies")
 
 
+def mobile_sentiment(spark: SparkSession, folder: str) -> DataFrame:
+    """Each response from the phone app under the complete rules, with the folder's own phrases and emoji."""
+    tables = Tables(spark, folder)
+    tables.require(MOBILE_EVALUATIONS, SENTIMENT_PHRASES, EMOJI_DESCRIPTIONS)
+    responses, key = spread(tables.read(MOBILE_EVALUATIONS)), ["evaluation_id", "student_id", "course_code", "rating"]
+    lists = find_lexicon(spark, folder), tables.read(SENTIMENT_PHRASES), tables.read(EMOJI_DESCRIPTIONS)
+    return score_comments_fully(responses, key, "comment", *lists).drop("copies")
+
+
 def student_sentiment(spark: SparkSession, folder: str, results: str | None = None) -> DataFrame:
     """Each student's number of evaluations, mean rating, and mean, lowest and negative share of sentiment."""
     if results is not None:

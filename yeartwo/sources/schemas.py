@@ -137,6 +137,10 @@ SENTIMENT_LEXICON = TableSpec(
     key="token",
 )
 
+MOBILE_EVALUATIONS = replace(COURSE_EVALUATIONS, name="mobile_evaluations")
+SENTIMENT_PHRASES = TableSpec("sentiment_phrases", {"phrase": "string", "kind": "string", "weight": "double"})
+EMOJI_DESCRIPTIONS = TableSpec("emoji_descriptions", {"emoji": "string", "description": "string"})
+
 MODEL_NODES = TableSpec(
     "model_nodes",
     {
