@@ -12,7 +12,10 @@ COUNTS = TableSpec("counts", {"k": "string", "n": "bigint"})
 
 
 def totals(spark, folder) -> KeyedTable:
-    return KeyedTable(spark, str(folder), COUNTS, ["k"], combine=lambda rows: rows.groupBy("k").agg(F.sum("n").alias("n")))
+    def add_up(rows):
+        return rows.groupBy("k").agg(F.sum("n").alias("n"))
+
+    return KeyedTable(spark, str(folder), COUNTS, ["k"], combine=add_up)
 
 
 def folders_read(table: KeyedTable) -> int:

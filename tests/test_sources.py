@@ -12,6 +12,7 @@ from yeartwo.errors import ColumnError, MissingInputError, YearTwoError
 from yeartwo.operators import sizing
 from yeartwo.operators.sizing import collect_bounded
 from yeartwo.session import shared_folder
+from yeartwo.sources import files
 from yeartwo.sources.csv_files import read_csv, write_csv
 from yeartwo.sources.literals import local_table
 from yeartwo.sources.results import FAIRNESS_AUDIT, RISK_SCORES, Results
@@ -107,6 +108,15 @@ def test_a_result_counts_only_if_its_writing_and_its_stage_finished_on_the_same_
         results.read_if_present(RISK_SCORES)
 
 
+def test_a_note_survives_a_crash_while_it_is_being_replaced(spark, tmp_path):
+    note = tmp_path / "state"
+    files.write_note(spark, str(note), "first")
+    note.rename(tmp_path / "state.next")
+    assert files.read_note(spark, str(note)) == "first"
+    files.write_note(spark, str(note), "second")
+    assert files.read_note(spark, str(note)) == "second"
+
+
 def test_few_rows_of_long_words_are_not_broadcast(spark, monkeypatch):
     monkeypatch.setattr(sizing, "estimated_bytes", lambda _: 2**40)
     words = spark.range(100).select(F.col("id").cast("string").alias("word"))

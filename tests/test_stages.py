@@ -195,7 +195,10 @@ def test_protected_attributes_and_the_given_score_never_affect_the_model(spark,
 
 
 def test_the_one_call_stages_cover_every_odd_student(spark, odd):
-    stages = [lambda: train.train_retention_model(spark, odd, BRIEF_BOOSTING), lambda: text.analyze_evaluations(spark, odd)]
+    stages = [
+        lambda: train.train_retention_model(spark, odd, BRIEF_BOOSTING),
+        lambda: text.analyze_evaluations(spark, odd),
+    ]
     scores, summary = run_concurrently(spark, stages)
     known = "student_id, cohort_year, race_ethnicity, program_code, returned_year_2 AS actual_returned_year_2"
     for result, statement in ((scores, f"SELECT {known} FROM ({MODELING_TABLE})"), (summary, STUDENT_SENTIMENT)):

@@ -4,17 +4,17 @@ from tests.odd_rows import FIRST_NAME
 from tests.support import assert_same_rows, duck, holds_text
 from yeartwo.errors import MissingInputError
 from yeartwo.jobs.load import extract_inputs, load, write_delivery
-from yeartwo.jobs.updates import UNUSABLE_UPDATES, merge_updates, store_students, students_with_last_update
+from yeartwo.jobs.updates import merge_updates, store_students, students_with_last_update, unusable_updates
 from yeartwo.jobs.updates_sql import CURRENT_STUDENTS
 from yeartwo.sources.tables import Tables
-from yeartwo.sources.warehouse import Warehouse, read_table
+from yeartwo.sources.warehouse import Warehouse
 
 
 def test_unusable_updates_are_kept_aside_without_names(spark, odd):
     warehouse = store_students(spark.read.parquet(f"{odd}/students.parquet"))
     merge_updates(warehouse, spark.read.parquet(f"{odd}/student_updates.parquet"))
     unusable = "FROM student_updates WHERE student_id IS NULL OR cohort_year IS NULL OR changed_at IS NULL"
-    assert read_table(spark, warehouse.folder, UNUSABLE_UPDATES).count() == duck(odd, unusable).num_rows
+    assert unusable_updates(warehouse).read().count() == duck(odd, unusable).num_rows
     assert not holds_text(warehouse.folder.removeprefix("file:"), FIRST_NAME)
 
 

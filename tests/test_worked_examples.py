@@ -30,7 +30,8 @@ def folder(tmp_path_factory) -> str:
         terms.append((who, year, "Fall", 1, grade, 24, 24, logins, 0, 0))
         outcomes.append((who, year, score, returned))
         for rating in ratings:
-            evaluations.append((len(evaluations), who, year, "Fall", "C1", rating, "good" if rating > 3 else "bad", None))
+            comment = "good" if rating > 3 else "bad"
+            evaluations.append((len(evaluations), who, year, "Fall", "C1", rating, comment, None))
     return write_tables(
         tmp_path_factory.mktemp("worked"),
         students=[dict(zip(FIELDS, record, strict=True)) for record, *_ in STUDENTS],
@@ -89,7 +90,11 @@ def test_the_student_view_needs_a_listed_program(spark, folder):
 def test_scores_are_compared_on_the_same_five_students(spark, folder):
     compared = monitoring.compare_scores(spark, folder).select("model", "n", "roc_auc", "pr_auc", "brier").collect()
     assert sorted(row[:4] for row in compared) == close_to(
-        [("given", 5, 5 / 6, (1 + 1 + 3 / 4) / 3), ("saved_trees", 5, 5 / 6, (2 + 3 / 5) / 3), ("scorecard", 5, 1.0, 1.0)]
+        [
+            ("given", 5, 5 / 6, (1 + 1 + 3 / 4) / 3),
+            ("saved_trees", 5, 5 / 6, (2 + 3 / 5) / 3),
+            ("scorecard", 5, 1.0, 1.0),
+        ]
     )
     assert min(compared).brier == pytest.approx((0.01 + 0.04 + 0.09 + 0.25 + 0.49) / 5)
 
@@ -103,7 +108,8 @@ def test_drift_is_measured_in_deviations_of_the_cohort_before(spark, folder):
 def test_the_same_filters_narrow_all_four_worksheets(spark, folder):
     chosen = {"cohorts": [2022], "colleges": ["Arts"]}
     assert sorted_rows(retention.cohort_college_trend(spark, folder, **chosen)) == [(2022, "Arts", 2, 0.5)]
-    assert sorted_rows(retention.equity_gaps(spark, folder, **chosen)) == [("No", "No", 1, 0, 0), ("Yes", "Yes", 1, 1, 1)]
+    gaps = retention.equity_gaps(spark, folder, **chosen)
+    assert sorted_rows(gaps) == [("No", "No", 1, 0, 0), ("Yes", "Yes", 1, 1, 1)]
     assert sorted_rows(risk.risk_band_lift(spark, folder, **chosen)) == [("Elevated", 3, 1, 1), ("Moderate", 2, 1, 0)]
     bins = sentiment.retention_by_sentiment_bin(spark, folder, **chosen)
     assert sorted_rows(bins) == [(-3, -0.3, 1, 0), (None, None, 1, 1)]
@@ -123,7 +129,8 @@ def test_the_same_filters_narrow_all_four_worksheets(spark, folder):
 
 def test_students_count_under_the_arm_of_their_first_contact(spark, folder):
     early, late = datetime(2023, 1, 1), datetime(2023, 2, 1)
-    log = [("S1", "call", early), ("S1", "none", late), ("S2", "none", late), ("S2", "call", None), ("S9", "call", late)]
+    log = [("S1", "call", early), ("S1", "none", late), ("S2", "none", late), ("S2", "call", None)]
+    log += [("S9", "call", late)]
     log += [("S3", "none", early), ("S3", "call", early), ("S5", "none", early), *[("S6", "none", late)] * 2]
     effect = outreach.contact_effect(local_table(spark, log, CONTACTS.ddl), folder, control="none")
     assert sorted_rows(effect) == close_to(

@@ -198,7 +198,7 @@ def _add_lexicon(parser: ArgumentParser) -> None:
 def _add_load_options(parser: ArgumentParser) -> None:
     _add_lexicon(parser)
     parser.add_argument(
-        "--multi-line", nargs="*", metavar="INPUT", help="the inputs with line breaks in quotes; saves searching for any"
+        "--multi-line", nargs="*", metavar="INPUT", help="the inputs with line breaks in quotes; saves the search"
     )
 
 

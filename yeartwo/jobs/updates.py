@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from yeartwo.session import new_run_folder, run_concurrently
 from yeartwo.sources import files
+from yeartwo.sources.change_log import ChangeLog
 from yeartwo.sources.keyed_table import latest_per_key
 from yeartwo.sources.schemas import DIM_STUDENT, PERSONAL_NAMES, RECENCY, STUDENT_UPDATES, TableSpec
 from yeartwo.sources.tables import Tables
@@ -20,6 +21,11 @@ NAMELESS_UPDATES = STUDENT_UPDATES.without(*PERSONAL_NAMES)
 UNUSABLE_UPDATES = TableSpec("unusable_updates", {**NAMELESS_UPDATES.types, "source": "string"})
 
 
+def unusable_updates(warehouse: Warehouse) -> ChangeLog:
+    """The updates that were set aside, each with the ``source`` that it came in."""
+    return ChangeLog(warehouse.spark, files.join(warehouse.folder, UNUSABLE_UPDATES.name), UNUSABLE_UPDATES)
+
+
 def merge_updates(warehouse: Warehouse, updates: DataFrame, source: str | None = None) -> None:
     """Upsert whole student records. Updates without a student, a cohort or a time are set aside.
 
@@ -28,12 +34,12 @@ def merge_updates(warehouse: Warehouse, updates: DataFrame, source: str | None =
     source = source or f"merge-{uuid.uuid4().hex}"
     dimension, updates = warehouse.current_students(), NAMELESS_UPDATES.conform(updates)
     usable = F.expr("student_id IS NOT NULL AND cohort_year IS NOT NULL AND changed_at IS NOT NULL")
-    aside = files.join(warehouse.folder, UNUSABLE_UPDATES.name, f"source={source}")
+    aside = updates.where(~usable).withColumn("source", F.lit(source))
     run_concurrently(
         warehouse.spark,
         [
             lambda: dimension.upsert(latest_per_key(updates.where(usable), dimension.key, RECENCY), source),
-            lambda: files.replacing(updates.where(~usable), aside).parquet(aside),
+            lambda: unusable_updates(warehouse).append(aside, source),
         ],
     )
 

@@ -132,7 +132,9 @@ def contact_effect(contacts: DataFrame, folder: str, control: str = "control", r
         enrich(students, risk_scores(spark, folder, results), "student_id", ["risk_band"])
         .withColumn("risk_band", F.explode(F.array(F.lit("All"), F.coalesce("risk_band", F.lit("Unscored")))))
         .groupBy("arm", "risk_band")
-        .agg(F.count("*").alias("n"), F.count_if("crossed").alias("crossover_n"), F.avg(OUTCOME).alias("retention_rate"))
+        .agg(
+            F.count("*").alias("n"), F.count_if("crossed").alias("crossover_n"), F.avg(OUTCOME).alias("retention_rate")
+        )
     )
 
     def of_control(figure: Column) -> Column:

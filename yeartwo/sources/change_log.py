@@ -14,6 +14,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from yeartwo.sources import files
+from yeartwo.sources.literals import local_table
 from yeartwo.sources.schemas import TableSpec
 
 PARTS_PER_MERGE = 8
@@ -68,6 +69,11 @@ class ChangeLog:
         before = self.manifest()
         self._commit(before._replace(snapshot=self._write(rows, before.version), parts=[]))
 
+    def read(self) -> DataFrame:
+        """The rows of all live parts."""
+        paths = [part.path for part in self.manifest().parts]
+        return self.scan(paths).drop("version") if paths else local_table(self.spark, [], self.spec.ddl)
+
     def scan(self, paths: Sequence[str]) -> DataFrame:
         """The rows of some of the manifest's paths, with their ``version``."""
         reader = self.spark.read.schema(f"{self.spec.ddl}, version bigint, attempt string")

@@ -1,6 +1,5 @@
 """Paths on any file system that the session can reach: local, HDFS or an object store."""
 
-import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -8,6 +7,8 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from yeartwo.errors import YearTwoError
 
+_WAITING = ".next"
+
 
 def join(folder: str, *names: str) -> str:
     return "/".join([str(folder).rstrip("/"), *names])
@@ -65,10 +66,14 @@ def largest_file_bytes(spark: SparkSession, path: str) -> int:
 
 
 def write_note(spark: SparkSession, path: str, text: str) -> None:
-    """Write a short marker file. It is renamed into place, so no reader sees a part of it."""
+    """Write a short marker file, so that a reader finds either the old text or the new, even after a crash.
+
+    Some file systems replace a file in two steps. The finished text therefore waits under a name that
+    ``read_note`` falls back on.
+    """
     system, location = _locate(spark, path)
-    draft = location.suffix(f".{uuid.uuid4().hex}.draft")
-    stream = system.create(draft, False)
+    draft, waiting = location.suffix(".draft"), location.suffix(_WAITING)
+    stream = system.create(draft, True)
     try:
         stream.write(text.encode())
     finally:
@@ -76,13 +81,14 @@ def write_note(spark: SparkSession, path: str, text: str) -> None:
     rename = getattr(spark._jvm, "org.apache.hadoop.fs.Options$Rename")
     options = spark.sparkContext._gateway.new_array(rename, 1)
     options[0] = rename.OVERWRITE
-    getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").rename(system, draft, location, options)
+    for source, target in ((draft, waiting), (waiting, location)):
+        getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").rename(system, source, target, options)
 
 
 def read_note(spark: SparkSession, path: str) -> str | None:
     """The text of a marker file, or None if there is none."""
     system, location = _locate(spark, path)
-    if not system.exists(location):
+    if not system.exists(location) and not system.exists(location := location.suffix(_WAITING)):
         return None
     stream = system.open(location)
     try:

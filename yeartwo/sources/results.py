@@ -107,7 +107,15 @@ SENTIMENT_VS_RETENTION = StageResult(
     stage="text",
 )
 
-_DECLARED = (RISK_SCORES, METRICS, FAIRNESS_AUDIT, FEATURE_IMPORTANCE, STUDENT_SENTIMENT, TOPICS, SENTIMENT_VS_RETENTION)
+_DECLARED = (
+    RISK_SCORES,
+    METRICS,
+    FAIRNESS_AUDIT,
+    FEATURE_IMPORTANCE,
+    STUDENT_SENTIMENT,
+    TOPICS,
+    SENTIMENT_VS_RETENTION,
+)
 # These have a row per student. Later stages read a Parquet copy of them, which can be split and pruned.
 _COPIED = (RISK_SCORES.name, STUDENT_SENTIMENT.name)
 
@@ -136,7 +144,8 @@ class Results:
         yield self
         written = sorted(self._written)
         for result in _DECLARED:
-            if result.stage == stage and result.name not in written and files.exists(self.spark, self.path(result.name)):
+            is_retired = result.stage == stage and result.name not in written
+            if is_retired and files.exists(self.spark, self.path(result.name)):
                 self.write(result.name, local_table(self.spark, [], result.spec.ddl))
         self._mark(stage, finished=True, load_id=self.load_id, results=written)
 
@@ -153,8 +162,8 @@ class Results:
             raise refuse("from the current load")
         if (run and result.name not in run["results"]) or not files.exists(self.spark, self.path(result.name)):
             return False
-        for path in {self.path(result.name), self._read_from(result.name)}:
-            if not files.exists(self.spark, files.join(path, "_SUCCESS")):
+        for path in (self.path(result.name), self._copy(result.name)):
+            if files.exists(self.spark, path) and not files.exists(self.spark, files.join(path, "_SUCCESS")):
                 raise refuse("whose writing finished")
         return True
 
@@ -164,7 +173,7 @@ class Results:
 
     def write(self, name: str, rows: DataFrame) -> None:
         if name in _COPIED:
-            copy = self._read_from(name)
+            copy = self._copy(name)
             files.replacing(rows, copy).parquet(copy)
             rows = self.spark.read.schema(rows.schema).parquet(copy)
         write_csv(rows, self.path(name))
@@ -177,8 +186,9 @@ class Results:
 
     def read(self, result: StageResult) -> DataFrame:
         self.require(result)
-        path = self._read_from(result.name)
-        return self.spark.read.parquet(path) if result.name in _COPIED else read_csv(self.spark, path, result.spec)
+        if files.exists(self.spark, self._copy(result.name)):
+            return self.spark.read.parquet(self._copy(result.name))
+        return read_csv(self.spark, self.path(result.name), result.spec)
 
     def read_if_present(self, result: StageResult) -> DataFrame | None:
         return self.read(result) if self.has(result) else None
@@ -196,8 +206,8 @@ class Results:
             self.path(METRICS.name), multiLine=True, mode="FAILFAST"
         )
 
-    def _read_from(self, name: str) -> str:
-        return self.path(f"{name}.parquet" if name in _COPIED else name)
+    def _copy(self, name: str) -> str:
+        return self.path(f"{name}.parquet")
 
     def _marker(self, stage: str) -> str:
         return self.path(f"_{stage}_stage.json")

@@ -105,10 +105,6 @@ class Warehouse:
             self.table(name).createOrReplaceTempView(name)
 
     def _all_evaluations(self) -> DataFrame:
-        folder, log = self.load_folder, self.arrived_evaluations()
-        parts = [part.path for part in log.manifest().parts]
-        if not parts:
-            return read_table(self.spark, folder, FACT_COURSE_EVALUATION)
-        arrived = log.scan(parts).drop("version")
+        folder, arrived = self.load_folder, self.arrived_evaluations().read()
         is_loaded = files.exists(self.spark, files.join(folder, FACT_COURSE_EVALUATION.name))
         return read_table(self.spark, folder, FACT_COURSE_EVALUATION).unionByName(arrived) if is_loaded else arrived
