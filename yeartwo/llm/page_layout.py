@@ -21,6 +21,8 @@ _VOID_TAGS = frozenset("area base col embed hr img input link meta param source
 _FURNITURE_TAGS = frozenset("aside audio button canvas dialog footer form header menu nav object video".split())
 # Whatever their names say, these are no furniture if they hold a title and most of the page's text.
 _WRAPPER_TAGS = frozenset("article div form section".split())
+# These say nothing about their content, so without a class they are told apart by id, or else by position.
+_GENERIC_TAGS = frozenset(["div", "td"])
 # The open elements that a start tag ends, besides a paragraph.
 _ENDS = {
     "li": {"li"},
@@ -76,6 +78,8 @@ class Element:
     in_article: bool = False
     holds_main: bool = False
     holds_title: bool = False
+    is_text: bool = False
+    n_unnamed: int = 0
     chars: int = 0
     link_chars: int = 0
     n_links: int = 0
@@ -140,8 +144,7 @@ class Page:
                 parent.chars += element.chars
                 parent.link_chars += element.link_chars
                 parent.n_links += element.n_links
-                in_full = element.tag in _TEXT_TAGS or parent.in_article
-                parent.prose += element.prose * (1 if in_full else _SHARE_PASSED_UP)
+                parent.prose += element.prose * (1 if element.is_text or parent.in_article else _SHARE_PASSED_UP)
         for element in self._elements[1:]:
             element.is_furniture |= element.parent.is_furniture
 
@@ -179,16 +182,23 @@ def _describe(tag: str, attributes: str) -> tuple[str, set[str], bool]:
     if not attributes:
         return tag, set(), False
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
-    classes = {_NUMBERED_PART.sub("", name).strip("-_") for name in values.get("class", "").lower().split()}
+    classes = set(map(_unnumbered, values.get("class", "").split()))
     words = set()
     for name in " ".join(values.get(attribute, "") for attribute in ("class", "id", "role")).split():
         parts = {part.lower() for part in _NAME_WORD.findall(name)}
         if parts & _DESCRIBING_WORDS:
-            classes.discard(name.lower())
+            classes.discard(_unnumbered(name))
         else:
             words |= parts
     is_hidden = "hidden" in values or bool(_INVISIBLE_STYLE.search(values.get("style", "")))
-    return ".".join([tag, *sorted(classes - {""})]), words, is_hidden
+    step = ".".join([tag, *sorted(classes - {""})])
+    if step in _GENERIC_TAGS and (own_id := _unnumbered(values.get("id", ""))):
+        step = f"{tag}#{own_id}"
+    return step, words, is_hidden
+
+
+def _unnumbered(name: str) -> str:
+    return _NUMBERED_PART.sub("", name.lower()).strip("-_")
 
 
 class _Reader:
@@ -261,6 +271,12 @@ class _Reader:
             self._close()
         parent = self._current
         step, words, is_hidden = _describe(tag, attributes)
+        # A bare div is a paragraph, until it turns out to hold blocks.
+        is_text = tag in _TEXT_TAGS or (tag == "div" and not attributes)
+        parent.is_text = parent.tag in _TEXT_TAGS
+        if step in _GENERIC_TAGS:
+            parent.n_unnamed += 1
+            step = f"{tag}:{parent.n_unnamed}"
         # An article's own header holds its title.
         marks = ((words & _FURNITURE_WORDS) | ({tag} & _FURNITURE_TAGS)) - ({"header"} if parent.in_article else set())
         self._current = Element(
@@ -273,6 +289,7 @@ class _Reader:
             in_article=parent.in_article or tag == "article",
             holds_main=tag == "main" and not is_hidden,
             holds_title=tag == "h1",
+            is_text=is_text,
         )
         self.elements.append(self._current)
         self._open[tag] += 1
