@@ -8,6 +8,7 @@ import pytest
 from tests import odd_rows
 from tests.support import AS_IF_LARGE, write_tables
 from yeartwo.jobs.train import score_current_students
+from yeartwo.ml.boosting import BoostingSettings
 from yeartwo.plans.modeling import backtest_retraining, fit_boosted_trees, fit_calibrated_model
 from yeartwo.session import build_session, run_concurrently
 
@@ -39,10 +40,15 @@ def medium() -> str:
 
 
 @pytest.fixture(scope="session")
-def full_fits(spark, medium) -> dict[str, pd.DataFrame]:
-    """The results of all 400 trees. One fit is a long chain of tiny jobs, so they are run side by side."""
-    fits = [fit_boosted_trees, fit_calibrated_model, score_current_students, backtest_retraining]
-    results = run_concurrently(spark, [partial(fit, spark, medium) for fit in fits])
+def fitted(spark, medium) -> dict[str, pd.DataFrame]:
+    """The results of the model fits, run side by side, since each is a long chain of tiny jobs.
+
+    The plain fit grows all 400 trees. Those made of several fits take fewer, longer steps.
+    """
+    brisk = BoostingSettings(n_trees=40, learning_rate=0.3)
+    fits = {fit_boosted_trees: BoostingSettings()}
+    fits |= dict.fromkeys([fit_calibrated_model, score_current_students, backtest_retraining], brisk)
+    results = run_concurrently(spark, [partial(fit, spark, medium, settings=own) for fit, own in fits.items()])
     return {fit.__name__: rows.toArrow().to_pandas() for fit, rows in zip(fits, results, strict=True)}
 
 

@@ -48,8 +48,8 @@ def test_the_given_score_is_recalibrated(spark, request, tables):
     assert [row[3] for row in table] == pytest.approx(isotonic_by_minimax([row[1:3] for row in table]))
 
 
-def test_each_fold_calibrates_the_model_that_did_not_see_it(full_fits):
-    scored = full_fits["fit_calibrated_model"]
+def test_each_fold_calibrates_the_model_that_did_not_see_it(fitted):
+    scored = fitted["fit_calibrated_model"]
     test = scored[scored.split == "test"]
     assert test.fold.isna().all() and scored.filter(regex="raw|calibrated|probability").stack().between(0, 1).all()
     assert np.allclose(scored.probability, scored.filter(like="calibrated").mean(axis=1))

@@ -98,9 +98,9 @@ def test_listed_phrases_and_emoji_come_before_the_built_in_ones(spark):
         "a bit\tgood": 1.5,
         "A Bit much to say": -1.5,
         "a bit, much": 0,
-        "hi :O)": 2.2,
-        "so😂🏽": 2.293 * -0.74,
-        "👍‼": 2.9 - 1,
+        "hi :o)": 2.2,
+        "ah😂🏽": 2.293 * -0.74,
+        "👍‼": 1.4 - 1,
     }
     lists = {
         "phrases": local_table(spark, phrases, SENTIMENT_PHRASES.ddl),

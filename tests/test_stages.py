@@ -211,8 +211,8 @@ def test_training_on_no_students_stores_empty_results(spark, empty, tmp_path):
     assert Results(spark, str(tmp_path)).read_metrics().first().n == 0
 
 
-def test_current_students_are_scored_plausibly(medium, full_fits):
-    scores = full_fits["score_current_students"].set_index("student_id")
+def test_current_students_are_scored_plausibly(medium, fitted):
+    scores = fitted["score_current_students"].set_index("student_id")
     current = duck(medium, f"FROM ({ENROLLED_STUDENTS}) ANTI JOIN retention_outcomes USING (student_id)")
     current = current.to_pandas().set_index("student_id")
     assert sorted(scores.index) == sorted(current.index) and scores.risk_band.notna().all()
