@@ -72,7 +72,8 @@ def _build(hashes: DataFrame, n_rows: int, max_bytes: int, times_set: str) -> Pr
         words, masks = _places(values.to_numpy(), n_words)
         return pa.array(shared.value[words] & masks == masks)
 
-    return in_bloom_filter
+    # So marked, it is not copied to the other side of a join, and its argument is not computed twice.
+    return in_bloom_filter.asNondeterministic()
 
 
 def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:

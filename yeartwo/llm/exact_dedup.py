@@ -9,19 +9,15 @@ all equal. Of equal texts the longest stays, counted in code points, and then th
 id comes last. Of repeated rows exactly one stays. An empty table gives an empty result.
 """
 
-import hashlib
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from yeartwo.llm import bloom
-from yeartwo.llm.batches import each_utf8
 from yeartwo.llm.expressions import or_empty
 from yeartwo.llm.frames import attach_groups
 from yeartwo.session import checkpoint
 
-_WHITE_SPACE = b" \t\n\v\f\r"
+_WHITE_SPACE = r"[\x20\x09-\x0D]"
 
 
 def find_exact_copies(
@@ -74,9 +70,5 @@ def _precedence(key: str, text: str) -> Column:
 
 
 def _digest(text: str) -> Column:
-    @F.arrow_udf("binary")
-    def sha256_without_white_space(texts: pa.Array) -> pa.Array:
-        digests = [hashlib.sha256(text.translate(None, _WHITE_SPACE)).digest() for text in each_utf8(texts)]
-        return pa.array(digests, pa.binary())
-
-    return sha256_without_white_space(or_empty(text))
+    """Taken in the JVM: a second Python step beside the filter's would double the workers and their memory."""
+    return F.unhex(F.sha2(F.regexp_replace(or_empty(text), _WHITE_SPACE, ""), 256))
