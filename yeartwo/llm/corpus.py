@@ -14,7 +14,7 @@ SCHEMAS = {
 }
 
 # The share of training tokens that each domain of ``domain_labels`` should have.
-DOMAIN_WEIGHTS = {"prose": 0.94, "low_quality": 0.05, "toxic": 0.01}
+DOMAIN_WEIGHTS = {"prose": 0.88, "low_quality": 0.06, "toxic": 0.06}
 
 TRAINING_TOKENIZER = "byte_bpe_50k.json"
 END_OF_DOCUMENT = 1
@@ -34,6 +34,7 @@ def domain_labels(spark: SparkSession, folder: str) -> DataFrame:
 
 def training_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Pack documents into training sequences. One row per piece, with its place, checksum and ``token_ids``."""
-    sequences = pack_documents(docs, tokenizer_path(TRAINING_TOKENIZER, tokenizer_dir), END_OF_DOCUMENT, SEQUENCE_TOKENS)
+    tokenizer = tokenizer_path(TRAINING_TOKENIZER, tokenizer_dir)
+    pieces = unpack(pack_documents(docs, tokenizer, END_OF_DOCUMENT, SEQUENCE_TOKENS))
     checksum = F.crc32("token_ids").alias("ids_crc32")
-    return unpack(sequences).select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "token_ids")
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "token_ids")

@@ -24,7 +24,7 @@ MAX_DOMAINS = 64
 _POSTERIOR_DECIMALS = 3
 _TOP_GRADE = 10
 # A cue is in this many times the share of its domain's texts as of the others', and significantly so.
-_MIN_LIFT = 10
+_MIN_LIFT = 20
 _MIN_CHI_SQUARED = 30
 
 
@@ -38,7 +38,8 @@ class DomainClassifier:
     likelihoods: list[list[list[float]]]
 
     def posterior(self, text: Column, words: Column) -> Column:
-        table, priors = constant(self.likelihoods, "array<array<array<double>>>"), constant(self.priors, "array<double>")
+        table = constant(self.likelihoods, "array<array<array<double>>>")
+        priors = constant(self.priors, "array<double>")
         evidence = F.zip_with(table, _grades(text, words, self.cues), lambda trait, grade: trait[grade])
         logits = F.aggregate(evidence, priors, lambda sums, more: F.zip_with(sums, more, lambda a, b: a + b))
         return let(F.when(F.size(words) > 0, logits).otherwise(priors), _softmax)
@@ -51,7 +52,7 @@ def fit_domain_classifier(
     text: str = "text",
     domain: str = "domain",
     max_labelled: int = 10_000,
-    max_cues: int = 32,
+    max_cues: int = 64,
     seed: int = 42,
 ) -> DomainClassifier:
     """Learn from the documents that ``labels`` names, or from ``max_labelled`` of them drawn by hash.
@@ -83,7 +84,8 @@ def fit_domain_classifier(
         return [math.log(seen.get((trait, grade, name), 0) / size + 1 / total) for name, size in sizes.items()]
 
     total = sum(sizes.values())
-    likelihoods = [[log_likelihoods(trait, grade) for grade in range(_TOP_GRADE + 1)] for trait in range(len(sizes) + 2)]
+    traits = range(len(sizes) + 2)
+    likelihoods = [[log_likelihoods(trait, grade) for grade in range(_TOP_GRADE + 1)] for trait in traits]
     return DomainClassifier(list(sizes), cues, [math.log(size / total) for size in sizes.values()], likelihoods)
 
 
