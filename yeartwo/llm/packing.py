@@ -14,9 +14,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from yeartwo.llm.batches import each_text, per_worker
+from yeartwo.llm.batches import per_worker, utf8_chunks
 from yeartwo.llm.expressions import or_empty
-from yeartwo.llm.vocabularies import build_encoder, read_tokenizer
+from yeartwo.llm.pre_tokens import CachingEncoder
+from yeartwo.llm.vocabularies import read_tokenizer
 
 ID_TYPE = np.dtype("<u4")
 
@@ -54,13 +55,14 @@ def pack_documents(
     """
     if window < 1:
         raise ValueError("A window must hold at least one token.")
-    encoder = per_worker(docs.sparkSession, build_encoder, *read_tokenizer(tokenizer))
+    encoder = per_worker(docs.sparkSession, CachingEncoder, read_tokenizer(tokenizer))
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[Piece]:
         encode, end = encoder().encode, np.array([end_id], ID_TYPE)
         for batch in batches:
-            for doc_id, content in zip(batch["doc_id"].to_pylist(), each_text(batch["text"]), strict=True):
-                ids = np.concatenate([encode(content), end], dtype=ID_TYPE)
+            encoded = (ids for chunk in utf8_chunks(batch["text"]) for ids in encode(chunk))
+            for doc_id, own in zip(batch["doc_id"].to_pylist(), encoded, strict=True):
+                ids = np.concatenate([own, end], dtype=ID_TYPE)
                 for start in range(0, len(ids), window):
                     yield Piece(doc_id, start, len(ids), ids[start : start + window].copy())
 

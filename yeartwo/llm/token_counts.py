@@ -1,29 +1,25 @@
 """Token counts by a two-tier lookup on the map side.
 
-No token reaches from a word into the space after it, so a text's count is the sum over its pre-tokens:
-the stretches that begin at such a space. The frequent ones are found in a broadcast hash table. A miss
+A text's count is the sum over its pre-tokens. The frequent ones are found in a broadcast hash table. A miss
 goes to the worker's own cache, and only then to the tokenizer. No pre-token is ever shuffled.
 """
 
 from collections.abc import Iterable, Iterator
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from yeartwo.llm.batches import hash_spans, per_worker, utf8_chunks
+from yeartwo.llm.batches import per_worker, utf8_chunks
 from yeartwo.llm.expressions import or_empty
+from yeartwo.llm.pre_tokens import UNKNOWN, HashTable, PreTokens, split_texts
 from yeartwo.llm.vocabularies import build_encoder, read_tokenizer
 
 TABLE_ENTRIES = 1 << 16
 CACHE_ENTRIES = 1 << 19
 
 _TALLY = np.dtype([("hash", "<u8"), ("count", "<i8"), ("n_tokens", "<i4")])
-_UNKNOWN = -1
-# A pre-token is encoded behind this word, so that the tokenizer does not take it for the start of a text.
-_CARRIER = "a"
 
 
 def count_tokens(
@@ -44,8 +40,9 @@ def count_tokens(
     """
     if frequent is None:
         frequent = frequent_pre_tokens(docs, tokenizer, text)
-    table = _hash_table(frequent["hash"], frequent["n_tokens"])
-    counter = per_worker(docs.sparkSession, _Counter, read_tokenizer(tokenizer), table, cache_entries)
+    table = HashTable.with_room(len(frequent), np.int32)
+    table.put(frequent["hash"], frequent["n_tokens"])
+    counter = per_worker(docs.sparkSession, _Counter, read_tokenizer(tokenizer), tuple(table), cache_entries)
 
     @F.arrow_udf("long")
     def token_count(texts: pa.Array) -> pa.Array:
@@ -59,7 +56,7 @@ def frequent_pre_tokens(docs: DataFrame, tokenizer: str, text: str = "text", siz
 
     Each task reduces its texts to one summary of that size, and the summaries are merged in a tree.
     """
-    no_table = _hash_table(np.zeros(0, np.uint64), np.zeros(0, np.int32))
+    no_table = tuple(HashTable.with_room(0, np.int32))
     counter = per_worker(docs.sparkSession, _Counter, read_tokenizer(tokenizer), no_table, CACHE_ENTRIES)
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -87,74 +84,25 @@ def _commonest(tallies: Iterable[np.ndarray], size: int) -> np.ndarray:
     return merged[np.argsort(-merged["count"], kind="stable")[:size]]
 
 
-def _hash_table(hashes: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The keys and values of a table with linear probing, at most half full. Earlier entries probe less."""
-    n_slots = 2 << max(len(hashes) - 1, 0).bit_length()
-    keys, values = np.zeros(n_slots, np.uint64), np.full(n_slots, _UNKNOWN, np.int32)
-    waiting, slots = np.arange(len(hashes)), (hashes % np.uint64(n_slots)).astype(np.int64)
-    while len(waiting):
-        wanted, firsts = np.unique(slots, return_index=True)
-        placed = firsts[values[wanted] == _UNKNOWN]
-        keys[slots[placed]], values[slots[placed]] = hashes[waiting[placed]], lengths[waiting[placed]]
-        waiting, slots = np.delete(waiting, placed), (np.delete(slots, placed) + 1) % n_slots
-    return keys, values
-
-
-class _PreTokens(NamedTuple):
-    """Spans of ``data``. Text n has ``openings[n]``, then the spans from ``bounds[n]`` to ``bounds[n + 1]``."""
-
-    data: bytes
-    starts: np.ndarray
-    stops: np.ndarray
-    hashes: np.ndarray
-    bounds: np.ndarray
-    openings: list[str]
-
-
-def _pre_tokens(texts: list[bytes]) -> _PreTokens:
-    data = b"".join([bytes(3), *texts])
-    codes = np.frombuffer(data, np.uint8)
-    text_starts = np.cumsum([3, *map(len, texts)])
-
-    # A run of white space is never cut. Outside ASCII, every white space character and sentencepiece's own
-    # space mark is either two bytes from C2 or three bytes from E1 to E3.
-    spaces = np.flatnonzero(codes == 0x20)
-    three_back = codes[spaces - 3]
-    follows_word = (codes[spaces - 1] > 0x20) & (codes[spaces - 2] != 0xC2) & ((three_back < 0xE1) | (three_back > 0xE3))
-    is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[spaces[follows_word]] = True
-    is_cut[text_starts] = False
-
-    starts = np.flatnonzero(is_cut)
-    bounds = np.searchsorted(starts, text_starts)
-    next_cut = np.append(starts, len(data))
-    stops = np.minimum(next_cut[1:], np.repeat(text_starts[1:], np.diff(bounds)))
-    opening_stops = np.minimum(next_cut[bounds[:-1]], text_starts[1:])
-    openings = [data[a:b].decode(errors="replace") for a, b in zip(text_starts.tolist(), opening_stops.tolist())]
-    return _PreTokens(data, starts, stops, hash_spans(data, starts, stops), bounds, openings)
-
-
 class _Counter:
     """A worker's tokenizer, its copy of the table and its cache."""
 
     def __init__(self, tokenizer: tuple[str, bytes], table: tuple[np.ndarray, np.ndarray], cache_entries: int):
-        self._encoder = build_encoder(*tokenizer)
-        self._carrier_tokens = len(self._encoder.encode(_CARRIER))
-        self._keys, self._values = table
+        self._encode, self._table = build_encoder(*tokenizer), HashTable(*table)
         self._cache, self._cache_entries = {}, cache_entries
 
     def count(self, texts: list[bytes]) -> np.ndarray:
-        spans = _pre_tokens(texts)
-        lengths = self._from_table(spans.hashes)
-        missed = np.flatnonzero(lengths == _UNKNOWN)
+        spans = split_texts(texts)
+        lengths = self._table.get(spans.hashes)
+        missed = np.flatnonzero(lengths == UNKNOWN)
         _, firsts, numbers = np.unique(spans.hashes[missed], return_index=True, return_inverse=True)
         lengths[missed] = self._through_cache(spans, missed[firsts])[numbers]
         running = np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
-        return np.diff(running[spans.bounds]) + self._encoder.lengths(spans.openings)
+        return np.diff(running[spans.bounds]) + [len(ids) for ids in self._encode(spans.openings)]
 
     def tally(self, texts: list[bytes]) -> np.ndarray:
         """The pre-tokens that recur within these texts."""
-        spans = _pre_tokens(texts)
+        spans = split_texts(texts)
         order = np.argsort(spans.hashes)
         _, firsts, counts = np.unique(spans.hashes[order], return_index=True, return_counts=True)
         recurring = order[firsts[counts > 1]]
@@ -163,23 +111,11 @@ class _Counter:
         tally["n_tokens"] = self._through_cache(spans, recurring)
         return tally
 
-    def _from_table(self, hashes: np.ndarray) -> np.ndarray:
-        lengths, last_slot = np.full(len(hashes), _UNKNOWN, np.int32), len(self._keys) - 1
-        waiting, slots = np.arange(len(hashes)), hashes.view(np.int64) & last_slot
-        while len(waiting):
-            found, is_hit = self._values[slots], self._keys[slots] == hashes[waiting]
-            lengths[waiting[is_hit]] = found[is_hit]
-            goes_on = ~is_hit & (found != _UNKNOWN)
-            waiting, slots = waiting[goes_on], (slots[goes_on] + 1) & last_slot
-        return lengths
-
-    def _through_cache(self, spans: _PreTokens, chosen: np.ndarray) -> np.ndarray:
-        lengths = np.array([self._cache.get(key, _UNKNOWN) for key in spans.hashes[chosen].tolist()], np.int32)
-        is_new = lengths == _UNKNOWN
+    def _through_cache(self, spans: PreTokens, chosen: np.ndarray) -> np.ndarray:
+        lengths = np.array([self._cache.get(key, UNKNOWN) for key in spans.hashes[chosen].tolist()], np.int32)
+        is_new = lengths == UNKNOWN
         new = chosen[is_new]
-        places = zip(spans.starts[new].tolist(), spans.stops[new].tolist(), strict=True)
-        carried = [_CARRIER + spans.data[start:stop].decode(errors="replace") for start, stop in places]
-        lengths[is_new] = np.array(self._encoder.lengths(carried), np.int32) - self._carrier_tokens
+        lengths[is_new] = [len(ids) for ids in spans.encoded(new, self._encode)]
         if len(self._cache) + len(new) > self._cache_entries:
             self._cache.clear()
         self._cache.update(zip(spans.hashes[new].tolist(), lengths[is_new].tolist(), strict=True))

@@ -6,10 +6,9 @@ added, nothing is truncated or padded, and special strings in a text are treated
 
 import json
 import os
+from collections.abc import Callable
 from pathlib import Path
-from typing import Protocol
 
-import numpy as np
 import sentencepiece
 import tiktoken
 import tokenizers
@@ -20,15 +19,10 @@ MAX_FILE_BYTES = 128 << 20
 
 # How byte-level BPE splits a text before it merges.
 _BYTE_LEVEL_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-_LONG_RUN = 512
+_LONG_TEXT = 512
 
-
-class Encoder(Protocol):
-    def encode(self, text: str) -> np.ndarray:
-        """A text's token ids, as unsigned 32-bit numbers."""
-
-    def lengths(self, texts: list[str]) -> list[int]:
-        """Each text's number of tokens."""
+# The token ids of each of some texts.
+Encode = Callable[[list[str]], list[list[int]]]
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -49,44 +43,40 @@ def read_tokenizer(path: str) -> tuple[str, bytes]:
     return file.suffix, file.read_bytes()
 
 
-def build_encoder(suffix: str, content: bytes) -> Encoder:
-    return _PieceEncoder(content) if suffix == ".model" else _JsonEncoder(content)
-
-
-class _PieceEncoder:
-    def __init__(self, content: bytes):
-        self._library = sentencepiece.SentencePieceProcessor(model_proto=content)
+def build_encoder(suffix: str, content: bytes) -> Encode:
+    return _piece_encoder(content) if suffix == ".model" else _json_encoder(content)
 
-    def encode(self, text: str) -> np.ndarray:
-        return np.array(self._library.encode(text), np.uint32)
 
-    def lengths(self, texts: list[str]) -> list[int]:
-        return [len(ids) for ids in self._library.encode(texts, num_threads=1)] if texts else []
+def _piece_encoder(content: bytes) -> Encode:
+    library = sentencepiece.SentencePieceProcessor(model_proto=content)
+    return lambda texts: library.encode(texts, num_threads=1) if texts else []
 
 
-class _JsonEncoder:
-    """Plain byte-level BPE runs on tiktoken, which gives the same ids in a sixth of the time.
+def _json_encoder(content: bytes) -> Encode:
+    """With plain byte-level BPE, words go to tiktoken, which gives the same ids in a fraction of the time.
 
-    Other kinds of tokenizer, texts with a special string and texts with very long runs go to the
-    tokenizers library itself.
+    Other kinds of tokenizer, long texts and texts with a special string go to the tokenizers library itself.
     """
+    library, definition = tokenizers.Tokenizer.from_buffer(content), json.loads(content)
+    library.no_truncation()
+    library.no_padding()
 
-    def __init__(self, content: bytes):
-        self._library = tokenizers.Tokenizer.from_buffer(content)
-        self._library.no_truncation()
-        self._library.no_padding()
-        definition = json.loads(content)
-        self._special = [token["content"] for token in definition.get("added_tokens") or []]
-        ranks = _merge_ranks(definition)
-        self._fast = ranks and tiktoken.Encoding("bpe", pat_str=_BYTE_LEVEL_SPLIT, mergeable_ranks=ranks, special_tokens={})
+    def by_library(text: str) -> list[int]:
+        return library.encode(text, add_special_tokens=False).ids
 
-    def encode(self, text: str) -> np.ndarray:
-        if self._fast and not _has_long_run(text) and not any(special in text for special in self._special):
-            return self._fast.encode_to_numpy(text, disallowed_special=())
-        return np.array(self._library.encode(text, add_special_tokens=False).ids, np.uint32)
+    ranks = _merge_ranks(definition)
+    if ranks is None:
+        return lambda texts: list(map(by_library, texts))
+    by_ranks = tiktoken.Encoding("bpe", pat_str=_BYTE_LEVEL_SPLIT, mergeable_ranks=ranks, special_tokens={})
+    special = [token["content"] for token in definition.get("added_tokens") or []]
 
-    def lengths(self, texts: list[str]) -> list[int]:
-        return [len(self.encode(text)) for text in texts]
+    def encode(texts: list[str]) -> list[list[int]]:
+        together = "".join(texts)
+        unusual = {text for string in special if string in together for text in texts if string in text}
+        ordinary = by_ranks.encode_ordinary
+        return [by_library(text) if len(text) > _LONG_TEXT or text in unusual else ordinary(text) for text in texts]
+
+    return encode
 
 
 def _merge_ranks(definition: dict) -> dict[bytes, int] | None:
@@ -108,8 +98,3 @@ def _merge_ranks(definition: dict) -> dict[bytes, int] | None:
     if merged_ids != sorted(set(merged_ids)) or not byte_of.keys() <= ids.keys():
         return None
     return {bytes(map(byte_of.get, token)): ids[token] for token in [*byte_of, *merged]}
-
-
-def _has_long_run(text: str) -> bool:
-    stretches = (text[start : start + _LONG_RUN] for start in range(0, len(text) - _LONG_RUN + 1, _LONG_RUN))
-    return any(" " not in stretch or stretch.isspace() for stretch in stretches)
