@@ -20,7 +20,9 @@ from yeartwo.llm.domains import DomainClassifier, with_posteriors
 from yeartwo.llm.expressions import constant
 from yeartwo.session import checkpoint
 
-_LONGEST_STRIDE = 1e4
+# Fitting ends when a step calls for a longer stride than this: the rates would then move far for next to no gain,
+# dropping some documents and repeating others because their posteriors differ in the third decimal.
+_LONGEST_STRIDE = 100.0
 _LOSSES_REMEMBERED = 5
 
 
@@ -30,7 +32,7 @@ class Targets:
 
     ``tokens`` is the size of the mix. It defaults to the corpus's size, or to less if the most wanted domain
     would run out at ``max_rate`` copies per document. Domains that no document has are ignored. Fitting stops
-    when every total is within ``tolerance`` of its goal, as a share of the mix, or can come no closer.
+    when every total is within ``tolerance`` of its goal, as a share of the mix, or can come little closer.
     """
 
     weights: Mapping[str, float]
@@ -69,7 +71,7 @@ class Rates:
 def fit_rates(scored: DataFrame, domains: Sequence[str], targets: Targets, tokens: str = "n_words") -> Rates:
     """Fit rates to rows with a ``posterior`` over ``domains`` and a count of ``tokens``, where null counts 0.
 
-    Targets out of reach are met as closely as possible; compare ``expected`` with ``goals``. If no wanted domain
+    Targets out of reach are approached while that pays; compare ``expected`` with ``goals``. If no wanted domain
     has any tokens there is nothing to steer by, and every rate is 1, or ``max_rate`` if that is less.
     """
     profiles = checkpoint(scored.groupBy("posterior").agg(F.sum(tokens).cast("double").alias("tokens")))
@@ -98,11 +100,11 @@ def fit_rates(scored: DataFrame, domains: Sequence[str], targets: Targets, token
             stride = max(stride / 4, 1.0)
             continue
         has_settled = math.sqrt(moved * sum(supply)) <= slack / 10
-        stride = min(max(moved / max(distance(totals, rates.expected), 1e-300), 1.0), _LONGEST_STRIDE)
+        stride = max(moved / max(distance(totals, rates.expected), 1e-12), 1.0)
         rates = replace(trial, expected=totals)
         best = rates if loss < min(losses) else best
         losses.append(loss)
-        if has_settled:
+        if has_settled or stride > _LONGEST_STRIDE:
             break
     return best
 
