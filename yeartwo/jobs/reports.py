@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from yeartwo.errors import YearTwoError
-from yeartwo.jobs.load import REQUIRED_INPUTS, build_star, extract_inputs
+from yeartwo.jobs.load import REQUIRED_INPUTS, build_star, extract_inputs, store_star
 from yeartwo.operators.joins import stack
 from yeartwo.plans import academics, feedback, retention
 from yeartwo.session import new_run_folder, run_concurrently
@@ -58,5 +58,6 @@ def run_warehouse_reports(spark: SparkSession, folder: str) -> DataFrame:
     """Store a folder's extracts, as they are, in a new warehouse and run all eight reports on it."""
     Tables(spark, folder).require(*REQUIRED_INPUTS)
     warehouse = new_run_folder(spark, "reports")
-    Warehouse(spark, warehouse).replace(build_star(spark, extract_inputs(spark, folder)))
+    with Warehouse(spark, warehouse).new_load() as staged:
+        store_star(build_star(spark, extract_inputs(spark, folder)), staged)
     return run_reports(spark, warehouse)
