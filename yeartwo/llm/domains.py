@@ -10,12 +10,13 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from yeartwo.functions.hashing import seeded_hash
 from yeartwo.llm.expressions import constant, let, or_empty, words_of
 from yeartwo.llm.frames import with_fields
+from yeartwo.operators.joins import stack
 from yeartwo.operators.sizing import collect_bounded
 from yeartwo.session import checkpoint
 
@@ -112,14 +113,13 @@ def _find_cues(examples: DataFrame, sizes: dict[str, int], max_cues: int) -> lis
     inside, anywhere = F.col("inside"), F.col("anywhere")
     spread = size * (total - size) * anywhere * (total - anywhere)
     chi_squared = F.try_divide(total * (inside * total - anywhere * size) ** 2, spread)
-    strongest_first = Window.partitionBy("number").orderBy(chi_squared.desc(), "word")
-    found = (
-        counts.select("word", "anywhere", F.posexplode("counts").alias("number", "inside"))
-        .where((inside * (total - size) >= _MIN_LIFT * (anywhere - inside) * size) & (chi_squared >= _MIN_CHI_SQUARED))
-        .withColumn("rank", F.row_number().over(strongest_first))
-        .where(F.col("rank") <= max_cues)
-        .collect()
-    )
+    stands_out = inside * (total - size) >= _MIN_LIFT * (anywhere - inside) * size
+    by_domain = counts.select("word", "anywhere", F.posexplode("counts").alias("number", "inside"))
+    candidates = by_domain.where(stands_out & (chi_squared >= _MIN_CHI_SQUARED))
+    found = stack(
+        candidates.where(F.col("number") == number).orderBy(chi_squared.desc(), "word").limit(max_cues)
+        for number in range(len(sizes))
+    ).collect()
     return [sorted(row.word for row in found if row.number == number) for number in range(len(sizes))]
 
 
