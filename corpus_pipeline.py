@@ -18,12 +18,21 @@ from yeartwo.operators.sizing import spread
 from yeartwo.session import new_run_folder
 from yeartwo.sources import files
 
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def _use_small_batches(spark: SparkSession) -> None:
+    """Spark's default batch of texts takes some 100 MB per task, outside the heap. A session's own setting stands."""
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, "8m")
+
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn languages from ``lang``, and drop the texts that have no letter or are not mostly in one of them.
 
     A null ``lang`` is no reason to drop a text, but if no row has one, no language is known and all go.
     """
+    _use_small_batches(spark)
     return keep_identified(docs, fit_languages(docs))
 
 
@@ -34,6 +43,7 @@ def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first id of each group linked at 0.8 on five-word shingles. Rows without words or an id stay."""
+    _use_small_batches(spark)
     return drop_near_copies(docs, Similarity(shingle_words=5, threshold=0.8))
 
 
@@ -45,6 +55,7 @@ def mix_domains(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row per piece of a document, with its place in a sequence and its token ids. A null text is one end token."""
+    _use_small_batches(spark)
     return corpus.training_pieces(docs)
 
 
