@@ -98,7 +98,7 @@ class HashTable(NamedTuple):
 class CachingEncoder:
     """Encodes texts by copying the ids of the pre-tokens that it has met before. When full, it starts afresh."""
 
-    def __init__(self, tokenizer: tuple[str, bytes], max_entries: int = 1 << 20):
+    def __init__(self, tokenizer: tuple[str, bytes], max_entries: int = 1 << 19):
         self._encode, self._max_entries = build_encoder(*tokenizer), max_entries
         self._entries_left = self._n_ids = 0
         self._places, self._ids = HashTable.with_room(0, np.int64), np.zeros(0, np.uint32)

@@ -7,6 +7,7 @@ added, nothing is truncated or padded, and special strings in a text are treated
 import json
 import os
 from collections.abc import Callable
+from functools import cache
 from pathlib import Path
 
 import sentencepiece
@@ -57,13 +58,18 @@ def _json_encoder(content: bytes) -> Encode:
 
     Other kinds of tokenizer, long texts and texts with a special string go to the tokenizers library itself.
     """
-    library, definition = tokenizers.Tokenizer.from_buffer(content), json.loads(content)
-    library.no_truncation()
-    library.no_padding()
+
+    @cache
+    def library() -> tokenizers.Tokenizer:
+        loaded = tokenizers.Tokenizer.from_buffer(content)
+        loaded.no_truncation()
+        loaded.no_padding()
+        return loaded
 
     def by_library(text: str) -> list[int]:
-        return library.encode(text, add_special_tokens=False).ids
+        return library().encode(text, add_special_tokens=False).ids
 
+    definition = json.loads(content)
     ranks = _merge_ranks(definition)
     if ranks is None:
         return lambda texts: list(map(by_library, texts))
