@@ -2,6 +2,8 @@
 
 import random
 from collections import Counter
+from html import unescape
+from html.entities import name2codepoint
 
 import pytest
 from pyspark.sql import functions as F
@@ -61,3 +63,10 @@ def test_visible_lines(spark):
     }
     pages = local_table(spark, [(html,) for html in cases], "html string")
     assert column(pages.select(visible_lines(F.col("html")).alias("text")), "text") == list(cases.values())
+
+
+def test_references_are_decoded_as_a_browser_does_with_or_without_a_semicolon(spark):
+    texts = [f"a&{name};b" for name in name2codepoint] + [f"&#{number}; &#x{number:x}z" for number in range(128, 300)]
+    texts += ["cut short &amp", "&am", "&copy2020 &AMP; &lt&gt&nbsp.", "&hellip &euro", "&#65x &#x1F600 &# &#x;"]
+    pages = local_table(spark, [(text,) for text in texts], "html string")
+    assert column(pages.select(visible_lines("html").alias("text")), "text") == list(map(unescape, texts))

@@ -1,6 +1,7 @@
 """The visible lines of a web page, by built-in functions alone."""
 
-from html.entities import name2codepoint
+from html import unescape
+from html.entities import html5, name2codepoint
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -24,14 +25,20 @@ _UNSEEN = (
     rf"|/?(?:{'|'.join(sorted(INLINE_TAGS))})(?:[\s/][^<>]*+)?>)"
 )
 _TAG = r"<[/!?a-zA-Z][^<>]*+>\s*+"
-_CHARACTER_NAME = r"^(#[0-9]{1,7}|#[xX][0-9a-fA-F]{1,6}|[a-zA-Z0-9]{2,8});"
+# Browsers take the oldest names, and numbers, without their semicolon too.
+_BARE_NAMES = [name for name in html5 if not name.endswith(";")]
+_NAMES = [f"{name};" for name in [*name2codepoint, "apos", *_BARE_NAMES]] + _BARE_NAMES
+_CHARACTER_NAME = (
+    r"^(#[0-9]{1,7}(?![0-9]);?|#[xX][0-9a-fA-F]{1,6}(?![0-9a-fA-F]);?|[a-zA-Z0-9]{2,8};"
+    rf"|{'|'.join(_BARE_NAMES)})"
+)
 _LONGEST_NAME = 9
 
 
 def visible_lines(html: Column | str) -> Column:
     """All text of a page, menus and footers included, with a line break wherever a block starts or ends.
 
-    Null gives an empty text. Numbered characters and the named ones of HTML 4 are decoded.
+    Null gives an empty text. Numbered characters and the named ones of HTML 4 are decoded, as a browser does it.
     """
     broken = F.regexp_replace(F.regexp_replace(or_empty(html), _UNSEEN, ""), f"{_TAG}(?:{_TAG})*+", "\n")
     parts = F.split(F.btrim(broken, F.lit("\n")), "&")
@@ -39,11 +46,12 @@ def visible_lines(html: Column | str) -> Column:
 
 
 def _decoded(after_ampersand: Column) -> Column:
-    named = constant({name: chr(code) for name, code in name2codepoint.items()} | {"apos": "'"}, "map<string,string>")
+    named = constant({name: html5[name] for name in _NAMES}, "map<string,string>")
 
     def replace(name: Column) -> Column:
-        character = F.when(name.startswith("#"), _numbered(name)).otherwise(F.try_element_at(named, name))
-        rest = F.substr(after_ampersand, F.length(name) + 2)
+        numbered = _numbered(F.btrim(name, F.lit(";")))
+        character = F.when(name.startswith("#"), numbered).otherwise(F.try_element_at(named, name))
+        rest = F.substr(after_ampersand, F.length(name) + 1)
         return F.coalesce(F.concat(character, rest), F.concat(F.lit("&"), after_ampersand))
 
     return let(F.regexp_extract(F.substring(after_ampersand, 1, _LONGEST_NAME), _CHARACTER_NAME, 1), replace)
@@ -54,4 +62,7 @@ def _numbered(name: Column) -> Column:
     is_hex = F.lower(name).startswith("#x")
     code = F.when(is_hex, F.conv(F.substr(name, F.lit(3)), 16, 10)).otherwise(F.substr(name, F.lit(2))).cast("long")
     is_character = code.between(1, 0x10FFFF) & ~code.between(0xD800, 0xDFFF)
-    return F.when(is_character, F.decode(F.unhex(F.lpad(F.hex(code), 8, "0")), "UTF-32"))
+    character = F.decode(F.unhex(F.lpad(F.hex(code), 8, "0")), "UTF-32")
+    # In a page, the numbers from 128 to 159 mean the quotes and dashes of Windows-1252, not control characters.
+    western = constant([unescape(f"&#{number};") for number in range(128, 160)], "array<string>")
+    return F.when(code.between(128, 159), western[(code - 128).cast("int")]).when(is_character, character)
