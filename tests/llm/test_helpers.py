@@ -29,6 +29,20 @@ def test_a_bloom_filter_finds_every_repeat_across_tasks_and_little_else(spark):
     assert sizes.count(2) == 1000 and sizes.count(1) < 600
 
 
+def test_a_bloom_filter_needs_room_only_for_the_repeats(spark):
+    values = spark.range(400_000, numPartitions=5).select(F.xxhash64(F.col("id") % 399_800).alias("value"))
+    in_one_kilobyte = bloom.maybe_repeated(values, 400_000, max_bytes=1024)
+    sizes = column(values.where(in_one_kilobyte(F.col("value"))).groupBy("value").count(), "count")
+    assert sizes.count(2) == 200 and sizes.count(1) < 1000
+
+
+@pytest.mark.parametrize("n_rows", [3000, 30_000_000_000])
+def test_a_bloom_filter_passes_its_values_however_large_the_table(spark, n_rows):
+    is_present = bloom.maybe_present(spark.range(3000).select(F.xxhash64(F.col("id") % 1000)), n_rows)
+    passed = set(column(spark.range(50_000).where(is_present(F.xxhash64("id"))), "id"))
+    assert passed >= set(range(1000)) and len(passed) < 1150
+
+
 def test_a_hot_group_and_null_keys_are_spread_without_broadcasting_the_groups(spark, configure, as_if_large):
     configure({"spark.sql.shuffle.partitions": "16"})
     rows = spark.range(30_000).selectExpr("id", "CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id END AS k")

@@ -1,8 +1,11 @@
 """Bloom filters over a column of 64-bit hashes, built on the executors.
 
-A hash sets a few bits of one 64-bit word. Beside the bits that were set at all, the filter tracks the
-bits that were set twice. Two parts merge in any order, since a bit that is set in both was set twice.
-Tasks send only the words they touched, and each shard of the filter is merged by a task of its own.
+A hash sets one bit in each quarter of one 64-bit word. Beside the bits that were set at all, the filter tracks
+the bits that were set twice. Two parts merge in any order, since a bit that is set in both was set twice.
+
+The full filter grows with the table and never leaves the executors: tasks send the words they touched, and each
+shard is merged on its own. Only the words that some hash could pass go on, folded onto each other into the small
+filter that is broadcast. Its size so follows the values that must pass, not the rows that were read.
 """
 
 from collections.abc import Callable, Iterator
@@ -13,12 +16,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from yeartwo.llm.batches import scramble
+from yeartwo.session import checkpoint
 
 MAX_FILTER_BYTES = 128 << 20
 
-_BYTES_PER_HASH = 2
-_BITS_SET = 4
-_SHARD_WORDS = 1 << 13
+_WORDS_PER_ROW = 2
+_WORDS_PER_FOLDED_WORD = 2
+_SHARD_WORDS = 1 << 16
 _HASHES_PER_PART = 1 << 20
 _PART = np.dtype([("word", "<i8"), ("once", "<u8"), ("twice", "<u8")])
 
@@ -28,19 +32,38 @@ Probe = Callable[[Column], Column]
 def maybe_present(hashes: DataFrame, n_rows: int, max_bytes: int = MAX_FILTER_BYTES) -> Probe:
     """A test that every value of the one column of ``hashes`` passes, and few other values do.
 
-    The filter takes two bytes per row up to ``max_bytes``, which bounds what is collected and broadcast.
-    About one other value in 200 passes; more do once the rows outgrow that size.
+    The filter takes up to eight bytes per distinct value, and at most ``max_bytes``, which bounds what is collected
+    and broadcast. About one other value in 1,000 passes, one in 200 at two bytes per value, and more beyond that.
     """
     return _build(hashes, n_rows, max_bytes, "once")
 
 
 def maybe_repeated(hashes: DataFrame, n_rows: int, max_bytes: int = MAX_FILTER_BYTES) -> Probe:
-    """Like ``maybe_present``, for the values that occur at least twice."""
+    """Like ``maybe_present``, for the values that occur at least twice. The others take next to no room."""
     return _build(hashes, n_rows, max_bytes, "twice")
 
 
 def _build(hashes: DataFrame, n_rows: int, max_bytes: int, times_set: str) -> Probe:
-    n_words = max(min(n_rows * _BYTES_PER_HASH, max_bytes) // 8, 1)
+    """Both sizes are powers of two, so a hash finds its word in the folded filter just as in the full one."""
+    passable = checkpoint(_passable_words(hashes, _power_of_two_above(n_rows * _WORDS_PER_ROW), times_set))
+    n_words = _power_of_two_above(min(passable.count() // _WORDS_PER_FOLDED_WORD, max_bytes // 16))
+    place = (F.col("word") % n_words).cast("int").alias("place")
+    folded = passable.groupBy(place).agg(F.bit_or("bits").alias("bits")).toArrow()
+    table = np.zeros(n_words, np.int64)
+    table[folded["place"].to_numpy()] = folded["bits"].to_numpy()
+    shared = hashes.sparkSession.sparkContext.broadcast(table.view(np.uint64))
+
+    @F.arrow_udf("boolean")
+    def in_bloom_filter(values: pa.Array) -> pa.Array:
+        words, masks = _places(values.to_numpy(), n_words)
+        return pa.array(shared.value[words] & masks == masks)
+
+    # So marked, it is not copied to the other side of a join, and its argument is not computed twice.
+    return in_bloom_filter.asNondeterministic()
+
+
+def _passable_words(hashes: DataFrame, n_words: int, times_set: str) -> DataFrame:
+    """Each ``word`` of the full filter that has ``bits`` in all four quarters."""
 
     def touched_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for values in _gathered(batches):
@@ -54,26 +77,20 @@ def _build(hashes: DataFrame, n_rows: int, max_bytes: int, times_set: str) -> Pr
     def merge_shard(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bits = {"once": np.zeros(_SHARD_WORDS, np.uint64), "twice": np.zeros(_SHARD_WORDS, np.uint64)}
         for batch in batches:
-            for piece in batch["part"].to_pylist():
-                part = np.frombuffer(piece, _PART)
-                words = part["word"] % _SHARD_WORDS
-                bits["twice"][words] |= part["twice"] | (bits["once"][words] & part["once"])
-                bits["once"][words] |= part["once"]
-        yield pa.record_batch({"shard": [key[0].as_py()], "bits": [bits[times_set].tobytes()]})
+            part = _merged(np.frombuffer(b"".join(batch["part"].to_pylist()), _PART))
+            words = part["word"] % _SHARD_WORDS
+            bits["twice"][words] |= part["twice"] | (bits["once"][words] & part["once"])
+            bits["once"][words] |= part["once"]
+        chosen = bits[times_set].view(np.int64)
+        passable = np.flatnonzero(chosen.view(np.uint16).reshape(-1, 4).all(axis=1))
+        yield pa.record_batch({"word": key[0].as_py() * _SHARD_WORDS + passable, "bits": chosen[passable]})
 
     parts = hashes.mapInArrow(touched_words, "shard long, part binary")
-    table = np.zeros((-(-n_words // _SHARD_WORDS), _SHARD_WORDS), np.uint64)
-    for shard, bits in parts.groupBy("shard").applyInArrow(merge_shard, "shard long, bits binary").collect():
-        table[shard] = np.frombuffer(bits, np.uint64)
-    shared = hashes.sparkSession.sparkContext.broadcast(table.ravel())
+    return parts.groupBy("shard").applyInArrow(merge_shard, "word long, bits long")
 
-    @F.arrow_udf("boolean")
-    def in_bloom_filter(values: pa.Array) -> pa.Array:
-        words, masks = _places(values.to_numpy(), n_words)
-        return pa.array(shared.value[words] & masks == masks)
 
-    # So marked, it is not copied to the other side of a join, and its argument is not computed twice.
-    return in_bloom_filter.asNondeterministic()
+def _power_of_two_above(number: int) -> int:
+    return 1 << number.bit_length()
 
 
 def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
@@ -93,8 +110,8 @@ def _places(values: np.ndarray, n_words: int) -> tuple[np.ndarray, np.ndarray]:
     """The word that each hash falls in, and the bits that it sets there."""
     values = values.view(np.uint64)
     draws, masks = scramble(values), np.zeros(len(values), np.uint64)
-    for bit in range(_BITS_SET):
-        masks |= np.uint64(1) << (draws >> np.uint64(6 * bit) & np.uint64(63))
+    for quarter in np.arange(0, 64, 16, dtype=np.uint64):
+        masks |= np.uint64(1) << (quarter + (draws >> quarter & np.uint64(15)))
     return (values % np.uint64(n_words)).astype(np.int64), masks
 
 
