@@ -138,5 +138,12 @@ def test_stages_take_odd_and_repeated_rows_with_clashing_columns(spark, odd_corp
     assert {piece.doc_id for piece in pieces} == set(column(docs, "doc_id"))
 
 
+def test_a_corpus_without_language_labels_keeps_every_text_with_a_letter(spark, odd_corpus):
+    texts = [prose(1, 50), "课程", None, "", "12 -- !!"]
+    docs = with_clashes(documents(spark, texts).selectExpr("*", "CAST(NULL AS string) AS lang"))
+    kept = corpus_pipeline.identify_language(spark, docs, odd_corpus).collect()
+    assert [row.text for row in kept] == texts[:2] and all(map(untouched, kept))
+
+
 def test_an_empty_corpus_gives_no_pieces(spark, empty_corpus):
     assert corpus_pipeline.run(spark, empty_corpus).isEmpty()

@@ -96,7 +96,12 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text"
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.5, text: str = "text") -> DataFrame:
-    """The rows whose main language is known and scores at least ``min_score``, with their columns unchanged."""
+    """The rows whose main language is known and scores at least ``min_score``, with their columns unchanged.
+
+    A model that learned nothing has no ground to reject a text, so then only the rows without a letter go.
+    """
+    if not model.languages:
+        return docs.where(F.col(text).rlike(r"\p{L}"))
     judged = identify_languages(docs.select(F.struct("*").alias("row"), F.col(text).alias("text")), model)
     return judged.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score)).select("row.*")
 
