@@ -30,7 +30,7 @@ def _use_small_batches(spark: SparkSession) -> None:
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn languages from ``lang``, and drop the texts that have no letter or are not mostly in one of them.
 
-    A null ``lang`` is no reason to drop a text, but if no row has one, no language is known and all go.
+    A null ``lang`` is no reason to drop a text. If no row has one, every text with a letter stays.
     """
     _use_small_batches(spark)
     return keep_identified(docs, fit_languages(docs))
