@@ -9,7 +9,7 @@ from tokenizers import Tokenizer
 
 from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clashes
 from tests.support import column, executed_plan
-from yeartwo.llm.packing import best_fit_decreasing, pack_documents, unpack
+from yeartwo.llm.packing import best_fit_decreasing, pack_documents, pad, unpack
 from yeartwo.llm.pre_tokens import CachingEncoder
 from yeartwo.llm.vocabularies import read_tokenizer, tokenizer_path
 
@@ -57,6 +57,15 @@ def test_padding_is_slight(spark, path):
     assert np.mean(column(pack_documents(docs, path, end_id=1), "n_tokens")) > 0.99 * 2048
 
 
+@pytest.mark.parametrize(("n_tokens", "n_padding"), [(1, 0), (3, 13), (8, 0), (15, 1), (16, 0)])
+def test_sequences_are_padded_to_the_window_except_at_a_power_of_two(spark, path, n_tokens, n_padding):
+    text = " a" * (n_tokens - 1)
+    [sequence] = pad(pack_documents(documents(spark, [text]), path, end_id=1, window=16), 50256, window=16).collect()
+    ids = Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids
+    assert np.frombuffer(sequence.token_ids, "<u4").tolist() == [*ids, 1, *[50256] * n_padding]
+    assert (sequence.n_tokens, sequence.n_padding) == (n_tokens, n_padding)
+
+
 def test_repeated_rows_null_ids_and_ties_are_packed_in_input_order(spark, path):
     docs = with_clashes(documents(spark, ["a", "a", "b"], [7, 7, None])).coalesce(1)
     [sequence] = pack_documents(docs, path, end_id=1).collect()

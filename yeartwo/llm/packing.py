@@ -77,6 +77,17 @@ def pack_documents(
     return packed.select(F.monotonically_increasing_id().alias("sequence_id"), "*")
 
 
+def pad(sequences: DataFrame, pad_id: int, window: int = 2048) -> DataFrame:
+    """Fill the ``token_ids`` of ``pack_documents``' result up to ``window`` with ``pad_id``, and add ``n_padding``.
+
+    A sequence whose length is a power of two can be batched with others of that length, and is left as it is.
+    """
+    length = F.when(F.bit_count("n_tokens") == 1, F.col("n_tokens")).otherwise(F.greatest("n_tokens", F.lit(window)))
+    filler = F.lit(np.array([pad_id], ID_TYPE).tobytes())
+    filled = F.rpad("token_ids", (length * ID_TYPE.itemsize).cast("int"), filler)
+    return sequences.withColumns({"token_ids": filled, "n_padding": length - F.col("n_tokens")})
+
+
 def unpack(sequences: DataFrame) -> DataFrame:
     """One row per piece of ``pack_documents``' result, with its ``sequence_id`` and its own ``token_ids``."""
 
