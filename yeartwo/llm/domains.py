@@ -1,6 +1,6 @@
 """A naive Bayes classifier of texts into domains, fitted and applied with built-in functions alone.
 
-Each domain gets a short list of cue words that are rare elsewhere. A text is then described by a few graded traits:
+A domain's cues are all its words that are markedly rarer elsewhere. A text is then described by a few graded traits:
 how many of each domain's cues it has, how varied its words are, and how many signs stand among them. Unlike a bag
 of words, these do not pile up with length, so the posteriors stay calibrated. The fitted model is a column
 expression: scoring a corpus takes no join and no shuffle.
@@ -16,11 +16,11 @@ from pyspark.sql import functions as F
 from yeartwo.functions.hashing import seeded_hash
 from yeartwo.llm.expressions import constant, let, or_empty, words_of
 from yeartwo.llm.frames import with_fields
-from yeartwo.operators.joins import stack
 from yeartwo.operators.sizing import collect_bounded
 from yeartwo.session import checkpoint
 
 MAX_DOMAINS = 64
+MAX_CUES = 1_000_000
 
 _POSTERIOR_DECIMALS = 3
 _TOP_GRADE = 10
@@ -53,13 +53,14 @@ def fit_domain_classifier(
     text: str = "text",
     domain: str = "domain",
     max_labelled: int = 10_000,
-    max_cues: int = 64,
     seed: int = 42,
 ) -> DomainClassifier:
     """Learn from the documents that ``labels`` names, or from ``max_labelled`` of them drawn by hash.
 
     Labels with a null id or domain, or of an absent document, are ignored; a repeated label counts once, and a
     document with two domains teaches both. Without any example the classifier has no domains.
+
+    Every word that marks a domain becomes a cue. More than ``MAX_CUES`` in all is an error.
     """
     drawn = (
         labels.select(F.col(key).alias("id"), F.col(domain).cast("string").alias("domain"))
@@ -75,7 +76,7 @@ def fit_domain_classifier(
     if not sizes:
         return DomainClassifier([], [], [], [[[]] * (_TOP_GRADE + 1)] * 2)
 
-    cues = _find_cues(examples, sizes, max_cues)
+    cues = _find_cues(examples, sizes)
     grades = let(words_of("text"), lambda words: _grades(F.col("text"), words, cues))
     cells = examples.select(F.posexplode(grades).alias("trait", "grade"), "domain").groupBy("trait", "grade", "domain")
     seen = {tuple(cell): n for *cell, n in cells.count().collect()}
@@ -103,8 +104,8 @@ def with_posteriors(docs: DataFrame, classifier: DomainClassifier, text: str = "
     return with_fields(docs, let(words_of(text), describe))
 
 
-def _find_cues(examples: DataFrame, sizes: dict[str, int], max_cues: int) -> list[list[str]]:
-    """Per domain, the words that mark it, by their chi-squared statistic."""
+def _find_cues(examples: DataFrame, sizes: dict[str, int]) -> list[list[str]]:
+    """Per domain, all the words that mark it. The weakest may be the only ones that a small language has."""
     words = examples.select("domain", F.explode(F.array_distinct(words_of("text"))).alias("word"))
     per_domain = F.array(*[F.count_if(F.col("domain") == name) for name in sizes])
     counts = words.groupBy("word").agg(per_domain.alias("counts"), F.count("*").alias("anywhere"))
@@ -116,10 +117,7 @@ def _find_cues(examples: DataFrame, sizes: dict[str, int], max_cues: int) -> lis
     stands_out = inside * (total - size) >= _MIN_LIFT * (anywhere - inside) * size
     by_domain = counts.select("word", "anywhere", F.posexplode("counts").alias("number", "inside"))
     candidates = by_domain.where(stands_out & (chi_squared >= _MIN_CHI_SQUARED))
-    found = stack(
-        candidates.where(F.col("number") == number).orderBy(chi_squared.desc(), "word").limit(max_cues)
-        for number in range(len(sizes))
-    ).collect()
+    found = collect_bounded(candidates.select("number", "word"), MAX_CUES, "cue words")
     return [sorted(row.word for row in found if row.number == number) for number in range(len(sizes))]
 
 
@@ -129,13 +127,18 @@ def _grades(text: Column, words: Column, cues: Sequence[list[str]]) -> Column:
     def graded(distinct: Column) -> Column:
         n_words = F.greatest(F.size(words), F.lit(1))
         n_signs = F.length(F.regexp_replace(text, r"[\p{L}\s]++", ""))
-        found = [F.size(F.array_intersect(distinct, constant(own, "array<string>"))) for own in cues]
+        found = [_count_cues(distinct, own) for own in cues]
         traits = [F.floor(10.0 * F.size(distinct) / n_words), F.floor(10.0 * n_signs / n_words), *found]
         return F.array(*[F.least(trait, F.lit(_TOP_GRADE)).cast("int") for trait in traits])
 
     return let(F.array_distinct(words), graded)
 
 
+def _count_cues(words: Column, cues: list[str]) -> Column:
+    """Spark builds the set for ``isin`` once, so a row costs the same however many cues there are."""
+    return F.size(F.filter(words, lambda word: word.isin(cues)))
+
+
 def _softmax(logits: Column) -> Column:
     return let(F.transform(logits, lambda logit: F.exp(logit - F.array_max(logits))), _shares)
 
