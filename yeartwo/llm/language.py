@@ -25,9 +25,7 @@ UNDETERMINED = "und"
 MAX_LANGUAGES = 256
 
 _LONGEST_NGRAM = 4
-_BUCKET_BITS = 17
-_N_BUCKETS = 1 << _BUCKET_BITS
-_GOLDEN_RATIO = np.uint32(0x9E3779B1)
+_GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 # Unicode has no letters beyond its fourth plane.
 _LETTER_PLANES_END = 0x40000
 # Every language borrows this share of its n-grams from all the others, as names and loanwords.
@@ -38,16 +36,21 @@ _SETTLED = 1e-3
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``counts[bucket, n]`` is how often n-grams of that hash bucket occurred in ``languages[n]``."""
+    """The n-gram with the 64-bit hash ``ngrams[n]`` occurred ``counts[n]`` times in ``languages[numbers[n]]``.
+
+    The entries are sorted by hash. A language has none for the n-grams that it lacks.
+    """
 
     languages: list[str]
+    ngrams: np.ndarray
+    numbers: np.ndarray
     counts: np.ndarray
 
 
 def fit_languages(labelled: DataFrame, text: str = "text", label: str = "lang") -> LanguageModel:
     """Count the n-grams of all labelled texts, per language. Null labels and texts without letters teach nothing.
 
-    The model takes half a megabyte per language whatever the corpus. More than ``MAX_LANGUAGES`` is an error.
+    The model keeps every distinct n-gram of each language, at 17 bytes apiece. More than ``MAX_LANGUAGES`` is an error.
     """
     examples = labelled.select(F.col(label).cast("string").alias("lang"), or_empty(text).alias("text")).dropna()
     labels = collect_bounded(examples.select("lang").distinct(), MAX_LANGUAGES, "languages")
@@ -57,19 +60,19 @@ def fit_languages(labelled: DataFrame, text: str = "text", label: str = "lang")
     def count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for language in pc.unique(batch["lang"]).to_pylist():
-                counts = np.zeros(_N_BUCKETS, np.int64)
                 for chunk in utf8_chunks(batch["text"].filter(pc.equal(batch["lang"], language))):
                     ngrams = _ngrams(b" ".join(chunk).decode(errors="replace"), alphabet())
-                    counts += np.bincount(ngrams, minlength=_N_BUCKETS)
-                buckets = np.flatnonzero(counts)
-                cells = buckets * len(languages) + languages.index(language)
-                yield pa.record_batch({"cell": cells, "n": counts[buckets]})
+                    distinct, counts = np.unique(ngrams, return_counts=True)
+                    numbers = np.full(len(distinct), languages.index(language), np.int16)
+                    yield pa.record_batch({"ngram": distinct.view(np.int64), "number": numbers, "n": counts})
 
-    cells = examples.mapInArrow(count_ngrams, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
-    counts = np.zeros((_N_BUCKETS, len(languages)), np.float32)
-    counts.flat[cells["cell"].to_numpy()] = cells["n"].to_numpy()
-    learned = np.flatnonzero(counts.any(axis=0))
-    return LanguageModel([languages[n] for n in learned], counts[:, learned])
+    counted = examples.mapInArrow(count_ngrams, "ngram long, number short, n long")
+    cells = counted.groupBy("ngram", "number").agg(F.sum("n").alias("n")).toArrow()
+    ngrams, counts = cells["ngram"].to_numpy().view(np.uint64), cells["n"].to_numpy()
+    learned, numbers = np.unique(cells["number"].to_numpy(), return_inverse=True)
+    order = np.lexsort((numbers, ngrams))
+    numbers = numbers.astype(np.min_scalar_type(MAX_LANGUAGES - 1))
+    return LanguageModel([languages[n] for n in learned], ngrams[order], numbers[order], counts[order])
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text", min_gain: float = 0.02) -> DataFrame:
@@ -83,7 +86,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text"
     Each row is judged whole and by its text alone, repeated or not. The new columns replace any of the same
     names, and an empty table stays empty.
     """
-    mixture = per_worker(docs.sparkSession, _Mixture, model.languages, model.counts, min_gain)
+    entries = model.ngrams, model.numbers, model.counts
+    mixture = per_worker(docs.sparkSession, _Mixture, model.languages, *entries, min_gain)
     share = pa.struct({"lang": pa.string(), "share": pa.float64()})
     result = pa.struct({"lang_pred": pa.string(), "score": pa.float64(), "languages": pa.list_(share)})
 
@@ -113,17 +117,17 @@ def _alphabet() -> np.ndarray:
 
 
 def _ngrams(text: str, alphabet: np.ndarray) -> np.ndarray:
-    """The buckets of each letter, and of the n-grams within each word and the spaces around it."""
+    """The 64-bit hashes of each letter, and of the n-grams within each word and the spaces around it."""
     codes = alphabet.take(np.frombuffer(f" {text} ".encode("utf-32-le"), "<u4"), mode="clip")
     is_letter = codes != 0x20
-    hashes = codes * _GOLDEN_RATIO
+    hashes = codes.astype(np.uint64) * _GOLDEN_RATIO
     found, within_word = [hashes[is_letter]], np.ones(len(codes) - 1, bool)
     for length in range(2, _LONGEST_NGRAM + 1):
-        hashes = ((hashes[:-1] >> np.uint32(15)) ^ hashes[:-1] ^ codes[length - 1 :]) * _GOLDEN_RATIO
+        hashes = ((hashes[:-1] >> np.uint64(32)) ^ hashes[:-1] ^ codes[length - 1 :]) * _GOLDEN_RATIO
         if length > 2:
             within_word = within_word[:-1] & is_letter[length - 2 : -1]
             found.append(hashes[within_word])
-    return np.concatenate(found) >> np.uint32(32 - _BUCKET_BITS)
+    return np.concatenate(found)
 
 
 def fit_proportions(likelihoods: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, float]:
@@ -141,31 +145,46 @@ def fit_proportions(likelihoods: np.ndarray, weights: np.ndarray) -> tuple[np.nd
 
 
 class _Mixture:
-    def __init__(self, languages: list[str], counts: np.ndarray, min_gain: float):
+    def __init__(
+        self, languages: list[str], ngrams: np.ndarray, numbers: np.ndarray, counts: np.ndarray, min_gain: float
+    ):
         self._languages, self._min_gain, self._alphabet = languages, min_gain, _alphabet()
-        self._is_seen = counts.any(axis=1)
-        own = counts / counts.sum(axis=0, dtype=np.float64)
-        pooled = own.sum(axis=1, keepdims=True) / max(len(languages), 1)
-        # Dividing an n-gram's likelihoods by one number changes no comparison. An unseen one favours no language.
-        relative = np.divide(own, pooled, out=np.ones_like(own), where=pooled > 0)
-        self._likelihoods = np.ascontiguousarray((1 - _BORROWED) * relative + _BORROWED, np.float32)
+        self._ngrams, self._starts, self._sizes = np.unique(ngrams, return_index=True, return_counts=True)
+        self._numbers = numbers
+        own = counts / np.bincount(numbers, counts)[numbers]
+        pooled = np.add.reduceat(own, self._starts) / max(len(languages), 1)
+        # Dividing an n-gram's likelihoods by one number changes no comparison.
+        relative = own / pooled.repeat(self._sizes)
+        self._likelihoods = ((1 - _BORROWED) * relative + _BORROWED).astype(np.float32)
 
     def identify(self, text: str) -> tuple[str, float, list[tuple[str, float]]]:
         ngrams = _ngrams(text, self._alphabet)
         if not (self._languages and len(ngrams) and any(map(str.isalpha, text))):
             return UNDETERMINED, 0.0, []
-        buckets, counts = np.unique(ngrams, return_counts=True)
+        distinct, counts = np.unique(ngrams, return_counts=True)
         weights = (counts / len(ngrams)).astype(np.float32)
-        likelihoods = np.ascontiguousarray(self._likelihoods.take(buckets, axis=0).T)
+        likelihoods, is_seen = self._look_up(distinct)
         # N-grams of three lengths overlap, so they are about three times as many as the observations.
         penalty = self._min_gain + 3 * math.log(len(ngrams) + 1) / (2 * len(ngrams))
         chosen, proportions = _select(likelihoods, weights, penalty)
 
         shares = (proportions / proportions.sum(dtype=np.float64)).tolist()
         ranked = sorted(zip((self._languages[n] for n in chosen), shares), key=lambda entry: (-entry[1], entry[0]))
-        seen_share = int(counts[self._is_seen[buckets]].sum()) / len(ngrams)
+        seen_share = int(counts[is_seen].sum()) / len(ngrams)
         return ranked[0][0], ranked[0][1] * seen_share, ranked
 
+    def _look_up(self, ngrams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The likelihoods by language and n-gram, and which n-grams were seen. An unseen one favours no language."""
+        places = np.minimum(self._ngrams.searchsorted(ngrams), len(self._ngrams) - 1)
+        is_seen = self._ngrams[places] == ngrams
+        sizes = self._sizes[places] * is_seen
+        columns = np.arange(len(ngrams)).repeat(sizes)
+        entries = np.arange(len(columns)) + (self._starts[places] + sizes - sizes.cumsum())[columns]
+        likelihoods = np.empty((len(self._languages), len(ngrams)), np.float32)
+        likelihoods[:] = np.where(is_seen, _BORROWED, 1.0)
+        likelihoods[self._numbers[entries], columns] = self._likelihoods[entries]
+        return likelihoods, is_seen
+
 
 def _select(likelihoods: np.ndarray, weights: np.ndarray, penalty: float) -> tuple[list[int], np.ndarray]:
     """The languages that are each worth their penalty, and their proportions."""
