@@ -1,6 +1,6 @@
 """Working through Arrow batches of text inside a task, in bounded memory."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 from typing import TypeVar
 
@@ -52,6 +52,19 @@ def each_text(texts: pa.Array) -> Iterator[str]:
     return (text.decode(errors="replace") for text in each_utf8(texts))
 
 
+def gathered(parts: Iterable[T], length: int, join: Callable[[list[T]], T] = np.concatenate) -> Iterator[T]:
+    """Arrays or tables joined in order, each time that they have reached ``length``. Nothing empty is yielded."""
+    held, n_held = [], 0
+    for part in parts:
+        held.append(part)
+        n_held += len(part)
+        if n_held >= length:
+            joined, held, n_held = join(held), [], 0
+            yield joined
+    if n_held:
+        yield join(held)
+
+
 def scramble(values: np.ndarray) -> np.ndarray:
     """The SplitMix64 finaliser: a one-to-one mixing of unsigned 64-bit numbers."""
     values = (values ^ (values >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)

@@ -8,14 +8,16 @@ shard is merged on its own. Only the words that some hash could pass go on, fold
 filter that is broadcast. Its size so follows the values that must pass, not the rows that were read.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from yeartwo.llm.batches import scramble
+from yeartwo.llm.batches import gathered, scramble
 from yeartwo.session import checkpoint
 
 MAX_FILTER_BYTES = 128 << 20
@@ -26,47 +28,67 @@ _SHARD_WORDS = 1 << 16
 _HASHES_PER_PART = 1 << 20
 _PART = np.dtype([("word", "<i8"), ("once", "<u8"), ("twice", "<u8")])
 
-Probe = Callable[[Column], Column]
 
+@dataclass(frozen=True)
+class BloomFilter:
+    """A broadcast filter. Call it on a column of hashes, or use ``holds`` inside a task."""
 
-def maybe_present(hashes: DataFrame, n_rows: int, max_bytes: int = MAX_FILTER_BYTES) -> Probe:
+    words: Broadcast
+
+    def holds(self, hashes: np.ndarray) -> np.ndarray:
+        table = self.words.value
+        words, masks = _places(hashes, len(table))
+        return table[words] & masks == masks
+
+    def __call__(self, hashes: Column) -> Column:
+        @F.arrow_udf("boolean")
+        def in_bloom_filter(values: pa.Array) -> pa.Array:
+            return pa.array(self.holds(values.to_numpy()))
+
+        # So marked, it is not copied to the other side of a join, and its argument is not computed twice.
+        return in_bloom_filter.asNondeterministic()(hashes)
+
+
+def maybe_present(hashes: DataFrame, n_rows: int, max_bytes: int = MAX_FILTER_BYTES) -> BloomFilter:
     """A test that every value of the one column of ``hashes`` passes, and few other values do.
 
-    The filter takes up to eight bytes per distinct value, and at most ``max_bytes``, which bounds what is collected
-    and broadcast. About one other value in 1,000 passes, one in 200 at two bytes per value, and more beyond that.
+    The filter takes up to eight bytes per row, and at most ``max_bytes``, which bounds what is collected and
+    broadcast. About one other value in 1,000 passes, one in 200 at two bytes per value, and more beyond that.
     """
-    return _build(hashes, n_rows, max_bytes, "once")
+    n_words = _folded_size(n_rows, max_bytes)
+
+    def set_bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            words, masks = _places(batch.column(0).to_numpy(), n_words)
+            yield pa.record_batch({"word": words, "bits": masks.view(np.int64)})
 
+    return _fold(hashes.mapInArrow(set_bits, "word long, bits long"), n_words)
 
-def maybe_repeated(hashes: DataFrame, n_rows: int, max_bytes: int = MAX_FILTER_BYTES) -> Probe:
+
+def maybe_repeated(hashes: DataFrame, n_rows: int, max_bytes: int = MAX_FILTER_BYTES) -> BloomFilter:
     """Like ``maybe_present``, for the values that occur at least twice. The others take next to no room."""
-    return _build(hashes, n_rows, max_bytes, "twice")
+    passable = checkpoint(_passable_words(hashes, _power_of_two_above(n_rows * _WORDS_PER_ROW)))
+    return _fold(passable, _folded_size(passable.count(), max_bytes))
+
 
+def _folded_size(n_values: int, max_bytes: int) -> int:
+    return _power_of_two_above(min(n_values // _WORDS_PER_FOLDED_WORD, max_bytes // 16))
 
-def _build(hashes: DataFrame, n_rows: int, max_bytes: int, times_set: str) -> Probe:
-    """Both sizes are powers of two, so a hash finds its word in the folded filter just as in the full one."""
-    passable = checkpoint(_passable_words(hashes, _power_of_two_above(n_rows * _WORDS_PER_ROW), times_set))
-    n_words = _power_of_two_above(min(passable.count() // _WORDS_PER_FOLDED_WORD, max_bytes // 16))
+
+def _fold(words: DataFrame, n_words: int) -> BloomFilter:
+    """All sizes are powers of two, so a hash finds its word in the folded filter just as in the full one."""
     place = (F.col("word") % n_words).cast("int").alias("place")
-    folded = passable.groupBy(place).agg(F.bit_or("bits").alias("bits")).toArrow()
+    folded = words.groupBy(place).agg(F.bit_or("bits").alias("bits")).toArrow()
     table = np.zeros(n_words, np.int64)
     table[folded["place"].to_numpy()] = folded["bits"].to_numpy()
-    shared = hashes.sparkSession.sparkContext.broadcast(table.view(np.uint64))
-
-    @F.arrow_udf("boolean")
-    def in_bloom_filter(values: pa.Array) -> pa.Array:
-        words, masks = _places(values.to_numpy(), n_words)
-        return pa.array(shared.value[words] & masks == masks)
+    return BloomFilter(words.sparkSession.sparkContext.broadcast(table.view(np.uint64)))
 
-    # So marked, it is not copied to the other side of a join, and its argument is not computed twice.
-    return in_bloom_filter.asNondeterministic()
 
-
-def _passable_words(hashes: DataFrame, n_words: int, times_set: str) -> DataFrame:
-    """Each ``word`` of the full filter that has ``bits`` in all four quarters."""
+def _passable_words(hashes: DataFrame, n_words: int) -> DataFrame:
+    """Each ``word`` of the full filter that has ``bits`` set twice in all four quarters."""
 
     def touched_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for values in _gathered(batches):
+        for values in gathered((batch.column(0).to_numpy() for batch in batches), _HASHES_PER_PART):
             entries = np.zeros(len(values), _PART)
             entries["word"], entries["once"] = _places(values, n_words)
             part = _merged(entries)
@@ -81,7 +103,7 @@ def _passable_words(hashes: DataFrame, n_words: int, times_set: str) -> DataFram
             words = part["word"] % _SHARD_WORDS
             bits["twice"][words] |= part["twice"] | (bits["once"][words] & part["once"])
             bits["once"][words] |= part["once"]
-        chosen = bits[times_set].view(np.int64)
+        chosen = bits["twice"].view(np.int64)
         passable = np.flatnonzero(chosen.view(np.uint16).reshape(-1, 4).all(axis=1))
         yield pa.record_batch({"word": key[0].as_py() * _SHARD_WORDS + passable, "bits": chosen[passable]})
 
@@ -93,19 +115,6 @@ def _power_of_two_above(number: int) -> int:
     return 1 << number.bit_length()
 
 
-def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
-    """A task's hashes, about a million at a time."""
-    held, n_held = [], 0
-    for batch in batches:
-        held.append(batch.column(0).to_numpy())
-        n_held += len(batch)
-        if n_held >= _HASHES_PER_PART:
-            yield np.concatenate(held)
-            held, n_held = [], 0
-    if n_held:
-        yield np.concatenate(held)
-
-
 def _places(values: np.ndarray, n_words: int) -> tuple[np.ndarray, np.ndarray]:
     """The word that each hash falls in, and the bits that it sets there."""
     values = values.view(np.uint64)
