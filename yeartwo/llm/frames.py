@@ -1,13 +1,15 @@
-"""Adding columns without name clashes, and joining rows to groups of very uneven size."""
+"""Adding columns without name clashes, and joining and ranking groups of very uneven size."""
 
 import math
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from yeartwo.session import checkpoint, shuffle_partitions
 
 _BYTES_PER_FIELD = 16
+_SHARES_PER_MERGE = 32
 
 
 def unused_name(rows: DataFrame, stem: str) -> str:
@@ -58,5 +60,19 @@ def attach_groups(
     return salted.join(copies.hint("merge"), [key, salt], how).drop(salt)
 
 
+def first_per_group(rows: DataFrame, group: str, order: Sequence[Column], k: int, spread_by: str) -> DataFrame:
+    """Each group's first ``k`` rows in an order without ties, with their ``rank``.
+
+    A group is dealt into a share per task. The leaders of 32 shares then meet, and so on until one share is left.
+    """
+    n_shares = shuffle_partitions(rows.sparkSession)
+    while True:
+        share = Window.partitionBy(group, F.pmod(F.xxhash64(spread_by), F.lit(n_shares))).orderBy(*order)
+        rows = rows.withColumn("rank", F.row_number().over(share)).where(F.col("rank") <= k)
+        if n_shares == 1:
+            return rows
+        n_shares = math.ceil(n_shares / _SHARES_PER_MERGE)
+
+
 def _broadcast_threshold(spark: SparkSession) -> int:
     return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

@@ -92,3 +92,36 @@ NEAR_COPIES = r"""
     FROM reached JOIN sizes USING (doc_id)
     GROUP BY doc_id, n_shingles
 """
+
+TOP_COLLOCATIONS = r"""
+    WITH pieces AS (
+        SELECT coalesce(lang, 'und') AS lang, unnest(regexp_split_to_array(
+            translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[.,;:!?\x0A-\x0D]'
+        )) AS piece
+        FROM documents
+    ), placed AS (
+        SELECT lang, words, generate_subscripts(words, 1) AS place
+        FROM (SELECT lang, regexp_extract_all(piece, '[^\x20\x09]+') AS words FROM pieces)
+    ), counts AS MATERIALIZED (
+        SELECT lang, words[place : place + size - 1] AS words, count(*) AS f
+        FROM placed, range(1, 5) sizes(size)
+        WHERE place + size - 1 <= len(placed.words)
+        GROUP BY ALL HAVING count(*) >= 30
+    ), absorbed AS (
+        SELECT part.lang, part.words
+        FROM counts whole, range(1, 4) starts(place), range(2, 4) sizes(size), counts part
+        WHERE size < len(whole.words) AND part.lang = whole.lang AND part.words = whole.words[place : place + size - 1]
+          AND 100 * whole.f >= 80 * part.f
+    ), scored AS (
+        SELECT whole.lang, array_to_string(whole.words, ' ') AS phrase, whole.f AS a, head.f AS l, tail.f AS r,
+               (2000000 * whole.f::HUGEINT // (head.f + tail.f))::BIGINT AS score
+        FROM (FROM counts ANTI JOIN absorbed USING (lang, words)) whole, range(1, 4) cuts(k), counts head, counts tail
+        WHERE head.lang = whole.lang AND head.words = whole.words[:k]
+          AND tail.lang = whole.lang AND tail.words = whole.words[k + 1:]
+        QUALIFY row_number() OVER (PARTITION BY whole.lang, whole.words ORDER BY score, k) = 1
+    )
+    SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+           phrase, a, l, r, n, score
+    FROM scored JOIN (SELECT lang, count(*) AS n FROM placed GROUP BY lang) USING (lang)
+    QUALIFY rank <= 2000
+"""
