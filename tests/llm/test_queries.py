@@ -53,6 +53,7 @@ def read(folder, name: str):
         pytest.param(queries.exact_copies, queries_sql.EXACT_COPIES, id="exact_copies"),
         pytest.param(queries.quality_verdicts, queries_sql.QUALITY_VERDICTS, id="quality_verdicts"),
         pytest.param(queries.near_copies, queries_sql.NEAR_COPIES, id="near_copies"),
+        pytest.param(queries.top_collocations, queries_sql.TOP_COLLOCATIONS, id="top_collocations"),
     ],
 )
 def test_same_rows_as_sql(spark, request, query, statement, tables):

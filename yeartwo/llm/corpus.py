@@ -25,6 +25,12 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(files.join(folder, f"{name}.parquet"))
 
 
+def read_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """``vec_id`` and ``embedding``. The files may hold single or double precision, so they state the type."""
+    stored = spark.read.parquet(files.join(folder, "embeddings.parquet"))
+    return stored.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"))
+
+
 def domain_labels(spark: SparkSession, folder: str) -> DataFrame:
     """The ``domain`` of each labelled ``doc_id``; null where the labels leave it open."""
     toxic, quality = F.col("toxic"), F.col("quality")

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yeartwo.llm import corpus
+from yeartwo.llm.collocations import Phrases, mine_collocations
 from yeartwo.llm.domains import fit_domain_classifier, with_posteriors
 from yeartwo.llm.exact_dedup import find_exact_copies
 from yeartwo.llm.expressions import constant, host_of, or_empty
@@ -18,11 +19,15 @@ from yeartwo.llm.quality_rules import apply_quality_rules
 from yeartwo.llm.sketches import Similarity
 from yeartwo.llm.token_counts import count_tokens
 from yeartwo.llm.vocabularies import tokenizer_path
+from yeartwo.llm.whitening import fit_whitening, identity_error, usable_vectors, whiten
 from yeartwo.operators.sizing import spread
 from yeartwo.session import checkpoint
 
 COUNTING_TOKENIZER = "piece_bpe_32k.model"
 CONTEXT_TOKENS = 4096
+COLLOCATIONS_PER_LANGUAGE = 2000
+GRID_STEPS = 256
+WHITENED_COMPONENTS = 4
 
 # The notices whose exact occurrences the license report counts.
 BASE_PHRASES = ["under the mit license", "apache license version 2", "cc by nc"]
@@ -119,3 +124,40 @@ def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     return identified.select(
         "doc_id", "held_out", "lang_pred", "score", F.array_join("languages.lang", ",").alias("languages")
     )
+
+
+def top_collocations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each language's 2,000 most cohesive phrases of two to four words that occur at least 30 times.
+
+    ``a`` counts the phrase, ``l`` and ``r`` the two sides of its weakest cut, and ``n`` the language's words.
+    """
+    phrases = Phrases(min_count=30, max_words=4)
+    found = mine_collocations(_documents(spark, sf_dir, "lang"), phrases, top=COLLOCATIONS_PER_LANGUAGE)
+    short = found.withColumnsRenamed({"count": "a", "left_count": "l", "right_count": "r", "lang_words": "n"})
+    return short.select("lang", F.col("rank").cast("long"), "phrase", "a", "l", "r", "n", "score")
+
+
+def whitened_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each embedding, rounded down to a grid of 1/256, along the four main axes of the distinct grid points.
+
+    ``deviation`` is the exact squared distance from their mean, times ``n`` squared; it is null past 64 bits.
+    """
+    on_grid = F.transform("embedding", lambda entry: F.floor(entry * GRID_STEPS)).alias("point")
+    rows = usable_vectors(spread(corpus.read_embeddings(spark, sf_dir))).select("vec_id", on_grid)
+    points = checkpoint(rows.select("point").distinct())
+    model = fit_whitening(points, "point", WHITENED_COMPONENTS)
+
+    totals = points.select(F.posexplode("point")).groupBy("pos").agg(F.try_sum("col")).collect()
+    n, sums = F.lit(model.count).cast("long"), constant([total for _, total in sorted(totals)], "array<long>")
+    offsets = F.zip_with("point", sums, lambda entry, total: F.try_subtract(F.try_multiply(n, entry), total))
+    deviation = F.aggregate(offsets, F.lit(0).cast("long"), lambda total, d: F.try_add(total, F.try_multiply(d, d)))
+    placed = whiten(rows.withColumn("deviation", deviation), model, "point")
+    return placed.select("vec_id", "deviation", F.posexplode("whitened").alias("axis", "whitened")).select(
+        "vec_id",
+        (F.col("axis") + 1).alias("component"),
+        n.alias("n"),
+        "deviation",
+        "whitened",
+        constant(model.explained.tolist(), "array<double>")[F.col("axis")].alias("explained"),
+        F.lit(identity_error(points, model, "point")).alias("identity_error"),
+    )
