@@ -9,7 +9,20 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from yeartwo.errors import YearTwoError
-from yeartwo.jobs import dashboard, export, intake, load, publish, refresh, reports, text, train, updates, worksheets
+from yeartwo.jobs import (
+    dashboard,
+    export,
+    inspection,
+    intake,
+    load,
+    publish,
+    refresh,
+    reports,
+    text,
+    train,
+    updates,
+    worksheets,
+)
 from yeartwo.ml.trees import TreeEnsemble
 from yeartwo.operators.scoring import RISK_BANDS
 from yeartwo.plans.catalog import all_plans
@@ -60,11 +73,16 @@ def _lexicon(spark: SparkSession, args: Namespace) -> DataFrame | None:
 
 def _load(spark: SparkSession, args: Namespace) -> None:
     """Validate a delivery of CSV files and replace the warehouse with it."""
-    report = load.load(spark, args.delivery, args.warehouse, args.multi_line, _lexicon(spark, args))
+    report = load.load(spark, args.delivery, args.warehouse, _lexicon(spark, args))
     _present(report.to_table(spark))
     report.raise_if_rejected()
 
 
+def _inspect(spark: SparkSession, args: Namespace) -> None:
+    """List every malformed record of a delivery with its file and line, without loading anything."""
+    _present(inspection.inspect(spark, args.delivery, args.output))
+
+
 def _reports(spark: SparkSession, args: Namespace) -> None:
     """Run the named standard reports, or all eight."""
     _present(reports.run_reports(spark, args.warehouse, args.names), "reports", args.output)
@@ -127,7 +145,7 @@ def _export(spark: SparkSession, args: Namespace) -> None:
 
 def _refresh(spark: SparkSession, args: Namespace) -> None:
     """Run load, train, text and export in turn, or a part of them."""
-    site = refresh.Refresh(spark, args.delivery, args.output, multi_line=args.multi_line, lexicon=_lexicon(spark, args))
+    site = refresh.Refresh(spark, args.delivery, args.output, lexicon=_lexicon(spark, args))
     site.run(args.start_at, args.stop_after)
 
 
@@ -195,13 +213,6 @@ def _add_lexicon(parser: ArgumentParser) -> None:
     either.add_argument("--starter-lexicon", action="store_true", help="score sentiment with the small built-in list")
 
 
-def _add_load_options(parser: ArgumentParser) -> None:
-    _add_lexicon(parser)
-    parser.add_argument(
-        "--multi-line", nargs="*", metavar="INPUT", help="the inputs with line breaks in quotes; saves the search"
-    )
-
-
 def build_parser() -> ArgumentParser:
     parser = ArgumentParser(prog="yeartwo", description="First-year student retention analytics on Spark.")
     parser.add_argument("--master", help="Spark master, unless spark-submit sets it")
@@ -217,7 +228,8 @@ def build_parser() -> ArgumentParser:
             sub.add_argument("--output", help="write the whole result as CSV inside this folder")
         return sub
 
-    _add_load_options(command("load", _load, "delivery", "warehouse"))
+    _add_lexicon(command("load", _load, "delivery", "warehouse"))
+    command("inspect", _inspect, "delivery", "output")
     command("reports", _reports, "warehouse", may_write=True).add_argument("names", nargs="*")
     command("sql", _sql, "warehouse", "statement", may_write=True)
     sub = command("plan", _plan, "name", "folder", may_write=True)
@@ -236,7 +248,7 @@ def build_parser() -> ArgumentParser:
     sub = command("refresh", _refresh, "delivery", "output")
     sub.add_argument("--start-at", choices=refresh.STAGES, default=refresh.STAGES[0])
     sub.add_argument("--stop-after", choices=refresh.STAGES, default=refresh.STAGES[-1])
-    _add_load_options(sub)
+    _add_lexicon(sub)
     _add_filters(command("worksheets", _worksheets, "exports", may_write=True))
     command("dashboard", _dashboard, "results", may_write=True)
     _add_choices(command("outreach", _outreach, "warehouse", "output"))

@@ -1,20 +1,28 @@
-"""CSV in and out, without changing free text and without guessing types."""
+"""CSV in and out, without changing free text and without guessing types.
+
+Every file is read by the same rules, whatever its size and however it is split among tasks:
+
+- Records end in LF or CRLF. A quoted field may hold commas, doubled quotes and line breaks, which stay as written.
+- A quote within unquoted text is an ordinary character. Text after a closing quote is a fault.
+- The first line is the header. Empty lines are skipped, as are lines of white space where one cannot be a record.
+- An empty field is null.
+"""
 
 import csv
 import re
-from dataclasses import replace
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yeartwo.errors import ColumnError
 from yeartwo.sources import files
+from yeartwo.sources.csv_records import MAX_RECORD_BYTES, read_records
 from yeartwo.sources.schemas import TableSpec
 
 # RFC 4180. Spark's defaults would escape with backslashes, trim outer white space, lose NUL
 # characters inside quotes and cut times to the millisecond.
 _DIALECT = {
-    "header": True,
     "encoding": "UTF-8",
     "escape": '"',
     "charToEscapeQuoteEscaping": '"',
@@ -22,60 +30,118 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
     "timeZone": "UTC",
 }
-# With pruning on, a record of the wrong length would pass whenever some column goes unused.
-_STRICT = {"mode": "FAILFAST", "enforceSchema": False, "columnPruning": False}
-_READ_FAULT = re.compile(r"\[(?:FAILED_READ_FILE|MALFORMED_RECORD|NOT_AN_INTEGER)[^\n]*")
 _TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",][^,]*+|)'
+_READ_FAULT = re.compile(r"\[FAILED_READ_FILE.*?(?= SQLSTATE|$)", re.MULTILINE)
+
+# Spark's parser takes U+FFFF for a line end, so that character goes through it as a pair of others.
+_DETOURS = {"\ufffe": "\ufffe0", "\uffff": "\ufffe1"}
 
 
 def write_csv(rows: DataFrame, folder: str) -> None:
     """Write one file with a header per task, in place of an earlier result."""
     writer = files.replacing(rows, folder).options(**_DIALECT)
-    writer.csv(folder, lineSep="\n", timestampFormat=_TIMESTAMP_FORMAT)
+    writer.csv(folder, header=True, lineSep="\n", timestampFormat=_TIMESTAMP_FORMAT)
 
 
-def read_csv(spark: SparkSession, path: str, spec: TableSpec, multi_line: bool | None = None) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, spec: TableSpec, position: str | None = None) -> DataFrame:
     """Read a CSV file or folder, binding its columns to ``spec`` by name.
 
-    The result has the file's own columns that ``spec`` declares. A missing column fails at once. A
-    record of the wrong length, or a file whose header differs from the first, fails any scan; a value
-    of the wrong type fails a scan that reads its column.
-
-    Files with line breaks inside quotes cannot be split, so each is read by one task; deliver such a
-    table as many files. Unless ``multi_line`` says whether there are any, large files are searched for one.
+    The result has the file's own columns that ``spec`` declares, and under the name ``position`` each record's
+    line number over all files. A missing column fails at once. Any fault that ``parse_csv`` finds fails every
+    scan, with the file and line.
     """
-    header, line_end = _read_header(spark, path, spec)
-    absent = [name for name in spec.columns if name not in header and name not in spec.optional]
-    if absent:
-        raise ColumnError(f"The header of {path} lacks the columns: {', '.join(absent)}.")
-    if multi_line is None:
-        multi_line = not _is_worth_splitting(spark, path) or _has_quoted_line_break(spark, path, line_end)
-    kinds = {name: spec.types.get(name, "string") for name in header}
-    as_filed = replace(spec, types={name: "double" if kind == "int" else kind for name, kind in kinds.items()})
-    rows = (
-        spark.read.schema(as_filed.ddl)
-        .options(**_DIALECT, **_STRICT, lineSep=line_end, multiLine=multi_line)
-        .csv(path)
-    )
-    declared = [name for name in spec.columns if name in header]
-    return rows.selectExpr(*[_as_int(name) if kinds[name] == "int" else f"`{name}`" for name in declared])
-
+    message = F.format_string("[FAILED_READ_FILE] %s, line %d: %s", "file", "line", "fault")
+    # A generator runs for every record even if no column is used, and filters are not moved beneath it.
+    checked = F.when(F.col("fault").isNull(), F.array("row")).otherwise(F.raise_error(message))
+    numbers = [F.col("position").alias(position)] if position else []
+    return parse_csv(spark, path, spec).select(F.inline_outer(checked), *numbers)
 
-def _is_worth_splitting(spark: SparkSession, path: str) -> bool:
-    return files.largest_file_bytes(spark, path) > spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
 
+def parse_csv(spark: SparkSession, path: str, spec: TableSpec, max_record_bytes: int = MAX_RECORD_BYTES) -> DataFrame:
+    """Each record's typed ``row``, or else its ``fault``, with its ``file``, ``line``, ``position`` and ``n_lines``.
 
-def _has_quoted_line_break(spark: SparkSession, path: str, line_end: str) -> bool:
-    """Quotes come in pairs, so a line with an odd number of them ends inside a field. This scan is split."""
-    n_quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
-    return not spark.read.text(path, lineSep=line_end).where(n_quotes % 2 == 1).isEmpty()
+    A header that differs from that of the first file by name is a fault too. A fault never quotes a text, since
+    records hold personal names.
+    """
+    first_line, records = read_records(spark, path, max_record_bytes)
+    if first_line is None:
+        raise ColumnError(f"{path} has no header for {spec.name}.")
+    header = _Header(next(csv.reader([first_line.replace("\r", "")])), spec)
+    header.check(path)
+
+    text = F.col("record")
+    without_line_end = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
+    is_skipped = F.when(F.col("line") == 1, header.matches(text)).otherwise(header.is_blank(text))
+    kept = records.where(text.isNull() | ~is_skipped).withColumn("record", without_line_end)
+    return kept.withColumn("fields", header.fields(text)).select(
+        *["file", "line", "position"],
+        (F.octet_length(text) - F.octet_length(F.replace(text, F.lit("\n"))) + 1).alias("n_lines"),
+        header.fault(text, F.col("line"), F.col("fields")).alias("fault"),
+        header.row(F.col("fields")).alias("row"),
+    )
 
 
-def _as_int(name: str) -> str:
-    """Many tools write 15 as ``15.0`` once a column has a gap, so any whole number is accepted."""
-    fault = f"concat('[NOT_AN_INTEGER] {name} holds ', `{name}`)"
-    whole = f"try_cast(`{name}` AS int)"
-    return f"CASE WHEN `{name}` <=> {whole} THEN {whole} ELSE raise_error({fault}) END AS `{name}`"
+@dataclass(frozen=True)
+class _Header:
+    """A file's column names, and the expressions that read its records as a table's rows."""
+
+    names: list[str]
+    spec: TableSpec
+
+    @property
+    def _declared(self) -> dict[str, str]:
+        """The parser's name for each column of the table that the file has."""
+        return {name: f"field_{self.names.index(name)}" for name in self.spec.columns if name in self.names}
+
+    def check(self, path: str) -> None:
+        absent = [name for name in self.spec.columns if name not in self.names and name not in self.spec.optional]
+        if absent:
+            raise ColumnError(f"The header of {path} lacks the columns: {', '.join(absent)}.")
+        repeated = [name for name in self.spec.columns if self.names.count(name) > 1]
+        if repeated:
+            raise ColumnError(f"The header of {path} repeats the columns: {', '.join(repeated)}.")
+
+    def matches(self, record: Column) -> Column:
+        return F.translate(record, '"\r', "") == ",".join(self.names).replace('"', "")
+
+    def is_blank(self, record: Column) -> Column:
+        return F.ltrim(record, F.lit(" \t\r" if len(self.names) > 1 else "\r")) == ""
+
+    def fields(self, record: Column) -> Column:
+        """Many tools write 15 as ``15.0`` once a column has a gap, so integers are first read as doubles."""
+        kinds = [self.spec.types.get(name, "string") for name in self.names]
+        schema = [f"field_{n} {'double' if kind == 'int' else kind}" for n, kind in enumerate(kinds)]
+        for character, pair in _DETOURS.items():
+            record = F.replace(record, F.lit(character), F.lit(pair))
+        # The parser would drop a byte-order mark at the start of its text, so an empty field goes first.
+        options = _DIALECT | {"multiLine": True, "columnNameOfCorruptRecord": "mistyped"}
+        return F.from_csv(F.concat(F.lit(","), record), ", ".join(["lead string", *schema, "mistyped string"]), options)
+
+    def row(self, fields: Column) -> Column:
+        def value(name: str, field: Column) -> Column:
+            if self.spec.types[name] != "string":
+                return field.try_cast(self.spec.types[name])
+            for character, pair in reversed(_DETOURS.items()):
+                field = F.replace(field, F.lit(pair), F.lit(character))
+            return field
+
+        return F.struct(*[value(name, fields[field]).alias(name) for name, field in self._declared.items()])
+
+    def fault(self, record: Column, line: Column, fields: Column) -> Column:
+        is_quoted_well = record.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z")
+        misshapen = F.when(is_quoted_well, f"{len(self.names)} fields are expected").otherwise("a quote is misplaced")
+        fault = (
+            F.when(record.isNull(), "it is too long, or a quote is never closed")
+            .when(line == 1, "the header differs from the first file's")
+            .when(~record.rlike(rf"\A{_FIELD}(?:,{_FIELD}){{{len(self.names) - 1}}}+\z"), misshapen)
+            .when(fields["mistyped"].isNotNull(), "a value is not of its column's type")
+        )
+        for name, field in self._declared.items():
+            if self.spec.types[name] == "int":
+                is_whole = fields[field].eqNullSafe(fields[field].try_cast("int"))
+                fault = fault.when(~is_whole, F.concat(F.lit(f"{name} holds "), fields[field].cast("string")))
+        return fault
 
 
 def read_faults(error: Exception) -> list[str]:
@@ -88,12 +154,3 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path).select(
         F.monotonically_increasing_id().alias("line_id"), "_metadata.file_name", F.col("value").alias("raw_line")
     )
-
-
-def _read_header(spark: SparkSession, path: str, spec: TableSpec) -> tuple[list[str], str]:
-    # The line end is stated to the parser because, left to detect it, the parser also rewrites
-    # the line breaks inside quoted text.
-    line = spark.read.text(path, lineSep="\n").first()
-    if line is None:
-        raise ColumnError(f"{path} has no header for {spec.name}.")
-    return next(csv.reader([line.value])), "\r\n" if line.value.endswith("\r") else "\n"

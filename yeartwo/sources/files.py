@@ -59,10 +59,10 @@ def undone_on_error(spark: SparkSession, path: str) -> Iterator[None]:
         raise
 
 
-def largest_file_bytes(spark: SparkSession, path: str) -> int:
-    """The size of a file, or of the largest one in a folder."""
+def total_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of all files under a folder."""
     system, location = _locate(spark, path)
-    return max((status.getLen() for status in system.listStatus(location)), default=0)
+    return system.getContentSummary(location).getLength()
 
 
 def write_note(spark: SparkSession, path: str, text: str) -> None:
