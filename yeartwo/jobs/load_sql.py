@@ -1,6 +1,6 @@
 """The load's report, stated in DuckDB SQL over the input tables."""
 
-from yeartwo.plans.views_sql import TERM_DIMENSION
+from yeartwo.plans.views_sql import MODELING_TABLE, TERM_DIMENSION
 
 # Each warehouse table's rows, its key if it has one, and the columns that must have a value.
 _TABLES = {
@@ -26,3 +26,5 @@ TABLE_CHECKS = " UNION ALL ".join(
 LOAD_REPORT = f"""
     SELECT *, CASE WHEN sum(violations) OVER () = 0 THEN input_rows END AS stored_rows FROM ({TABLE_CHECKS})
 """
+
+LOADED_MODELING_TABLE = f"FROM ({MODELING_TABLE}) WHERE (SELECT sum(violations) FROM ({TABLE_CHECKS})) = 0"

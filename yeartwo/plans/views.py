@@ -1,7 +1,8 @@
 """The joined views that reports, the model and the exports are built on.
 
 Keys match exactly as written. Term rows are rolled up before they are joined, and the joins on
-``student_id`` come together so that they share one partitioning.
+``student_id`` come together so that they share one partitioning. A loaded warehouse has that partitioning
+already, so there the views shuffle nothing.
 """
 
 from collections.abc import Sequence
@@ -69,6 +70,13 @@ def enrolled_students(tables: Tables) -> DataFrame:
     return tables.students.join(roll_up_terms(tables.terms), "student_id")
 
 
+def terms_with(students: DataFrame, tables: Tables) -> DataFrame:
+    """Each term row with its student's columns. Buckets hold no hot key, so only other layouts are salted."""
+    if tables.is_bucketed(TERM_ENROLLMENT):
+        return tables.terms.join(students, "student_id")
+    return attach_dimension(tables.terms, students, "student_id")
+
+
 def first_year_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """Five measures per student over all their term rows, not weighted by credits; nulls are skipped."""
     return roll_up_terms(Tables(spark, folder).terms)
@@ -107,12 +115,12 @@ def term_view(spark: SparkSession, folder: str) -> DataFrame:
     """Each term row with its student's demographics, program and outcome."""
     attributes = ["cohort_year", *PROTECTED_ATTRIBUTES, *_PROGRAM, OUTCOME]
     students = cohort_view(spark, folder).select("student_id", *attributes)
-    return attach_dimension(Tables(spark, folder).terms, students, "student_id")
+    return terms_with(students, Tables(spark, folder))
 
 
 def student_term_view(spark: SparkSession, folder: str) -> DataFrame:
     """Each term row beside the student's whole-year figures, for drilling down from student to term."""
-    joined = attach_dimension(Tables(spark, folder).terms, student_view(spark, folder), "student_id")
+    joined = terms_with(student_view(spark, folder), Tables(spark, folder))
     return joined.select(*STUDENT_VIEW_COLUMNS, *TERM_ENROLLMENT.without("student_id").columns)
 
 

@@ -15,7 +15,10 @@ GIVEN_SCORE = "retention_probability_true"
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A table's columns and types, with the constraints that Parquet cannot hold for us."""
+    """A table's columns and types, with the constraints that Parquet cannot hold for us.
+
+    A table with a ``bucket_by`` column is stored in buckets once a load has chosen ``n_buckets`` for its size.
+    """
 
     name: str
     types: Mapping[str, str]
@@ -23,6 +26,8 @@ class TableSpec:
     key: str | None = None
     optional: tuple[str, ...] = ()
     partition_by: tuple[str, ...] = ()
+    bucket_by: str | None = None
+    n_buckets: int | None = None
 
     @property
     def columns(self) -> list[str]:
@@ -156,7 +161,9 @@ MODEL_NODES = TableSpec(
     key="node_id",
 )
 
-DIM_STUDENT = replace(STUDENTS.without(*PERSONAL_NAMES), name="dim_student", partition_by=("cohort_year",))
+DIM_STUDENT = replace(
+    STUDENTS.without(*PERSONAL_NAMES), name="dim_student", partition_by=("cohort_year",), bucket_by="student_id"
+)
 # Of a student's records the newest wins: the latest ``changed_at``, and then the highest ``update_id``.
 RECENCY = ("changed_at", "update_id")
 STUDENT_CHANGES = TableSpec(
@@ -169,8 +176,9 @@ FACT_TERM_ENROLLMENT = TableSpec(
     {"student_id": "string", **DIM_TERM.types, **_TERM_MEASURES},
     not_null=("student_id", *DIM_TERM.types),
     partition_by=("term_year",),
+    bucket_by="student_id",
 )
-FACT_RETENTION = replace(RETENTION_OUTCOMES, name="fact_retention", partition_by=("cohort_year",))
+FACT_RETENTION = replace(RETENTION_OUTCOMES, name="fact_retention", partition_by=("cohort_year",), bucket_by="student_id")
 FACT_COURSE_EVALUATION = replace(
     COURSE_EVALUATIONS, name="fact_course_evaluation", partition_by=("term_year",)
 )

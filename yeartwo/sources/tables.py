@@ -38,6 +38,10 @@ class Tables:
             return True
         return spec.name in STORED_AS and self._warehouse.has(STORED_AS[spec.name].name)
 
+    def is_bucketed(self, spec: TableSpec) -> bool:
+        is_extract = files.exists(self.spark, self._extract(spec))
+        return not is_extract and self._warehouse.is_bucketed(STORED_AS[spec.name].name)
+
     def require(self, *specs: TableSpec) -> None:
         """Fail with one error that names every absent table."""
         missing = [spec.name for spec in specs if not self.has(spec)]

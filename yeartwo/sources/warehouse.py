@@ -4,17 +4,22 @@ Each load has a folder of its own, with one Parquet folder per table, its lexico
 arrived since. A state file names the current load. Switching that file replaces everything at once, so a load
 that fails or is refused leaves the last one readable, and a good one starts clean. Earlier loads are never read
 again; expiring them is left to the storage's own policy.
+
+Students, term rows and outcomes lie in the same buckets by student, so the views that join them shuffle nothing.
+Evaluations do not, since one account can hold a large share of them; their ids have an index instead.
 """
 
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from yeartwo.errors import MissingInputError
-from yeartwo.sources import files
+from yeartwo.sources import buckets, files
 from yeartwo.sources.change_log import ChangeLog
+from yeartwo.sources.key_index import IndexFile, key_index
 from yeartwo.sources.keyed_table import KeyedTable
 from yeartwo.sources.schemas import (
     DIM_STUDENT,
@@ -28,17 +33,25 @@ from yeartwo.sources.schemas import (
 
 _STATE_FILE = "_load_state"
 _ARRIVED_EVALUATIONS = "arrived_evaluations"
+_EVALUATION_IDS = "evaluation_ids"
 _STORED = STAR | {SENTIMENT_LEXICON.name: SENTIMENT_LEXICON}
 
 
 def write_table(rows: DataFrame, folder: str, spec: TableSpec) -> None:
     """Store ``rows`` as the new table ``spec.name`` inside ``folder``."""
-    spec.conform(rows).write.partitionBy(*spec.partition_by).parquet(files.join(folder, spec.name))
+    rows, path = spec.conform(rows), files.join(folder, spec.name)
+    if spec.bucket_by and spec.n_buckets:
+        buckets.write_bucketed(rows, path, spec)
+    else:
+        rows.write.partitionBy(*spec.partition_by).parquet(path)
 
 
 def read_table(spark: SparkSession, folder: str, spec: TableSpec) -> DataFrame:
     """Read a table that ``write_table`` stored. The declared schema keeps an empty one readable."""
-    return spark.read.schema(spec.ddl).parquet(files.join(folder, spec.name)).selectExpr(*spec.columns)
+    path = files.join(folder, spec.name)
+    if buckets.is_bucketed(spark, path):
+        return buckets.read_bucketed(spark, path, spec).selectExpr(*spec.columns)
+    return spark.read.schema(spec.ddl).parquet(path).selectExpr(*spec.columns)
 
 
 class Warehouse:
@@ -87,6 +100,10 @@ class Warehouse:
             return self._all_evaluations()
         return read_table(self.spark, self.load_folder, _STORED[name])
 
+    def is_bucketed(self, name: str) -> bool:
+        """Whether a table was loaded into buckets that no key crowds."""
+        return buckets.is_bucketed(self.spark, files.join(self.load_folder, name))
+
     def current_students(self) -> KeyedTable:
         """The student dimension as a table that takes upserts."""
         self.require(DIM_STUDENT.name)
@@ -98,6 +115,20 @@ class Warehouse:
         """The responses that were added to the loaded ones."""
         return ChangeLog(self.spark, files.join(self.load_folder, _ARRIVED_EVALUATIONS), FACT_COURSE_EVALUATION)
 
+    def evaluation_ids(self) -> list[IndexFile]:
+        """An index of all responses' ids: one for the loaded facts and one for each part that has arrived since."""
+        folder, parts = self.load_folder, self.arrived_evaluations().manifest().parts
+        paths = [files.join(_ARRIVED_EVALUATIONS, part.path) for part in parts]
+        if files.exists(self.spark, files.join(folder, FACT_COURSE_EVALUATION.name)):
+            paths.append(FACT_COURSE_EVALUATION.name)
+
+        def ids(path: str) -> DataFrame:
+            stored = self.spark.read.schema("evaluation_id long").parquet(files.join(folder, path))
+            return stored.select("evaluation_id")
+
+        homes = {path: files.join(folder, _EVALUATION_IDS, path.replace("=", "-")) for path in paths}
+        return [file for path, home in homes.items() for file in key_index(self.spark, home, partial(ids, path))]
+
     def register_views(self) -> None:
         """Make the tables available to ``spark.sql`` under their own names."""
         self.require()
