@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from yeartwo.errors import YearTwoError
 from yeartwo.jobs import (
+    additions,
     dashboard,
     export,
     inspection,
@@ -31,7 +32,7 @@ from yeartwo.session import build_session
 from yeartwo.sources.csv_files import read_csv, read_lines
 from yeartwo.sources.lexicon import find_lexicon, read_lexicon, starter_lexicon
 from yeartwo.sources.results import Results
-from yeartwo.sources.schemas import CONTACTS
+from yeartwo.sources.schemas import CONTACTS, TableSpec
 from yeartwo.sources.tables import Tables
 from yeartwo.sources.warehouse import Warehouse
 from yeartwo.streaming import evaluations, students
@@ -73,7 +74,7 @@ def _lexicon(spark: SparkSession, args: Namespace) -> DataFrame | None:
 
 def _load(spark: SparkSession, args: Namespace) -> None:
     """Validate a delivery of CSV files and replace the warehouse with it."""
-    report = load.load(spark, args.delivery, args.warehouse, _lexicon(spark, args))
+    report = load.load(spark, args.delivery, args.warehouse, _lexicon(spark, args), args.buckets)
     _present(report.to_table(spark))
     report.raise_if_rejected()
 
@@ -190,6 +191,14 @@ def _merge_updates(spark: SparkSession, args: Namespace) -> None:
         warehouse.current_students().compact()
 
 
+def _check_added(spark: SparkSession, args: Namespace) -> None:
+    """List the ids in a CSV file or folder of responses that are missing, repeated or in the warehouse already."""
+    warehouse = Warehouse(spark, args.warehouse)
+    warehouse.require("fact_course_evaluation")
+    responses = read_csv(spark, args.responses, TableSpec("responses", {"evaluation_id": "bigint"}))
+    _present(additions.id_conflicts(warehouse, responses), "id_conflicts", args.output)
+
+
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Run a streaming job on the Parquet files that arrive in a folder."""
     feed = Feed(spark, args.feed, args.files_per_batch, args.every)
@@ -228,7 +237,9 @@ def build_parser() -> ArgumentParser:
             sub.add_argument("--output", help="write the whole result as CSV inside this folder")
         return sub
 
-    _add_lexicon(command("load", _load, "delivery", "warehouse"))
+    sub = command("load", _load, "delivery", "warehouse")
+    _add_lexicon(sub)
+    sub.add_argument("--buckets", type=int, help="buckets for the student tables; by default their size decides")
     command("inspect", _inspect, "delivery", "output")
     command("reports", _reports, "warehouse", may_write=True).add_argument("names", nargs="*")
     command("sql", _sql, "warehouse", "statement", may_write=True)
@@ -260,6 +271,7 @@ def build_parser() -> ArgumentParser:
     command("parse-lines", _parse_lines, "files", "output")
     sub = command("merge-updates", _merge_updates, "updates", "warehouse")
     sub.add_argument("--compact", action="store_true", help="fold all changes into a new snapshot afterwards")
+    command("check-added", _check_added, "responses", "warehouse", may_write=True)
     sub = command("stream", _stream, "job", "feed", "output")
     sub.add_argument("--tables", help="folder with the job's static tables: students, lexicon or model nodes")
     sub.add_argument("--every", help="keep running at this interval, such as '1 minute'")

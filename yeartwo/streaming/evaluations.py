@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from yeartwo.functions.calendar import utc_week_start
+from yeartwo.jobs.additions import add_responses
 from yeartwo.operators.sentiment import add_author_totals, author_summary
 from yeartwo.plans.sentiment import sentiment_totals
-from yeartwo.session import cached, new_run_folder
+from yeartwo.session import new_run_folder
 from yeartwo.sources import files
 from yeartwo.sources.keyed_table import KeyedTable
 from yeartwo.sources.schemas import COURSE_EVALUATIONS, FACT_COURSE_EVALUATION, TableSpec
@@ -30,22 +31,8 @@ _SENTIMENT_TOTALS = TableSpec(
 )
 
 
-def add_responses(warehouse: Warehouse, responses: DataFrame, source: str) -> None:
-    """Add the responses whose ids the warehouse does not hold yet, each once.
-
-    Only the stored ids within the batch's range are read, which Parquet's statistics make cheap.
-    """
-    key = F.col("evaluation_id")
-    with cached(responses.dropDuplicates(["evaluation_id"])) as new:
-        if warehouse.has(FACT_COURSE_EVALUATION.name):
-            lowest, highest = new.select(F.min(key), F.max(key)).first()
-            stored = warehouse.table(FACT_COURSE_EVALUATION.name).where(key.between(F.lit(lowest), F.lit(highest)))
-            new = new.join(stored.select(key).distinct(), "evaluation_id", "left_anti")
-        warehouse.arrived_evaluations().append(new, source)
-
-
 def ingest(feed: Feed, warehouse: str) -> StreamingQuery:
-    """Add each response to the warehouse's facts once. The facts say what has been seen, so no state is needed."""
+    """Add each response to the warehouse once. Its key index says what has been seen, so no state is needed."""
     writer = each_batch(feed.read(COURSE_EVALUATIONS), partial(add_responses, Warehouse(feed.spark, warehouse)))
     return feed.start(writer, warehouse, FACT_COURSE_EVALUATION.name)
 
