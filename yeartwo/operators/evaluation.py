@@ -4,15 +4,18 @@ Everything starts from the count of each class per distinct score, so tied score
 any shuffle, and no score is ever binned.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from yeartwo.functions.arrays import fan_out
 from yeartwo.functions.bands import threshold_flag
+from yeartwo.functions.intervals import normal_limits
 from yeartwo.operators.distributions import SKETCH_ACCURACY
+from yeartwo.operators.joins import attach_dimension
 from yeartwo.operators.ordering import running_totals
+from yeartwo.session import checkpoint
 
 
 def score_counts(rows: DataFrame, label: str, score: str, by: Sequence[str] = ()) -> DataFrame:
@@ -36,6 +39,25 @@ def _roc_area() -> Column:
     return F.try_divide(pairs_won, F.sum(positives).cast("double") * F.sum(negatives))
 
 
+def _placements() -> dict[str, Column]:
+    """For a row of each class at a score: the share of the other class that it is rightly ordered with, ties half."""
+    return {
+        "positives": 1 - F.try_divide(F.col("fp") - F.col("negatives") / 2, "fp_total"),
+        "negatives": F.try_divide(F.col("tp") - F.col("positives") / 2, "tp_total"),
+    }
+
+
+def _delong_error(placements: Mapping[str, Column]) -> Column:
+    """Aggregate: the standard error of the mean placement (DeLong et al., 1988); null if a class has under two rows."""
+
+    def variance_of_mean(count: str, placement: Column) -> Column:
+        n = F.sum(count)
+        mean, mean_square = (F.try_divide(F.sum(F.col(count) * placement**power), n) for power in (1, 2))
+        return F.when(n > 1, F.greatest(mean_square - mean * mean, F.lit(0.0)) / (n - 1))
+
+    return F.sqrt(sum(variance_of_mean(*of_class) for of_class in placements.items()))
+
+
 def binary_metrics(
     rows: DataFrame, label: str, score: str, by: Sequence[str] = (), threshold: float = 0.5
 ) -> DataFrame:
@@ -43,6 +65,7 @@ def binary_metrics(
 
     ``roc_auc`` counts tied pairs half and is null unless both classes occur. ``pr_auc`` is step-wise
     average precision, which is lower than the interpolated area that MLlib's evaluator gives.
+    ``roc_auc_error`` is the area's standard error, which the same running totals give without forming a pair.
     """
     positives, negatives, p = F.col("positives"), F.col("negatives"), F.col("score")
     predicted = threshold_flag(p, threshold)
@@ -69,7 +92,33 @@ def binary_metrics(
             total(positives + negatives).alias("n"),
             per_row(positives).alias("positive_rate"),
             per_row((positives + negatives) * p).alias("mean_score"),
+            _delong_error(_placements()).alias("roc_auc_error"),
+        )
+    )
+
+
+def roc_area_gain(rows: DataFrame, label: str, base: str, other: str) -> DataFrame:
+    """One row: by how much ``other``'s ROC area exceeds ``base``'s, with its standard error and 95% limits.
+
+    Only rows with both scores count. Each is compared with itself, so the luck of the sample, which moves both
+    areas alike, cancels out, and the limits are far closer than those of either area.
+    """
+    rows = checkpoint(rows.select(label, base, other).dropna())
+    classes, paired = _placements(), rows
+    for side, score in (("base", base), ("other", other)):
+        placed = F.struct(*[placement.alias(name) for name, placement in classes.items()]).alias(f"_{side}")
+        by_score = _counts_from_the_top(rows, label, score).select(F.col("score").alias(score), placed)
+        paired = checkpoint(attach_dimension(paired, by_score, score))
+    gains = {name: F.col("_other")[name] - F.col("_base")[name] for name in classes}
+    low, high = normal_limits(F.col("auc_gain"), F.col("std_error"), lowest=-1.0)
+    return (
+        paired.withColumns({"positives": F.col(label), "negatives": 1 - F.col(label)})
+        .agg(
+            F.count("*").alias("n"),
+            F.avg(F.when(F.col(label) == 1, gains["positives"])).alias("auc_gain"),
+            _delong_error(gains).alias("std_error"),
         )
+        .withColumns({"ci_low": low, "ci_high": high})
     )
 
 

@@ -59,6 +59,12 @@ def fairness_audit(spark: SparkSession, folder: str) -> DataFrame:
     return fairness.audit(students, PROTECTED_ATTRIBUTES, OUTCOME, GIVEN_SCORE)
 
 
+def fairness_intervals(spark: SparkSession, folder: str) -> DataFrame:
+    """95% limits on each protected group's ROC area, selection rate and error rates, to tell gaps from noise."""
+    students = students_with_outcomes(Tables(spark, folder))
+    return fairness.audit_intervals(students, PROTECTED_ATTRIBUTES, OUTCOME, GIVEN_SCORE)
+
+
 def parity_gaps_by_cohort(spark: SparkSession, folder: str) -> DataFrame:
     """Per cohort and protected attribute, the widest gaps between groups in selection and error rates."""
     students = students_with_outcomes(Tables(spark, folder))

@@ -71,6 +71,39 @@ FAIRNESS_AUDIT = f"""
     GROUP BY attribute, group_value HAVING n >= 30
 """
 
+FAIRNESS_INTERVALS = f"""
+    WITH placed AS (
+        SELECT *, (rank() OVER anyone + count(*) OVER anyone - rank() OVER alike - count(*) OVER alike) / 2
+                  / nullif(count(*) OVER (PARTITION BY attribute, group_value)
+                           - count(*) OVER (PARTITION BY attribute, group_value, y), 0) AS others_below
+        FROM ({_BY_ATTRIBUTE})
+        WINDOW anyone AS (PARTITION BY attribute, group_value ORDER BY p),
+               alike AS (PARTITION BY attribute, group_value, y ORDER BY p)
+    ), audited AS (
+        FROM ({FAIRNESS_AUDIT}) JOIN (
+            SELECT attribute, group_value, 1.959964::DOUBLE AS z,
+                   count(*) FILTER (y = 1) AS returners, count(*) FILTER (y = 0) AS leavers,
+                   sqrt(var_samp(others_below) FILTER (y = 1) / returners
+                        + var_samp(others_below) FILTER (y = 0) / leavers) AS std_error
+            FROM placed GROUP BY attribute, group_value
+        ) USING (attribute, group_value)
+    ), rates AS (
+        SELECT attribute, group_value, z, unnest([n, returners, leavers]) AS among, nullif(among, 0) AS m,
+               unnest(['selection_rate_at_risk', 'false_negative_rate', 'false_positive_rate']) AS measure,
+               unnest([selection_rate_at_risk, false_negative_rate, false_positive_rate]) AS r
+        FROM audited
+    )
+    SELECT attribute, group_value, 'roc_auc' AS measure, n, roc_auc AS estimate, std_error,
+           if(roc_auc - z * std_error < 0, 0, roc_auc - z * std_error) AS ci_low,
+           if(roc_auc + z * std_error > 1, 1, roc_auc + z * std_error) AS ci_high
+    FROM audited
+    UNION ALL
+    SELECT attribute, group_value, measure, among, r, NULL,
+           (2 * m * r + z * z - z * sqrt(z * z + 4 * m * r * (1 - r))) / (2 * (m + z * z)),
+           (2 * m * r + z * z + z * sqrt(z * z + 4 * m * r * (1 - r))) / (2 * (m + z * z))
+    FROM rates
+"""
+
 PARITY_GAPS_BY_COHORT = f"""
     SELECT cohort_year, attribute, count(*) AS n_groups, max(selected) - min(selected) AS selection_gap,
            max(fnr) - min(fnr) AS fnr_gap, max(fpr) - min(fpr) AS fpr_gap
