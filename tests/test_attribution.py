@@ -2,13 +2,16 @@
 
 import math
 import random
+import tracemalloc
 from itertools import combinations
 
+import pyarrow as pa
 import pytest
 
-from tests.support import sorted_rows
+from tests.support import assert_same_rows, executed_plan, sorted_rows
 from yeartwo.errors import ColumnError
-from yeartwo.ml.attribution import attributions, base_value, main_reasons
+from yeartwo.ml import attribution as explaining
+from yeartwo.ml.attribution import attributions, base_value, importance, main_reasons
 from yeartwo.ml.features import FeatureSpec
 from yeartwo.ml.trees import LEAF, Node, TreeEnsemble
 from yeartwo.sources.literals import local_table
@@ -67,12 +70,45 @@ def test_margins_and_attributions_equal_brute_force(spark, seed):
     assert base_value(ensemble) == pytest.approx(sum(worth(tree, {}) for tree in trees))
     for i, margin in sorted_rows(rows.select("id", ensemble.margin(SPEC))):
         assert margin == pytest.approx(sum(worth(tree, values[i]) for tree in trees))
-    explained = sorted_rows(attributions(rows, ensemble, SPEC, FEATURES))
+    explained = sorted_rows(attributions(rows, ensemble, SPEC))
     assert len(explained) == len(data) * len(FEATURES)
     for i, feature, attribution in explained:
         assert attribution == pytest.approx(shapley_by_subsets(trees, values[i], feature), abs=1e-12)
 
 
+def test_importance_among_100_000_indicators_equals_the_mean_of_the_rows(spark):
+    draw = random.Random(7)
+    ensemble = TreeEnsemble([random_tree(draw) for _ in range(6)])
+    numbers = [f"id % {period} AS {name}" for period, name in zip((2, 3, 5, 7), "abcd")]
+    rows = spark.range(30_000).selectExpr("id", *numbers, "if(id % 11 = 0, 'x', string(id)) AS kind")
+    ranked = importance(rows, ensemble, SPEC, [*FEATURES, *(f"kind_{n}" for n in range(100_000))]).toArrow().to_pandas()
+    per_row = attributions(rows, ensemble, SPEC).toArrow().to_pandas()
+    expected = per_row.attribution.abs().groupby(per_row.feature).mean().sort_values(ascending=False)
+    assert list(ranked.feature[:5]) == list(expected.index) and list(ranked.row_rank) == list(range(1, 100_006))
+    assert list(ranked.mean_abs_shap[:5]) == pytest.approx(list(expected)) and not ranked.mean_abs_shap[5:].any()
+
+
+def test_importance_by_group_is_summed_in_the_tasks_and_keeps_a_null_group(spark):
+    ensemble = TreeEnsemble([random_tree(random.Random(seed)) for seed in range(4)])
+    rows = spark.range(50).selectExpr("id", *[f"id % 4 AS {name}" for name in "abcd"], "nullif(string(id % 3), '0') AS kind")
+    ranked = importance(rows, ensemble, SPEC, by="kind")
+    per_row = attributions(rows, ensemble, SPEC, keep=["kind"]).selectExpr("*", "abs(attribution) AS size")
+    assert_same_rows(ranked.drop("row_rank"), per_row.groupBy("kind", "feature").avg("size").toDF(*ranked.columns[:3]))
+    assert "ArrowEvalPython" not in executed_plan(ranked)
+
+
+def test_memory_stays_level_when_the_trees_use_thousands_of_indicators():
+    leaf = Node(LEAF, 0.0, False, 1.0, 1)
+    stumps = [{1: Node(f"kind_{n}", 0.5, True, 0.0, 2), 2: leaf, 3: leaf._replace(leaf_value=0)} for n in range(2000)]
+    explainer = explaining._explainer(TreeEnsemble(stumps), SPEC)
+    inputs = pa.array([{"kind": str(n)} for n in range(6000)])
+    tracemalloc.start()
+    total = sum(abs(explainer.explain(some)).sum() for some in explainer.slices(inputs))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert total == pytest.approx(0.5 * 2000 * 6000) and peak < 0.5 * 8 * 2000 * 6000
+
+
 def test_a_model_without_splits_scores_but_has_nothing_to_explain(spark):
     ensemble = TreeEnsemble([{1: Node(LEAF, 0.0, False, 0.7, 10)}])
     rows = local_table(spark, [(1, None, None, None, None, None)], SCHEMA)

@@ -4,11 +4,9 @@ import numpy as np
 import pytest
 
 from tests.support import column, duck, pairwise_auc, sorted_rows
-from yeartwo.errors import MissingInputError
 from yeartwo.ml.boosting import BoostingSettings
-from yeartwo.ml.calibrated import CalibratedBoosting, CalibratedModel
 from yeartwo.ml.calibration import calibrate, calibration_table, fit_calibration
-from yeartwo.plans import modeling, monitoring, views
+from yeartwo.plans import modeling, monitoring
 from yeartwo.plans.monitoring_sql import SCORE_COUNTS
 from yeartwo.plans.views_sql import MODELING_TABLE
 from yeartwo.sources.literals import local_table
@@ -68,15 +66,3 @@ def test_odd_rows_all_get_a_probability(spark, odd, fit):
     scored = fit(spark, odd, BoostingSettings(n_trees=8)).toArrow().to_pandas()
     assert sorted(scored.student_id) == sorted(duck(odd, MODELING_TABLE)["student_id"].to_pylist())
     assert scored.probability.between(0, 1).all()
-
-
-def test_a_reloaded_model_gives_the_same_values(spark, odd, tmp_path):
-    table = views.modeling_table(spark, odd)
-    with pytest.raises(MissingInputError, match="'train' stage"):
-        CalibratedModel.load(spark, str(tmp_path))
-    for seed in (1, 2):
-        model = CalibratedBoosting(settings=BoostingSettings(n_trees=8, seed=seed)).fit(table)
-        model.save(spark, str(tmp_path))
-    reloaded = CalibratedModel.load(spark, str(tmp_path))
-    assert (reloaded.spec, reloaded.features) == (model.spec, model.features)
-    assert sorted_rows(reloaded.transform(table)) == sorted_rows(model.transform(table))

@@ -14,6 +14,7 @@ from yeartwo.jobs import dashboard, export, publish, reports, text, train
 from yeartwo.jobs.load import extract_inputs, write_delivery
 from yeartwo.jobs.refresh import Refresh, refresh_all
 from yeartwo.ml.boosting import BoostingSettings
+from yeartwo.ml.model_store import current_model
 from yeartwo.ml.topics import TopicSettings
 from yeartwo.plans import outreach, retention, risk, sentiment, topics
 from yeartwo.plans.risk_sql import RISK_SCORES
@@ -69,10 +70,10 @@ def test_metrics_and_audit_cover_the_holdout_only(small, refreshed):
     assert dict(zip(audit.group_value, audit.n, strict=True)) == dict(sizes[sizes >= 30])
 
 
-def test_importance_lists_every_encoded_feature(refreshed):
+def test_importance_lists_every_encoded_feature(spark, refreshed):
     importance = read_result(f"{refreshed.results}/feature_importance")
-    encoding = json.loads(Path(refreshed.results, "model", "encoding.json").read_text())
-    assert sorted(importance.feature) == sorted(encoding["features"])
+    [model] = current_model(spark, f"{refreshed.results}/model").stages
+    assert sorted(importance.feature) == sorted(model.features)
     assert importance.mean_abs_shap.is_monotonic_decreasing and importance.mean_abs_shap[0] > 0
 
 

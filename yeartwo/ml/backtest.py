@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from yeartwo.functions.numeric import logistic
-from yeartwo.ml.boosting import BoostingSettings, fit_boosted
+from yeartwo.ml.boosting import FITS_AT_ONCE, BoostingSettings, fit_boosted
 from yeartwo.ml.features import FeatureSpec
 from yeartwo.operators.evaluation import binary_metrics
 from yeartwo.operators.joins import stack
@@ -40,6 +40,6 @@ def backtest(rows: DataFrame, period: str, spec: FeatureSpec, settings: Boosting
         earlier, positives = earlier + n_rows, positives + n_positive
 
     none = rows.limit(0).selectExpr(*columns, "bigint(NULL) AS train_n", "double(NULL) AS probability")
-    scored = checkpoint(stack([none, *run_concurrently(rows.sparkSession, replays)]))
+    scored = checkpoint(stack([none, *run_concurrently(rows.sparkSession, replays, FITS_AT_ONCE)]))
     metrics = binary_metrics(scored, spec.label, "probability", [period]).select(period, "roc_auc", "pr_auc")
     return scored.join(F.broadcast(metrics), period).select(*scored.columns, "roc_auc", "pr_auc")

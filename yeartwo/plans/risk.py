@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from yeartwo.functions.numeric import indicator, logistic
 from yeartwo.ml import attribution
-from yeartwo.ml.calibrated import CalibratedModel
 from yeartwo.ml.features import FeatureSpec
+from yeartwo.ml.model_store import current_model
 from yeartwo.ml.trees import TreeEnsemble
 from yeartwo.operators.distributions import histogram
 from yeartwo.operators.facets import facet_filter
@@ -64,7 +64,7 @@ def saved_trees(tables: Tables, results: str | None) -> TreeEnsemble:
     # Unlike its scores, a model may serve a later load than the one it learned from.
     stored = Results(tables.spark, results)
     stored.require(RISK_SCORES)
-    return CalibratedModel.load(tables.spark, stored.path(MODEL)).ensembles[0]
+    return current_model(tables.spark, stored.path(MODEL)).stages[-1].ensembles[0]
 
 
 def with_tree_risk(students: DataFrame, ensemble: TreeEnsemble) -> DataFrame:
@@ -135,7 +135,15 @@ def feature_attributions(spark: SparkSession, folder: str, results: str | None =
 
 def feature_importance(spark: SparkSession, folder: str, results: str | None = None) -> DataFrame:
     """The saved trees' features, ranked by mean absolute Shapley value over all enrolled students."""
-    return attribution.importance(feature_attributions(spark, folder, results))
+    tables = Tables(spark, folder)
+    return attribution.importance(enrolled_students(tables), saved_trees(tables, results), FeatureSpec())
+
+
+def importance_by_cohort(spark: SparkSession, folder: str, results: str | None = None) -> DataFrame:
+    """The saved trees' features ranked within each cohort, which shows when the reasons behind the scores shift."""
+    tables = Tables(spark, folder)
+    trees = saved_trees(tables, results)
+    return attribution.importance(enrolled_students(tables), trees, FeatureSpec(), by="cohort_year")
 
 
 def attribution_summary(spark: SparkSession, folder: str, results: str | None = None) -> DataFrame:

@@ -110,6 +110,12 @@ FEATURE_IMPORTANCE = f"""
     FROM (SELECT feature, avg(abs(attribution)) AS mean_abs_shap FROM ({FEATURE_ATTRIBUTIONS}) GROUP BY ALL)
 """
 
+IMPORTANCE_BY_COHORT = f"""
+    SELECT cohort_year, feature, avg(abs(attribution)) AS mean_abs_shap,
+           row_number() OVER (PARTITION BY cohort_year ORDER BY mean_abs_shap DESC, feature)::INT AS row_rank
+    FROM ({FEATURE_ATTRIBUTIONS}) JOIN students USING (student_id) GROUP BY cohort_year, feature
+"""
+
 ATTRIBUTION_SUMMARY = f"""
     SELECT feature, min(attribution) AS min_attribution, avg(attribution) AS mean_attribution,
            max(attribution) AS max_attribution, nullif(corr(attribution, x), 'NaN') AS value_correlation,

@@ -75,8 +75,8 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def run_concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
+def run_concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]], at_once: int = 16) -> list[T]:
     """Submit independent Spark actions together, so that one's last tasks do not idle the cluster."""
     actions = [inheritable_thread_target(spark)(action) for action in actions]
-    with ThreadPoolExecutor(max(len(actions), 1)) as pool:
+    with ThreadPoolExecutor(at_once) as pool:
         return [future.result() for future in [pool.submit(action) for action in actions]]
