@@ -75,14 +75,21 @@ def lexicon_cues(lexicon: DataFrame, rules: SentimentRules = BASIC_RULES) -> Dat
 
 
 def score_comments(
-    comments: DataFrame, key: Sequence[str], text: str, cues: DataFrame, rules: SentimentRules = BASIC_RULES
+    comments: DataFrame,
+    key: Sequence[str],
+    text: str,
+    cues: DataFrame,
+    rules: SentimentRules = BASIC_RULES,
+    tokens: str | None = None,
 ) -> DataFrame:
     """One row per distinct ``key``, with its number of ``copies`` and its ``sentiment`` from -1 to 1.
 
     Rows with the same key must have the same text. A comment without a word of feeling scores 0.
+    ``tokens`` names a column that holds the text already cut, in place of the rules' word pattern.
     """
     cues = broadcast_if_small(cues)
-    words = _words_in_context(comments, key, text, rules)
+    cut = F.col(tokens) if tokens else F.regexp_extract_all(text, F.lit(rules.word_pattern), 0)
+    words = _words_in_context(comments.withColumn("_words", cut), key, text, rules)
     for back in range(len(rules.booster_by_distance) + 1):
         at_distance = cues.toDF(*[f"_{column}_{back}" for column in cues.columns])
         words = look_up_words(words, at_distance, f"_token_{back}", "left")
@@ -120,7 +127,7 @@ def _emphasis(text: Column, rules: SentimentRules) -> Column:
 def _words_in_context(comments: DataFrame, key: Sequence[str], text: str, rules: SentimentRules) -> DataFrame:
     """One row per word, with the words before it and what the rules need to know of its comment."""
     has_but = F.lower(text).contains("but")
-    per_comment = comments.withColumn("_words", F.regexp_extract_all(text, F.lit(rules.word_pattern), 0)).select(
+    per_comment = comments.select(
         *key,
         "_words",
         F.exists("_words", lambda word: ~_in_capitals(word)).alias("_mixed_case"),

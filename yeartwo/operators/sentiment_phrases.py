@@ -11,9 +11,12 @@ import unicodedata
 from collections.abc import Iterable, Sequence
 from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from yeartwo.errors import LexiconError
+from yeartwo.operators.phrases import cut_into_phrases
+from yeartwo.operators.quality import unloadable_rows
 from yeartwo.operators.sentiment import BASIC_RULES, CUE_SCHEMA, WORD, lexicon_cues, score_comments
 from yeartwo.operators.sizing import collect_bounded
 from yeartwo.session import checkpoint
@@ -89,8 +92,8 @@ EMOJI_BLOCKS = ((0x2600, 0x27BF), (0x1F300, 0x1FAFF))
 _EMOJI = "[" + "".join(rf"\x{{{first:X}}}-\x{{{last:X}}}" for first, last in EMOJI_BLOCKS) + "]"
 _EMOJI_STYLING = r"[\x{200D}\x{FE0F}\x{1F3FB}-\x{1F3FF}]"
 
-# Phrases become one pattern and emoji one map, so longer lists are refused.
-_MAX_LISTED = 10_000
+# Emoji become one map. Unicode has far fewer, so a longer list is refused.
+_MAX_EMOJI = 10_000
 
 
 def score_comments_fully(
@@ -103,56 +106,97 @@ def score_comments_fully(
 ) -> DataFrame:
     """As ``score_comments``, under the complete rules.
 
-    ``phrases`` lists more of them, as ``phrase``, ``kind`` (idiom, booster or emoticon) and ``weight``. Where
-    phrases overlap, the first wins, and then the longest. ``emoji`` gives each ``emoji`` a ``description``, which
-    is read in its place, with any boosters, negators and idioms that it holds.
+    ``phrases`` lists any number of further ones, as ``phrase``, ``kind`` (idiom, booster or emoticon) and ``weight``.
+    Where phrases overlap, the first wins, and then the longest. ``emoji`` gives each ``emoji`` a ``description``,
+    which is read in its place, with any boosters, negators and idioms that it holds.
+
+    The few built-in phrases are matched where a text is read. A table of them is joined, which shuffles the texts.
     """
-    listed = [] if phrases is None else collect_bounded(phrases, _MAX_LISTED, "phrases")
     rules = replace(
         BASIC_RULES,
-        word_pattern=_word_pattern(listed),
+        word_pattern=_word_pattern(),
         capital_boosters=BASIC_RULES.capitals,
         question_emphasis=(0.0, 0.0, 0.36, 0.54, 0.96),
     )
-    tidy = F.replace(text, F.lit("’"), F.lit("'"))
-    tidy = F.regexp_replace(tidy, f"({_EMOJI}){_EMOJI_STYLING}*", " $1 ")
     if emoji is not None:
-        tidy = _in_words(tidy, emoji.join(lexicon, F.col("emoji") == F.col("token"), "left_anti"))
+        emoji = emoji.join(lexicon, F.col("emoji") == F.col("token"), "left_anti")
+    comments, cues = comments.withColumn(text, _tidy(text, emoji)), _full_cues(lexicon, phrases)
+    if phrases is None:
+        return score_comments(comments, key, text, cues, rules)
+    cut = cut_into_phrases(comments, key, text, _with_built_in(phrases)).withColumnRenamed("copies", "_copies")
+    scored = score_comments(cut, [*key, "_copies"], text, cues, rules, tokens="tokens")
+    return scored.select(*key, F.col("_copies").alias("copies"), "sentiment")
+
+
+def find_phrases(comments: DataFrame, key: Sequence[str], text: str, phrases: DataFrame) -> DataFrame:
+    """One row per distinct ``key`` and use of a listed or built-in ``phrase``, matched as for scoring."""
+    cut = cut_into_phrases(comments.withColumn(text, _tidy(text, None)), key, text, _with_built_in(phrases))
+    return cut.select(*key, F.explode("phrases").alias("phrase")).withColumn("phrase", F.lower("phrase"))
+
+
+def _tidy(text: str, emoji: DataFrame | None) -> Column:
+    """Straight apostrophes, single spaces, and each emoji on its own or in words."""
+    tidy = F.regexp_replace(F.replace(text, F.lit("’"), F.lit("'")), f"({_EMOJI}){_EMOJI_STYLING}*", " $1 ")
+    if emoji is not None:
+        tidy = _in_words(tidy, emoji)
     is_ascii = F.octet_length(text) == F.length(text)
-    tidy = F.regexp_replace(F.when(is_ascii, F.col(text)).otherwise(tidy), r"\s+", " ")
-    return score_comments(comments.withColumn(text, tidy), key, text, _full_cues(lexicon, listed), rules)
+    return F.regexp_replace(F.when(is_ascii, F.col(text)).otherwise(tidy), r"\s+", " ")
 
 
-def _word_pattern(listed: Sequence[Row]) -> str:
+def _word_pattern() -> str:
     def any_of(strings: Iterable[str]) -> str:
-        return "|".join(map(re.escape, sorted(set(strings), key=lambda string: (-len(string), string))))
+        return "|".join(map(re.escape, sorted(strings, key=lambda string: (-len(string), string))))
 
-    phrases = any_of([*IDIOMS, *MODIFIERS, *(row.phrase for row in listed if row.kind != "emoticon")])
-    faces = any_of([*EMOTICONS, *(row.phrase for row in listed if row.kind == "emoticon")])
+    phrases, faces = any_of(IDIOMS | MODIFIERS), any_of(EMOTICONS)
     return rf"(?=\S)(?i:{phrases}|(?<!\S)(?:{faces}))(?=\p{{Punct}}*+(?!\S))|{WORD}"
 
 
+def _with_built_in(phrases: DataFrame) -> DataFrame:
+    """Each ``token`` that is more than a plain word, and whether it ``is_face``."""
+    rows = [(token, token in EMOTICONS) for token in IDIOMS | MODIFIERS | EMOTICONS if " " in token or token in EMOTICONS]
+    listed = phrases.select(F.col("phrase").alias("token"), (F.col("kind") == "emoticon").alias("is_face"))
+    return checkpoint(_overriding(listed, local_table(phrases.sparkSession, rows, "token string, is_face boolean")))
+
+
+def _overriding(first: DataFrame, second: DataFrame) -> DataFrame:
+    return first.unionByName(second.join(first, "token", "left_anti"))
+
+
 def _in_words(text: Column, emoji: DataFrame) -> Column:
-    words = {row.emoji: f" {row.description} " for row in collect_bounded(emoji, _MAX_LISTED, "emoji")}
+    words = {row.emoji: f" {row.description} " for row in collect_bounded(emoji, _MAX_EMOJI, "emoji")}
     described = F.from_json(F.lit(json.dumps(words)), "map<string,string>")
     pieces = F.regexp_extract_all(text, F.lit(r"\p{ASCII}+|\P{ASCII}"), 0)
     return F.array_join(F.transform(pieces, lambda piece: F.coalesce(described[piece], piece)), "")
 
 
-def _full_cues(lexicon: DataFrame, listed: Sequence[Row]) -> DataFrame:
+def _full_cues(lexicon: DataFrame, phrases: DataFrame | None) -> DataFrame:
     """The lexicon's cues, with those of phrases, faces and described emoji where it has none."""
     own = lexicon_cues(lexicon)
-    added = _phrase_cues(lexicon.sparkSession, listed).unionByName(_emoji_cues(own), allowMissingColumns=True)
-    return checkpoint(own.unionByName(added.join(own, "token", "left_anti")))
+    added = _built_in_cues(lexicon.sparkSession).unionByName(_emoji_cues(own), allowMissingColumns=True)
+    if phrases is not None:
+        added = _overriding(_listed_cues(phrases), added)
+    return checkpoint(_overriding(own, added))
+
+
+def _listed_cues(phrases: DataFrame) -> DataFrame:
+    _, faults = unloadable_rows(phrases, "phrase", ["phrase", "kind", "weight"]).first()
+    if faults:
+        raise LexiconError(f"{faults:,} phrases are listed twice or lack a value.")
+    is_booster, weight = F.col("kind") == "booster", F.col("weight")
+    return phrases.select(
+        F.col("phrase").alias("token"),
+        F.when(~is_booster, weight).alias("valence"),
+        F.when(is_booster, weight).alias("increment"),
+        F.lit(1.0).alias("factor"),
+        F.lit(len(BASIC_RULES.booster_by_distance)).alias("reach"),
+    )
 
 
-def _phrase_cues(spark: SparkSession, listed: Sequence[Row]) -> DataFrame:
+def _built_in_cues(spark: SparkSession) -> DataFrame:
     negators = [*CONTRACTIONS, *(word.replace("'", "") for word in CONTRACTIONS)]
     modifiers = MODIFIERS | dict.fromkeys(negators, (0.0, BASIC_RULES.negation, 3))
     cues = {token: (valence, None, None, None) for token, valence in (IDIOMS | EMOTICONS).items()}
     cues |= {token: (None, *effect) for token, effect in modifiers.items()}
-    for row in listed:
-        cues[row.phrase] = (None, row.weight, 1.0, 3) if row.kind == "booster" else (row.weight, None, None, None)
     return local_table(spark, [(token, *cue) for token, cue in cues.items()], CUE_SCHEMA)
 
 

@@ -14,8 +14,8 @@ from yeartwo.operators.joins import enrich, keep_members
 from yeartwo.operators.ordering import top_k, with_band_order
 from yeartwo.operators.rates import rate_by
 from yeartwo.operators.sampling import sample_rows
-from yeartwo.operators.sentiment import author_summary, author_totals, lexicon_cues, score_comments
-from yeartwo.operators.sentiment_phrases import score_comments_fully
+from yeartwo.operators.sentiment import add_author_totals, author_summary, author_totals, lexicon_cues, score_comments
+from yeartwo.operators.sentiment_phrases import find_phrases, score_comments_fully
 from yeartwo.operators.sizing import spread
 from yeartwo.plans.views import student_view
 from yeartwo.sources.lexicon import find_lexicon
@@ -72,6 +72,19 @@ def mobile_sentiment(spark: SparkSession, folder: str) -> DataFrame:
     return score_comments_fully(responses, key, "comment", *lists).drop("copies")
 
 
+def phrase_usage(spark: SparkSession, folder: str) -> DataFrame:
+    """How often each idiom, booster and emoticon occurs in the phone app's responses, and with what mean rating.
+
+    A phrase whose listed ``weight`` runs against its ratings is a candidate for correction.
+    """
+    tables = Tables(spark, folder)
+    tables.require(MOBILE_EVALUATIONS, SENTIMENT_PHRASES)
+    listed = tables.read(SENTIMENT_PHRASES)
+    uses = find_phrases(spread(tables.read(MOBILE_EVALUATIONS)), ["evaluation_id", "rating"], "comment", listed)
+    usage = uses.groupBy("phrase").agg(F.count("*").alias("n_uses"), F.avg("rating").alias("mean_rating"))
+    return enrich(usage, listed, "phrase", ["kind", "weight"])
+
+
 def student_sentiment(spark: SparkSession, folder: str, results: str | None = None) -> DataFrame:
     """Each student's number of evaluations, mean rating, and mean, lowest and negative share of sentiment."""
     if results is not None:
@@ -79,6 +92,22 @@ def student_sentiment(spark: SparkSession, folder: str, results: str | None = No
     return author_summary(sentiment_totals(*_corpus(spark, folder)), "student_id")
 
 
+def first_year_feedback(spark: SparkSession, folder: str) -> DataFrame:
+    """As ``student_sentiment``, from a student's year of entry and the next spring only.
+
+    Later evaluations come from those who returned, so a model that saw them would be told the answer.
+    """
+    evaluations, lexicon = _corpus(spark, folder)
+    period = F.struct("student_id", "term_year", (F.col("term_season") == "Spring").alias("is_spring"))
+    key = ["evaluation_id", "period", "rating"]
+    scored = score_comments(evaluations.withColumn("period", period), key, "comment", lexicon_cues(lexicon))
+    totals = author_totals(scored, "period").select("*", "period.*")
+    years_in = F.col("term_year").cast("long") - F.col("cohort_year")
+    dated = totals.join(Tables(spark, folder).students.select("student_id", "cohort_year"), "student_id")
+    first_year = dated.where((years_in == 0) | ((years_in == 1) & F.col("is_spring")))
+    return author_summary(add_author_totals(first_year, "student_id"), "student_id")
+
+
 def sentiment_vs_retention(spark: SparkSession, folder: str, results: str | None = None) -> DataFrame:
     """Retention by band of a student's mean sentiment: a signal that the numeric tables lack."""
     return retention_by_sentiment_band(student_sentiment(spark, folder, results), Tables(spark, folder).outcomes)

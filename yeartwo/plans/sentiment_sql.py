@@ -44,11 +44,18 @@ COMMENT_SENTIMENT = r"""
     SELECT evaluation_id, round(s / sqrt(s * s + 15) * 10000) / 10000 AS sentiment FROM emphasised
 """
 
-STUDENT_SENTIMENT = f"""
+_SUMMARY = f"""
     SELECT student_id, count(*) AS n_evals, avg(rating) AS mean_rating,
            sum(round(sentiment * 10000)) / (10000 * count(*)) AS mean_sentiment,
            min(sentiment) AS min_sentiment, avg((sentiment < -0.1)::INT) AS share_negative
     FROM course_evaluations JOIN ({COMMENT_SENTIMENT}) USING (evaluation_id)
+"""
+
+STUDENT_SENTIMENT = f"{_SUMMARY} GROUP BY student_id"
+
+FIRST_YEAR_FEEDBACK = f"""
+    {_SUMMARY} JOIN students USING (student_id)
+    WHERE term_year = cohort_year OR (term_year = cohort_year + 1 AND term_season = 'Spring')
     GROUP BY student_id
 """
 
