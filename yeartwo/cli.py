@@ -12,6 +12,7 @@ from yeartwo.errors import YearTwoError
 from yeartwo.jobs import (
     additions,
     dashboard,
+    experiments,
     export,
     inspection,
     intake,
@@ -24,6 +25,7 @@ from yeartwo.jobs import (
     updates,
     worksheets,
 )
+from yeartwo.ml.topics import TopicSettings
 from yeartwo.ml.trees import TreeEnsemble
 from yeartwo.operators.scoring import RISK_BANDS
 from yeartwo.plans.catalog import all_plans
@@ -117,6 +119,22 @@ def _retrain(spark: SparkSession, args: Namespace) -> None:
     train.retrain(spark, args.warehouse, args.model)
 
 
+def _tune(spark: SparkSession, args: Namespace) -> None:
+    """Try several model sizes on validation students, and save the best for 'score' to use."""
+    tried = experiments.tune(spark, args.warehouse, args.model, args.candidates)
+    _present(tried.select("n_trees", "max_depth", "validation_brier", "is_best").distinct().orderBy("n_trees"))
+
+
+def _candidate(text: str) -> tuple[int, int]:
+    n_trees, max_depth = text.split("x")
+    return int(n_trees), int(max_depth)
+
+
+def _try_feedback(spark: SparkSession, args: Namespace) -> None:
+    """Test whether first-year ratings and sentiment improve the model, and audit both versions."""
+    _present(experiments.try_feedback(spark, args.warehouse, args.output).select("auc_gain").limit(1))
+
+
 def _score(spark: SparkSession, args: Namespace) -> None:
     """Score the students who have no outcome yet with a saved model."""
     _present(train.score_current(spark, args.warehouse, args.model, args.output).groupBy("risk_band").count())
@@ -124,7 +142,8 @@ def _score(spark: SparkSession, args: Namespace) -> None:
 
 def _text(spark: SparkSession, args: Namespace) -> None:
     """Score all comments for sentiment and topics, and summarise them per student."""
-    text.analyze(spark, args.warehouse, args.output, _lexicon(spark, args), args.labels)
+    settings = TopicSettings(distributed=args.distributed_topics)
+    text.analyze(spark, args.warehouse, args.output, _lexicon(spark, args), args.labels, settings)
 
 
 def _relabel(spark: SparkSession, args: Namespace) -> None:
@@ -248,10 +267,15 @@ def build_parser() -> ArgumentParser:
     _add_choices(sub)
     command("train", _train, "warehouse", "output")
     command("retrain", _retrain, "warehouse", "model")
+    command("tune", _tune, "warehouse", "model").add_argument(
+        "--candidates", nargs="+", type=_candidate, default=experiments.CANDIDATES, help="trees and depth, as in 200x3"
+    )
+    command("try-feedback", _try_feedback, "warehouse", "output")
     command("score", _score, "warehouse", "model", "output")
     sub = command("text", _text, "warehouse", "output")
     _add_lexicon(sub)
     sub.add_argument("--labels", nargs="*", default=(), help="topic labels, by position")
+    sub.add_argument("--distributed-topics", action="store_true", help="for a vocabulary too large for one machine")
     command("relabel", _relabel, "results").add_argument("labels", nargs="+")
     command("place-comments", _place_comments, "warehouse", "results", may_write=True)
     sub = command("export", _export, "warehouse", "output")
