@@ -65,6 +65,12 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def pinned(rows: DataFrame) -> DataFrame:
+    """The same lazy rows, with their partitions fixed as they are planned now, and without an estimate of their size."""
+    spark = rows.sparkSession
+    return DataFrame(spark._jsparkSession.createDataFrame(rows._jdf.javaRDD(), rows._jdf.schema()), spark)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` for the actions inside the block."""

@@ -22,7 +22,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from yeartwo.session import checkpoint
+from yeartwo.session import checkpoint, pinned
 from yeartwo.sources.literals import local_table
 
 # Tasks receive this module's code with their closure, so executors need no copy of the package.
@@ -66,7 +66,7 @@ def _split_lines(spark: SparkSession, path: str) -> DataFrame:
     lines = spark.read.text(path, lineSep="\n").select(
         F.xxhash64(file, start).alias("split"), file.alias("file"), start.alias("start"), F.col("value").cast("binary")
     )
-    return DataFrame(spark._jsparkSession.createDataFrame(lines._jdf.javaRDD(), lines._jdf.schema()), spark)
+    return pinned(lines)
 
 
 def _settle(reports: pa.Table, max_record_bytes: int) -> tuple[np.ndarray, list[tuple]]:
