@@ -10,6 +10,7 @@ from yeartwo.llm.batches import hash_spans
 from yeartwo.llm.components import smallest_reachable
 from yeartwo.llm.expressions import host_of
 from yeartwo.llm.frames import attach_groups
+from yeartwo.operators.sizing import estimated_bytes
 from yeartwo.sources.literals import local_table
 
 
@@ -60,6 +61,11 @@ def test_components_of_a_shuffled_chain_a_star_and_a_loop(spark):
     assert sorted_rows(smallest_reachable(local_table(spark, links, "a long, b long"))) == expected
 
 
+def test_size_estimates_do_not_pile_up_from_pass_to_pass(spark):
+    roots = smallest_reachable(spark.range(6).selectExpr("id", "id + 1 AS next"))
+    assert column(roots, "root") == [0] * 6 and estimated_bytes(roots) < 2**64
+
+
 @pytest.mark.parametrize(
     ("url", "host"),
     [("HTTPS://me@Blog.Example.org:8080/a b?c#d", "blog.example.org"), ("//[::1]/", "[::1]"), ("/path", None)],

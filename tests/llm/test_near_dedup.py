@@ -1,5 +1,7 @@
 import random
+from collections import Counter
 from fractions import Fraction
+from functools import partial
 from itertools import combinations
 
 import numpy as np
@@ -61,19 +63,39 @@ def test_a_pair_on_the_threshold_is_linked_and_one_just_below_is_not(spark):
     assert [row[1:3] for row in sorted_rows(found)] == [(100, 0), (85, 0), (100, 2), (84, 3), (20, 4), (17, 4)]
 
 
-def test_a_huge_group_and_a_common_passage_take_linear_work(spark, monkeypatch):
-    compare, tile_rows = near_dedup._compare, []
+@pytest.fixture
+def moved(monkeypatch) -> Counter:
+    """How many sketches are sent to be sifted, and how many texts to be confirmed."""
+    counts = Counter()
 
-    def counted(tiles, *rest):
-        tile_rows.append(tiles.count())
-        return compare(tiles, *rest)
+    def counted(what, step, rows, *rest):
+        counts[what] += rows.count()
+        return step(rows, *rest)
 
-    monkeypatch.setattr(near_dedup, "_compare", counted)
+    monkeypatch.setattr(near_dedup, "_sift", partial(counted, "sketches", near_dedup._sift))
+    monkeypatch.setattr(near_dedup, "_confirm", partial(counted, "texts", near_dedup._confirm))
+    return counts
+
+
+def test_a_huge_group_and_a_common_passage_take_linear_work(spark, moved):
     base, passage = prose(1, 200), prose(2, 100)
     texts = [edited(base, seed, 1) for seed in range(600)] + [f"{passage} {prose(10 + n, 40)}" for n in range(600)]
     found = sorted_rows(find_near_copies(documents(spark, texts), block_docs=16))
     assert [row[2] for row in found] == [0] * 600 + list(range(600, 1200))
-    assert sum(tile_rows) < 6 * len(texts)
+    assert moved["sketches"] < 6 * len(texts) and moved["texts"] <= 2 * 600
+
+
+def test_forms_that_are_just_short_of_near_copies_move_few_texts(spark, moved):
+    form, draw = numbered_words(0, 200).split(), random.Random(1)
+    texts = [" ".join(f"{w}-{draw.randrange(4)}" if n % 16 == 8 else w for n, w in enumerate(form)) for _ in range(200)]
+    found = find_near_copies(documents(spark, texts), block_docs=32)
+    assert sorted_rows(found) == by_all_pairs(texts, Similarity()) and moved["texts"] < moved["sketches"] / 4
+
+
+def test_an_id_with_two_texts_joins_the_copies_of_both(spark):
+    one, other = prose(1, 100), prose(2, 90)
+    docs = documents(spark, [one, one, other, other, None, edited(other, 1, 1), ""], [3, 5, 5, 9, 5, 11, 11])
+    assert {row[2:] for row in sorted_rows(find_near_copies(docs))} == {(3, True), (3, False)}
 
 
 def test_null_ids_repeated_rows_and_clashing_columns(spark):

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from yeartwo.llm.frames import attach_groups
-from yeartwo.session import checkpoint
+from yeartwo.session import checkpoint, pinned
 
 
 def smallest_reachable(links: DataFrame) -> DataFrame:
@@ -16,7 +16,8 @@ def smallest_reachable(links: DataFrame) -> DataFrame:
     ends = links.columns
     links = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
     while True:
-        links = checkpoint(links.where(F.col("node") != F.col("root")).distinct())
+        # A checkpoint keeps Spark's size estimate, which every join multiplies until planning takes for ever.
+        links = pinned(checkpoint(links.where(F.col("node") != F.col("root")).distinct()))
         if _are_stars(links):
             return links
         links = _small_star(checkpoint(_large_star(links)))

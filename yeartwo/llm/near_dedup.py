@@ -3,37 +3,38 @@
 1. Every text is sketched where it is read. Texts with equal shingle sets go on as one.
 2. The retained values are inverted into lists. Near copies share many of them, so each document can
    stay out of its commonest lists, and boilerplate alone brings no documents together.
-3. Lists that begin with the same document form a neighbourhood. A task compares one tile of it:
-   shared lists give the candidates, union sketches filter them, and full sets confirm them.
-   It emits only links that join components, never all pairs.
+3. Lists that begin with the same document form a neighbourhood. A task compares the sketches of one tile of it.
+   Only the documents that keep a possible partner have their texts fetched, to be confirmed on their full sets.
+   A task emits only links that join components, never all pairs.
 4. A neighbourhood too large for a tile is dealt into blocks twice over, which connects a large group
    of near copies in linear work. Documents that are still apart after that, and that an exact bound
-   does not rule out, are compared block against block. Nothing is capped.
+   does not rule out, have their sketches compared block against block. Nothing is capped.
 
 A text without words, null included, is linked with nothing, and so is a row with a null id. Rows that
 share an id are one document, which has the links of all its texts. A pair exactly on the threshold is
-linked. Ids are integers. An empty table gives an empty result.
+linked. Texts of any length are compared whole. Ids are integers. An empty table gives an empty result.
 """
 
-from itertools import pairwise
-
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from yeartwo.llm import bloom
 from yeartwo.llm.components import smallest_reachable
 from yeartwo.llm.expressions import or_empty
 from yeartwo.llm.frames import attach_groups
-from yeartwo.llm.sketches import Similarity, shingle_sets, spanning_links
-from yeartwo.session import checkpoint
+from yeartwo.llm.sketches import Similarity, parity_bitmap, plausible_groups, shingle_sets, spanning_links
+from yeartwo.session import checkpoint, shuffle_partitions
 
 BLOCK_DOCS = 1024
 
 # A document with more shingles than this takes up several places in a block.
 _SHINGLES_PER_PLACE = 512
+# A value is hot if so many documents hold it in a sample of that many per task. The cap bounds the broadcast.
+_HOT_HOLDERS = 4
+_MAX_SAMPLE = 1 << 14
 
 
 def find_near_copies(
@@ -50,32 +51,24 @@ def find_near_copies(
     """
     texts = docs.select(F.col(key).cast("long").alias("doc"), or_empty(text).alias("text"))
     sketched = checkpoint(texts.select("doc", _sketch(similarity).alias("set")).select("doc", "set.*"))
-    can_link = F.col("doc").isNotNull() & (F.col("n_shingles") > 0)
-    distinct = checkpoint(
-        sketched.where(can_link)
-        .groupBy("set_key", "n_shingles")
-        .agg(F.min("doc").alias("doc"), F.count("*").alias("n_copies"), F.first("sketch").alias("sketch"))
-    )
-
-    members = checkpoint(_neighbourhoods(_inverted_lists(distinct, similarity), block_docs))
-    # Spark takes every array to be short, and would broadcast the sets on that estimate.
-    sets = checkpoint(_full_sets(texts, members, similarity)).hint("merge")
-    roots = smallest_reachable(_compare(_dealt_twice(members), sets, similarity))
-    apart = checkpoint(_still_apart(members, roots))
-    if not apart.isEmpty():
-        tiles = _block_against_block(_with_reach(apart, sets, similarity), block_docs)
-        roots = smallest_reachable(roots.union(_compare(tiles, sets, similarity)))
-
-    by_set = _with_component(distinct, roots).select("set_key", "n_copies", "component")
-    rows = sketched.select("doc", "n_shingles", F.when(can_link, F.col("set_key")).alias("set_key"))
-    spread_by = F.struct("doc", F.spark_partition_id())
-    placed = attach_groups(rows, by_set, "set_key", "n_copies", spread_by, "left", payload_bytes=16)
-    component = F.coalesce("component", "doc")
-    return placed.select(
+    linkable = sketched.where(F.col("doc").isNotNull() & (F.col("n_shingles") > 0))
+    n_rows = linkable.count()
+    distinct, copy_links = _distinct_sets(linkable, n_rows)
+
+    members = checkpoint(_neighbourhoods(_listings(_postings(distinct, n_rows), similarity), block_docs))
+    links = _confirm(_sift(_dealt_twice(members), linkable, similarity), texts, similarity)
+    roots = smallest_reachable(copy_links.union(links))
+    dealt = members.where(F.col("n_blocks") > 1).drop("n_blocks")
+    if dealt.count() and (apart := checkpoint(_still_apart(dealt, roots))).count():
+        tiles = checkpoint(_block_against_block(_with_reach(apart, texts, similarity), block_docs))
+        if tiles.count():
+            roots = smallest_reachable(roots.union(_confirm(_sift(tiles, linkable, similarity), texts, similarity)))
+
+    return _with_component(sketched, roots).select(
         F.col("doc").alias(key),
         "n_shingles",
-        component.alias("component_id"),
-        component.eqNullSafe(F.col("doc")).alias("kept"),
+        F.col("component").alias("component_id"),
+        F.col("component").eqNullSafe(F.col("doc")).alias("kept"),
     )
 
 
@@ -100,44 +93,93 @@ def drop_near_copies(
 
 
 def _sketch(similarity: Similarity) -> Column:
-    @F.arrow_udf("n_shingles long, set_key binary, sketch array<long>")
+    fields = {"n_shingles": pa.int64(), "set_key": pa.binary(), "sketch": pa.list_(pa.int64()), "bitmap": pa.binary()}
+
+    def describe(values: np.ndarray) -> tuple:
+        sketch = values[: similarity.sketch_size].copy()
+        return len(values), xxhash.xxh3_128_digest(values.tobytes()), sketch, parity_bitmap(values)
+
+    @F.arrow_udf("n_shingles long, set_key binary, sketch array<long>, bitmap binary")
     def bottom_k_sketch(texts: pa.Array) -> pa.Array:
-        sizes, keys, sketches = [], [], []
-        for values in shingle_sets(texts, similarity.shingle_words):
-            sizes.append(len(values))
-            keys.append(xxhash.xxh3_128_digest(values.tobytes()))
-            sketches.append(values[: similarity.sketch_size].copy())
-        fields = [pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()), pa.array(sketches, pa.list_(pa.int64()))]
-        return pa.StructArray.from_arrays(fields, ["n_shingles", "set_key", "sketch"])
+        return pa.array(list(map(describe, shingle_sets(texts, similarity.shingle_words))), pa.struct(fields))
 
     return bottom_k_sketch("text")
 
 
-def _inverted_lists(distinct: DataFrame, similarity: Similarity) -> DataFrame:
-    """Per document and neighbourhood (``head``), the retained values under which it is ``listed``.
+def _distinct_sets(sketched: DataFrame, n_rows: int) -> tuple[DataFrame, DataFrame]:
+    """Each set's sketch under its smallest id, and links to that id from the others. Only likely copies are shuffled."""
+    short = F.xxhash64("set_key")
+    is_suspect = bloom.maybe_repeated(sketched.select(short), n_rows)(short)
+    suspects, columns = sketched.where(is_suspect), ["doc", "n_shingles", "sketch"]
+    groups = checkpoint(
+        suspects.groupBy("set_key", "n_shingles").agg(
+            F.min("doc").alias("doc"), F.count("*").alias("n_copies"), F.first("sketch").alias("sketch")
+        )
+    )
+    firsts = groups.select("set_key", "n_copies", F.col("doc").alias("root"))
+    copies = attach_groups(suspects.select("set_key", "doc").distinct(), firsts, "set_key", "n_copies", "doc")
+    return sketched.where(~is_suspect).select(columns).union(groups.select(columns)), copies.select("doc", "root")
 
-    If two sketches share n values, the rarest of them is not among the n - 1 commonest of either sketch.
+
+def _postings(distinct: DataFrame, n_rows: int) -> DataFrame:
+    """A row per document and inverted list that it shares with another: the list's ``length`` and its ``head``.
+
+    The postings are shuffled once. A list too long for one task is found beforehand in a sample, which names and
+    sizes it. Any consistent name and size will do, so the sample affects the work and never the result.
     """
-    postings = distinct.select("doc", "n_shingles", F.explode("sketch").alias("value"))
-    lists = postings.groupBy("value").agg(F.count("*").alias("length"), F.min("doc").alias("head"))
-    shared = attach_groups(postings, lists.where(F.col("length") > 1), "value", "length", spread_by="doc")
-    per_doc = shared.groupBy("doc", "n_shingles").agg(
-        F.sort_array(F.collect_set(F.struct("length", "value", "head"))).alias("lists")
+    n_sampled = min(_HOT_HOLDERS * shuffle_partitions(distinct.sparkSession), _MAX_SAMPLE)
+    stride, value = max(n_rows // n_sampled, 1), F.explode("sketch").alias("value")
+    hot = (
+        distinct.where(F.xxhash64("doc") % stride == 0)
+        .limit(2 * _MAX_SAMPLE)
+        .select("doc", value)
+        .groupBy("value")
+        .agg((F.count("*") * stride).alias("length"), F.min("doc").alias("head"))
+        .where(F.col("length") >= _HOT_HOLDERS * stride)
     )
+    own_list = Window.partitionBy("list")
+    return (
+        distinct.select("doc", "n_shingles", value)
+        .join(F.broadcast(checkpoint(hot)), "value", "left")
+        .withColumn("list", F.when(F.col("head").isNull(), F.col("value")).otherwise(F.xxhash64("value", "doc")))
+        .select(
+            "doc",
+            "n_shingles",
+            F.coalesce("length", F.count("*").over(own_list)).alias("length"),
+            F.coalesce("head", F.min("doc").over(own_list)).alias("head"),
+        )
+        .where(F.col("length") > 1)
+    )
+
+
+def _listings(postings: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each document under the ``head`` of each of its rarest lists. Its ``home`` is the head of most of them.
 
+    If two sketches share n values, the rarest of them is not among the n - 1 commonest of either sketch.
+    """
     part, whole = similarity.ratio
     must_share = F.least(F.ceil(F.col("n_shingles") * part / whole), F.lit(similarity.least_shared))
-    rarest = F.slice("lists", 1, F.greatest(F.size("lists") - must_share + 1, F.lit(0)).cast("int"))
-    per_head = per_doc.withColumn("lists", rarest).withColumn("head", F.explode(F.array_distinct("lists.head")))
-    listed = F.filter("lists", lambda entry: entry["head"] == F.col("head"))["value"]
-    return per_head.select("head", "doc", "n_shingles", listed.alias("listed"))
+    n_rarest = F.greatest(F.count("*") - must_share + 1, F.lit(0)).cast("int")
+    rarest = F.slice(F.sort_array(F.collect_list(F.struct("length", "head")))["head"], 1, n_rarest)
+    # A task holds next to no two postings of one document, so gathering them before the shuffle would only add bulk.
+    per_doc = postings.repartition("doc").groupBy("doc", "n_shingles").agg(rarest.alias("heads"))
+
+    def votes(head: Column) -> Column:
+        return F.struct(-F.size(F.filter("heads", lambda other: other == head)), head.alias("head"))
+
+    homed = per_doc.withColumn("home", F.array_min(F.transform(F.array_distinct("heads"), votes))["head"])
+    return homed.select(F.explode(F.array_distinct("heads")).alias("head"), "doc", "n_shingles", "home")
 
 
 def _neighbourhoods(listings: DataFrame, block_docs: int) -> DataFrame:
-    """The listings of neighbourhoods with several members, and how many blocks each neighbourhood fills."""
+    """The listings with how many blocks their neighbourhood fills. One whose members all meet elsewhere is left out."""
     listings = checkpoint(listings)
-    sizes = listings.groupBy("head").agg(F.count("*").alias("n_members"), _blocks_filled(block_docs))
-    return attach_groups(listings, sizes.where(F.col("n_members") > 1), "head", "n_members", "doc").drop("n_members")
+    meet_elsewhere = (F.min("home") == F.max("home")) & (F.min("home") != F.col("head"))
+    sizes = listings.groupBy("head").agg(
+        F.count("*").alias("n_members"), _blocks_filled(block_docs), meet_elsewhere.alias("meet_elsewhere")
+    )
+    needed = sizes.where((F.col("n_members") > 1) & ~F.col("meet_elsewhere")).drop("meet_elsewhere")
+    return attach_groups(listings, needed, "head", "n_members", "doc").drop("n_members")
 
 
 def _blocks_filled(block_docs: int) -> Column:
@@ -145,41 +187,45 @@ def _blocks_filled(block_docs: int) -> Column:
     return F.ceil(F.sum(places) / block_docs).alias("n_blocks")
 
 
-def _full_sets(texts: DataFrame, members: DataFrame, similarity: Similarity) -> DataFrame:
-    """The members' shingle sets. A Bloom filter keeps the other texts out of the shuffle."""
-
-    @F.arrow_udf("array<long>")
-    def shingle_set(batch: pa.Array) -> pa.Array:
-        return pa.array(list(shingle_sets(batch, similarity.shingle_words)), pa.list_(pa.int64()))
-
-    may_be_member = bloom.maybe_present(members.select(F.xxhash64("doc")), members.count())
-    wanted = texts.where(may_be_member(F.xxhash64("doc"))).distinct().join(members, "doc", "left_semi")
-    return wanted.select("doc", shingle_set("text").alias("shingles"))
-
-
 def _dealt_twice(members: DataFrame) -> DataFrame:
     """A neighbourhood that fits a block is one tile. A larger one is dealt into blocks in two independent ways."""
     blocks = [F.pmod(F.xxhash64("doc", F.lit(deal)), "n_blocks") * 2 + deal for deal in range(2)]
     tiles = F.when(F.col("n_blocks") > 1, F.array(*blocks)).otherwise(F.array(blocks[0]))
-    return members.select("head", F.explode(tiles).alias("tile"), "doc", F.col("doc").alias("component"), "listed")
+    return members.select("head", F.explode(tiles).alias("tile"), "doc", F.col("doc").alias("component"), "home")
 
 
-def _compare(tiles: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """The links between components that each tile shows."""
+def _fetch(wanted: DataFrame, table: DataFrame) -> DataFrame:
+    """Join by ``doc``. A Bloom filter keeps the table's other rows out of the shuffle, and its repeats go after it."""
+    may_be_wanted = bloom.maybe_present(wanted.select(F.xxhash64("doc")), wanted.count())
+    fetched = table.where(may_be_wanted(F.xxhash64("doc"))).repartition("doc").distinct()
+    # Spark takes every text and array to be short, and would broadcast them on that estimate.
+    return wanted.join(fetched.hint("merge"), "doc")
 
-    def link_tile(tile: pa.Table) -> pa.Table:
-        components = tile["component"].to_numpy()
-        links = spanning_links(components, _arrays(tile["listed"]), _arrays(tile["shingles"]), similarity)
-        return pa.table(list(np.array(links, np.int64).reshape(-1, 2).T), ["node", "root"])
 
-    filled = tiles.join(sets, "doc").select("head", "tile", "component", "listed", "shingles")
-    return filled.groupBy("head", "tile").applyInArrow(link_tile, "node long, root long")
+def _sift(tiles: DataFrame, sketched: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each ``group`` of documents that their sketches leave possibly linked. Equal groups of several tiles are one."""
+
+    def sift_tile(tile: pa.Table) -> pa.Table:
+        docs, names = tile["doc"].to_numpy(), np.zeros(len(tile), np.uint64)
+        for rows in plausible_groups(tile, similarity):
+            names[rows] = xxhash.xxh3_64_intdigest(np.sort(docs[rows]).tobytes()) | 1
+        return tile.select(["doc", "component"]).append_column("group", [names.view(np.int64)]).filter(names > 0)
+
+    sketches = sketched.select("doc", "n_shingles", "sketch", "bitmap")
+    filled = _fetch(tiles, sketches).withColumn("away", F.col("home") != F.col("head"))
+    sifted = filled.groupBy("head", "tile").applyInArrow(sift_tile, "doc long, component long, group long")
+    return checkpoint(sifted.distinct())
 
 
-def _arrays(lists: pa.ChunkedArray) -> list[np.ndarray]:
-    lists = lists.combine_chunks()
-    values = lists.values.to_numpy()
-    return [values[start:stop] for start, stop in pairwise(lists.offsets.to_pylist())]
+def _confirm(groups: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The links between components that each group's full sets show. Texts travel, as they are the smaller."""
+
+    def link_group(group: pa.Table) -> pa.Table:
+        sets = list(shingle_sets(group["text"], similarity.shingle_words))
+        links = spanning_links(group["component"].to_numpy(), sets, similarity)
+        return pa.table(list(np.array(links, np.int64).reshape(-1, 2).T), ["node", "root"])
+
+    return _fetch(groups, texts).groupBy("group").applyInArrow(link_group, "node long, root long")
 
 
 def _with_component(rows: DataFrame, roots: DataFrame) -> DataFrame:
@@ -187,9 +233,9 @@ def _with_component(rows: DataFrame, roots: DataFrame) -> DataFrame:
     return rooted.withColumn("component", F.coalesce("root", "doc")).drop("root")
 
 
-def _still_apart(members: DataFrame, roots: DataFrame) -> DataFrame:
+def _still_apart(dealt: DataFrame, roots: DataFrame) -> DataFrame:
     """The members of dealt neighbourhoods that span several components, and whether they are ``in_largest``."""
-    dealt = checkpoint(_with_component(members.where(F.col("n_blocks") > 1).drop("n_blocks"), roots))
+    dealt = checkpoint(_with_component(dealt, roots))
     spans = (
         dealt.groupBy("head", "component")
         .count()
@@ -201,19 +247,33 @@ def _still_apart(members: DataFrame, roots: DataFrame) -> DataFrame:
     return apart.select(*dealt.columns, (F.col("component") == F.col("largest.component")).alias("in_largest"))
 
 
-def _with_reach(apart: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+def _with_reach(apart: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """The members that could be linked to another component, with the size of the largest set they could ``reach``.
 
-    A document has no more in common with a partner than it has with all other components together.
+    A document has no more in common with a partner than it has with all other components together. Those
+    shingles are held in a Bloom filter, whose false hits can only raise that bound.
     """
-    shingles = sets.join(apart.select("doc", "component").distinct(), "doc")
-    shingles = checkpoint(shingles).select("doc", "component", F.explode("shingles").alias("shingle"))
-    crossing = (
-        shingles.groupBy("shingle")
-        .agg(F.count("*").alias("n_holders"), (F.min("component") < F.max("component")).alias("crosses"))
+
+    @F.arrow_udf("array<long>")
+    def shingle_set(batch: pa.Array) -> pa.Array:
+        return pa.array(list(shingle_sets(batch, similarity.shingle_words)), pa.list_(pa.int64()))
+
+    own = checkpoint(_fetch(apart.select("doc", "component").distinct(), texts))
+    crossing = checkpoint(
+        own.select("component", F.explode(shingle_set.asNondeterministic()("text")).alias("shingle"))
+        .groupBy("shingle")
+        .agg((F.min("component") < F.max("component")).alias("crosses"))
         .where("crosses")
+        .select("shingle")
     )
-    shareable = attach_groups(shingles, crossing, "shingle", "n_holders", spread_by="doc").groupBy("doc").count()
+    may_cross = bloom.maybe_present(crossing, crossing.count())
+
+    @F.arrow_udf("long")
+    def n_shareable(batch: pa.Array) -> pa.Array:
+        sets = shingle_sets(batch, similarity.shingle_words)
+        return pa.array([may_cross.holds(values).sum() for values in sets], pa.int64())
+
+    shareable = own.groupBy("doc").agg(F.max(n_shareable("text")).alias("count"))
     part, whole = similarity.ratio
     return (
         apart.join(shareable, "doc")
@@ -250,4 +310,5 @@ def _block_against_block(members: DataFrame, block_docs: int) -> DataFrame:
         .where((F.col("reach") >= F.col("other.smallest")) & (F.col("other.reach") >= F.col("n_shingles")))
         .withColumn("block", F.explode(F.sequence(F.lit(0), F.col("other.n_blocks") - 1)))
         .withColumn("tile", F.sort_array(F.array(own, F.struct("other.kind", "block"))).cast("string"))
+        .select("head", "tile", "doc", "component", "home")
     )

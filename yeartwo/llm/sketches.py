@@ -1,21 +1,25 @@
 """Shingle sets, their bottom-k sketches, and the comparison of a bounded tile of them within a task.
 
 A set is held as the sorted 64-bit hashes of its shingles, all from one hash function. Its bottom-k
-sketch is then its first k values (Broder, 1997).
+sketch is then its first k values (Broder, 1997). Beside the sketch goes a bitmap in which every value flips one bit.
+Two sets differ in at least as many values as their bitmaps do in bits (Sandes, Teodoro and Melo, 2020).
 """
 
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import cached_property
 from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from yeartwo.llm.batches import hash_spans, scramble, utf8_chunks
 
 _PADDING = np.iinfo(np.int64).max
+_BITMAP_BITS = 1024
 
 
 @dataclass(frozen=True)
@@ -36,12 +40,12 @@ class Similarity:
         if self.least_shared < 1:
             raise ValueError("The sketch is too small to keep to the miss chance at this threshold.")
 
-    @property
+    @cached_property
     def ratio(self) -> tuple[int, int]:
         """The threshold as a numerator and denominator, so that pairs on it are judged without rounding."""
         return Fraction(self.threshold).limit_denominator(10_000).as_integer_ratio()
 
-    @property
+    @cached_property
     def least_shared(self) -> int:
         """How many values of a full union sketch a linked pair shares, but for the miss chance."""
         size, share = self.sketch_size, self.threshold
@@ -78,36 +82,50 @@ def _runs(words: np.ndarray, length: int) -> np.ndarray:
     return hashes.view(np.int64)
 
 
-def spanning_links(
-    components: np.ndarray, listed: Sequence[np.ndarray], sets: Sequence[np.ndarray], similarity: Similarity
-) -> list[tuple[int, int]]:
-    """Links, fewer than there are documents, that join every two components with near copies in this tile.
+def parity_bitmap(values: np.ndarray) -> bytes:
+    return np.packbits(np.bincount(values & (_BITMAP_BITS - 1), minlength=_BITMAP_BITS) & 1).tobytes()
 
-    A document meets those that share an inverted list with it (``listed`` names its lists) and are not yet
-    connected to it. Their union sketches filter them, and their full sets decide.
+
+def plausible_groups(tile: pa.Table, similarity: Similarity) -> list[np.ndarray]:
+    """Groups of a tile's rows, such that any two whose sketches allow a link are in the same one.
+
+    A row has its set's ``n_shingles``, ``sketch`` and ``bitmap``. Two need no link if they are of one ``component``,
+    and none here if both are ``away`` from the same ``home``. Rows without a possible partner are in no group.
     """
     part, whole = similarity.ratio
-    least_shared = similarity.least_shared
-    sizes = np.array([len(values) for values in sets])
-    sketches = _sketch_matrix(sets, similarity.sketch_size)
-    in_list = _membership(listed)
-    overlaps = _Overlaps(sets)
+    sizes, components, homes, is_away = (tile[name].to_numpy() for name in ("n_shingles", "component", "home", "away"))
+    bitmaps = np.frombuffer(b"".join(tile["bitmap"].to_pylist()), np.uint64).reshape(len(tile), -1)
+    sketches = np.full((len(tile), similarity.sketch_size), _PADDING)
+    sketches[np.arange(similarity.sketch_size) < sizes[:, None]] = pc.list_flatten(tile["sketch"])
+
+    groups = np.arange(len(tile))
+    for row in range(len(tile) - 1):
+        is_open = (groups != groups[row]) & (components != components[row]) & ~(is_away & (homes == homes[row]))
+        others = row + 1 + np.flatnonzero(is_open[row + 1 :])
+        differing = np.bitwise_count(bitmaps[others] ^ bitmaps[row]).sum(axis=1, dtype=np.int64)
+        differing = np.maximum(differing, np.abs(sizes[others] - sizes[row]))
+        others = others[differing * (whole + part) <= (sizes[others] + sizes[row]) * (whole - part)]
+        if len(others):
+            shared, sampled = union_sketch_overlap(sketches[row], sketches[others])
+            others = others[(shared >= similarity.least_shared) | (shared * whole >= sampled * part)]
+            groups[np.isin(groups, groups[others])] = groups[row]
+    return [np.flatnonzero(groups == group) for group in np.flatnonzero(np.bincount(groups) > 1)]
+
+
+def spanning_links(components: np.ndarray, sets: Sequence[np.ndarray], similarity: Similarity) -> list[tuple[int, int]]:
+    """Links, fewer than there are documents, that join every two components with near copies among these full sets."""
+    part, whole = similarity.ratio
+    sizes, overlaps = np.array([len(values) for values in sets]), _Overlaps(sets)
 
     current = components.copy()
     for doc in range(len(sets) - 1):
         others = doc + 1 + np.flatnonzero(current[doc + 1 :] != current[doc])
         at_most = np.minimum(overlaps.shareable[others], overlaps.shareable[doc])
-        others = others[at_most * whole >= (sizes[others] + sizes[doc] - at_most) * part]
-        others = others[(in_list[others] & in_list[doc]).any(axis=1)]
-        if not len(others):
-            continue
-        shared, sampled = union_sketch_overlap(sketches[doc], sketches[others])
-        others = others[(shared >= least_shared) | (shared * whole >= sampled * part)]
-        if not len(others):
-            continue
-        common = overlaps.count(doc, others)
-        joined = current[[doc, *others[common * whole >= (sizes[others] + sizes[doc] - common) * part]]]
-        current[np.isin(current, joined)] = joined.min()
+        others = others[(at_most > 0) & (at_most * whole >= (sizes[others] + sizes[doc] - at_most) * part)]
+        if len(others):
+            common = overlaps.count(doc, others)
+            joined = current[[doc, *others[common * whole >= (sizes[others] + sizes[doc] - common) * part]]]
+            current[np.isin(current, joined)] = joined.min()
     return sorted({(old, new) for old, new in zip(components.tolist(), current.tolist(), strict=True) if old != new})
 
 
@@ -123,21 +141,6 @@ def union_sketch_overlap(sketch: np.ndarray, others: np.ndarray) -> tuple[np.nda
     return (sampled & in_both).sum(axis=1), (sampled & ~in_both).sum(axis=1)
 
 
-def _sketch_matrix(sets: Sequence[np.ndarray], size: int) -> np.ndarray:
-    sketches = np.full((len(sets), size), _PADDING)
-    for sketch, values in zip(sketches, sets, strict=True):
-        sketch[: len(values)] = values[:size]
-    return sketches
-
-
-def _membership(listed: Sequence[np.ndarray]) -> np.ndarray:
-    """Whether each document (row) is in each inverted list (column)."""
-    lists, columns = np.unique(np.concatenate(listed), return_inverse=True)
-    member = np.zeros((len(listed), len(lists)), bool)
-    member[np.repeat(np.arange(len(listed)), [len(values) for values in listed]), columns] = True
-    return member
-
-
 class _Overlaps:
     """Exact intersection sizes among a tile's sets. Shingles that only one of them has are set aside first."""
 
