@@ -90,7 +90,8 @@ def test_importance_among_100_000_indicators_equals_the_mean_of_the_rows(spark):
 
 def test_importance_by_group_is_summed_in_the_tasks_and_keeps_a_null_group(spark):
     ensemble = TreeEnsemble([random_tree(random.Random(seed)) for seed in range(4)])
-    rows = spark.range(50).selectExpr("id", *[f"id % 4 AS {name}" for name in "abcd"], "nullif(string(id % 3), '0') AS kind")
+    numbers = [f"id % 4 AS {name}" for name in "abcd"]
+    rows = spark.range(50).selectExpr("id", *numbers, "nullif(string(id % 3), '0') AS kind")
     ranked = importance(rows, ensemble, SPEC, by="kind")
     per_row = attributions(rows, ensemble, SPEC, keep=["kind"]).selectExpr("*", "abs(attribution) AS size")
     assert_same_rows(ranked.drop("row_rank"), per_row.groupBy("kind", "feature").avg("size").toDF(*ranked.columns[:3]))

@@ -49,7 +49,8 @@ def test_a_session_that_did_not_load_the_tables_joins_them_without_a_shuffle(spa
 
 
 def test_one_student_is_one_bucket_and_one_cohort_is_one_folder(spark, warehouse):
-    plan = executed_plan(Tables(spark, warehouse).students.where("student_id = 'S100000'").groupBy("student_id").count())
+    one = Tables(spark, warehouse).students.where("student_id = 'S100000'")
+    plan = executed_plan(one.groupBy("student_id").count())
     assert "SelectedBucketsCount: 1 out of 4" in plan
     assert re.search(r"PartitionFilters: [^\]]*= 2022", executed_plan(views.student_view(spark, warehouse, [2022])))
 
@@ -62,8 +63,9 @@ def test_readers_that_declare_a_table_at_once_all_see_the_whole_of_it(spark, war
 
 def test_a_crowded_table_is_read_in_splits_and_is_the_only_one_shuffled(spark, small, tmp_path):
     given = Tables(spark, small)
-    flood = given.terms.selectExpr("* EXCEPT (student_id)", "'S100000' AS student_id", "explode(sequence(1, 9)) AS copy")
-    terms = given.terms.unionByName(flood.drop("copy"))
+    copies = given.terms.selectExpr("*", "explode(sequence(1, 9)) AS copy")
+    flood = copies.selectExpr("* EXCEPT (student_id, copy)", "'S100000' AS student_id")
+    terms = given.terms.unionByName(flood)
     store = partial(write_table, folder=str(tmp_path))
     store(terms.selectExpr("*", "'any' AS term_key"), spec=replace(FACT_TERM_ENROLLMENT, n_buckets=8))
     store(given.students, spec=replace(DIM_STUDENT, n_buckets=8))

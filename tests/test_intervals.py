@@ -51,7 +51,8 @@ def test_a_class_of_one_or_none_keeps_its_rows_without_limits(spark):
 
 @pytest.mark.parametrize(("events", "n", "limits"), [(81, 263, (0.2553, 0.3662)), (0, 20, (0, 0.1611))])
 def test_wilson_limits_equal_the_worked_examples_of_newcombe_1998(spark, events, n, limits):
-    assert spark.range(1).select(*wilson_limits(F.lit(events / n), F.lit(n))).first()[:] == pytest.approx(limits, abs=5e-5)
+    found = spark.range(1).select(*wilson_limits(F.lit(events / n), F.lit(n))).first()
+    assert tuple(found) == pytest.approx(limits, abs=5e-5)
 
 
 def test_a_gain_in_area_is_judged_row_by_row(spark):

@@ -63,7 +63,8 @@ def tune(
         [brier] = model.transform(table.where("split = 'validation'")).agg(F.avg(squared_error)).first()
         return _Trial(n_trees, max_depth, model, brier)
 
-    trials = run_concurrently(spark, [partial(attempt, *candidate) for candidate in sorted(set(candidates))], FITS_AT_ONCE)
+    attempts = [partial(attempt, *candidate) for candidate in sorted(set(candidates))]
+    trials = run_concurrently(spark, attempts, FITS_AT_ONCE)
     best = min(trials, key=lambda trial: trial.brier or 0)
     reloaded = PipelineModel.load(publish_model(spark, best.model, model_folder))
 
@@ -120,7 +121,8 @@ def try_feedback(
     feedback = first_year_feedback(spark, warehouse)
     table = checkpoint(enrich(modeling_table(spark, warehouse), feedback, "student_id", added))
     compared = compare_features(table, specs, output, settings)
-    return compared.select("student_id", OUTCOME, "split", *added, "base_probability", "feedback_probability", "auc_gain")
+    scores = [f"{name}_probability" for name in specs]
+    return compared.select("student_id", OUTCOME, "split", *added, *scores, "auc_gain")
 
 
 def tune_retention_model(

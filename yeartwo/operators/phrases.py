@@ -34,11 +34,11 @@ def cut_into_phrases(texts: DataFrame, key: Sequence[str], text: str, phrases: D
         return F.transform(F.slice("_runs", start + 1, stop - start), _bare)
 
     up_to_each = F.transform("_taken", lambda match: F.array_append(words(match.after, match.start), match.token))
-    tokens = F.concat(F.flatten(up_to_each), words(_end(F.col("_taken")), F.size("_runs")))
+    tokens = F.array_remove(F.concat(F.flatten(up_to_each), words(_end(F.col("_taken")), F.size("_runs"))), "")
     return (
         distinct.join(found, "_key", "left")
         .withColumn("_taken", taken)
-        .select("_key.*", text, "copies", F.array_remove(tokens, "").alias("tokens"), F.col("_taken.token").alias("phrases"))
+        .select("_key.*", text, "copies", tokens.alias("tokens"), F.col("_taken.token").alias("phrases"))
     )
 
 
@@ -58,9 +58,11 @@ def _matches(texts: DataFrame, phrases: DataFrame) -> DataFrame:
         F.slice("_runs", F.col("start") + 1, most_words or 1).alias("ahead"),
     )
     only_signs_follow = F.length(F.rtrim(ahead[0], F.lit(string.punctuation))) <= size
-    tried = _look_up(places, openings, "opening").where(F.when(is_face, only_signs_follow).otherwise(F.size(ahead) >= size))
+    fits = F.when(is_face, only_signs_follow).otherwise(F.size(ahead) >= size)
+    tried = _look_up(places, openings, "opening").where(fits)
     written = F.when(is_face, F.left(ahead[0], size)).otherwise(_bare(F.array_join(F.slice(ahead, 1, size), " ")))
-    listed = _look_up(tried.withColumns({"written": written, "token": F.lower(written)}), phrases.select("token"), "token")
+    ngrams = tried.withColumns({"written": written, "token": F.lower(written)})
+    listed = _look_up(ngrams, phrases.select("token"), "token")
     match = F.struct(
         "start",
         F.position(F.col("written"), F.array_join(ahead, " ")).alias("offset"),

@@ -153,7 +153,7 @@ def _word_pattern() -> str:
 
 def _with_built_in(phrases: DataFrame) -> DataFrame:
     """Each ``token`` that is more than a plain word, and whether it ``is_face``."""
-    rows = [(token, token in EMOTICONS) for token in IDIOMS | MODIFIERS | EMOTICONS if " " in token or token in EMOTICONS]
+    rows = [(token, False) for token in IDIOMS | MODIFIERS if " " in token] + [(face, True) for face in EMOTICONS]
     listed = phrases.select(F.col("phrase").alias("token"), (F.col("kind") == "emoticon").alias("is_face"))
     return checkpoint(_overriding(listed, local_table(phrases.sparkSession, rows, "token string, is_face boolean")))
 

@@ -178,7 +178,9 @@ FACT_TERM_ENROLLMENT = TableSpec(
     partition_by=("term_year",),
     bucket_by="student_id",
 )
-FACT_RETENTION = replace(RETENTION_OUTCOMES, name="fact_retention", partition_by=("cohort_year",), bucket_by="student_id")
+FACT_RETENTION = replace(
+    RETENTION_OUTCOMES, name="fact_retention", partition_by=("cohort_year",), bucket_by="student_id"
+)
 FACT_COURSE_EVALUATION = replace(
     COURSE_EVALUATIONS, name="fact_course_evaluation", partition_by=("term_year",)
 )
