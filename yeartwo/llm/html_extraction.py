@@ -57,8 +57,8 @@ def extract_main_text(
 
     A page that has none of its host's winning paths, or no host, is extracted by its own best container. A null,
     empty or articleless page gives an empty text and a null path. Pages are read whole, however long or broken.
-    Every row is a page with a vote, repeated or not. The new columns replace any of the same names, and an empty
-    table stays empty.
+    Every row is a page with a vote, repeated or not, and of paths with equal votes the lower hash comes first. The
+    new columns replace any of the same names, and an empty table stays empty.
     """
     result = pa.struct({"text": pa.string(), "content_path": pa.string(), "by_consensus": pa.bool_()})
 

@@ -2,6 +2,9 @@
 
 Reading never fails and takes time in proportion to the page: stray end tags are ignored, and open
 elements end where their parents do.
+
+What a tag declares to be no article, such as ``<nav>``, is furniture and is never taken. A name such as ``sidebar``
+only makes an element suspect: it is left out of the text around it and scores less, but it can still be the best.
 """
 
 import re
@@ -37,20 +40,29 @@ _FURNITURE_WORDS = frozenset(
     ad ads adsbygoogle advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment
     commentlist comments complementary consent contentinfo cookie cookies copyright dialog disqus foot footer gdpr
     header login masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo
-    recommended related replies reply share sharing sidebar signup social sponsor sponsored subscribe toolbar
+    recommended related replies reply responses share sharing sidebar signup social sponsor sponsored subscribe toolbar
     topbar widget
     """.split()
 )
 _CONTENT_WORDS = frozenset("article body content entry main post story text".split())
+# These say where or in what form an element stands, and nothing of what it is.
+_LAYOUT_WORDS = _CONTENT_WORDS | frozenset(
+    """
+    area articles bar block bottom box button buttons container icons inner item left link links list outer page panel
+    posts right section site slot top wrap wrapper
+    """.split()
+)
 # A name such as has-sidebar or tag-social describes the page, not the element.
 _DESCRIBING_WORDS = frozenset("category has no tag with without".split())
 
 _TAG_BONUS = {"article": 1.8, "main": 1.2}
 _NAME_BONUS = 1.2
+_SUSPECT_FACTOR = 0.1
 # Prose counts for half in each further container around it, but in full all the way up to its article.
 _SHARE_PASSED_UP = 0.5
 _BODY_SHARE_OF_ARTICLE = 0.75
 _MENU_LINK_SHARE = 0.7
+_MENU_ITEM_CHARS = 20
 
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -62,6 +74,7 @@ _END_OF = {tag: re.compile(rf"</{tag}\b[^>]*>?|\Z", re.IGNORECASE) for tag in UN
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _NUMBERED_PART = re.compile(r"(?<![a-z0-9])[a-z]*[0-9][a-z0-9]*")
+_OUTSIDE_LINK = re.compile(r"""href\s*=\s*["']?(?:[a-z]+:)?//""", re.IGNORECASE)
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -75,16 +88,33 @@ class Element:
     path: int
     bonus: float = 1.0
     is_furniture: bool = False
+    is_suspect: bool = False
+    suspects_around: int = 0
     in_article: bool = False
+    in_main: bool = False
     holds_main: bool = False
+    holds_heading: bool = False
     holds_title: bool = False
     is_text: bool = False
     n_unnamed: int = 0
     chars: int = 0
     link_chars: int = 0
     n_links: int = 0
+    n_outside_links: int = 0
     prose: float = 0.0
 
+    @property
+    def score(self) -> float:
+        return self.prose * self.bonus * _SUSPECT_FACTOR**self.suspects_around
+
+    @property
+    def is_menu(self) -> bool:
+        """Within a text, a list of links may be its sources. There only short links within the site make a menu."""
+        if self.n_links < 2 or self.link_chars <= _MENU_LINK_SHARE * self.chars or self.tag in ("p", "article"):
+            return False
+        is_short_and_local = self.link_chars <= _MENU_ITEM_CHARS * self.n_links and not self.n_outside_links
+        return not (self.in_article or self.tag in _TEXT_TAGS) or (self.n_links > 2 and is_short_and_local)
+
 
 class Page:
     def __init__(self, html: str):
@@ -96,57 +126,64 @@ class Page:
         self._weigh()
 
     def best_container(self) -> Element | None:
-        """The container with the most prose close beneath it, outside furniture; the outermost of equals.
+        """The container with the most prose close beneath it, outside furniture; of equals, the first to start.
 
         If its title stands just outside it, with little else, the container of both is taken.
         """
-        containers = [element for element in self._containers() if element.prose]
-        best = around = max(containers, key=lambda element: element.prose * element.bonus, default=None)
+        containers = self._containers()
+        best = around = max(containers, key=lambda element: element.score, default=None)
         while around and not around.holds_title:
-            around = around.parent
+            around = None if around.is_suspect else around.parent
         return around if around in containers and best.chars >= _BODY_SHARE_OF_ARTICLE * around.chars else best
 
     def main_text(self, paths: Sequence[int]) -> tuple[str, str | None, bool]:
         """The text under the first of ``paths`` that holds prose here, or else under the page's own best path.
 
-        Also gives that path in words, and whether it was one of ``paths``.
+        Also gives that path in words, and whether it was one of ``paths``. Without a vote for it, a suspect container
+        is taken only if it has a heading or the page declares it to be content.
         """
-        offered = {element.path: element for element in self._containers() if element.prose}
+        offered = {element.path: element for element in sorted(self._containers(), key=lambda element: element.score)}
         agreed = next((offered[path] for path in paths if path in offered), None)
         chosen = agreed or self.best_container()
-        if chosen is None:
+        if chosen is None or (chosen.suspects_around and not (agreed or chosen.holds_heading or chosen.in_main)):
             return "", None, False
         inside = set()
         for element in self._elements:
-            if not element.is_furniture and (element.path == chosen.path or element.parent in inside):
+            is_within = element.path == chosen.path or element.parent in inside
+            if is_within and not element.is_furniture and element.suspects_around <= chosen.suspects_around:
                 inside.add(element)
         text = "\n\n".join(block for owner, block in self._blocks if owner in inside)
         return text, _spelled(chosen), agreed is not None
 
-    def _containers(self) -> Iterator[Element]:
-        return (element for element in self._elements if not element.is_furniture and element.tag not in _TEXT_TAGS)
+    def _containers(self) -> list[Element]:
+        """Those with prose. If the page declares where its content is, no suspect elsewhere can be it."""
+        holders = [element for element in self._elements if not element.is_furniture and element.tag not in _TEXT_TAGS]
+        if any(element.in_main and not element.suspects_around for element in holders):
+            holders = [element for element in holders if element.in_main or not element.suspects_around]
+        return [element for element in holders if element.prose]
 
     def _weigh(self) -> None:
-        """Pass sizes up from children to parents, settling what is furniture; then pass that down."""
+        """Pass sizes up from children to parents, settling what is furniture or suspect; then pass that down."""
         unlinked = sum(element.chars - element.link_chars for element in self._elements)
         for element in reversed(self._elements[1:]):
             parent = element.parent
             holds_most = 2 * (element.chars - element.link_chars) > unlinked
-            is_wrapper = element.holds_title and holds_most and element.tag in _WRAPPER_TAGS
-            is_link_list = element.n_links > 1 and element.link_chars > _MENU_LINK_SHARE * element.chars
-            if element.holds_main or is_wrapper:
-                element.is_furniture = False
-            elif is_link_list and element.tag not in ("p", "article") and not (element.holds_title or holds_most):
+            if element.holds_main or (element.holds_title and holds_most and element.tag in _WRAPPER_TAGS):
+                element.is_furniture = element.is_suspect = False
+            elif element.is_menu and not (element.holds_title or holds_most):
                 element.is_furniture = True
             parent.holds_main |= element.holds_main
             parent.holds_title |= element.holds_title
-            if not element.is_furniture:
+            if not (element.is_furniture or element.is_suspect):
+                parent.holds_heading |= element.holds_heading
                 parent.chars += element.chars
                 parent.link_chars += element.link_chars
                 parent.n_links += element.n_links
+                parent.n_outside_links += element.n_outside_links
                 parent.prose += element.prose * (1 if element.is_text or parent.in_article else _SHARE_PASSED_UP)
         for element in self._elements[1:]:
             element.is_furniture |= element.parent.is_furniture
+            element.suspects_around = element.parent.suspects_around + element.is_suspect
 
 
 def _spelled(element: Element | None) -> str:
@@ -174,27 +211,38 @@ def _tokens(html: str) -> Iterator[tuple[str, str, str]]:
     yield "text", "", html[at:]
 
 
-def _describe(tag: str, attributes: str) -> tuple[str, set[str], bool]:
-    """An element's step in a path, the words that name it, and whether it is hidden.
+def _describe(tag: str, attributes: str) -> tuple[str, list[set[str]], bool, bool]:
+    """An element's step in a path, the words of each of its names, and whether it is hidden or the main one.
 
     The step is the tag with its sorted classes. Numbered parts are left out, as they differ from page to page.
+    The id of a heading or of inline text is a link target made from its wording, and so is no name.
     """
     if not attributes:
-        return tag, set(), False
+        return tag, [], False, tag == "main"
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
-    classes = set(map(_unnumbered, values.get("class", "").split()))
-    words = set()
-    for name in " ".join(values.get(attribute, "") for attribute in ("class", "id", "role")).split():
-        parts = {part.lower() for part in _NAME_WORD.findall(name)}
-        if parts & _DESCRIBING_WORDS:
+    classes, names = set(map(_unnumbered, values.get("class", "").split())), []
+    naming = ("class", "role") if tag in _HEADINGS or tag in INLINE_TAGS else ("class", "id", "role")
+    for name in " ".join(values.get(attribute, "") for attribute in naming).split():
+        words = {word.lower() for word in _NAME_WORD.findall(name)}
+        if words & _DESCRIBING_WORDS:
             classes.discard(_unnumbered(name))
-        else:
-            words |= parts
+        elif words:
+            names.append(words)
     is_hidden = "hidden" in values or bool(_INVISIBLE_STYLE.search(values.get("style", "")))
     step = ".".join([tag, *sorted(classes - {""})])
     if step in _GENERIC_TAGS and (own_id := _unnumbered(values.get("id", ""))):
         step = f"{tag}#{own_id}"
-    return step, words, is_hidden
+    return step, names, is_hidden, not is_hidden and "main" in (tag, values.get("role"))
+
+
+def _has_suspect_name(tag: str, names: list[set[str]], excused: set[str]) -> bool:
+    """Whether a name says furniture and nothing else, as ``share-buttons`` does and ``share-price`` does not.
+
+    For an element that neither its tag nor a name shows to be content, any such word is enough.
+    """
+    marked = [name for name in names if (name & _FURNITURE_WORDS) - excused]
+    is_unknown = tag in _GENERIC_TAGS and not any(name <= _CONTENT_WORDS for name in names)
+    return any(is_unknown or name - _FURNITURE_WORDS <= _LAYOUT_WORDS for name in marked)
 
 
 def _unnumbered(name: str) -> str:
@@ -208,10 +256,11 @@ class _Reader:
         self.elements = [Element("body", "body", None, 0)]
         self.blocks: list[tuple[Element, str]] = []
         self._current, self._open = self.elements[0], Counter()
-        self._parts, self._link_chars, self._after_break = [], 0, False
-        # The element in which a link began, and the same for an inline element whose text is left out.
+        self._parts, self._link_chars, self._after_break, self._has_plain_text = [], 0, False, False
+        # The element in which a link began, and the same for a marked inline element. The text of one that is only
+        # suspect counts as part of a sentence, but makes no block by itself.
         self._link_in = self._muted_in = None
-        self._muted_tag, self._muted_depth = "", 0
+        self._muted_tag, self._muted_depth, self._only_suspect = "", 0, False
 
     def take(self, kind: str, tag: str, content: str) -> None:
         if kind == "text":
@@ -232,17 +281,18 @@ class _Reader:
 
     def end_block(self) -> None:
         block = " ".join("".join(self._parts).split())
-        if block:
+        if block and self._has_plain_text:
             link_chars = min(self._link_chars, len(block))
             self.blocks.append((self._current, block))
             self._current.chars += len(block)
             self._current.link_chars += link_chars
             self._current.prose += len(block) - link_chars
-        self._parts, self._link_chars, self._after_break = [], 0, False
+        self._parts, self._link_chars, self._after_break, self._has_plain_text = [], 0, False, False
 
     def _text(self, raw: str) -> None:
-        if self._muted_in is None:
+        if self._muted_in is None or self._only_suspect:
             self._parts.append(unescape(raw))
+            self._has_plain_text |= self._muted_in is None and bool(self._parts[-1].strip())
             self._link_chars += len(raw) if self._link_in else 0
             self._after_break &= raw.isspace()
 
@@ -257,12 +307,14 @@ class _Reader:
         if tag == "a":
             self._link_in = self._current if is_start and "href" in attributes.lower() else None
             self._current.n_links += self._link_in is not None
+            self._current.n_outside_links += bool(_OUTSIDE_LINK.search(attributes))
         if self._muted_in:
             self._muted_depth += (tag == self._muted_tag) * (1 if is_start else -1)
             self._muted_in = self._muted_in if self._muted_depth else None
         elif is_start and tag not in _VOID_TAGS and not self._open["pre"]:
-            _, words, is_hidden = _describe(tag, attributes)
-            if is_hidden or tag in _FURNITURE_TAGS or words & _FURNITURE_WORDS:
+            _, names, is_hidden, _ = _describe(tag, attributes)
+            self._only_suspect = not (is_hidden or tag in _FURNITURE_TAGS)
+            if not self._only_suspect or _has_suspect_name(tag, names, set()):
                 self._muted_in, self._muted_tag, self._muted_depth = self._current, tag, 1
 
     def _start(self, tag: str, attributes: str) -> None:
@@ -270,24 +322,27 @@ class _Reader:
         while self._current.tag == "p" or self._current.tag in _ENDS.get(tag, ()):
             self._close()
         parent = self._current
-        step, words, is_hidden = _describe(tag, attributes)
+        step, names, is_hidden, is_main = _describe(tag, attributes)
         # A bare div is a paragraph, until it turns out to hold blocks.
         is_text = tag in _TEXT_TAGS or (tag == "div" and not attributes)
         parent.is_text = parent.tag in _TEXT_TAGS
         if step in _GENERIC_TAGS:
             parent.n_unnamed += 1
             step = f"{tag}:{parent.n_unnamed}"
-        # An article's own header holds its title.
-        marks = ((words & _FURNITURE_WORDS) | ({tag} & _FURNITURE_TAGS)) - ({"header"} if parent.in_article else set())
+        # An article's own header holds its title, and an article within it is a reader's reply.
+        excused = {"header"} if parent.in_article else set()
         self._current = Element(
             tag,
             step,
             parent,
             path=xxhash.xxh64_intdigest(step.encode(), parent.path) >> 1,
-            bonus=_TAG_BONUS.get(tag, _NAME_BONUS if words & _CONTENT_WORDS else 1.0),
-            is_furniture=is_hidden or bool(marks),
+            bonus=_TAG_BONUS.get(tag, _NAME_BONUS if any(name & _CONTENT_WORDS for name in names) else 1.0),
+            is_furniture=is_hidden or (tag in _FURNITURE_TAGS and tag not in excused),
+            is_suspect=_has_suspect_name(tag, names, excused) or (tag == "article" and parent.in_article),
             in_article=parent.in_article or tag == "article",
-            holds_main=tag == "main" and not is_hidden,
+            in_main=parent.in_main or is_main or tag == "article",
+            holds_main=is_main,
+            holds_heading=tag in _HEADINGS,
             holds_title=tag == "h1",
             is_text=is_text,
         )
