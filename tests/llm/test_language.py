@@ -1,20 +1,65 @@
 import random
+from collections import Counter
+from itertools import combinations
 from string import ascii_lowercase
 
 import numpy as np
 import pytest
 
 from tests.llm.corpora import LANGUAGES, ODD_TEXTS, documents, prose, untouched, with_clashes
+from yeartwo.errors import YearTwoError
 from yeartwo.llm.language import LanguageModel, fit_languages, fit_proportions, identify_languages, keep_identified
 from yeartwo.sources.literals import local_table
 
 LABELLED = "text string, lang string"
+EXAMPLES = [(prose(n, 100, language), language) for n in range(20) for language in LANGUAGES]
 
 
 @pytest.fixture(scope="module")
 def model(spark) -> LanguageModel:
-    examples = [(prose(n, 100, language), language) for n in range(20) for language in LANGUAGES]
-    return fit_languages(local_table(spark, [*examples, ("unlabelled", None), (None, "xx"), ("123", "yy")], LABELLED))
+    odd = [*EXAMPLES[:5], ("unlabelled", None), (None, "xx"), ("123", "yy")]
+    return fit_languages(local_table(spark, [*EXAMPLES, *odd], LABELLED))
+
+
+def ngrams_of(text: str) -> Counter:
+    spans = ((f" {word} ", size) for word in text.split() for size in (1, 3, 4))
+    ngrams = (word[at : at + size] for word, size in spans for at in range(len(word) - size + 1))
+    return Counter(ngram for ngram in ngrams if ngram != " ")
+
+
+def counts_by_language() -> list[Counter]:
+    return [ngrams_of(" ".join(text for text, own in EXAMPLES if own == language)) for language in sorted(LANGUAGES)]
+
+
+def test_counts_are_those_of_each_distinct_example(model):
+    for number, counts in enumerate(counts_by_language()):
+        assert sorted(model.counts[model.numbers == number]) == sorted(counts.values())
+
+
+def test_the_chosen_set_is_the_best_of_all_subsets(spark, model):
+    sizes = [(60, 0, 0), (0, 1, 200), (30, 0, 50), (0, 90, 12), (40, 30, 20), (300, 1, 25), (2, 2, 2)]
+    texts = [" ".join(prose(70, n, language) for n, language in zip(own, model.languages)) for own in sizes]
+    by_language = counts_by_language()
+    for text, found in zip(texts, identify_languages(documents(spark, texts), model).collect()):
+        seen, n = ngrams_of(text), ngrams_of(text).total()
+        own = np.array([[counts[ngram] / counts.total() for ngram in seen] for counts in by_language]) + 1e-300
+        likelihoods, weights = 0.99 * own + 0.01 * own.mean(axis=0), np.array(list(seen.values())) / n
+        subsets = [list(subset) for size in (1, 2, 3) for subset in combinations(range(3), size)]
+        penalty = 0.02 + 1.5 * np.log(n + 1) / n
+        fits = [fit_proportions(likelihoods[subset], weights)[1] - len(subset) * penalty for subset in subsets]
+        assert sorted(dict(found.languages)) == [model.languages[number] for number in subsets[np.argmax(fits)]]
+
+
+def test_a_script_of_thousands_of_letters_stays_within_its_bound_and_its_other_texts_are_kept(spark):
+    # Random characters, made up for the test, share next to no n-grams.
+    draw = random.Random(1)
+    texts = ["".join(map(chr, draw.choices(range(0x4E00, 0x4E00 + 3500), k=500))) for _ in range(300)]
+    labelled = local_table(spark, [*((text, "zh") for text in texts), *EXAMPLES], LABELLED)
+    with pytest.raises(YearTwoError, match="max_model_bytes"):
+        fit_languages(labelled, max_model_bytes=1 << 20)
+    model = fit_languages(labelled, max_labelled=30, max_model_bytes=1 << 20)
+    assert model.counts[model.numbers == model.languages.index("zh")].sum() == 30 * 1499
+    assert keep_identified(labelled, model).count() == labelled.count()
 
 
 def test_only_labelled_letters_teach_a_language(model):

@@ -16,14 +16,19 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from yeartwo.errors import YearTwoError
 from yeartwo.llm.batches import each_text, per_worker, utf8_chunks
-from yeartwo.llm.expressions import or_empty
-from yeartwo.llm.frames import with_fields
+from yeartwo.llm.expressions import constant, or_empty
+from yeartwo.llm.frames import first_per_group, with_fields
 from yeartwo.operators.sizing import collect_bounded
+from yeartwo.session import checkpoint
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 256
+MAX_LABELLED = 2000
+MAX_MODEL_BYTES = 128 << 20
 
+_BYTES_PER_ENTRY = 17
 _LONGEST_NGRAM = 4
 _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 # Unicode has no letters beyond its fourth plane.
@@ -47,14 +52,21 @@ class LanguageModel:
     counts: np.ndarray
 
 
-def fit_languages(labelled: DataFrame, text: str = "text", label: str = "lang") -> LanguageModel:
-    """Count the n-grams of all labelled texts, per language. Null labels and texts without letters teach nothing.
+def fit_languages(
+    labelled: DataFrame,
+    text: str = "text",
+    label: str = "lang",
+    max_labelled: int = MAX_LABELLED,
+    max_model_bytes: int = MAX_MODEL_BYTES,
+) -> LanguageModel:
+    """Count the n-grams of each language's labelled texts, or of ``max_labelled`` of them drawn by a hash of the text.
 
-    The model keeps every distinct n-gram of each language, at 17 bytes apiece. More than ``MAX_LANGUAGES`` is an error.
+    Texts are counted whole, and a repeated one once. Null labels and texts without letters teach nothing, so an empty
+    table gives a model without languages. The model keeps every distinct n-gram of each language, at 17 bytes apiece,
+    and goes to every worker. It is measured first: more than ``max_model_bytes`` or ``MAX_LANGUAGES`` is an error.
     """
     examples = labelled.select(F.col(label).cast("string").alias("lang"), or_empty(text).alias("text")).dropna()
-    labels = collect_bounded(examples.select("lang").distinct(), MAX_LANGUAGES, "languages")
-    languages = sorted(row.lang for row in labels)
+    languages, examples = _drawn(examples, max_labelled)
     alphabet = per_worker(labelled.sparkSession, _alphabet)
 
     def count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -67,7 +79,11 @@ def fit_languages(labelled: DataFrame, text: str = "text", label: str = "lang")
                     yield pa.record_batch({"ngram": distinct.view(np.int64), "number": numbers, "n": counts})
 
     counted = examples.mapInArrow(count_ngrams, "ngram long, number short, n long")
-    cells = counted.groupBy("ngram", "number").agg(F.sum("n").alias("n")).toArrow()
+    stored = checkpoint(counted.groupBy("ngram", "number").agg(F.sum("n").alias("n")))
+    if (n_bytes := _BYTES_PER_ENTRY * stored.count()) > max_model_bytes:
+        advice = "Lower max_labelled or raise max_model_bytes."
+        raise YearTwoError(f"The language model would take {n_bytes:,} bytes. {advice}")
+    cells = stored.toArrow()
     ngrams, counts = cells["ngram"].to_numpy().view(np.uint64), cells["n"].to_numpy()
     learned, numbers = np.unique(cells["number"].to_numpy(), return_inverse=True)
     order = np.lexsort((numbers, ngrams))
@@ -75,11 +91,21 @@ def fit_languages(labelled: DataFrame, text: str = "text", label: str = "lang")
     return LanguageModel([languages[n] for n in learned], ngrams[order], numbers[order], counts[order])
 
 
+def _drawn(examples: DataFrame, max_labelled: int) -> tuple[list[str], DataFrame]:
+    """The languages, and each one's distinct texts with the lowest hashes. No other text is shuffled."""
+    draw = F.xxhash64("text")
+    draws = examples.select("lang", draw.alias("draw")).distinct()
+    lowest = first_per_group(draws, "lang", [F.col("draw")], max_labelled, spread_by="draw")
+    last_drawn = dict(collect_bounded(lowest.groupBy("lang").agg(F.max("draw")), MAX_LANGUAGES, "languages"))
+    is_drawn = draw <= constant(last_drawn, "map<string, long>")[F.col("lang")]
+    return sorted(last_drawn), examples.where(is_drawn).distinct()
+
+
 def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text", min_gain: float = 0.02) -> DataFrame:
     """Add ``lang_pred``, ``score`` and ``languages``, the selected set as ``(lang, share)``, largest first.
 
     A further language must gain ``min_gain`` nats per n-gram, and the Bayesian information criterion's charge for
-    its parameter. ``score`` is the main language's share times the share of n-grams that the model has seen, so it
+    its parameter. ``score`` is the main language's share times the share of letters that the model has seen, so it
     is low for mixed texts and unknown scripts. Ties go to the alphabetically first language.
 
     A text that is null or has no letter is ``und`` with score 0, as is every text if the model learned nothing.
@@ -117,11 +143,11 @@ def _alphabet() -> np.ndarray:
 
 
 def _ngrams(text: str, alphabet: np.ndarray) -> np.ndarray:
-    """The 64-bit hashes of each letter, and of the n-grams within each word and the spaces around it."""
+    """Each letter's code point, and the 64-bit hashes of the n-grams within each word and the spaces around it."""
     codes = alphabet.take(np.frombuffer(f" {text} ".encode("utf-32-le"), "<u4"), mode="clip")
     is_letter = codes != 0x20
     hashes = codes.astype(np.uint64) * _GOLDEN_RATIO
-    found, within_word = [hashes[is_letter]], np.ones(len(codes) - 1, bool)
+    found, within_word = [codes[is_letter].astype(np.uint64)], np.ones(len(codes) - 1, bool)
     for length in range(2, _LONGEST_NGRAM + 1):
         hashes = ((hashes[:-1] >> np.uint64(32)) ^ hashes[:-1] ^ codes[length - 1 :]) * _GOLDEN_RATIO
         if length > 2:
@@ -170,7 +196,8 @@ class _Mixture:
 
         shares = (proportions / proportions.sum(dtype=np.float64)).tolist()
         ranked = sorted(zip((self._languages[n] for n in chosen), shares), key=lambda entry: (-entry[1], entry[0]))
-        seen_share = int(counts[is_seen].sum()) / len(ngrams)
+        letters = counts * (distinct < _LETTER_PLANES_END)
+        seen_share = int(letters[is_seen].sum()) / int(letters.sum())
         return ranked[0][0], ranked[0][1] * seen_share, ranked
 
     def _look_up(self, ngrams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
