@@ -9,7 +9,7 @@ from tests.llm.corpora import LANGUAGES, ODD_TEXTS, documents, prose, untouched,
 from tests.support import column, executed_plan
 from yeartwo.errors import YearTwoError
 from yeartwo.llm.domains import DomainClassifier, fit_domain_classifier, with_posteriors
-from yeartwo.llm.mixing import Targets, fit_rates, mix_documents, with_copies
+from yeartwo.llm.mixing import MissedWeightsWarning, Targets, fit_rates, mix_documents, with_copies
 from yeartwo.sources.literals import local_table
 
 DOMAINS = ["plain", "recipe", "spam"]
@@ -84,10 +84,55 @@ def test_expected_totals_match_the_targets(spark):
     assert copies @ tokens == pytest.approx(rate @ tokens, rel=0.08)
 
 
-def test_a_scarce_domain_is_used_up_and_an_absent_one_is_ignored(spark):
-    scored = local_table(spark, zip([1, 2, 3], [900, 100, None], np.eye(3).tolist()), SCORED)
-    rates = fit_rates(scored, DOMAINS, Targets({"plain": 6, "recipe": 4, "spam": 9}, max_rate=2))
-    assert rates.goals == pytest.approx((600, 400, 0)) and rates.expected == pytest.approx((600, 200, 0), abs=0.1)
+def hard_corpus(spark, *tokens: int | None):
+    return local_table(spark, zip([1, 2, 3], tokens, np.eye(3).tolist()), SCORED)
+
+
+@pytest.mark.filterwarnings("error::yeartwo.llm.mixing.MissedWeightsWarning")
+def test_the_scarcest_domain_sizes_the_mix_and_an_absent_one_is_ignored(spark):
+    targets = Targets({"plain": 6, "recipe": 4, "spam": 9}, max_rate=1)
+    rates = fit_rates(hard_corpus(spark, 900, 100, None), DOMAINS, targets)
+    assert rates.goals == pytest.approx((150, 100, 0)) and rates.expected == pytest.approx((150, 100, 0), abs=0.1)
+
+
+def test_a_ceiling_thins_a_domain_but_never_repeats_it_or_shrinks_the_mix(spark):
+    targets = Targets({"plain": 8, "recipe": 1, "spam": 1}, max_rate=1, ceilings=["recipe", "spam"])
+    rates = fit_rates(hard_corpus(spark, 880, 20, 500), DOMAINS, targets)
+    assert rates.expected == pytest.approx((880, 20, 100), abs=0.2)
+
+
+def test_a_size_that_is_out_of_reach_uses_a_domain_up_and_says_so(spark):
+    with pytest.warns(MissedWeightsWarning, match="recipe 200 of 400"):
+        targets = Targets({"plain": 6, "recipe": 4}, tokens=1000, max_rate=2)
+        rates = fit_rates(hard_corpus(spark, 900, 100, 0), DOMAINS, targets)
+    assert rates.expected == pytest.approx((600, 200, 0), abs=0.1) and rates.miss == pytest.approx(0.2)
+
+
+def test_the_error_on_targets_out_of_reach_is_the_least_that_frank_wolfe_finds(spark):
+    scored, tokens = soft_corpus(spark)
+    goals = np.array([40_000, 40_000, 120_000])
+    with pytest.warns(MissedWeightsWarning):
+        rates = fit_rates(scored, DOMAINS, Targets(dict(zip(DOMAINS, goals.tolist())), tokens=200_000, max_rate=2))
+    totals, scales = np.zeros(3), np.maximum(tokens.sum(axis=0), goals)
+    for step in range(2000):
+        best_corner = 2 * (tokens @ ((totals - goals) / scales) < 0) @ tokens
+        totals += (best_corner - totals) * 2 / (step + 2)
+    found, least = (((own - goals) ** 2 / scales).sum() for own in (rates.expected, totals))
+    assert found == pytest.approx(least, rel=0.01)
+
+
+def test_posteriors_equal_a_plain_naive_bayes(spark, classifier):
+    def traits(text: str) -> list[int]:
+        words = text.split()
+        found = [len(set(words) & set(cues)) for cues in classifier.cues]
+        signs = sum(not (character.isalpha() or character.isspace()) for character in text)
+        return np.minimum([10 * len(set(words)) // len(words), 10 * signs // len(words), *found], 10)
+
+    texts = [*map(text_of, range(300, 330)), "whisk whisk whisk oven", f"{prose(1, 30)} 1 2 3 4 5 flour"]
+    examples = np.array([traits(text_of(n)) for n in range(240)])
+    joint = np.array([[((examples[d::3] == traits(t)).mean(axis=0) + 1 / 240).prod() for d in range(3)] for t in texts])
+    posteriors = column(with_posteriors(documents(spark, texts), classifier), "posterior")
+    assert np.array(posteriors) == pytest.approx(joint / joint.sum(axis=1, keepdims=True), abs=2e-3)
 
 
 def test_mixing_repeats_and_drops_whole_rows_without_python_or_a_shuffle(spark, classifier):

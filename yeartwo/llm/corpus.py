@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from yeartwo.llm.packing import pack_documents, unpack
+from yeartwo.llm.packing import pack_documents, pad, unpack
 from yeartwo.llm.vocabularies import tokenizer_path
 from yeartwo.sources import files
 
@@ -13,8 +13,9 @@ SCHEMAS = {
     "labels": "doc_id long, quality long, toxic long",
 }
 
-# The share of training tokens that each domain of ``domain_labels`` should have.
+# The share of training tokens that each domain of ``domain_labels`` should have, and those that may have less.
 DOMAIN_WEIGHTS = {"prose": 0.88, "low_quality": 0.06, "toxic": 0.06}
+DOMAIN_CEILINGS = ("low_quality", "toxic")
 
 TRAINING_TOKENIZER = "byte_bpe_50k.json"
 END_OF_DOCUMENT = 1
@@ -40,7 +41,15 @@ def domain_labels(spark: SparkSession, folder: str) -> DataFrame:
 
 def training_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Pack documents into training sequences. One row per piece, with its place, checksum and ``token_ids``."""
-    tokenizer = tokenizer_path(TRAINING_TOKENIZER, tokenizer_dir)
-    pieces = unpack(pack_documents(docs, tokenizer, END_OF_DOCUMENT, SEQUENCE_TOKENS))
+    pieces = unpack(_packed(docs, tokenizer_dir))
     checksum = F.crc32("token_ids").alias("ids_crc32")
     return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "token_ids")
+
+
+def training_sequences(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The same sequences as a trainer takes them: one row each, filled up with ``n_padding`` end tokens."""
+    return pad(_packed(docs, tokenizer_dir), END_OF_DOCUMENT, SEQUENCE_TOKENS)
+
+
+def _packed(docs: DataFrame, tokenizer_dir: str | None) -> DataFrame:
+    return pack_documents(docs, tokenizer_path(TRAINING_TOKENIZER, tokenizer_dir), END_OF_DOCUMENT, SEQUENCE_TOKENS)

@@ -66,7 +66,7 @@ def fit_domain_classifier(
         labels.select(F.col(key).alias("id"), F.col(domain).cast("string").alias("domain"))
         .dropna()
         .distinct()
-        .join(docs.select(F.col(key).alias("id")).distinct(), "id", "left_semi")
+        .join(docs.select(F.col(key).alias("id")), "id", "left_semi")
         .orderBy(seeded_hash(seed, "domain examples", "id"), "id", "domain")
         .limit(max_labelled)
     )

@@ -9,7 +9,8 @@ Everything here is built-in functions, and no text is shuffled.
 """
 
 import math
-from collections.abc import Mapping, Sequence
+import warnings
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
@@ -24,15 +25,23 @@ from yeartwo.session import checkpoint
 # dropping some documents and repeating others because their posteriors differ in the third decimal.
 _LONGEST_STRIDE = 100.0
 _LOSSES_REMEMBERED = 5
+_HALVINGS = 60
+
+
+class MissedWeightsWarning(UserWarning):
+    """The best rates that were found leave a domain's share of the mix away from its goal."""
 
 
 @dataclass(frozen=True)
 class Targets:
     """The share of tokens that each domain should have; a domain that is left out should have none.
 
-    ``tokens`` is the size of the mix. It defaults to the corpus's size, or to less if the most wanted domain
-    would run out at ``max_rate`` copies per document. Domains that no document has are ignored. Fitting stops
-    when every total is within ``tolerance`` of its goal, as a share of the mix, or can come little closer.
+    The weight of a domain among ``ceilings`` is only an upper limit: if it has less, it is not repeated, and the
+    others share what it leaves. ``tokens`` is the size of the mix. It defaults to the corpus's size, or to less if
+    any other domain would run out at ``max_rate`` copies per document. Domains that no document has are ignored.
+
+    Fitting stops when every total is within ``tolerance`` of its goal, as a share of the mix, or can come little
+    closer. One that is then off by more than ``max_miss`` gives a ``MissedWeightsWarning``.
     """
 
     weights: Mapping[str, float]
@@ -40,6 +49,8 @@ class Targets:
     max_rate: float = 4.0
     tolerance: float = 1e-4
     max_steps: int = 100
+    ceilings: Collection[str] = ()
+    max_miss: float = 0.005
 
     def __post_init__(self) -> None:
         if min(self.weights.values(), default=0) < 0 or not any(self.weights.values()):
@@ -58,6 +69,12 @@ class Rates:
     goals: tuple[float, ...] = ()
     expected: tuple[float, ...] = ()
 
+    @property
+    def miss(self) -> float:
+        """The widest gap between a domain's expected tokens and its goal, as a share of the mix."""
+        gaps = [abs(total - goal) for total, goal in zip(self.expected, self.goals, strict=True)]
+        return max(gaps) / sum(self.goals) if gaps else 0.0
+
     def of(self, posterior: Column) -> Column:
         """A document's rate: every step moves it against its gradient and projects it back into range."""
 
@@ -71,15 +88,22 @@ class Rates:
 def fit_rates(scored: DataFrame, domains: Sequence[str], targets: Targets, tokens: str = "n_words") -> Rates:
     """Fit rates to rows with a ``posterior`` over ``domains`` and a count of ``tokens``, where null counts 0.
 
-    Targets out of reach are approached while that pays; compare ``expected`` with ``goals``. If no wanted domain
+    Targets out of reach are approached while that pays; ``miss`` tells how closely. If no wanted domain
     has any tokens there is nothing to steer by, and every rate is 1, or ``max_rate`` if that is less.
     """
     profiles = checkpoint(scored.groupBy("posterior").agg(F.sum(tokens).cast("double").alias("tokens")))
     supply, _ = _measure(profiles, len(domains), F.lit(1.0), F.lit(1.0))
-    goals = _goals(supply, [targets.weights.get(domain, 0) for domain in domains], targets)
+    goals = _goals(dict(zip(domains, supply, strict=True)), targets)
     if not goals:
         return Rates(min(1.0, targets.max_rate), targets.max_rate)
+    rates = _descend(profiles, supply, goals, targets)
+    if rates.miss > targets.max_miss:
+        totals = ", ".join(map("{} {:,.0f} of {:,.0f}".format, domains, rates.expected, goals))
+        warnings.warn(f"The mix misses its weights. Expected tokens: {totals}.", MissedWeightsWarning, stacklevel=2)
+    return rates
+
 
+def _descend(profiles: DataFrame, supply: Sequence[float], goals: tuple[float, ...], targets: Targets) -> Rates:
     # With errors weighed by these scales and rates by their tokens, a stride of 1 never raises the loss.
     scales = [max(have, goal, 1.0) for have, goal in zip(supply, goals, strict=True)]
 
@@ -94,7 +118,7 @@ def fit_rates(scored: DataFrame, domains: Sequence[str], targets: Targets, token
         if max(map(abs, errors)) <= slack:
             return rates
         trial = replace(rates, steps=(*rates.steps, [stride * e / s for e, s in zip(errors, scales, strict=True)]))
-        totals, moved = _measure(profiles, len(domains), trial.of(F.col("posterior")), rates.of(F.col("posterior")))
+        totals, moved = _measure(profiles, len(goals), trial.of(F.col("posterior")), rates.of(F.col("posterior")))
         loss = distance(totals, goals)
         if stride > 1 and loss >= max(losses[-_LOSSES_REMEMBERED:]):
             stride = max(stride / 4, 1.0)
@@ -130,7 +154,7 @@ def mix_documents(
 
     Tokens are words here; to mix by a tokenizer's counts, call ``fit_rates`` and ``with_copies``. Whole texts are
     scored. A null or empty one weighs nothing and has the rate of the priors. Repeated rows each count, and
-    an empty table stays empty.
+    an empty table stays empty. Weights that cannot be reached give a ``MissedWeightsWarning``.
     """
     rows = docs.select(F.struct("*").alias("row"), F.col(key).alias("id"), F.col(text).alias("text"))
     scored = with_posteriors(rows, classifier)
@@ -138,15 +162,28 @@ def mix_documents(
     return drawn.select("row", F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int")))).select("row.*")
 
 
-def _goals(supply: Sequence[float], weights: Sequence[float], targets: Targets) -> tuple[float, ...]:
-    """The tokens wanted from each domain; nothing if no wanted domain has any."""
-    weights = [weight if have else 0.0 for weight, have in zip(weights, supply, strict=True)]
-    if not any(weights):
+def _goals(supply: Mapping[str, float], targets: Targets) -> tuple[float, ...]:
+    """The tokens wanted from each domain; nothing unless a wanted domain without a ceiling has any."""
+    weights = {domain: weight for domain, weight in targets.weights.items() if weight and supply.get(domain)}
+    firm = {domain: weight for domain, weight in weights.items() if domain not in targets.ceilings}
+    if not firm:
         return ()
-    shares = [weight / sum(weights) for weight in weights]
-    top_share, top_supply = max(zip(shares, supply, strict=True))
-    size = targets.tokens or min(sum(supply), targets.max_rate * top_supply / top_share)
-    return tuple(size * share for share in shares)
+
+    def goals_at(size: float) -> dict[str, float]:
+        share, once = size / sum(weights.values()), min(targets.max_rate, 1)
+        limited = {name: min(weights[name] * share, supply[name] * once) for name in weights if name not in firm}
+        left = (size - sum(limited.values())) / sum(firm.values())
+        return limited | {domain: weight * left for domain, weight in firm.items()}
+
+    def is_in_reach(size: float) -> bool:
+        return all(goals_at(size)[domain] <= targets.max_rate * supply[domain] for domain in firm)
+
+    size, too_large = 0.0, sum(supply.values())
+    for _ in range(_HALVINGS):
+        middle = (size + too_large) / 2
+        size, too_large = (middle, too_large) if is_in_reach(middle) else (size, middle)
+    goals = goals_at(targets.tokens or size)
+    return tuple(goals.get(domain, 0.0) for domain in supply)
 
 
 def _measure(profiles: DataFrame, n_domains: int, rate: Column, before: Column) -> tuple[tuple[float, ...], float]:

@@ -38,15 +38,19 @@ def _documents(spark: SparkSession, sf_dir: str, *more: str) -> DataFrame:
 
 
 def mixture_rates(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each document's domain posteriors, and the rate and number of copies that bring the corpus to its weights."""
+    """Each document's domain posteriors, and the rate and number of copies that bring the corpus to its weights.
+
+    ``weight_miss`` is the widest gap that remains between a domain and its goal, as a share of the mix.
+    """
     docs = _documents(spark, sf_dir, "source")
     classifier = fit_domain_classifier(docs, corpus.domain_labels(spark, sf_dir))
     scored = checkpoint(with_posteriors(docs, classifier).drop("text"))
-    rates = fit_rates(scored, classifier.domains, Targets(corpus.DOMAIN_WEIGHTS))
+    rates = fit_rates(scored, classifier.domains, Targets(corpus.DOMAIN_WEIGHTS, ceilings=corpus.DOMAIN_CEILINGS))
     chances = F.map_from_arrays(constant(classifier.domains, "array<string>"), "posterior")
     per_domain = [F.coalesce(chances[name], F.lit(0.0)).alias(f"p_{name}") for name in corpus.DOMAIN_WEIGHTS]
     return with_copies(scored, rates).select(
-        "doc_id", "source", F.col("n_words").alias("n_tokens"), *per_domain, "rate", "copies"
+        *["doc_id", "source", F.col("n_words").alias("n_tokens"), *per_domain, "rate", "copies"],
+        F.lit(rates.miss).alias("weight_miss"),
     )
 
 
