@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes a session, the documents that the stage before it kept, and the corpus folder. All but the
-last return those documents' columns unchanged. What each does with nulls, repeats and empty tables is stated
-by its operator.
+last return those documents' columns unchanged, whatever their names. Every stage reads whole texts of any length,
+takes a null text as empty, and gives an empty result for an empty table.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,35 +30,55 @@ def _use_small_batches(spark: SparkSession) -> None:
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn languages from ``lang``, and drop the texts that have no letter or are not mostly in one of them.
 
-    A null ``lang`` is no reason to drop a text. If no row has one, every text with a letter stays.
+    A null ``lang`` is no reason to drop a text. If no row has one, every text with a letter stays. Repeated rows
+    stay or go together, and a text that fits two languages equally is the alphabetically first one's.
     """
     _use_small_batches(spark)
     return keep_identified(docs, fit_languages(docs))
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of the texts that differ only in white space, with null as empty: the longest, then the first id."""
+    """Keep one row of the texts that differ only in white space: the longest, then the first id, with null last.
+
+    Of repeated rows exactly one stays.
+    """
     return drop_exact_copies(docs)
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first id of each group linked at 0.8 on five-word shingles. Rows without words or an id stay."""
+    """Keep the first id of each group linked at 0.8 on five-word shingles. Rows without words or an id stay.
+
+    A pair exactly at 0.8 is linked. Rows that share an id are one document, of which one row stays.
+    """
     _use_small_batches(spark)
     return drop_near_copies(docs, Similarity(shingle_words=5, threshold=0.8))
 
 
 def mix_domains(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thin out the domains that exceed their weight. Nothing is repeated, and without labels everything stays."""
+    """Thin out the domains that exceed their weight. Nothing is repeated, and without labels everything stays.
+
+    Rows with equal ids, null included, share their draw. A text without words weighs nothing.
+    """
     classifier = fit_domain_classifier(docs, corpus.domain_labels(spark, sf_dir))
-    return mix_documents(docs, classifier, Targets(corpus.DOMAIN_WEIGHTS, max_rate=1.0, tolerance=1e-3))
+    targets = Targets(corpus.DOMAIN_WEIGHTS, max_rate=1.0, tolerance=1e-3, ceilings=corpus.DOMAIN_CEILINGS)
+    return mix_documents(docs, classifier, targets)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document, with its place in a sequence and its token ids. A null text is one end token."""
+    """One row per piece of a document, with its place in a sequence and its token ids. A null text is one end token.
+
+    Every row is packed, repeated rows and null ids too. Pieces of equal length are placed in input order.
+    """
     _use_small_batches(spark)
     return corpus.training_pieces(docs)
 
 
+def pack_and_pad(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """As ``pack_sequences``, but with one row per padded sequence, which lists its pieces."""
+    _use_small_batches(spark)
+    return corpus.training_sequences(docs)
+
+
 STAGES = [
     ("language_id", identify_language),
     ("exact_dedup", remove_exact_copies),
@@ -68,16 +88,21 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None, padded: bool = False) -> DataFrame:
     """Apply the stages to a folder's documents, storing each result as Parquet for the next to read.
 
     The results go to subfolders of ``work_dir``, by default a new folder under ``spark.checkpoint.dir``.
-    Nothing that is already there is overwritten.
+    Nothing that is already there is overwritten. With ``padded``, the last stage is ``pack_and_pad``.
     """
     work_dir = work_dir or new_run_folder(spark, "corpus")
     docs = spread(corpus.read_table(spark, sf_dir, "documents"))
-    for name, stage in STAGES:
-        result, path = stage(spark, docs, sf_dir), files.join(work_dir, name)
-        result.write.parquet(path)
-        docs = spark.read.schema(result.schema).parquet(path)
-    return docs
+    had_own_setting = spark.conf.get(BATCH_SETTING, None) is not None
+    try:
+        for name, stage in [*STAGES[:-1], ("packing", pack_and_pad)] if padded else STAGES:
+            result, path = stage(spark, docs, sf_dir), files.join(work_dir, name)
+            result.write.parquet(path)
+            docs = spark.read.schema(result.schema).parquet(path)
+        return docs
+    finally:
+        if not had_own_setting:
+            spark.conf.unset(BATCH_SETTING)
