@@ -7,6 +7,7 @@ import duckdb
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -102,6 +103,18 @@ def test_the_license_report_counts_exact_base_phrases_only(spark, tmp_path):
     ]
 
 
+def test_the_token_report_counts_bytes_and_flags_only_what_passes_the_context(spark, tmp_path):
+    library = SentencePieceProcessor(model_file=tokenizer_path(queries.COUNTING_TOKENIZER))
+    texts = [" ".join(["the"] * 4096), " ".join(["the"] * 4097), "é😀", None]
+    folder = write_corpus(tmp_path, [(n, text, None, None, None) for n, text in enumerate(texts)])
+    assert sorted_rows(queries.document_tokens(spark, folder)) == [
+        (0, 16_383, 4096, False),
+        (1, 16_387, 4097, True),
+        (2, 6, len(library.encode("é😀")), False),
+        (3, 0, 0, False),
+    ]
+
+
 def test_each_stage_removes_what_was_planted_for_it(spark, tmp_path):
     languages = [list(LANGUAGES)[n % 3] for n in range(90)]
     clean = [(n, prose(n, 150, language), language) for n, language in enumerate(languages)]
@@ -131,11 +144,13 @@ def test_each_stage_removes_what_was_planted_for_it(spark, tmp_path):
 
 
 def test_stages_take_odd_and_repeated_rows_with_clashing_columns(spark, odd_corpus):
-    texts = [*ODD_TEXTS, *[prose(1, 50)] * 3]
-    docs = with_clashes(documents(spark, texts, [*range(len(ODD_TEXTS)), 77, 77, None]).selectExpr("*", "'en' AS lang"))
+    texts = [*ODD_TEXTS, *[prose(1, 50)] * 3, prose(2, 120_000)]
+    ids = [*range(len(ODD_TEXTS)), 77, 77, None, 78]
+    docs = with_clashes(documents(spark, texts, ids).selectExpr("*", "'en' AS lang"))
     with ThreadPoolExecutor(4) as pool:
         *filtered, pieces = pool.map(lambda stage: stage[1](spark, docs, odd_corpus).collect(), corpus_pipeline.STAGES)
     assert all(rows and all(map(untouched, rows)) for rows in filtered)
+    assert all(texts[-1] in {row.text for row in rows} for rows in filtered[:3])
     assert {piece.doc_id for piece in pieces} == set(column(docs, "doc_id"))
 
 
@@ -146,5 +161,16 @@ def test_a_corpus_without_language_labels_keeps_every_text_with_a_letter(spark,
     assert [row.text for row in kept] == texts[:2] and all(map(untouched, kept))
 
 
-def test_an_empty_corpus_gives_no_pieces(spark, empty_corpus):
-    assert corpus_pipeline.run(spark, empty_corpus).isEmpty()
+def test_an_empty_corpus_gives_no_sequences_and_leaves_the_session_as_it_was(spark, empty_corpus):
+    spark.conf.unset(corpus_pipeline.BATCH_SETTING)
+    sequences = corpus_pipeline.run(spark, empty_corpus, padded=True)
+    assert sequences.isEmpty() and "n_padding" in sequences.columns
+    assert spark.conf.get(corpus_pipeline.BATCH_SETTING, None) is None
+
+
+def test_padded_sequences_hold_the_same_pieces(spark, odd_corpus):
+    docs = documents(spark, [prose(n, 200 * n) for n in range(6)])
+    sequences = {row.sequence_id: row for row in corpus_pipeline.pack_and_pad(spark, docs, odd_corpus).collect()}
+    assert all(len(row.token_ids) == 4 * 2048 or row.n_tokens.bit_count() == 1 for row in sequences.values())
+    for piece in corpus_pipeline.pack_sequences(spark, docs, odd_corpus).collect():
+        assert sequences[piece.sequence_id].token_ids[4 * piece.offset :].startswith(piece.token_ids)
