@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from yeartwo.llm import bloom
 from yeartwo.llm.batches import gathered, hash_spans, scramble, utf8_chunks
-from yeartwo.llm.frames import attach_groups, first_per_group
+from yeartwo.llm.frames import fill_forward, first_per_group
 from yeartwo.llm.frequent_items import maybe_frequent
 from yeartwo.llm.language import UNDETERMINED
 from yeartwo.session import checkpoint, shuffle_partitions
@@ -31,7 +31,7 @@ FULL_SCORE = 1_000_000
 _BREAKS = b".,;:!?\v\f\r"
 _PLAIN_GAPS = bytes.maketrans(_BREAKS + b"\t", b"\n" * len(_BREAKS) + b" ")
 _TEXT_BYTES_PER_PARTITION = 64 << 20
-_OCCURRENCES_PER_COUNT = 1 << 21
+_OCCURRENCES_PER_COUNT = 1 << 19
 
 
 @dataclass(frozen=True)
@@ -53,17 +53,14 @@ class Phrases:
 def mine_collocations(
     docs: DataFrame, phrases: Phrases = Phrases(), top: int | None = None, text: str = "text", lang: str = "lang"
 ) -> DataFrame:
-    """The rows of ``score_phrases`` that are not absorbed, with their language's number of words, ``lang_words``.
+    """The rows of ``score_phrases`` that are not absorbed.
 
     With ``top``, only so many of each language, with their ``rank``: by score, then count, then the phrase's bytes.
     """
     counts = checkpoint(frequent_ngrams(docs, phrases, text, lang))
     found = score_phrases(counts, phrases).where(~F.col("absorbed")).drop("absorbed")
-    if top is not None:
-        found = first_per_group(found, "lang", [F.desc("score"), F.desc("count"), F.col("phrase")], top, "phrase")
-    totals = counts.groupBy("lang").agg(F.max("count").alias("lang_words"), F.count("*").alias("n_ngrams"))
-    found = attach_groups(found, totals, "lang", "n_ngrams", "phrase", payload_bytes=F.octet_length("lang"))
-    return found.drop("n_ngrams")
+    order = [F.desc("score"), F.desc("count"), F.col("phrase")]
+    return found if top is None else first_per_group(found, "lang", order, top, spread_by="phrase")
 
 
 def frequent_ngrams(
@@ -107,45 +104,50 @@ def frequent_ngrams(
 
 
 def score_phrases(counts: DataFrame, phrases: Phrases = Phrases()) -> DataFrame:
-    """Add ``score``, ``left_count``, ``right_count`` and ``absorbed`` to the phrases among ``frequent_ngrams``.
+    """The phrases among ``frequent_ngrams`` with their weakest cut, and whether they are ``absorbed``.
 
-    A cut scores twice the phrase's count over the counts of its two sides, in millionths and rounded down. The
-    lowest cut counts, and of equal ones the first. The arithmetic is exact for any counts.
+    A cut's ``score`` is twice the phrase's count over its ``left_count`` and ``right_count``, in millionths and
+    rounded down. Of equally low cuts the first counts. ``lang_words`` is the language's number of words.
+    The arithmetic is exact for any counts.
     """
-    n_words = F.size(F.split("phrase", " "))
-    # Side k is the first k words, and side -k the last k.
-    sides = F.array_remove(F.sequence(1 - n_words, n_words - 1), 0)
-    parts = counts.select("*", n_words.alias("n_words"), F.explode(sides).alias("side"))
-    parts = parts.withColumn("part", _key(F.call_function("substring_index", "phrase", F.lit(" "), "side")))
+    counts = counts.select("lang", F.array_remove(F.split("phrase", " "), "").alias("words"), "count")
+    n_words = F.size("words")
+    turned = _with_prefix_counts(counts, phrases.max_words, "lefts").withColumn("words", F.reverse("words"))
+    sided = _with_prefix_counts(turned, phrases.max_words, "rights").withColumn("words", F.reverse("words"))
 
-    # Of the longer candidates that hold a phrase, the commonest is one that adds a word at an end.
-    uses = parts.groupBy("part").agg(F.count("*").alias("n_uses"), F.max("count").alias("longer_count"))
-    known = counts.select(_key(F.col("phrase")).alias("part"), F.col("count").alias("part_count"))
-    known = checkpoint(known.join(uses, "part"))
-    width = F.octet_length("part.lang") + F.octet_length("part.phrase")
-    sized = attach_groups(parts, known.drop("longer_count"), "part", "n_uses", "phrase", payload_bytes=width + 32)
-    whole = sized.groupBy(_key(F.col("phrase")).alias("part")).agg(
-        F.max("count").alias("count"),
-        F.max("n_words").alias("n_words"),
-        F.map_from_entries(F.collect_list(F.struct("side", "part_count"))).alias("sides"),
-    )
-
-    def cut_after(k: Column) -> Column:
-        left, right = F.col("sides")[k], F.col("sides")[k - F.col("n_words")]
+    def cut_after(k: int) -> Column:
+        left, right = F.get("lefts", k), F.get("rights", n_words - k)
         score = F.call_function("div", _wide(F.col("count")) * (2 * FULL_SCORE), _wide(left) + right)
-        return F.struct(score.alias("score"), k.alias("cut"), left.alias("left_count"), right.alias("right_count"))
+        cut = F.struct(score.alias("score"), F.lit(k).alias("k"), left.alias("left_count"), right.alias("right_count"))
+        return F.when(n_words > k, cut)
 
-    weakest = F.array_min(F.transform(F.sequence(F.lit(1), F.col("n_words") - 1), cut_after))
-    absorbed = _wide(F.col("longer_count")) * 100 >= _wide(F.col("count")) * phrases.absorbed_percent
-    return (
-        whole.join(known.select("part", "longer_count"), "part", "left")
-        .select("part.*", "count", weakest.alias("weakest"), F.coalesce(absorbed, F.lit(False)).alias("absorbed"))
-        .select("lang", "phrase", "count", "weakest.left_count", "weakest.right_count", "weakest.score", "absorbed")
+    def spelled(words: Column | str) -> Column:
+        return F.array_join(words, " ").alias("phrase")
+
+    weakest = F.array_min(F.array(*map(cut_after, range(1, phrases.max_words))))
+    scored = sided.where(n_words > 1).withColumns({"cut": weakest, "lang_words": F.get("lefts", 0)})
+    measures = ["count", "left_count", "right_count", "score", "lang_words"]
+    rows = scored.select("*", "cut.*").select("lang", spelled("words"), *measures)
+
+    # Of the longer candidates that hold a phrase, the commonest is one that adds a word at an end.
+    for first in (1, 2):
+        held = spelled(F.slice("words", first, n_words - 1))
+        longer = counts.where(n_words > 2).select("lang", held, F.col("count").alias("longer_count"))
+        rows = rows.unionByName(longer, allowMissingColumns=True)
+    absorbed = _wide(F.max("longer_count")) * 100 >= _wide(F.max("count")) * phrases.absorbed_percent
+    return rows.groupBy("lang", "phrase").agg(
+        *[F.max(name).alias(name) for name in measures], F.coalesce(absorbed, F.lit(False)).alias("absorbed")
     )
 
 
-def _key(phrase: Column) -> Column:
-    return F.struct("lang", phrase.alias("phrase"))
+def _with_prefix_counts(counts: DataFrame, max_words: int, name: str) -> DataFrame:
+    """Add the counts of each row's first 0, 1, 2 and so on ``words``, as an array.
+
+    Every prefix of a frequent phrase is frequent too. So in sorted order, the latest row of k words is the prefix
+    of k words: no lookup is needed, and a word that starts millions of phrases is no hot key.
+    """
+    latest = {f"{name}_{k}": F.when(F.size("words") == k, F.col("count")) for k in range(max_words)}
+    return fill_forward(counts, ["lang", "words"], latest).select(*counts.columns, F.array(*latest).alias(name))
 
 
 def _wide(count: Column) -> Column:

@@ -1,11 +1,13 @@
 """Adding columns without name clashes, and joining and ranking groups of very uneven size."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from yeartwo.llm.expressions import constant
 from yeartwo.session import checkpoint, shuffle_partitions
 
 _BYTES_PER_FIELD = 16
@@ -74,5 +76,26 @@ def first_per_group(rows: DataFrame, group: str, order: Sequence[Column], k: int
         n_shares = math.ceil(n_shares / _SHARES_PER_MERGE)
 
 
+def fill_forward(rows: DataFrame, order: Sequence[str], values: Mapping[str, Column]) -> DataFrame:
+    """Add each named number as it last was when not null, going through the whole table in an order without ties.
+
+    The order is cut into even slices. Only the numbers that each slice ends on are collected.
+    """
+    sliced = checkpoint(rows.repartitionByRange(*order).withColumns({**values, "_slice": F.spark_partition_id()}))
+    ends = [F.max_by(name, F.when(F.col(name).isNotNull(), F.struct(*order))).alias(name) for name in values]
+    ends = {row["_slice"]: row for row in sliced.groupBy("_slice").agg(*ends).collect()}
+    n_slices = max(ends, default=0) + 1
+    so_far = Window.partitionBy("_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+    def filled(name: str) -> Column:
+        own = (ends[number][name] if number in ends else None for number in range(n_slices))
+        before = list(accumulate(own, lambda earlier, later: earlier if later is None else later))
+        carried = constant([None, *before], f"array<{sliced.schema[name].dataType.simpleString()}>")
+        return F.coalesce(F.last(name, ignorenulls=True).over(so_far), carried[F.col("_slice")])
+
+    in_slices = sliced.repartitionById(max(n_slices, 2), "_slice")
+    return in_slices.withColumns({name: filled(name) for name in values}).drop("_slice")
+
+
 def _broadcast_threshold(spark: SparkSession) -> int:
     return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
