@@ -23,7 +23,7 @@ from yeartwo.llm import bloom
 from yeartwo.llm.batches import gathered, scramble
 from yeartwo.session import checkpoint
 
-_ITEMS_PER_PART = 1 << 22
+_ITEMS_PER_PART = 1 << 21
 _LEAST_ENTRIES_PER_MERGE = 1 << 20
 _HALF = np.uint64(32)
 _PART_SCHEMA = "partition int, mass long, singles binary, keys binary, counts binary"
