@@ -17,7 +17,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from yeartwo.llm.batches import gathered, scramble
+from yeartwo.llm.batches import gathered
 from yeartwo.session import checkpoint
 
 MAX_FILTER_BYTES = 128 << 20
@@ -26,6 +26,8 @@ _WORDS_PER_ROW = 2
 _WORDS_PER_FOLDED_WORD = 2
 _SHARD_WORDS = 1 << 16
 _HASHES_PER_PART = 1 << 20
+# Where each quarter of a word begins, and which four top bits of a hash choose its bit there.
+_QUARTERS = {0: 48, 16: 52, 32: 56, 48: 60}
 _PART = np.dtype([("word", "<i8"), ("once", "<u8"), ("twice", "<u8")])
 
 
@@ -55,14 +57,10 @@ def maybe_present(hashes: DataFrame, n_rows: int, max_bytes: int = MAX_FILTER_BY
     The filter takes up to eight bytes per row, and at most ``max_bytes``, which bounds what is collected and
     broadcast. About one other value in 1,000 passes, one in 200 at two bytes per value, and more beyond that.
     """
-    n_words = _folded_size(n_rows, max_bytes)
-
-    def set_bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            words, masks = _places(batch.column(0).to_numpy(), n_words)
-            yield pa.record_batch({"word": words, "bits": masks.view(np.int64)})
-
-    return _fold(hashes.mapInArrow(set_bits, "word long, bits long"), n_words)
+    value = F.col("word")
+    places = [F.shiftright(value, shift).bitwiseAND(15).cast("int") + quarter for quarter, shift in _QUARTERS.items()]
+    bits = sum(F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
+    return _fold(hashes.toDF("word").withColumn("bits", bits), _folded_size(n_rows, max_bytes))
 
 
 def maybe_repeated(hashes: DataFrame, n_rows: int, max_bytes: int = MAX_FILTER_BYTES) -> BloomFilter:
@@ -77,7 +75,7 @@ def _folded_size(n_values: int, max_bytes: int) -> int:
 
 def _fold(words: DataFrame, n_words: int) -> BloomFilter:
     """All sizes are powers of two, so a hash finds its word in the folded filter just as in the full one."""
-    place = (F.col("word") % n_words).cast("int").alias("place")
+    place = F.col("word").bitwiseAND(n_words - 1).cast("int").alias("place")
     folded = words.groupBy(place).agg(F.bit_or("bits").alias("bits")).toArrow()
     table = np.zeros(n_words, np.int64)
     table[folded["place"].to_numpy()] = folded["bits"].to_numpy()
@@ -117,11 +115,9 @@ def _power_of_two_above(number: int) -> int:
 
 def _places(values: np.ndarray, n_words: int) -> tuple[np.ndarray, np.ndarray]:
     """The word that each hash falls in, and the bits that it sets there."""
-    values = values.view(np.uint64)
-    draws, masks = scramble(values), np.zeros(len(values), np.uint64)
-    for quarter in np.arange(0, 64, 16, dtype=np.uint64):
-        masks |= np.uint64(1) << (quarter + (draws >> quarter & np.uint64(15)))
-    return (values % np.uint64(n_words)).astype(np.int64), masks
+    values = values.view(np.int64)
+    masks = sum(1 << (quarter + (values >> shift & 15)) for quarter, shift in _QUARTERS.items())
+    return values & (n_words - 1), masks.view(np.uint64)
 
 
 def _merged(entries: np.ndarray) -> np.ndarray:

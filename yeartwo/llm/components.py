@@ -1,20 +1,27 @@
 """Connected components by alternating large-star and small-star steps (Kiveris et al., 2014)."""
 
+import math
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from yeartwo.llm.batches import gathered
 from yeartwo.llm.frames import attach_groups
 from yeartwo.session import checkpoint, pinned
 
+LINKS_PER_TASK = 1 << 20
+
 
-def smallest_reachable(links: DataFrame) -> DataFrame:
+def smallest_reachable(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
     """``(node, root)`` for each node that can reach a smaller one; ``root`` is the smallest it can reach.
 
     ``links`` has two columns of node ids. The number of passes grows with the logarithm of the longest
     chain, the number of links never grows, and the links of a hub are spread over tasks.
     """
-    ends = links.columns
-    links = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
+    links = _contracted(checkpoint(links), links_per_task)
     while True:
         # A checkpoint keeps Spark's size estimate, which every join multiplies until planning takes for ever.
         links = pinned(checkpoint(links.where(F.col("node") != F.col("root")).distinct()))
@@ -23,6 +30,23 @@ def smallest_reachable(links: DataFrame) -> DataFrame:
         links = _small_star(checkpoint(_large_star(links)))
 
 
+def _contracted(links: DataFrame, links_per_task: int) -> DataFrame:
+    """Links that lie side by side often belong together. Turning each run of them into stars saves whole passes."""
+
+    def stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for pairs in gathered((np.column_stack(batch.columns) for batch in batches), links_per_task):
+            nodes, ends = np.unique(pairs, return_inverse=True)
+            roots, ends = np.arange(len(nodes)), ends.reshape(pairs.shape)
+            while len(ends := ends[ends[:, 0] != ends[:, 1]]):
+                np.minimum.at(roots, ends.max(axis=1), ends.min(axis=1))
+                while (roots != roots[roots]).any():
+                    roots = roots[roots]
+                ends = roots[ends]
+            yield pa.record_batch({"node": nodes, "root": nodes[roots]})
+
+    return links.coalesce(math.ceil(links.count() / links_per_task) or 1).mapInArrow(stars, "node long, root long")
+
+
 def _neighbourhoods(links: DataFrame) -> DataFrame:
     """Per node, as ``root``: its links, how many of them lead to smaller nodes, and the smallest node in sight."""
     ends = links.select(F.explode(F.array("node", "root")).alias("end"), F.col("root").alias("smaller"))

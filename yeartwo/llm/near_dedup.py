@@ -107,7 +107,7 @@ def _sketch(similarity: Similarity) -> Column:
 
 
 def _distinct_sets(sketched: DataFrame, n_rows: int) -> tuple[DataFrame, DataFrame]:
-    """Each set's sketch under its smallest id, and links to that id from the others. Only likely copies are shuffled."""
+    """Each set's sketch under its smallest id, and links to it from the others. Only likely copies are shuffled."""
     short = F.xxhash64("set_key")
     is_suspect = bloom.maybe_repeated(sketched.select(short), n_rows)(short)
     suspects, columns = sketched.where(is_suspect), ["doc", "n_shingles", "sketch"]
