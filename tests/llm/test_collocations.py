@@ -58,7 +58,8 @@ def by_definition(docs: list[tuple], top: int) -> list[tuple]:
 def docs() -> list[tuple]:
     """Odd texts five times over, set phrases among noise, a hot pair, and a text longer than a task's chunk."""
     draw = random.Random(1)
-    units = ["New York", "new\tyork  CITY", "ÉTÉ chaud", "été chaud", "z y", "😀 x", "￥ x", "a b c d e", *"abc.,;:!?\n\v"]
+    units = ["New York", "new\tyork  CITY", "ÉTÉ chaud", "été chaud", "z y", "😀 x", "￥ x", "a b c d e"]
+    units += "abc.,;:!?\n\v"
     mixed = [" ".join(draw.choices(units, k=60)) for _ in range(40)]
     rows = [(draw.choice(["en", "", "und", None]), text) for text in mixed]
     return [*rows, *[("en", text) for text in ODD_TEXTS * 5], ("de", "so so " * 9000), ("de", prose(1, 90_000, "de"))]

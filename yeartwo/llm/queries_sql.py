@@ -107,18 +107,21 @@ TOP_COLLOCATIONS = r"""
         FROM placed, range(1, 5) sizes(size)
         WHERE place + size - 1 <= len(placed.words)
         GROUP BY ALL HAVING count(*) >= 30
-    ), absorbed AS (
-        SELECT part.lang, part.words
-        FROM counts whole, range(1, 4) starts(place), range(2, 4) sizes(size), counts part
-        WHERE size < len(whole.words) AND part.lang = whole.lang AND part.words = whole.words[place : place + size - 1]
-          AND 100 * whole.f >= 80 * part.f
+    ), held AS MATERIALIZED (
+        SELECT lang, words[place : place + size - 1] AS words, f AS longer
+        FROM counts, range(1, 4) starts(place), range(2, 4) sizes(size) WHERE size < len(counts.words)
+    ), absorbed AS MATERIALIZED (
+        SELECT lang, words FROM held JOIN counts USING (lang, words) WHERE 100 * longer >= 80 * f
+    ), cuts AS MATERIALIZED (
+        SELECT lang, array_to_string(words, ' ') AS phrase, f AS a, k,
+               [lang] || words[:k] AS head, [lang] || words[k + 1:] AS tail
+        FROM (FROM counts ANTI JOIN absorbed USING (lang, words)), range(1, 4) places(k) WHERE k < len(words)
     ), scored AS (
-        SELECT whole.lang, array_to_string(whole.words, ' ') AS phrase, whole.f AS a, head.f AS l, tail.f AS r,
-               (2000000 * whole.f::HUGEINT // (head.f + tail.f))::BIGINT AS score
-        FROM (FROM counts ANTI JOIN absorbed USING (lang, words)) whole, range(1, 4) cuts(k), counts head, counts tail
-        WHERE head.lang = whole.lang AND head.words = whole.words[:k]
-          AND tail.lang = whole.lang AND tail.words = whole.words[k + 1:]
-        QUALIFY row_number() OVER (PARTITION BY whole.lang, whole.words ORDER BY score, k) = 1
+        SELECT lang, phrase, a, l, r, (2000000 * a::HUGEINT // (l + r))::BIGINT AS score
+        FROM cuts
+        JOIN (SELECT [lang] || words AS head, f AS l FROM counts) USING (head)
+        JOIN (SELECT [lang] || words AS tail, f AS r FROM counts) USING (tail)
+        QUALIFY row_number() OVER (PARTITION BY lang, phrase ORDER BY score, k) = 1
     )
     SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
            phrase, a, l, r, n, score
