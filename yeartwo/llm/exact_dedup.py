@@ -6,7 +6,8 @@ by their whole digest. A false hit therefore costs time and never changes the re
 
 Texts are equal if they are identical without their ASCII white space. Null, empty and blank texts are
 all equal. Of equal texts the longest stays, counted in code points, and then the smallest id; a null
-id comes last. Of repeated rows exactly one stays. An empty table gives an empty result.
+id comes last. Of repeated rows exactly one stays. Texts of any length are digested whole. An empty table
+gives an empty result.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -48,12 +49,17 @@ def drop_exact_copies(
 ) -> DataFrame:
     """The rows that ``find_exact_copies`` keeps, with all their columns, whatever their names.
 
-    Each task passes on only its own best row of a group, so a huge group of copies shuffles few texts.
+    A first pass digests the texts and notes the suspects by a plain hash, so only those are digested again. Each task
+    passes on only its own best row of a group, so a huge group of copies shuffles few texts.
     """
-    rows = docs.select(F.struct("*").alias("row"), _digest(text).alias("digest"), _precedence(key, text).alias("rank"))
-    unique, suspects = _sift(rows, max_filter_bytes)
-    winners = suspects.groupBy("digest").agg(F.min_by("row", "rank").alias("row"))
-    return unique.select("row.*").union(winners.select("row.*"))
+    plain_hash = F.xxhash64(or_empty(text))
+    prints = checkpoint(docs.select(_digest(text).alias("digest"), plain_hash.alias("plain_hash")))
+    suspects = checkpoint(_sift(prints, max_filter_bytes)[1].select("plain_hash"))
+    is_suspect = bloom.maybe_present(suspects, suspects.count(), max_filter_bytes)(plain_hash)
+    described = [F.struct("*").alias("row"), _digest(text).alias("digest"), _precedence(key, text).alias("rank")]
+    rows = docs.where(is_suspect).select(described)
+    winners = rows.groupBy("digest").agg(F.min_by("row", "rank").alias("row"))
+    return docs.where(~is_suspect).union(winners.select("row.*"))
 
 
 def _sift(rows: DataFrame, max_filter_bytes: int) -> tuple[DataFrame, DataFrame]:
