@@ -43,11 +43,11 @@ def medium() -> str:
 def fitted(spark, medium) -> dict[str, pd.DataFrame]:
     """The results of the model fits, run side by side, since each is a long chain of tiny jobs.
 
-    The plain fit grows all 400 trees. Those made of several fits take fewer, longer steps.
+    The plain and the calibrated fit grow all 400 trees. The others take fewer, longer steps.
     """
     brisk = BoostingSettings(n_trees=40, learning_rate=0.3)
-    fits = {fit_boosted_trees: BoostingSettings()}
-    fits |= dict.fromkeys([fit_calibrated_model, score_current_students, backtest_retraining], brisk)
+    fits = dict.fromkeys([fit_boosted_trees, fit_calibrated_model], BoostingSettings())
+    fits |= dict.fromkeys([score_current_students, backtest_retraining], brisk)
     results = run_concurrently(spark, [partial(fit, spark, medium, settings=own) for fit, own in fits.items()])
     return {fit.__name__: rows.toArrow().to_pandas() for fit, rows in zip(fits, results, strict=True)}
 

@@ -67,8 +67,8 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 def pinned(rows: DataFrame) -> DataFrame:
     """The same lazy rows, with their partitions fixed as they are planned now, and without a size estimate."""
-    spark = rows.sparkSession
-    return DataFrame(spark._jsparkSession.createDataFrame(rows._jdf.javaRDD(), rows._jdf.schema()), spark)
+    spark, planned = rows.sparkSession, rows._jdf.queryExecution().toRdd()
+    return DataFrame(spark._jsparkSession.internalCreateDataFrame(planned, rows._jdf.schema(), False), spark)
 
 
 @contextmanager

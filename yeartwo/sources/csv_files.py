@@ -115,8 +115,8 @@ class _Header:
         for character, pair in _DETOURS.items():
             record = F.replace(record, F.lit(character), F.lit(pair))
         # The parser would drop a byte-order mark at the start of its text, so an empty field goes first.
-        options = _DIALECT | {"multiLine": True, "columnNameOfCorruptRecord": "mistyped"}
-        return F.from_csv(F.concat(F.lit(","), record), ", ".join(["lead string", *schema, "mistyped string"]), options)
+        options = _DIALECT | {"multiLine": True, "columnNameOfCorruptRecord": "rejected"}
+        return F.from_csv(F.concat(F.lit(","), record), ", ".join(["lead string", *schema, "rejected string"]), options)
 
     def row(self, fields: Column) -> Column:
         def value(name: str, field: Column) -> Column:
@@ -129,13 +129,15 @@ class _Header:
         return F.struct(*[value(name, fields[field]).alias(name) for name, field in self._declared.items()])
 
     def fault(self, record: Column, line: Column, fields: Column) -> Column:
-        is_quoted_well = record.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z")
-        misshapen = F.when(is_quoted_well, f"{len(self.names)} fields are expected").otherwise("a quote is misplaced")
+        """The parser rejects a wrong length or type, but would make something of any quotes."""
+        is_misquoted = record.contains('"') & ~record.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z")
+        has_all_fields = record.rlike(rf"\A{_FIELD}(?:,{_FIELD}){{{len(self.names) - 1}}}+\z")
         fault = (
             F.when(record.isNull(), "it is too long, or a quote is never closed")
             .when(line == 1, "the header differs from the first file's")
-            .when(~record.rlike(rf"\A{_FIELD}(?:,{_FIELD}){{{len(self.names) - 1}}}+\z"), misshapen)
-            .when(fields["mistyped"].isNotNull(), "a value is not of its column's type")
+            .when(is_misquoted, "a quote is misplaced")
+            .when(fields["rejected"].isNotNull() & has_all_fields, "a value is not of its column's type")
+            .when(fields["rejected"].isNotNull(), f"{len(self.names)} fields are expected")
         )
         for name, field in self._declared.items():
             if self.spec.types[name] == "int":
