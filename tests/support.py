@@ -1,5 +1,6 @@
 """Building folders of tables, and comparing results."""
 
+import json
 import math
 from collections.abc import Iterable, Sequence
 from pathlib import Path
@@ -105,9 +106,19 @@ def holds_text(folder: str | Path, text: str) -> bool:
     )
 
 
+def in_force(folder: str | Path) -> Path:
+    """The subfolder of a result that its stage's run or its own note names, found without the library."""
+    folder = Path(folder)
+    for note in folder.parent.glob("_*_runs/_current"):
+        subfolders = json.loads(note.with_name(f"{note.read_text()}.json").read_text())["subfolders"]
+        if folder.name in subfolders:
+            return folder / subfolders[folder.name]
+    return folder / (folder / "_current").read_text() if (folder / "_current").exists() else folder
+
+
 def read_result(folder: str | Path) -> pd.DataFrame:
     """A CSV result as a tool outside Spark reads it."""
-    return pd.concat(map(pd.read_csv, sorted(Path(folder).glob("part-*.csv"))), ignore_index=True)
+    return pd.concat(map(pd.read_csv, sorted(in_force(folder).glob("part-*.csv"))), ignore_index=True)
 
 
 def pairwise_auc(labels: Sequence[int], scores: Sequence[float]) -> float | None:

@@ -7,7 +7,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import sorted_rows
+from tests.support import in_force, sorted_rows
 from yeartwo.errors import ColumnError, MissingInputError, YearTwoError
 from yeartwo.operators import sizing
 from yeartwo.operators.sizing import collect_bounded
@@ -30,13 +30,15 @@ def test_any_text_survives_csv_and_a_second_write_replaces_the_first(spark, tmp_
         return "".join(draw.choices(pieces, k=draw.randint(1, 5)))
 
     rows = local_table(spark, [(text(), number, text()) for number in range(5000)] + [(None,) * 3], NOTES.ddl)
-    write_csv(rows.limit(7), str(tmp_path))
-    write_csv(rows, str(tmp_path))
-    assert sorted_rows(read_csv(spark, str(tmp_path), NOTES)) == sorted_rows(rows)
+    results = Results(spark, str(tmp_path))
+    results.write(NOTES.name, rows.limit(7))
+    results.write(NOTES.name, rows)
+    assert sorted_rows(read_csv(spark, results.path(NOTES.name), NOTES)) == sorted_rows(rows)
 
 
-def test_files_that_no_run_wrote_are_never_replaced(spark, tmp_path):
+def test_existing_files_are_never_replaced(spark, tmp_path):
     (tmp_path / "thesis.txt").write_text("the only copy")
+    (tmp_path / "_SUCCESS").touch()
     for path in (tmp_path, tmp_path / "thesis.txt"):
         with pytest.raises(YearTwoError, match="Refusing to replace"):
             write_csv(spark.range(1), str(path))
@@ -89,19 +91,19 @@ def test_personal_names_are_never_read(spark, odd):
 
 def test_a_result_counts_only_if_its_writing_and_its_stage_finished_on_the_same_load(spark, tmp_path):
     results, rows = Results(spark, str(tmp_path), "load-1"), local_table(spark, [], RISK_SCORES.spec.ddl)
-    with pytest.raises(OSError), results.stage("train"):
-        results.write(RISK_SCORES.name, rows)
+    with pytest.raises(OSError), results.stage("train") as staged:
+        staged.write(RISK_SCORES.name, rows)
         raise OSError("disk full")
     with pytest.raises(MissingInputError, match="run that finished.*'train' stage"):
         results.read_if_present(RISK_SCORES)
 
-    with results.stage("train"):
-        results.write(RISK_SCORES.name, rows)
+    with results.stage("train") as staged:
+        staged.write(RISK_SCORES.name, rows)
     assert results.has(RISK_SCORES) and not results.has(FAIRNESS_AUDIT)
     with pytest.raises(MissingInputError, match="current load.*'train' stage"):
         Results(spark, str(tmp_path), "load-2").read_if_present(RISK_SCORES)
 
-    (tmp_path / RISK_SCORES.name / "_SUCCESS").unlink()
+    (in_force(tmp_path / RISK_SCORES.name) / "_SUCCESS").unlink()
     with pytest.raises(MissingInputError, match="writing finished.*'train' stage"):
         results.read_if_present(RISK_SCORES)
 

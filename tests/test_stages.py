@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from tests import odd_rows
-from tests.support import assert_same_rows, column, duck, read_result, sorted_rows, write_tables
+from tests.support import assert_same_rows, column, duck, in_force, read_result, sorted_rows, write_tables
 from yeartwo.cli import main
 from yeartwo.errors import MissingInputError, YearTwoError
 from yeartwo.jobs import dashboard, export, publish, reports, text, train
@@ -60,7 +60,7 @@ def test_a_stage_without_a_warehouse_asks_for_the_load(spark, tmp_path, stage):
 def test_metrics_and_audit_cover_the_holdout_only(small, refreshed):
     scores = read_result(f"{refreshed.results}/risk_scores")
     holdout = scores[scores.split == "test"]
-    [record] = [json.loads(path.read_text()) for path in Path(refreshed.results, "metrics").glob("part-*.json")]
+    [record] = [json.loads(path.read_text()) for path in in_force(f"{refreshed.results}/metrics").glob("part-*.json")]
     assert sorted(scores.student_id) == sorted(duck(small, MODELING_TABLE)["student_id"].to_pylist())
     assert record["n"] == len(holdout) == -(-len(scores) // 4)
     errors = holdout.retention_probability - holdout.actual_returned_year_2
@@ -72,7 +72,7 @@ def test_metrics_and_audit_cover_the_holdout_only(small, refreshed):
 
 def test_importance_lists_every_encoded_feature(spark, refreshed):
     importance = read_result(f"{refreshed.results}/feature_importance")
-    [model] = current_model(spark, f"{refreshed.results}/model").stages
+    [model] = current_model(spark, refreshed.results).stages
     assert sorted(importance.feature) == sorted(model.features)
     assert importance.mean_abs_shap.is_monotonic_decreasing and importance.mean_abs_shap[0] > 0
 
@@ -153,7 +153,7 @@ def test_a_text_stage_without_outcomes_retires_its_earlier_band_table(spark, tmp
     text.analyze(spark, folder, results.folder, settings=BRIEF_TOPICS)
     assert results.has(stage_results.STUDENT_SENTIMENT) and results.has(stage_results.TOPICS)
     assert not results.has(stage_results.SENTIMENT_VS_RETENTION)
-    assert read_result(results.path("sentiment_vs_retention")).empty
+    assert dashboard.dashboard_panels(spark, results.folder).isEmpty()
 
 
 def test_text_plans_read_the_stored_results_and_topics_are_relabelled_without_a_refit(spark, small, refreshed):
@@ -249,7 +249,7 @@ def test_commands(spark, odd, refreshed, tmp_path, capsys):
     assert "Topic 1" in run("place-comments", refreshed.warehouse, refreshed.results)
     (tmp_path / "contacts.csv").write_text("student_id,arm,contacted_at\nS100000,call,2024-01-05T10:00:00Z\n")
     assert "|call|All" in run("outreach-effect", refreshed.warehouse, tmp_path / "contacts.csv")
-    assert "Low" in run("score", refreshed.warehouse, f"{refreshed.results}/model", tmp_path)
+    assert "Low" in run("score", refreshed.warehouse, refreshed.results, tmp_path)
     run("plan", "cohort_overview", odd, "--cohorts", 2022, "--output", tmp_path)
     assert "2023" not in set(read_result(tmp_path / "cohort_overview").group_value)
     (tmp_path / "terms.txt").write_text("S1,2020,Fall,1,3.5,15,15,4,1,0\r\njunk\r\n")

@@ -14,6 +14,7 @@ from yeartwo.jobs import (
     dashboard,
     experiments,
     export,
+    history,
     inspection,
     intake,
     load,
@@ -33,7 +34,7 @@ from yeartwo.plans.outreach import contact_effect
 from yeartwo.session import build_session
 from yeartwo.sources.csv_files import read_csv, read_lines
 from yeartwo.sources.lexicon import find_lexicon, read_lexicon, starter_lexicon
-from yeartwo.sources.results import Results
+from yeartwo.sources.results import RESULT_STAGES, Results
 from yeartwo.sources.schemas import CONTACTS, TableSpec
 from yeartwo.sources.tables import Tables
 from yeartwo.sources.warehouse import Warehouse
@@ -160,7 +161,7 @@ def _place_comments(spark: SparkSession, args: Namespace) -> None:
 def _export(spark: SparkSession, args: Namespace) -> None:
     """Write the student view and the term view for BI tools."""
     for view, written in export.export(spark, args.warehouse, args.output, args.results).items():
-        print(f"{view}: {written.rows_written:,} rows")
+        print(f"{view}: {written.rows_written:,} rows in {Results(spark, args.output).path(view)}")
 
 
 def _refresh(spark: SparkSession, args: Namespace) -> None:
@@ -169,6 +170,21 @@ def _refresh(spark: SparkSession, args: Namespace) -> None:
     site.run(args.start_at, args.stop_after)
 
 
+def _runs(spark: SparkSession, args: Namespace) -> None:
+    """List the finished runs of each stage, newest first, and where their results lie."""
+    _present(history.stage_runs(spark, args.results))
+
+
+def _changes(spark: SparkSession, args: Namespace) -> None:
+    """Compare each student's stored risk with that of the training run before."""
+    _present(history.changes_since_last_run(spark, args.results), "risk_changes", args.output)
+
+
+def _roll_back(spark: SparkSession, args: Namespace) -> None:
+    """Put a stage's previous run back in force, with its model and all its results."""
+    print(f"{Results(spark, args.results).roll_back(args.stage).run_id} is in force")
+
+
 def _worksheets(spark: SparkSession, args: Namespace) -> None:
     """Build the four BI worksheets from an exported student view."""
     _present(worksheets.worksheets_from_export(spark, args.exports, **_chosen(args)), "worksheets", args.output)
@@ -284,6 +300,9 @@ def build_parser() -> ArgumentParser:
     sub.add_argument("--start-at", choices=refresh.STAGES, default=refresh.STAGES[0])
     sub.add_argument("--stop-after", choices=refresh.STAGES, default=refresh.STAGES[-1])
     _add_lexicon(sub)
+    command("runs", _runs, "results")
+    command("changes", _changes, "results", may_write=True)
+    command("roll-back", _roll_back, "results").add_argument("stage", choices=RESULT_STAGES)
     _add_filters(command("worksheets", _worksheets, "exports", may_write=True))
     command("dashboard", _dashboard, "results", may_write=True)
     _add_choices(command("outreach", _outreach, "warehouse", "output"))

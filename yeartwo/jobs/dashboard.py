@@ -62,7 +62,7 @@ def dashboard_panels(spark: SparkSession, results: str) -> DataFrame:
     The panel of an absent result is left out, with a warning that names the stage to run. A result whose
     writing did not finish is an error.
     """
-    stored, cells = Results(spark, results), [local_table(spark, [], _CELLS)]
+    stored, cells = Results(spark, results).snapshot(), [local_table(spark, [], _CELLS)]
     for name, panel in PANELS.items():
         rows = stored.read_if_present(panel.result)
         if rows is None:

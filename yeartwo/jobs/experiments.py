@@ -21,6 +21,7 @@ from yeartwo.operators.sampling import stratified_split, three_way_split
 from yeartwo.plans.sentiment import first_year_feedback
 from yeartwo.plans.views import modeling_table
 from yeartwo.session import checkpoint, new_run_folder, run_concurrently
+from yeartwo.sources import files
 from yeartwo.sources.results import FAIRNESS_AUDIT, Results
 from yeartwo.sources.schemas import OUTCOME, PROTECTED_ATTRIBUTES
 
@@ -99,7 +100,7 @@ def compare_features(
     holdout = scored.where("split = 'test'")
 
     def judge(name: str) -> None:
-        with Results(spark, results.path(name)).stage("train") as own:
+        with Results(spark, files.join(output, name)).stage("train") as own:
             own.write_metrics(binary_metrics(holdout, OUTCOME, scores[name]))
             own.write(FAIRNESS_AUDIT.name, audit(holdout, PROTECTED_ATTRIBUTES, OUTCOME, scores[name]))
 

@@ -9,8 +9,8 @@ from yeartwo.functions.calendar import term_key
 from yeartwo.operators.records import OK, type_lines
 from yeartwo.operators.sizing import spread
 from yeartwo.session import cached, new_run_folder, run_concurrently
-from yeartwo.sources import files
-from yeartwo.sources.csv_files import read_csv, write_csv
+from yeartwo.sources.csv_files import read_csv
+from yeartwo.sources.results import Results
 from yeartwo.sources.schemas import (
     COURSE_EVALUATIONS,
     ENROLLMENT_LINES,
@@ -48,9 +48,9 @@ def sort_term_lines(lines: DataFrame, output: str) -> DataFrame:
 
 def hand_over_evaluations(evaluations: DataFrame, output: str) -> DataFrame:
     """Write evaluations as CSV in place of earlier ones, and return them as the receiver will read them."""
-    path = files.join(output, f"{COURSE_EVALUATIONS.name}.csv")
-    write_csv(COURSE_EVALUATIONS.conform(evaluations), path)
-    return read_csv(evaluations.sparkSession, path, COURSE_EVALUATIONS)
+    spark = evaluations.sparkSession
+    path = Results(spark, output).write(COURSE_EVALUATIONS.name, COURSE_EVALUATIONS.conform(evaluations))
+    return read_csv(spark, path, COURSE_EVALUATIONS)
 
 
 def parse_enrollment_csv(spark: SparkSession, folder: str) -> DataFrame:

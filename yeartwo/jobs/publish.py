@@ -31,7 +31,7 @@ def advisor_outreach_list(
 
 def transparency_table(spark: SparkSession, results: str) -> DataFrame:
     """A stored audit, rounded for publication, with the stored overall metrics on every row."""
-    stored = Results(spark, results)
+    stored = Results(spark, results).snapshot()
     overall = stored.read_metrics().select(
         F.struct(
             *[round_half_even(F.col(name), 3).alias(f"overall_{name}") for name in ("roc_auc", "pr_auc", "brier")],

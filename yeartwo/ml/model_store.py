@@ -11,6 +11,7 @@ from pyspark.sql import SparkSession
 
 from yeartwo.errors import MissingInputError
 from yeartwo.sources import files
+from yeartwo.sources.results import MODEL, Results
 
 _CURRENT = "current"
 
@@ -24,7 +25,9 @@ def publish_model(spark: SparkSession, model: PipelineModel, folder: str) -> str
 
 
 def current_model(spark: SparkSession, folder: str) -> PipelineModel:
+    """The model that was last published to a folder, or else that of its training run in force."""
     name = files.read_note(spark, files.join(folder, _CURRENT))
-    if not name:
+    path = files.join(folder, name) if name else Results(spark, folder).path(MODEL)
+    if not files.exists(spark, files.join(path, "metadata")):
         raise MissingInputError(["a saved model"], folder, run_first="train")
-    return PipelineModel.load(files.join(folder, name))
+    return PipelineModel.load(path)

@@ -18,7 +18,7 @@ from yeartwo.operators.rates import rate_by
 from yeartwo.operators.scoring import RISK_BANDS, RISK_COLUMNS, RISK_DIGITS, ScorecardTerm, scorecard, with_risk
 from yeartwo.plans.retention import EQUITY_FLAGS
 from yeartwo.plans.views import enrolled_students, roll_up_terms, students_with_outcomes, with_program
-from yeartwo.sources.results import MODEL, RISK_SCORES, Results
+from yeartwo.sources.results import RISK_SCORES
 from yeartwo.sources.schemas import GIVEN_SCORE, OUTCOME, PROTECTED_ATTRIBUTES
 from yeartwo.sources.tables import Tables
 
@@ -62,9 +62,7 @@ def saved_trees(tables: Tables, results: str | None) -> TreeEnsemble:
     if results is None:
         return TreeEnsemble.from_table(tables.model_nodes)
     # Unlike its scores, a model may serve a later load than the one it learned from.
-    stored = Results(tables.spark, results)
-    stored.require(RISK_SCORES)
-    return current_model(tables.spark, stored.path(MODEL)).stages[-1].ensembles[0]
+    return current_model(tables.spark, results).stages[-1].ensembles[0]
 
 
 def with_tree_risk(students: DataFrame, ensemble: TreeEnsemble) -> DataFrame:

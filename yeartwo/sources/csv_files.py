@@ -39,8 +39,8 @@ _DETOURS = {"\ufffe": "\ufffe0", "\uffff": "\ufffe1"}
 
 
 def write_csv(rows: DataFrame, folder: str) -> None:
-    """Write one file with a header per task, in place of an earlier result."""
-    writer = files.replacing(rows, folder).options(**_DIALECT)
+    """Write one file with a header per task, into a new or empty folder."""
+    writer = files.new_output(rows, folder).options(**_DIALECT)
     writer.csv(folder, header=True, lineSep="\n", timestampFormat=_TIMESTAMP_FORMAT)
 
 

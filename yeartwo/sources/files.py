@@ -36,19 +36,17 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in system.globStatus(location) or [])
 
 
-def replacing(rows: DataFrame, path: str) -> DataFrameWriter:
-    """A writer whose output takes the place of the same job's earlier output at ``path``.
+def new_output(rows: DataFrame, path: str) -> DataFrameWriter:
+    """A writer for a new or empty folder, which marks it when finished. A mistyped path costs nobody their files."""
+    system, location = _locate(rows.sparkSession, path)
+    if system.exists(location) and len(system.listStatus(location)):
+        raise YearTwoError(f"Refusing to replace {path}: it already holds files.")
+    return rows.write.mode("append").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
 
-    Spark's overwrite clears whatever is there. So a path is refused unless it is empty or bears one
-    of the markers that Spark's own writes leave: a mistyped folder must not cost anyone their files.
-    """
-    spark = rows.sparkSession
-    system, location = _locate(spark, path)
-    if system.exists(location) and not matching(spark, join(path, "{_SUCCESS,_temporary,__magic*}")):
-        if len(system.listStatus(location)):
-            raise YearTwoError(f"Refusing to replace {path}: it is not the output of an earlier run.")
-    options = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
-    return rows.write.mode("overwrite").options(**options)
+
+def is_finished(spark: SparkSession, folder: str) -> bool:
+    """Whether the job that wrote a folder came to its end."""
+    return exists(spark, join(folder, "_SUCCESS"))
 
 
 @contextmanager

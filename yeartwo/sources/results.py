@@ -1,16 +1,16 @@
 """The result files through which the stages hand their work to each other and to readers."""
 
-import json
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
 from yeartwo.errors import MissingInputError
 from yeartwo.sources import files
 from yeartwo.sources.csv_files import read_csv, write_csv
-from yeartwo.sources.literals import local_table
+from yeartwo.sources.runs import CURRENT, Run, RunLog, new_run_id
 from yeartwo.sources.schemas import PROTECTED_ATTRIBUTES, TableSpec
 
 
@@ -116,101 +116,172 @@ _DECLARED = (
     TOPICS,
     SENTIMENT_VS_RETENTION,
 )
+_STAGE_OF = {result.name: result.stage for result in _DECLARED}
+RESULT_STAGES = tuple(dict.fromkeys(_STAGE_OF.values()))
+
 # These have a row per student. Later stages read a Parquet copy of them, which can be split and pruned.
 _COPIED = (RISK_SCORES.name, STUDENT_SENTIMENT.name)
+_AMENDING = Lock()
 
 
 class Results:
-    """A folder of results. Each has a subfolder of its own, which a rerun replaces.
+    """A folder of results, in which nothing is overwritten or removed.
+
+    Each writing of a result fills a new subfolder ``<name>/run-...`` and comes into force only once it has finished:
+    a stage's results all together, any other by the note ``<name>/_current``. So a rerun that fails leaves the last
+    results readable, and a job that is reading them is not disturbed by one that succeeds. Files that another tool
+    has put straight into ``<name>`` are read too.
 
-    A result is refused if its own writing or its stage did not finish, or if the stage ran on another load
-    than ``load_id``.
+    A result is refused if no writing of it has finished, or if its stage ran on another load than ``load_id``.
+    ``runs`` fixes the run that is read of some stages; of the others it is the one in force at each call.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, load_id: str | None = None):
+    def __init__(
+        self, spark: SparkSession, folder: str, load_id: str | None = None, runs: Mapping[str, Run] | None = None
+    ):
         self.spark = spark
         self.folder = folder
         self.load_id = load_id
-        self._written: set[str] = set()
+        self._runs = dict(runs or {})
+
+    def log(self, stage: str) -> RunLog:
+        return RunLog(self.spark, self.folder, stage)
+
+    def run_of(self, stage: str) -> Run | None:
+        return self._runs.get(stage) or self.log(stage).current()
+
+    def snapshot(self) -> "Results":
+        """The stages' runs that are in force now, for a reader whose several results must belong together."""
+        runs = {stage: run for stage in RESULT_STAGES if (run := self.run_of(stage))}
+        return Results(self.spark, self.folder, self.load_id, runs)
+
+    def previous(self, stage: str) -> "Results":
+        """The results as they were before the stage's last run, from whichever load."""
+        run, log = self.run_of(stage), self.log(stage)
+        earlier = next((other for other in log.history() if run and other.run_id == run.replaced), None)
+        if earlier is None:
+            raise MissingInputError([f"an earlier run of the '{stage}' stage"], self.folder)
+        return Results(self.spark, self.folder, runs={stage: earlier})
+
+    def roll_back(self, stage: str) -> Run:
+        """Put the run before the stage's last back in force, unless some of its results have expired."""
+        earlier = self.previous(stage)
+        run = earlier.run_of(stage)
+        if expired := [name for name in run.subfolders if not files.exists(self.spark, earlier.path(name))]:
+            raise MissingInputError(expired, self.folder, advice=f"{run.run_id} cannot be put back.")
+        self.log(stage).put_in_force(run)
+        return run
 
     def path(self, name: str) -> str:
-        return files.join(self.folder, name)
+        """The folder that holds a result's files."""
+        runs = filter(None, map(self.run_of, RESULT_STAGES))
+        subfolder = next((run.subfolders[name] for run in runs if name in run.subfolders), None)
+        subfolder = subfolder or files.read_note(self.spark, files.join(self.folder, name, CURRENT))
+        return files.join(self.folder, name, subfolder) if subfolder else files.join(self.folder, name)
 
     @contextmanager
     def stage(self, stage: str) -> Iterator["Results"]:
-        """Make what the block writes count as a whole. An earlier result that it does not write again is emptied."""
-        self._mark(stage, finished=False)
-        self._written.clear()
-        yield self
-        written = sorted(self._written)
-        for result in _DECLARED:
-            is_retired = result.stage == stage and result.name not in written
-            if is_retired and files.exists(self.spark, self.path(result.name)):
-                self.write(result.name, local_table(self.spark, [], result.spec.ddl))
-        self._mark(stage, finished=True, load_id=self.load_id, results=written)
+        """Results that no reader sees until the block ends well. They then replace all of the stage's last run."""
+        log = self.log(stage)
+        staged = _Staged(self, stage, Run(log.begin(), self.load_id, {}, None))
+        yield staged
+        log.finish(staged.run.run_id, self.load_id, staged.run.subfolders)
 
     def has(self, result: StageResult) -> bool:
         """Whether a result was made. One that is there but cannot be trusted is an error, not an absence."""
+        return self._trusted_path(result) is not None
 
-        def refuse(wanted: str) -> MissingInputError:
-            return MissingInputError([f"{result.name} {wanted}"], self.folder, run_first=result.stage)
-
-        run = json.loads(files.read_note(self.spark, self._marker(result.stage)) or "null")
-        if run and not run["finished"]:
-            raise refuse("from a run that finished")
-        if run and self.load_id and run["load_id"] not in (self.load_id, None):
-            raise refuse("from the current load")
-        if (run and result.name not in run["results"]) or not files.exists(self.spark, self.path(result.name)):
-            return False
-        for path in (self.path(result.name), self._copy(result.name)):
-            if files.exists(self.spark, path) and not files.exists(self.spark, files.join(path, "_SUCCESS")):
-                raise refuse("whose writing finished")
-        return True
-
-    def require(self, result: StageResult) -> None:
-        if not self.has(result):
+    def require(self, result: StageResult) -> str:
+        """The folder of a result that must be there."""
+        path = self._trusted_path(result)
+        if path is None:
             raise MissingInputError([result.name], self.folder, run_first=result.stage)
-
-    def write(self, name: str, rows: DataFrame) -> None:
-        if name in _COPIED:
-            copy = self._copy(name)
-            files.replacing(rows, copy).parquet(copy)
-            rows = self.spark.read.schema(rows.schema).parquet(copy)
-        write_csv(rows, self.path(name))
-        self._written.add(name)
+        return path
+
+    def save(self, name: str, write: Callable[[str], None]) -> str:
+        """Have ``write`` fill a new folder, which takes the place of the result's last, and return that folder.
+
+        Replacing one result of a stage makes a new run of it, which shares the others with the run before.
+        """
+        run_id = new_run_id()
+        write(path := files.join(self.folder, name, run_id))
+        with _AMENDING:
+            for stage in RESULT_STAGES:
+                run = self.log(stage).current()
+                if run and (name in run.subfolders or _STAGE_OF.get(name) == stage):
+                    self.log(stage).finish(run_id, run.load_id, run.subfolders | {name: run_id})
+                    return path
+            files.write_note(self.spark, files.join(self.folder, name, CURRENT), run_id)
+        return path
+
+    def write(self, name: str, rows: DataFrame) -> str:
+        """Write ``rows`` as CSV, and return the folder of the files."""
+
+        def write_files(path: str) -> None:
+            if name in _COPIED:
+                files.new_output(rows, _copy_of(path)).parquet(_copy_of(path))
+                write_csv(self.spark.read.schema(rows.schema).parquet(_copy_of(path)), path)
+            else:
+                write_csv(rows, path)
+
+        return self.save(name, write_files)
 
     def publish(self, name: str, rows: DataFrame) -> DataFrame:
         """Write ``rows`` and return the stored copy, so that using it does not repeat their work."""
-        self.write(name, rows)
-        return read_csv(self.spark, self.path(name), TableSpec(name, dict(rows.dtypes)))
+        return read_csv(self.spark, self.write(name, rows), TableSpec(name, dict(rows.dtypes)))
 
     def read(self, result: StageResult) -> DataFrame:
-        self.require(result)
-        if files.exists(self.spark, self._copy(result.name)):
-            return self.spark.read.parquet(self._copy(result.name))
-        return read_csv(self.spark, self.path(result.name), result.spec)
+        path = self.require(result)
+        if files.exists(self.spark, _copy_of(path)):
+            return self.spark.read.parquet(_copy_of(path))
+        return read_csv(self.spark, path, result.spec)
 
     def read_if_present(self, result: StageResult) -> DataFrame | None:
         return self.read(result) if self.has(result) else None
 
     def write_metrics(self, record: DataFrame) -> None:
         """Write the one-row metrics record as JSON."""
-        path = self.path(METRICS.name)
-        files.replacing(METRICS.spec.conform(record), path).json(path, ignoreNullFields=False)
-        self._written.add(METRICS.name)
+        record = METRICS.spec.conform(record)
+        self.save(METRICS.name, lambda path: files.new_output(record, path).json(path, ignoreNullFields=False))
 
     def read_metrics(self) -> DataFrame:
         """Read the metrics record, whether it stands on one line or is indented over several."""
-        self.require(METRICS)
-        return self.spark.read.schema(METRICS.spec.ddl).json(
-            self.path(METRICS.name), multiLine=True, mode="FAILFAST"
-        )
-
-    def _copy(self, name: str) -> str:
-        return self.path(f"{name}.parquet")
+        return self.spark.read.schema(METRICS.spec.ddl).json(self.require(METRICS), multiLine=True, mode="FAILFAST")
 
-    def _marker(self, stage: str) -> str:
-        return self.path(f"_{stage}_stage.json")
+    def _trusted_path(self, result: StageResult) -> str | None:
+        def refuse(wanted: str) -> MissingInputError:
+            return MissingInputError([f"{result.name} {wanted}"], self.folder, run_first=result.stage)
 
-    def _mark(self, stage: str, **run: object) -> None:
-        files.write_note(self.spark, self._marker(stage), json.dumps(run))
+        if run := self.run_of(result.stage):
+            if self.load_id and run.load_id not in (self.load_id, None):
+                raise refuse("from the current load")
+            if result.name not in run.subfolders:
+                return None
+            path = files.join(self.folder, result.name, run.subfolders[result.name])
+        else:
+            path = self.path(result.name)
+            if not files.is_finished(self.spark, path) and self.log(result.stage).was_begun():
+                raise refuse("from a run that finished")
+            if not files.exists(self.spark, files.join(self.folder, result.name)):
+                return None
+        copies = [_copy_of(path)] if files.exists(self.spark, _copy_of(path)) else []
+        if not all(files.is_finished(self.spark, folder) for folder in [path, *copies]):
+            raise refuse("whose writing finished")
+        return path
+
+
+class _Staged(Results):
+    """A run that is being written. It reads its own results, which come into force only with the whole."""
+
+    def __init__(self, results: Results, stage: str, run: Run):
+        super().__init__(results.spark, results.folder, results.load_id, {stage: run})
+        self.run = run
+
+    def save(self, name: str, write: Callable[[str], None]) -> str:
+        write(path := files.join(self.folder, name, self.run.run_id))
+        self.run.subfolders[name] = self.run.run_id
+        return path
+
+
+def _copy_of(path: str) -> str:
+    return f"{path}.parquet"
