@@ -4,6 +4,7 @@ import csv
 import gzip
 import io
 import random
+import re
 
 import pytest
 
@@ -84,11 +85,33 @@ def test_rows_hold_when_the_split_size_changes_before_they_are_read(spark, confi
     assert sorted_rows(rows) == [(1, "a\n2,b\n", "c")] * 50
 
 
-def test_records_within_their_splits_are_parsed_once_and_not_shuffled(spark, configure, tmp_path):
+@pytest.mark.parametrize("first", ['0,"a b",c\n', '0,"a\nb",c\n'], ids=["one_line", "two_lines"])
+def test_records_within_their_splits_are_parsed_once_and_not_shuffled(spark, configure, tmp_path, first):
     configure({SPLIT_BYTES: "100"})
-    (tmp_path / "a.csv").write_text("id,head,tail\n" + '1,"a,b",c\n' * 50)
+    (tmp_path / "a.csv").write_text("id,head,tail\n" + first + '1,"a,b",c\n' * 50)
     plan = executed_plan(read_csv(spark, str(tmp_path), NOTES).where("id = 1"))
-    assert "Exchange" not in plan and plan.count("from_csv(") == 1
+    assert not re.search(r"\bExchange", plan) and plan.count("from_csv(") == 1
+    assert ("MapInArrow" in plan) == (first.count("\n") > 1)
+
+
+@pytest.mark.parametrize("split_bytes", [1999, 10**8])
+def test_lines_read_the_same_whether_or_not_another_record_holds_a_break(spark, configure, tmp_path, split_bytes):
+    configure({SPLIT_BYTES: str(split_bytes)})
+    draw, fields = random.Random(2), ["1", "", " ", '"a,b"', '""', '"""x"""', '5" disk', '"a"b', "é\r", "long" * 30]
+    for name, n_lines in [("b [1] 50%.csv", 1200), ("a.csv", 40)]:
+        lines = [",".join(draw.choices(fields, k=draw.choice([1, 3, 3, 3]))) for _ in range(n_lines)]
+        (tmp_path / name).write_bytes("\n".join(["\ufeffid,head,tail", *lines, ""]).encode() + b"2,\xff\xc3,z\n")
+    (tmp_path / "0 empty.csv").touch()
+
+    def records() -> list:
+        return parse_csv(spark, str(tmp_path), NOTES, max_record_bytes=100).orderBy("position").collect()
+
+    alone = records()
+    with open(tmp_path / "b [1] 50%.csv", "a") as last_file:
+        last_file.write('3,"a late\nbreak",z\n')
+    *others, added = records()
+    assert others == alone and len({record.fault for record in alone}) == 5
+    assert (added.line, added.position, tuple(added.row)) == (1203, 1245, (3, "a late\nbreak", "z"))
 
 
 def test_a_column_that_the_header_names_twice_is_refused(spark, tmp_path):

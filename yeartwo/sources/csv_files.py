@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from yeartwo.errors import ColumnError
 from yeartwo.sources import files
-from yeartwo.sources.csv_records import MAX_RECORD_BYTES, read_records
+from yeartwo.sources.csv_records import FIELD, MAX_RECORD_BYTES, read_records
 from yeartwo.sources.schemas import TableSpec
 
 # RFC 4180. Spark's defaults would escape with backslashes, trim outer white space, lose NUL
@@ -31,7 +31,6 @@ _DIALECT = {
     "timeZone": "UTC",
 }
 _TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
-_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",][^,]*+|)'
 _READ_FAULT = re.compile(r"\[FAILED_READ_FILE.*?(?= SQLSTATE|$)", re.MULTILINE)
 
 # Spark's parser takes U+FFFF for a line end, so that character goes through it as a pair of others.
@@ -130,8 +129,8 @@ class _Header:
 
     def fault(self, record: Column, line: Column, fields: Column) -> Column:
         """The parser rejects a wrong length or type, but would make something of any quotes."""
-        is_misquoted = record.contains('"') & ~record.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z")
-        has_all_fields = record.rlike(rf"\A{_FIELD}(?:,{_FIELD}){{{len(self.names) - 1}}}+\z")
+        is_misquoted = record.contains('"') & ~record.rlike(rf"\A{FIELD}(?:,{FIELD})*+\z")
+        has_all_fields = record.rlike(rf"\A{FIELD}(?:,{FIELD}){{{len(self.names) - 1}}}+\z")
         fault = (
             F.when(record.isNull(), "it is too long, or a quote is never closed")
             .when(line == 1, "the header differs from the first file's")

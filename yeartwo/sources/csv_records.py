@@ -9,6 +9,9 @@ Spark splits a text file at line ends, but a task cannot see whether its split b
 
 For well-formed files the state is the parity of the quotes so far. A quote opens a field only at the field's start,
 so one within unquoted text, as in ``5" disk``, is an ordinary character.
+
+Most inputs have no line that leaves a quote open. Every line of theirs is a record, so the first pass only counts
+lines, and neither needs Python. That choice follows from the content, not the size, and gives the same records.
 """
 
 import sys
@@ -31,10 +34,16 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # Without a bound, one quote that is never closed would gather the rest of its file in a task.
 MAX_RECORD_BYTES = 16 << 20
 
+FIELD = r'(?:"(?:[^"]++|"")*+"|[^",][^,]*+|)'
+
+# The same lines, for Spark's regular expressions and for Arrow's, which have no possessive form and need none.
+_LEAVES_QUOTE_OPEN = rf'\A(?:{FIELD},)*+"(?:[^"]++|"")*+\z'
 _ENDS_INSIDE_QUOTES = r'^(?:(?:"(?:[^"]|"")*"|[^",][^,]*|),)*"(?:[^"]|"")*$'
+_LINES_LOOKED_AHEAD = 1000
+_FILE_ORDER = [("file", "ascending"), ("start", "ascending")]
 _RECORDS = "file string, line long, position long, record binary"
 _REPORTS = """
-    split long, file string, start long, first_line binary, starts_inside boolean, n_lines long, ends_inside boolean,
+    split long, file string, start long, starts_inside boolean, n_lines long, ends_inside boolean,
     head_bytes long, tail_bytes long, tail_line long, head binary, tail binary
 """
 _PLACE = np.dtype([("split", "i8"), ("starts_inside", "?"), ("line", "i8"), ("position", "i8")])
@@ -49,31 +58,57 @@ def read_records(
     the same over all files in the order of their names. A record above ``max_record_bytes`` is null. The rows are
     the same however the files are split. What is collected and broadcast is as long as Spark's own list of splits.
     """
-    lines = _split_lines(spark, path)
+    file, start = F.col("_metadata.file_path"), F.col("_metadata.file_block_start")
+    text = spark.read.text(path, lineSep="\n").select(file.alias("file"), start.alias("start"), "value")
+    # Spark sizes its splits by the cores that it has at the moment. Both passes need the same, so they are fixed.
+    lines = pinned(text.withColumns({"split": F.xxhash64("file", "start"), "number": F.monotonically_increasing_id()}))
+    first_file, records = _line_by_line(lines, max_record_bytes) or _joined(lines, max_record_bytes)
+    first_line = first_file and text.where((F.col("file") == first_file) & (F.col("start") == 0)).first()
+    return first_line and first_line.value, records
+
+
+def _line_by_line(lines: DataFrame, max_record_bytes: int) -> tuple[str | None, DataFrame] | None:
+    """The first file and the records, by built-in functions alone; None if any line leaves a quote open."""
+    leaves_open = F.col("value").contains('"') & F.col("value").rlike(_LEAVES_QUOTE_OPEN)
+    # Files that hold such lines mostly show one early, which saves looking through all of them.
+    if any(is_open for (is_open,) in lines.select(leaves_open).head(_LINES_LOOKED_AHEAD)):
+        return None
+    counts = [F.count("*").alias("n_lines"), F.min("number").alias("number"), F.bool_or(leaves_open).alias("is_open")]
+    splits = lines.groupBy("split", "file", "start").agg(*counts).toArrow().sort_by(_FILE_ORDER).to_pandas()
+    if splits.is_open.any():
+        return None
+
+    before = splits.n_lines.cumsum() - splits.n_lines
+    shifts = {"split": splits.split, "shift": before + 1 - splits.number}
+    shifts["earlier_files"] = before.groupby(splits.file).transform("min")
+    position = F.col("number") + F.col("shift")
+    records = lines.join(F.broadcast(lines.sparkSession.createDataFrame(pa.table(shifts))), "split").select(
+        "file",
+        (position - F.col("earlier_files")).alias("line"),
+        position.alias("position"),
+        F.when(F.octet_length("value") <= max_record_bytes, F.col("value")).alias("record"),
+    )
+    return min(splits.file, default=None), records
+
+
+def _joined(lines: DataFrame, max_record_bytes: int) -> tuple[str, DataFrame]:
+    """The first file and the records, each put together from as many lines as its quotes take in."""
+    lines = lines.select("split", "file", "start", F.col("value").cast("binary"))
     reports = checkpoint(lines.mapInArrow(lambda batches: _report(batches, max_record_bytes), _REPORTS))
-    places, crossings = _settle(reports.drop("first_line", "head", "tail").toArrow(), max_record_bytes)
-    shared = spark.sparkContext.broadcast(places)
+    outlines = reports.drop("head", "tail").toArrow()
+    places, crossings = _settle(outlines, max_record_bytes)
+    shared = lines.sparkSession.sparkContext.broadcast(places)
     records = lines.mapInArrow(lambda batches: _assemble(batches, shared.value, max_record_bytes), _RECORDS)
     if crossings:
         records = records.union(_stitch(reports, crossings))
-    first_line = reports.where(F.col("start") == 0).orderBy("file").select(F.col("first_line").cast("string")).first()
-    return first_line and first_line[0], records.withColumn("record", F.col("record").cast("string"))
-
-
-def _split_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Spark sizes its splits by the cores that it has at the moment. Both passes need the same, so they are fixed."""
-    file, start = F.col("_metadata.file_path"), F.col("_metadata.file_block_start")
-    lines = spark.read.text(path, lineSep="\n").select(
-        F.xxhash64(file, start).alias("split"), file.alias("file"), start.alias("start"), F.col("value").cast("binary")
-    )
-    return pinned(lines)
+    return pc.min(outlines["file"]).as_py(), records.withColumn("record", F.col("record").cast("string"))
 
 
 def _settle(reports: pa.Table, max_record_bytes: int) -> tuple[np.ndarray, list[tuple]]:
     """Where and how each split begins, and each record that crosses an edge with the splits that hold its parts."""
     places, crossings, sizes = [], [], []
     inside, line, position = False, 1, 1
-    in_order = reports.sort_by([("file", "ascending"), ("start", "ascending")]).to_pandas().itertuples()
+    in_order = reports.sort_by(_FILE_ORDER).to_pandas().itertuples()
     for _, assumptions in groupby(in_order, lambda report: report.split):
         report, *other = assumptions
         if not report.start:
@@ -110,7 +145,6 @@ def _report(batches: Iterator[pa.RecordBatch], max_bytes: int) -> Iterator[pa.Re
         joiners = {inside: _Joiner(inside, max_bytes) for inside in {False, start > 0}}
         about = {"split": split, "file": file, "start": start}
         for _, lines in runs:
-            about.setdefault("first_line", lines[0].as_py())
             endings = _endings(lines)
             for joiner in joiners.values():
                 joiner.take(lines, endings)
