@@ -12,7 +12,8 @@ from yeartwo.llm.expressions import host_of, let, or_empty
 from yeartwo.llm.frames import attach_groups, unused_name, with_fields
 from yeartwo.session import checkpoint
 
-MAX_RATIO = 0.01
+# From 60 pages a host the ratio decides, so an article that a site carries at three addresses keeps its text.
+MAX_RATIO = 0.05
 MIN_PAGES = 3
 
 _BLANKS = " \t\r\v\f"
