@@ -7,7 +7,7 @@ import pytest
 
 from tests.llm.corpora import untouched, with_clashes
 from yeartwo.llm.queries import whitened_embeddings
-from yeartwo.llm.spectra import Spectrum, rank_one_update
+from yeartwo.llm.spectra import Block, Spectrum, in_blocks, rank_one_update
 from yeartwo.llm.whitening import fit_whitening, identity_error, whiten
 from yeartwo.sources.literals import local_table
 
@@ -48,12 +48,23 @@ def test_a_rank_one_update_equals_a_dense_solver_on_equal_close_and_untouched_ei
 def test_spectra_that_were_updated_and_merged_need_no_refinement(block_rows):
     points, parts = cloud(2, 900, 12) + 1000, [Spectrum.empty(12) for _ in range(3)]
     for start in range(0, 900, block_rows):
-        parts[start // 300].add(points[start : start + block_rows])
+        parts[start // 300].add(Block.of(points[start : start + block_rows]))
     merged = parts[0].merge(Spectrum.from_flat(parts[1].merge(parts[2]).flat()))
     assert merged.count == 900 and merged.mean == pytest.approx(points.mean(axis=0), rel=1e-13)
     assert merged.vectors * merged.values @ merged.vectors.T == pytest.approx(899 * np.cov(points.T), abs=1e-7)
 
 
+@pytest.mark.parametrize(("block_rows", "sizes"), [(1, [1] * 300), (100, [103, 100, 97]), (10**6, [300])])
+def test_a_block_spans_batches_stays_square_and_keeps_the_scatter_of_drifting_rows(block_rows, sizes):
+    points = cloud(6, 300, 8) + 1e6 + np.arange(300)[:, None]
+    blocks, spectrum = list(in_blocks(np.split(points, [1, 3, 3, 103]), block_rows)), Spectrum.empty(8)
+    assert [block.count for block in blocks] == sizes and all(len(block.directions) <= 8 for block in blocks)
+    for block in blocks:
+        spectrum.add(block)
+    assert spectrum.mean == pytest.approx(points.mean(axis=0), rel=1e-13)
+    assert spectrum.values == pytest.approx(np.linalg.eigvalsh(299 * np.cov(points.T)), rel=1e-8)
+
+
 def test_axes_equal_those_of_the_covariance_far_from_the_origin_and_over_many_tasks(spark):
     points = cloud(3, 700, 20) + 1e7
     rows = table(spark, points.tolist()).repartition(19)

@@ -5,7 +5,9 @@ The new eigenvectors are built from the roots alone, which keeps them orthogonal
 """
 
 import math
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 
@@ -13,6 +15,37 @@ _EPSILON = np.finfo(float).eps
 _MAX_ROOT_STEPS = 200
 
 
+class Block(NamedTuple):
+    """The count and mean of some vectors, and at most one direction per dimension with the same centred scatter."""
+
+    count: int
+    mean: np.ndarray
+    directions: np.ndarray
+
+    @classmethod
+    def of(cls, rows: np.ndarray, earlier: "Block | None" = None) -> "Block":
+        """Rotating centred rows among themselves keeps their scatter, so any number of them can be made square."""
+        count, mean = len(rows), rows.mean(axis=0)
+        directions = rows - mean
+        if earlier:
+            count, mean, between = _pooled(earlier.count, earlier.mean, count, mean)
+            directions = np.vstack([earlier.directions, directions, between])
+        return cls(count, mean, np.linalg.qr(directions, mode="r") if len(directions) > len(mean) else directions)
+
+
+def in_blocks(batches: Iterable[np.ndarray], block_rows: int) -> Iterator[Block]:
+    """A block each time that ``block_rows`` rows have come, and one for the rest. Only one batch is held at a time."""
+    block = None
+    for batch in batches:
+        for start in range(0, len(batch), block_rows):
+            block = Block.of(batch[start : start + block_rows], block)
+            if block.count >= block_rows:
+                yield block
+                block = None
+    if block:
+        yield block
+
+
 @dataclass
 class Spectrum:
     """The count and mean of some vectors, and the eigenpairs of their centred scatter, smallest value first."""
@@ -34,23 +67,22 @@ class Spectrum:
     def flat(self) -> np.ndarray:
         return np.concatenate([[self.count], self.mean, self.values, self.vectors.ravel()])
 
-    def add(self, rows: np.ndarray) -> None:
-        """One update per centred row. Rotating rows keeps their scatter, so a tall block is first made square."""
-        mean = rows.mean(axis=0)
-        centred = rows - mean
-        self._absorb(len(rows), mean, np.linalg.qr(centred, mode="r") if len(rows) > len(mean) else centred)
+    def add(self, block: Block) -> "Spectrum":
+        """One update per direction of the block, and a last one for the scatter between the two means."""
+        self.count, self.mean, between = _pooled(self.count, self.mean, block.count, block.mean)
+        for direction in [*block.directions, between]:
+            self.values, self.vectors = rank_one_update(self.values, self.vectors, direction)
+        return self
 
     def merge(self, other: "Spectrum") -> "Spectrum":
         """One update per eigenpair of the other."""
-        self._absorb(other.count, other.mean, (other.vectors * np.sqrt(other.values)).T)
-        return self
+        return self.add(Block(other.count, other.mean, (other.vectors * np.sqrt(other.values)).T))
 
-    def _absorb(self, count: int, mean: np.ndarray, directions: np.ndarray) -> None:
-        """The last update is the scatter between the two means."""
-        shift, total = mean - self.mean, self.count + count
-        for direction in [*directions, shift * math.sqrt(self.count * count / total)]:
-            self.values, self.vectors = rank_one_update(self.values, self.vectors, direction)
-        self.count, self.mean = total, self.mean + shift * (count / total)
+
+def _pooled(count: int, mean: np.ndarray, n_added: int, added_mean: np.ndarray) -> tuple[int, np.ndarray, np.ndarray]:
+    """The count and mean of two groups together, and the direction whose outer product is the scatter between them."""
+    shift, total = added_mean - mean, count + n_added
+    return total, mean + shift * (n_added / total), shift * math.sqrt(count * n_added / total)
 
 
 def rank_one_update(values: np.ndarray, vectors: np.ndarray, direction: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

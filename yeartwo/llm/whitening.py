@@ -23,9 +23,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from yeartwo.errors import YearTwoError
-from yeartwo.llm.spectra import Spectrum
+from yeartwo.llm.spectra import Spectrum, in_blocks
 
-BLOCK_ROWS = 4096
+# A block's updates cost the fourth power of the dimension however many rows it has, and its memory does not grow.
+BLOCK_ROWS = 1 << 18
 # A matrix of this dimension takes 128 MB, which bounds what is collected and broadcast.
 MAX_DIMENSION = 4096
 
@@ -72,12 +73,8 @@ def fit_whitening(
     if not dimension:
         return Whitening(0, np.zeros(0), np.zeros((0, 0)), np.zeros(0), 0.0)
 
-    def spectrum_of(blocks: Iterator[np.ndarray]) -> np.ndarray:
-        spectrum = Spectrum.empty(dimension)
-        for block in blocks:
-            for start in range(0, len(block), block_rows):
-                spectrum.add(block[start : start + block_rows])
-        return spectrum.flat()
+    def spectrum_of(batches: Iterator[np.ndarray]) -> np.ndarray:
+        return reduce(Spectrum.add, in_blocks(batches, block_rows), Spectrum.empty(dimension)).flat()
 
     def combine(parts: Iterator[np.ndarray]) -> np.ndarray:
         return reduce(Spectrum.merge, map(Spectrum.from_flat, parts)).flat()
