@@ -7,13 +7,13 @@ from types import SimpleNamespace
 
 import pytest
 
-from tests.support import assert_same_rows, executed_plan
+from tests.support import AS_IF_LARGE, assert_same_rows, executed_plan
 from yeartwo.jobs.load import extract_inputs, load, write_delivery
 from yeartwo.jobs.updates import merge_student_updates, merge_updates, students_with_last_update
 from yeartwo.plans import views
 from yeartwo.session import run_concurrently
 from yeartwo.sources.buckets import MAX_BUCKETS, bucket_count
-from yeartwo.sources.schemas import DIM_STUDENT, FACT_TERM_ENROLLMENT, STUDENTS, TERM_ENROLLMENT
+from yeartwo.sources.schemas import DIM_STUDENT, FACT_RETENTION, FACT_TERM_ENROLLMENT, STUDENTS, TERM_ENROLLMENT
 from yeartwo.sources.tables import Tables
 from yeartwo.sources.warehouse import Warehouse, write_table
 
@@ -81,7 +81,38 @@ def test_changes_are_merged_over_a_bucketed_dimension(spark, odd, tmp_path):
     write_table(Tables(spark, odd).students, str(tmp_path), replace(DIM_STUDENT, n_buckets=4))
     changed = Warehouse(spark, str(tmp_path))
     merge_updates(changed, Tables(spark, odd).updates)
-    assert_same_rows(students_with_last_update(changed), merge_student_updates(spark, odd))
+    expected = merge_student_updates(spark, odd)
+    assert_same_rows(students_with_last_update(changed), expected)
+    changed.current_students().compact()
+    merge_updates(changed, Tables(spark, odd).updates)
+    assert_same_rows(students_with_last_update(changed), expected)
+
+
+def test_the_dimension_stays_in_its_buckets_through_changes_and_compaction(spark, configure, small, tmp_path):
+    given = Tables(spark, small)
+    tables = [
+        (given.students, DIM_STUDENT),
+        (given.terms.selectExpr("*", "'any' AS term_key"), FACT_TERM_ENROLLMENT),
+        (given.outcomes, FACT_RETENTION),
+    ]
+    plain, bucketed = (Warehouse(spark, str(tmp_path / name)) for name in ("plain", "bucketed"))
+    for stored, n_buckets in ((plain, None), (bucketed, 4)):
+        for rows, spec in tables:
+            write_table(rows, stored.folder, replace(spec, n_buckets=n_buckets))
+        merge_updates(stored, given.updates)
+
+    expected, merged = (views.modeling_table(spark, stored.folder) for stored in (plain, bucketed))
+    above_unchanged_rows, _ = executed_plan(merged).split("LeftAnti")
+    assert "Exchange" not in above_unchanged_rows
+    assert_same_rows(merged, expected)
+    configure({"spark.sql.autoBroadcastJoinThreshold": "10m"})
+    assert_same_rows(views.modeling_table(spark, bucketed.folder), expected)
+
+    configure(AS_IF_LARGE)
+    bucketed.current_students().compact()
+    compacted = views.modeling_table(spark, bucketed.folder)
+    assert shuffles(compacted) == []
+    assert_same_rows(compacted, expected)
 
 
 def test_the_number_of_buckets_follows_the_cores_and_then_the_size():

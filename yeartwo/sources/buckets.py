@@ -47,6 +47,11 @@ def is_bucketed(spark: SparkSession, path: str) -> bool:
     return files.exists(spark, files.join(path, _LAYOUT_FILE))
 
 
+def noted_buckets(spark: SparkSession, path: str) -> int | None:
+    """How many buckets a stored table has; None if it is read as plain Parquet."""
+    return json.loads(files.read_note(spark, files.join(path, _LAYOUT_FILE)) or "{}").get("n_buckets")
+
+
 def read_bucketed(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
     """The table as the catalog knows it. A stored table never changes, so it is declared only once."""
     location = files.qualified(spark, path)

@@ -13,7 +13,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from yeartwo.sources import files
+from yeartwo.sources import buckets, files
 from yeartwo.sources.literals import local_table
 from yeartwo.sources.schemas import TableSpec
 
@@ -65,9 +65,15 @@ class ChangeLog:
         self._commit(Manifest(version, before.snapshot, parts, [*before.sources, source][-_SOURCES_REMEMBERED:]))
 
     def replace_by_snapshot(self, rows: DataFrame) -> None:
-        """Store ``rows`` as what all batches so far amount to."""
+        """Store ``rows`` as what all batches so far amount to, in buckets if the table has any."""
         before = self.manifest()
-        self._commit(before._replace(snapshot=self._write(rows, before.version), parts=[]))
+        snapshot = self._write(rows, before.version, in_buckets=bool(self.spec.n_buckets))
+        self._commit(before._replace(snapshot=snapshot, parts=[]))
+
+    def read_snapshot(self, path: str) -> DataFrame:
+        if buckets.is_bucketed(self.spark, files.join(self.folder, path)):
+            return buckets.read_bucketed(self.spark, files.join(self.folder, path), self.spec)
+        return self.scan([path]).drop("version")
 
     def read(self) -> DataFrame:
         """The rows of all live parts."""
@@ -80,9 +86,12 @@ class ChangeLog:
         parts = [files.join(self.folder, path) for path in paths]
         return reader.option("basePath", self.folder).parquet(*parts).drop("attempt")
 
-    def _write(self, rows: DataFrame, version: int) -> str:
+    def _write(self, rows: DataFrame, version: int, in_buckets: bool = False) -> str:
         path = f"version={version}/attempt={uuid.uuid4().hex}"
-        self.spec.conform(rows).write.parquet(files.join(self.folder, path))
+        if in_buckets:
+            buckets.write_bucketed(self.spec.conform(rows), files.join(self.folder, path), self.spec)
+        else:
+            self.spec.conform(rows).write.parquet(files.join(self.folder, path))
         return path
 
     def _commit(self, manifest: Manifest) -> None:

@@ -27,7 +27,8 @@ class KeyedTable:
 
     Of a key's rows, the one with the greatest ``recency`` values wins, and then the one written last.
     A table of running totals passes ``combine`` to add a key's rows up instead. ``base`` holds rows
-    that are stored elsewhere and come before all changes.
+    that are stored elsewhere and come before all changes. If they lie in the buckets that ``spec`` names, the
+    current rows do too, before and after compaction.
     """
 
     def __init__(
@@ -50,12 +51,15 @@ class KeyedTable:
         self._log.append(rows, source)
 
     def read(self) -> DataFrame:
-        """The current rows. While the changed keys are few enough to broadcast, no other row is shuffled."""
+        """The current rows. Unchanged ones are not shuffled if they lie in buckets or the changed keys are few."""
         stored = self._log.manifest()
-        rows = self._log.scan([stored.snapshot]) if stored.snapshot else self._base.withColumn("version", F.lit(0))
+        rows = self._log.read_snapshot(stored.snapshot) if stored.snapshot else self._base
         if stored.parts:
             changed = self._log.scan([part.path for part in stored.parts])
-            contested = rows.join(changed, self.key, "left_semi").unionByName(changed)
+            contested = rows.join(changed, self.key, "left_semi").withColumn("version", F.lit(0)).unionByName(changed)
+            if self.spec.n_buckets:
+                # A union keeps a partitioning that both its sides have.
+                contested = contested.repartition(self.spec.n_buckets, self.spec.bucket_by)
             untouched = rows.join(changed, self.key, "left_anti")
             rows = untouched.unionByName(self._combine(contested), allowMissingColumns=True)
         return rows.select(*self.spec.columns)

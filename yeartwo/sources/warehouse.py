@@ -12,6 +12,7 @@ Evaluations do not, since one account can hold a large share of them; their ids
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -105,11 +106,13 @@ class Warehouse:
         return buckets.is_bucketed(self.spark, files.join(self.load_folder, name))
 
     def current_students(self) -> KeyedTable:
-        """The student dimension as a table that takes upserts."""
+        """The student dimension as a table that takes upserts, and keeps the buckets that it was loaded into."""
         self.require(DIM_STUDENT.name)
         folder = self.load_folder
         changes, loaded = files.join(folder, STUDENT_CHANGES.name), read_table(self.spark, folder, DIM_STUDENT)
-        return KeyedTable(self.spark, changes, STUDENT_CHANGES, [DIM_STUDENT.key], RECENCY, base=loaded)
+        n_buckets = buckets.noted_buckets(self.spark, files.join(folder, DIM_STUDENT.name))
+        spec = replace(STUDENT_CHANGES, key=DIM_STUDENT.key, bucket_by=DIM_STUDENT.bucket_by, n_buckets=n_buckets)
+        return KeyedTable(self.spark, changes, spec, [DIM_STUDENT.key], RECENCY, base=loaded)
 
     def arrived_evaluations(self) -> ChangeLog:
         """The responses that were added to the loaded ones."""
