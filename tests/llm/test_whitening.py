@@ -1,14 +1,23 @@
 import math
+from dataclasses import astuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import AnalysisException
 
 from tests.llm.corpora import untouched, with_clashes
 from yeartwo.llm.queries import whitened_embeddings
 from yeartwo.llm.spectra import Block, Spectrum, in_blocks, rank_one_update
-from yeartwo.llm.whitening import fit_whitening, identity_error, whiten
+from yeartwo.llm.whitening import (
+    fit_whitening,
+    identity_error,
+    load_whitening,
+    save_whitening,
+    update_whitening,
+    whiten,
+)
 from yeartwo.sources.literals import local_table
 
 UNUSABLE = [None, [], [1.0, None, 2.0], [math.nan, 0.0, 0.0], [0.0, math.inf, 0.0], [0.0, 0.0, -math.inf], [1.0, 2.0]]
@@ -77,6 +86,24 @@ def test_axes_equal_those_of_the_covariance_far_from_the_origin_and_over_many_ta
     assert identity_error(table(spark, (2 * points).tolist()), model) == pytest.approx(3, abs=0.01)
 
 
+def test_a_saved_model_takes_in_shards_as_if_it_had_been_fitted_to_all(spark, tmp_path):
+    shards = [cloud(seed, n_rows, 6) + 100 * seed for seed, n_rows in enumerate([2, 300, 1, 90])]
+    model = fit_whitening(table(spark, []))
+    for number, vectors in enumerate([*(shard.tolist() for shard in shards), UNUSABLE]):
+        save_whitening(spark, model, path := str(tmp_path / str(number)))
+        stored = load_whitening(spark, path)
+        earlier, model = model, update_whitening(stored, table(spark, vectors), n_axes=number + 1)
+        np.testing.assert_equal(astuple(stored), astuple(earlier))
+
+    points = np.concatenate(shards)
+    variances, axes = np.linalg.eigh(np.cov(points.T, bias=True))
+    assert model.count == 393 and model.explained == pytest.approx(variances[:0:-1] / variances.sum(), rel=1e-9)
+    assert np.abs(model.axes.T @ axes[:, :0:-1]) == pytest.approx(np.eye(5), abs=1e-9)
+    assert identity_error(table(spark, points.tolist()), model) < 1e-9
+    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
+        save_whitening(spark, model, path)
+
+
 def test_unusable_vectors_become_null_repeats_count_and_other_columns_stay(spark):
     points = cloud(4, 30, 3)[[*range(30), 0, 0, 0]]
     rows = with_clashes(table(spark, [*UNUSABLE, *points.tolist()]).selectExpr("*", "1 AS whitened", "2 AS part"))

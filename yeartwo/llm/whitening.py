@@ -5,7 +5,8 @@
 3. A second pass sums the covariance within the leading axes. Its eigenpairs (Rayleigh-Ritz) are the result, free
    of the rounding that the updates gathered.
 
-No vector is shuffled, and only one matrix of dimension squared is collected per pass.
+No vector is shuffled, and only one matrix of dimension squared is collected per pass. A model keeps its whole
+spectrum, so it can be saved and later take in new vectors without the old ones being read again.
 
 A vector is usable if it has the commonest length (the shorter one on a tie), and no null or non-finite entry.
 Others, null and empty ones included, teach nothing and are whitened to null. A repeated row counts again.
@@ -13,13 +14,13 @@ Others, null and empty ones included, teach nothing and are whitened to null. A
 
 import math
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yeartwo.errors import YearTwoError
@@ -45,6 +46,7 @@ class Whitening:
     axes: np.ndarray
     variances: np.ndarray
     total_variance: float
+    spectrum: Spectrum
 
     @property
     def explained(self) -> np.ndarray:
@@ -71,16 +73,62 @@ def fit_whitening(
     """
     dimension = _dimension(rows, vector)
     if not dimension:
-        return Whitening(0, np.zeros(0), np.zeros((0, 0)), np.zeros(0), 0.0)
+        return Whitening(0, np.zeros(0), np.zeros((0, 0)), np.zeros(0), 0.0, Spectrum.empty(0))
+    vectors = _vectors(rows, vector, dimension)
+    return _refined(vectors, _spectrum(vectors, dimension, block_rows), n_axes or dimension)
 
-    def spectrum_of(batches: Iterator[np.ndarray]) -> np.ndarray:
-        return reduce(Spectrum.add, in_blocks(batches, block_rows), Spectrum.empty(dimension)).flat()
 
-    def combine(parts: Iterator[np.ndarray]) -> np.ndarray:
-        return reduce(Spectrum.merge, map(Spectrum.from_flat, parts)).flat()
+def update_whitening(
+    model: Whitening,
+    rows: DataFrame,
+    vector: str = "embedding",
+    n_axes: int | None = None,
+    block_rows: int = BLOCK_ROWS,
+) -> Whitening:
+    """What ``fit_whitening`` gives on the model's vectors and ``rows`` together, from one pass over ``rows`` alone.
 
-    vectors = _vectors(rows, vector, dimension)
-    return _refined(vectors, Spectrum.from_flat(_summarise(vectors, spectrum_of, combine)), n_axes or dimension)
+    Only vectors of the model's length are usable. The earlier vectors are not read, so the axes are not refined, and
+    keep the rounding of the updates. All axes move a little: whiten vectors that are to be compared with one model.
+    """
+    if not model.count:
+        return fit_whitening(rows, vector, n_axes, block_rows)
+    dimension = len(model.mean)
+    added = _spectrum(_vectors(rows, vector, dimension), dimension, block_rows)
+    spectrum = replace(model.spectrum).merge(added) if added.count else model.spectrum
+    variances = spectrum.values / spectrum.count
+    whole = Whitening(spectrum.count, spectrum.mean, spectrum.vectors, variances, float(variances.sum()), spectrum)
+    return _leading(whole, n_axes or dimension)
+
+
+def save_whitening(spark: SparkSession, model: Whitening, path: str) -> None:
+    """Store a model in a new Parquet folder, with one row per vector of each of its parts."""
+    parts = {
+        "totals": [[model.count, model.total_variance]],
+        "means": [model.mean, model.spectrum.mean],
+        "axes": [model.variances, *model.axes.T],
+        "spectrum": [model.spectrum.values, *model.spectrum.vectors.T],
+    }
+    rows = [
+        {"part": part, "place": place, "numbers": np.asarray(numbers, float)}
+        for part, vectors in parts.items()
+        for place, numbers in enumerate(vectors)
+    ]
+    spark.createDataFrame(pa.Table.from_pylist(rows)).write.parquet(path)
+
+
+def load_whitening(spark: SparkSession, path: str) -> Whitening:
+    """The model that ``save_whitening`` stored, to the last bit."""
+    stored = spark.read.parquet(path).toArrow().to_pandas().sort_values("place")
+    parts = {part: list(rows.numbers) for part, rows in stored.groupby("part")}
+    [(count, total_variance)], (mean, spectrum_mean) = parts["totals"], parts["means"]
+
+    def eigenpairs(part: str) -> tuple[np.ndarray, np.ndarray]:
+        values, *vectors = parts[part]
+        return values, np.reshape(vectors, (len(values), len(mean))).T
+
+    variances, axes = eigenpairs("axes")
+    spectrum = Spectrum(int(count), spectrum_mean, *eigenpairs("spectrum"))
+    return Whitening(int(count), mean, axes, variances, float(total_variance), spectrum)
 
 
 def whiten(rows: DataFrame, model: Whitening, vector: str = "embedding", name: str = "whitened") -> DataFrame:
@@ -109,15 +157,31 @@ def identity_error(rows: DataFrame, model: Whitening, vector: str = "embedding")
     return 0.0 if moments is None else float(np.abs(moments[1] - np.eye(len(model.variances))).max(initial=0))
 
 
+def _spectrum(vectors: DataFrame, dimension: int, block_rows: int) -> Spectrum:
+    def of_task(batches: Iterator[np.ndarray]) -> np.ndarray:
+        return reduce(Spectrum.add, in_blocks(batches, block_rows), Spectrum.empty(dimension)).flat()
+
+    def combine(parts: Iterator[np.ndarray]) -> np.ndarray:
+        return reduce(Spectrum.merge, map(Spectrum.from_flat, parts)).flat()
+
+    flat = _summarise(vectors, of_task, combine)
+    return Spectrum.empty(dimension) if flat is None else Spectrum.from_flat(flat)
+
+
 def _refined(vectors: DataFrame, spectrum: Spectrum, n_axes: int) -> Whitening:
     basis = spectrum.vectors[:, ::-1][:, : n_axes + _SPARE_AXES]
     mean, covariance, total_variance = _moments(vectors, spectrum.mean, basis)
     variances, turn = np.linalg.eigh(covariance)
-    rounding = max(_LEAST_VARIANCE * variances[-1], np.finfo(float).eps ** 2 * (mean @ mean))
-    kept = np.flatnonzero(variances > rounding)[::-1][:n_axes]
-    axes = basis @ turn[:, kept]
+    return _leading(Whitening(spectrum.count, mean, basis @ turn, variances, total_variance, spectrum), n_axes)
+
+
+def _leading(rising: Whitening, n_axes: int) -> Whitening:
+    """Of axes in rising order, the last that have any variance, in the order and with the signs of a model."""
+    rounding = max(_LEAST_VARIANCE * rising.variances[-1], np.finfo(float).eps ** 2 * (rising.mean @ rising.mean))
+    kept = np.flatnonzero(rising.variances > rounding)[::-1][:n_axes]
+    axes = rising.axes[:, kept]
     axes *= np.sign(axes[np.abs(axes).argmax(axis=0), np.arange(len(kept))])
-    return Whitening(spectrum.count, mean, axes, variances[kept], total_variance)
+    return replace(rising, axes=axes, variances=rising.variances[kept])
 
 
 def _moments(vectors: DataFrame, centre: np.ndarray, basis: np.ndarray) -> tuple[np.ndarray, np.ndarray, float] | None:
