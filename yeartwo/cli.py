@@ -21,6 +21,7 @@ from yeartwo.jobs import (
     publish,
     refresh,
     reports,
+    revisions,
     text,
     train,
     updates,
@@ -77,11 +78,21 @@ def _lexicon(spark: SparkSession, args: Namespace) -> DataFrame | None:
 
 def _load(spark: SparkSession, args: Namespace) -> None:
     """Validate a delivery of CSV files and replace the warehouse with it."""
-    report = load.load(spark, args.delivery, args.warehouse, _lexicon(spark, args), args.buckets)
+    report = load.load(spark, args.delivery, args.warehouse, _lexicon(spark, args), args.buckets, args.max_loss)
     _present(report.to_table(spark))
     report.raise_if_rejected()
 
 
+def _load_changes(spark: SparkSession, args: Namespace) -> None:
+    """List the students and programs whose rows the current load added, removed or changed."""
+    _present(revisions.changes_since_last_load(spark, args.warehouse), "load_changes", args.output)
+
+
+def _undo_load(spark: SparkSession, args: Namespace) -> None:
+    """Put the load that the current one replaced back in force."""
+    print(f"{Warehouse(spark, args.warehouse).roll_back().load_id} is in force")
+
+
 def _inspect(spark: SparkSession, args: Namespace) -> None:
     """List every malformed record of a delivery with its file and line, without loading anything."""
     _present(inspection.inspect(spark, args.delivery, args.output))
@@ -275,6 +286,9 @@ def build_parser() -> ArgumentParser:
     sub = command("load", _load, "delivery", "warehouse")
     _add_lexicon(sub)
     sub.add_argument("--buckets", type=int, help="buckets for the student tables; by default their size decides")
+    sub.add_argument("--max-loss", type=float, help="refuse if a table would lose more than this share of its students")
+    command("load-changes", _load_changes, "warehouse", may_write=True)
+    command("undo-load", _undo_load, "warehouse")
     command("inspect", _inspect, "delivery", "output")
     command("reports", _reports, "warehouse", may_write=True).add_argument("names", nargs="*")
     command("sql", _sql, "warehouse", "statement", may_write=True)

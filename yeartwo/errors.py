@@ -26,4 +26,4 @@ class ColumnError(YearTwoError):
 
 
 class RejectedLoadError(YearTwoError):
-    """A delivery is malformed, breaks a key or lacks a required value, so nothing was loaded."""
+    """A delivery is malformed, breaks a key, lacks a required value or loses too much, so nothing was loaded."""

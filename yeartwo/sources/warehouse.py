@@ -2,8 +2,8 @@
 
 Each load has a folder of its own, with one Parquet folder per table, its lexicon, and the changes that have
 arrived since. A state file names the current load. Switching that file replaces everything at once, so a load
-that fails or is refused leaves the last one readable, and a good one starts clean. Earlier loads are never read
-again; expiring them is left to the storage's own policy.
+that fails or is refused leaves the last one readable, and a good one starts clean. Each load names the one that it
+replaced, so the two can be compared or the switch undone; expiring earlier loads is left to the storage's own policy.
 
 Students, term rows and outcomes lie in the same buckets by student, so the views that join them shuffle nothing.
 Evaluations do not, since one account can hold a large share of them; their ids have an index instead.
@@ -33,6 +33,7 @@ from yeartwo.sources.schemas import (
 )
 
 _STATE_FILE = "_load_state"
+_REPLACED_FILE = "_replaced_load"
 _ARRIVED_EVALUATIONS = "arrived_evaluations"
 _EVALUATION_IDS = "evaluation_ids"
 _STORED = STAR | {SENTIMENT_LEXICON.name: SENTIMENT_LEXICON}
@@ -80,8 +81,29 @@ class Warehouse:
         staged = Warehouse(self.spark, self.folder, f"load-{uuid.uuid4().hex}")
         with files.undone_on_error(self.spark, staged.load_folder):
             yield staged
+            if replaced := files.read_note(self.spark, self._state_file):
+                files.write_note(self.spark, files.join(staged.load_folder, _REPLACED_FILE), replaced)
         files.write_note(self.spark, self._state_file, staged.load_id)
 
+    def previous(self) -> "Warehouse":
+        """The load that this one replaced, unless some of its tables have expired."""
+        replaced = files.read_note(self.spark, files.join(self.load_folder, _REPLACED_FILE))
+        if replaced is None:
+            raise MissingInputError(["an earlier load"], self.folder)
+        earlier = Warehouse(self.spark, self.folder, replaced)
+        if expired := [name for name in STAR if not earlier.has(name)]:
+            raise MissingInputError(expired, earlier.load_folder)
+        return earlier
+
+    def roll_back(self) -> "Warehouse":
+        """Make the previous load current again, as it was when it was replaced. Nothing is removed.
+
+        Updates and responses that have arrived since stay with the load that took them in, and must be sent again.
+        """
+        earlier = self.previous()
+        files.write_note(self.spark, self._state_file, earlier.load_id)
+        return earlier
+
     def has(self, name: str) -> bool:
         is_stored = files.exists(self.spark, files.join(self.load_folder, name))
         return is_stored or (name == FACT_COURSE_EVALUATION.name and bool(self.arrived_evaluations().manifest().parts))
