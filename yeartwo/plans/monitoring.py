@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 
 from yeartwo.functions.numeric import logistic, round_half_even
 from yeartwo.ml.calibration import calibration_table
+from yeartwo.ml.disparities import explain_gaps
 from yeartwo.ml.features import NUMERIC_FEATURES, FeatureSpec
 from yeartwo.ml.trees import TreeEnsemble
 from yeartwo.operators import evaluation, fairness
 from yeartwo.operators.distributions import drift
 from yeartwo.operators.scoring import RISK_DIGITS
-from yeartwo.plans.risk import with_scorecard
+from yeartwo.plans.risk import ACTUAL_OUTCOME, risk_scores, saved_trees, with_scorecard
 from yeartwo.plans.views import enrolled_students, students_with_outcomes
 from yeartwo.sources.results import METRICS
 from yeartwo.sources.schemas import GIVEN_SCORE, OUTCOME, PROTECTED_ATTRIBUTES
@@ -65,6 +66,25 @@ def fairness_intervals(spark: SparkSession, folder: str) -> DataFrame:
     return fairness.audit_intervals(students, PROTECTED_ATTRIBUTES, OUTCOME, GIVEN_SCORE)
 
 
+def fairness_gaps(spark: SparkSession, folder: str, results: str | None = None) -> DataFrame:
+    """Each protected group's gaps to the largest group, with limits, and whether they are more than chance.
+
+    With ``results``, the trained model's stored scores are judged, without the students that it learned from.
+    """
+    if results is None:
+        students = students_with_outcomes(Tables(spark, folder))
+        return fairness.audit_gaps(students, PROTECTED_ATTRIBUTES, OUTCOME, GIVEN_SCORE)
+    scores = risk_scores(spark, folder, results)
+    holdout = scores.where("split = 'test'") if "split" in scores.columns else scores
+    return fairness.audit_gaps(holdout, PROTECTED_ATTRIBUTES, ACTUAL_OUTCOME, "retention_probability")
+
+
+def gap_attributions(spark: SparkSession, folder: str, results: str | None = None) -> DataFrame:
+    """The features through which the saved trees score each protected group above or below the other students."""
+    tables = Tables(spark, folder)
+    return explain_gaps(enrolled_students(tables), saved_trees(tables, results), FeatureSpec(), PROTECTED_ATTRIBUTES)
+
+
 def parity_gaps_by_cohort(spark: SparkSession, folder: str) -> DataFrame:
     """Per cohort and protected attribute, the widest gaps between groups in selection and error rates."""
     students = students_with_outcomes(Tables(spark, folder))

@@ -1,7 +1,7 @@
 """The score monitors, stated in DuckDB SQL over the input tables. ROC area comes from rank sums."""
 
 from yeartwo.ml.features import NUMERIC_FEATURES
-from yeartwo.plans.risk_sql import RETENTION_SCORECARD, SAVED_MODEL_SCORES, to_even
+from yeartwo.plans.risk_sql import FEATURE_ATTRIBUTIONS, RETENTION_SCORECARD, SAVED_MODEL_SCORES, to_even
 from yeartwo.plans.views_sql import ENROLLED_STUDENTS, STUDENTS_WITH_OUTCOMES
 
 _SCORED = """
@@ -104,6 +104,63 @@ FAIRNESS_INTERVALS = f"""
     FROM rates
 """
 
+# DuckDB has no normal quantile. The widened one is found by Newton's steps on the series of the normal distribution.
+FAIRNESS_GAPS = f"""
+    WITH RECURSIVE intervals AS MATERIALIZED ({FAIRNESS_INTERVALS}),
+    largest AS (
+        SELECT attribute, first(group_value ORDER BY n DESC, group_value) AS group_value FROM intervals GROUP BY ALL
+    ), pairs AS MATERIALIZED (
+        SELECT attribute, own.group_value, other.group_value AS compared_with, measure, own.n,
+               own.estimate AS r, nullif(own.n, 0) AS m, other.estimate AS s, nullif(other.n, 0) AS k,
+               if(m + k > 0, r - s, NULL) AS gap, sqrt(own.std_error ** 2 + other.std_error ** 2) AS gap_error
+        FROM intervals AS own
+        JOIN (FROM intervals SEMI JOIN largest USING (attribute, group_value)) AS other USING (attribute, measure)
+        WHERE own.group_value <> other.group_value
+    ), newton(step, z) AS (
+        SELECT 0, 1.959964::DOUBLE
+        UNION ALL
+        SELECT step + 1, z + (0.5 - 0.025 / (SELECT greatest(count(*), 1) FROM pairs)) * sqrt(2 * pi() * exp(z * z))
+               - list_sum([z ** (2 * i + 1) * 2 ** i * gamma(i + 1) / gamma(2 * i + 2) FOR i IN range(80)])
+        FROM newton WHERE step < 30
+    ), limits AS (
+        SELECT *, (2 * m * r + z * z) / (2 * (m + z * z)) - r AS own_shift,
+               (2 * k * s + z * z) / (2 * (k + z * z)) - s AS other_shift,
+               z * sqrt(z * z + 4 * m * r * (1 - r)) / (2 * (m + z * z)) AS own_reach,
+               z * sqrt(z * z + 4 * k * s * (1 - s)) / (2 * (k + z * z)) AS other_reach,
+               gap - if(measure = 'roc_auc', z * gap_error,
+                        sqrt((own_reach - own_shift) ** 2 + (other_reach + other_shift) ** 2)) AS low,
+               gap + if(measure = 'roc_auc', z * gap_error,
+                        sqrt((own_reach + own_shift) ** 2 + (other_reach - other_shift) ** 2)) AS high
+        FROM (SELECT *, unnest((SELECT list(z) FROM newton WHERE step IN (0, 30))) AS z FROM pairs)
+    )
+    SELECT attribute, group_value, compared_with, measure, n, gap,
+           max(if(low < -1, -1, low)) AS ci_low, min(if(high > 1, 1, high)) AS ci_high,
+           coalesce(min(low) > 0 OR max(high) < 0, false) AS stands_out
+    FROM limits GROUP BY ALL
+"""
+
+GAP_ATTRIBUTIONS = f"""
+    WITH explained AS MATERIALIZED (
+        UNPIVOT (
+            SELECT feature, attribution, gender, race_ethnicity, first_generation, pell_eligible
+            FROM ({FEATURE_ATTRIBUTIONS}) JOIN students USING (student_id)
+        )
+        ON gender, race_ethnicity, first_generation, pell_eligible INTO NAME attribute VALUE own_value
+    ), sides AS (
+        SELECT *, own_value = group_value AS is_member
+        FROM explained JOIN (SELECT DISTINCT attribute, own_value AS group_value FROM explained) USING (attribute)
+    )
+    SELECT *, sum(gap) OVER (PARTITION BY attribute, group_value) AS margin_gap
+    FROM (
+        SELECT attribute, group_value, feature, count(*) FILTER (is_member) AS n,
+               count(*) FILTER (NOT is_member) AS n_others, avg(attribution) FILTER (is_member) AS mean_attribution,
+               mean_attribution - avg(attribution) FILTER (NOT is_member) AS gap,
+               sqrt(var_samp(attribution) FILTER (is_member) / n
+                    + var_samp(attribution) FILTER (NOT is_member) / n_others) AS std_error
+        FROM sides GROUP BY attribute, group_value, feature HAVING least(n, n_others) >= 30
+    )
+"""
+
 PARITY_GAPS_BY_COHORT = f"""
     SELECT cohort_year, attribute, count(*) AS n_groups, max(selected) - min(selected) AS selection_gap,
            max(fnr) - min(fnr) AS fnr_gap, max(fpr) - min(fpr) AS fpr_gap
