@@ -1,6 +1,7 @@
 """Working through Arrow batches of text inside a task, in bounded memory."""
 
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from itertools import pairwise
 from typing import TypeVar
 
@@ -12,11 +13,28 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _CHUNK_BYTES = 1 << 19
 _LONG_SPAN_BYTES = 48
 _LOW_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
 
 
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Have the actions inside the block hand rows to Python 8 MB at a time. A session's own setting stands.
+
+    A batch is held outside the heap, by the JVM and again by the worker, so Spark's memory limits do not count it.
+    """
+    is_unset = spark.conf.get(_BATCH_SETTING, None) is None
+    if is_unset:
+        spark.conf.set(_BATCH_SETTING, "8m")
+    try:
+        yield
+    finally:
+        if is_unset:
+            spark.conf.unset(_BATCH_SETTING)
+
+
 def per_worker(spark: SparkSession, build: Callable[..., T], *arguments: object) -> Callable[[], T]:
     """Broadcast plain data, and return a function by which tasks get ``build(*arguments)``.
 

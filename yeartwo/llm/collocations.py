@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from yeartwo.llm import bloom
-from yeartwo.llm.batches import gathered, hash_spans, scramble, utf8_chunks
+from yeartwo.llm.batches import gathered, hash_spans, scramble, small_batches, utf8_chunks
 from yeartwo.llm.frames import fill_forward, first_per_group
 from yeartwo.llm.frequent_items import maybe_frequent
 from yeartwo.llm.language import UNDETERMINED
@@ -57,7 +57,8 @@ def mine_collocations(
 
     With ``top``, only so many of each language, with their ``rank``: by score, then count, then the phrase's bytes.
     """
-    counts = checkpoint(frequent_ngrams(docs, phrases, text, lang))
+    with small_batches(docs.sparkSession):
+        counts = checkpoint(frequent_ngrams(docs, phrases, text, lang))
     found = score_phrases(counts, phrases).where(~F.col("absorbed")).drop("absorbed")
     order = [F.desc("score"), F.desc("count"), F.col("phrase")]
     return found if top is None else first_per_group(found, "lang", order, top, spread_by="phrase")
