@@ -77,9 +77,11 @@ def test_a_short_delivery_is_refused_or_else_shown_and_taken_back(spark, small,
     assert load(spark, whole, folder, max_loss=0).accepted
     original = warehouse.load_id
 
-    assert main(["load", short, folder, "--max-loss", "0.1"]) == 1
     lost = sorted_rows(outcomes.where("cohort_year <= 2020").select("student_id"))
-    assert f"leave: fact_retention ({len(lost)} of {outcomes.count()})." in capsys.readouterr().err
+    for command, target in [("load", folder), ("refresh", str(tmp_path))]:
+        assert main([command, short, target, "--max-loss", "0.1"]) == 1
+        assert f"leave: fact_retention ({len(lost)} of {outcomes.count()})." in capsys.readouterr().err
+    assert main(["load", short, folder, "--max-loss", "10"]) == 1
     assert [path.name for path in (tmp_path / "warehouse").glob("load-*")] == [original] == [warehouse.load_id]
 
     assert main(["load", short, folder]) == main(["load-changes", folder, "--output", str(tmp_path)]) == 0

@@ -177,7 +177,7 @@ def _export(spark: SparkSession, args: Namespace) -> None:
 
 def _refresh(spark: SparkSession, args: Namespace) -> None:
     """Run load, train, text and export in turn, or a part of them."""
-    site = refresh.Refresh(spark, args.delivery, args.output, lexicon=_lexicon(spark, args))
+    site = refresh.Refresh(spark, args.delivery, args.output, lexicon=_lexicon(spark, args), max_loss=args.max_loss)
     site.run(args.start_at, args.stop_after)
 
 
@@ -268,6 +268,11 @@ def _add_lexicon(parser: ArgumentParser) -> None:
     either.add_argument("--starter-lexicon", action="store_true", help="score sentiment with the small built-in list")
 
 
+def _add_load_options(parser: ArgumentParser) -> None:
+    _add_lexicon(parser)
+    parser.add_argument("--max-loss", type=float, help="the share of its students or programs that a table may lose")
+
+
 def build_parser() -> ArgumentParser:
     parser = ArgumentParser(prog="yeartwo", description="First-year student retention analytics on Spark.")
     parser.add_argument("--master", help="Spark master, unless spark-submit sets it")
@@ -284,9 +289,8 @@ def build_parser() -> ArgumentParser:
         return sub
 
     sub = command("load", _load, "delivery", "warehouse")
-    _add_lexicon(sub)
+    _add_load_options(sub)
     sub.add_argument("--buckets", type=int, help="buckets for the student tables; by default their size decides")
-    sub.add_argument("--max-loss", type=float, help="refuse if a table would lose more than this share of its students")
     command("load-changes", _load_changes, "warehouse", may_write=True)
     command("undo-load", _undo_load, "warehouse")
     command("inspect", _inspect, "delivery", "output")
@@ -313,7 +317,7 @@ def build_parser() -> ArgumentParser:
     sub = command("refresh", _refresh, "delivery", "output")
     sub.add_argument("--start-at", choices=refresh.STAGES, default=refresh.STAGES[0])
     sub.add_argument("--stop-after", choices=refresh.STAGES, default=refresh.STAGES[-1])
-    _add_lexicon(sub)
+    _add_load_options(sub)
     command("runs", _runs, "results")
     command("changes", _changes, "results", may_write=True)
     command("roll-back", _roll_back, "results").add_argument("stage", choices=RESULT_STAGES)
