@@ -6,8 +6,9 @@ large for the JVM to compile, and run many times slower.
 
 import sys
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -30,6 +31,8 @@ LEAF = "leaf"
 MAX_DEPTH = 8
 MAX_NODES = 1_000_000
 
+_BYTES_OF_TURNS = 1 << 24
+
 
 class Node(NamedTuple):
     feature: str
@@ -76,10 +79,10 @@ class TreeEnsemble:
 
         @F.arrow_udf("double")
         def tree_margin(inputs: pa.Array) -> pa.Array:
-            values = encoder.encode(inputs)
+            goes_left = turns(encoder.encode(inputs), len(inputs))
             total = np.zeros(len(inputs))
             for tree in trees:
-                total += _leaf_values(tree, values)
+                total += _leaf_values(tree, goes_left)
             return pa.array(total)
 
         # So marked, it is not run a second time for a filter on its result.
@@ -109,7 +112,17 @@ def batch_encoder(spec: FeatureSpec, features: Sequence[str]) -> BatchEncoder:
     return BatchEncoder(numeric, spec.categorical, indicators)
 
 
-def _leaf_values(tree: Tree, values: Mapping[str, np.ndarray]) -> np.ndarray:
+def turns(values: Mapping[str, np.ndarray], n_rows: int) -> Callable[[Node], np.ndarray]:
+    """For a split, 1 where a row of the batch goes left, else 0. Trees share most splits, so answers are kept."""
+
+    @lru_cache(_BYTES_OF_TURNS // max(n_rows, 1))
+    def at_split(feature: str, threshold: float, missing_left: bool) -> np.ndarray:
+        return Node(feature, threshold, missing_left, 0.0, 0).sends_left(values[feature]).view(np.uint8)
+
+    return lambda node: at_split(node.feature, node.threshold, node.missing_left)
+
+
+def _leaf_values(tree: Tree, goes_left: Callable[[Node], np.ndarray]) -> np.ndarray:
     worth, as_number = [], np.min_scalar_type(len(tree)).type
 
     def leaf_reached(slot: int) -> np.ndarray:
@@ -119,7 +132,7 @@ def _leaf_values(tree: Tree, values: Mapping[str, np.ndarray]) -> np.ndarray:
             return as_number(len(worth) - 1)
         # Leaves are numbered from the right, so the greater number is the left one's if it applies.
         right, left = leaf_reached(2 * slot + 1), leaf_reached(2 * slot)
-        return np.maximum(right, left * node.sends_left(values[node.feature]))
+        return np.maximum(right, left * goes_left(node))
 
     reached = leaf_reached(1)
-    return np.take(worth, reached)
+    return np.take(worth, reached, mode="wrap")
