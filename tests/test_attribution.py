@@ -5,13 +5,14 @@ import random
 import tracemalloc
 from itertools import combinations
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
 from tests.support import assert_same_rows, executed_plan, sorted_rows
 from yeartwo.errors import ColumnError
 from yeartwo.ml import attribution as explaining
-from yeartwo.ml.attribution import attributions, base_value, importance, main_reasons
+from yeartwo.ml.attribution import _explainer, attributions, base_value, importance, main_reasons
 from yeartwo.ml.features import FeatureSpec
 from yeartwo.ml.trees import LEAF, Node, TreeEnsemble
 from yeartwo.sources.literals import local_table
@@ -121,3 +122,12 @@ def test_saved_trees_may_not_split_on_a_protected_attribute(spark):
     leaf = Node(LEAF, 0.0, False, 0.0, 1)
     with pytest.raises(ColumnError, match="gender"):
         TreeEnsemble([{1: Node("gender", 0.5, True, 0.0, 2), 2: leaf, 3: leaf}]).margin(FeatureSpec())
+
+
+def test_a_split_that_trees_share_is_decided_once_while_explaining(monkeypatch):
+    tree = {1: Node("a", 2.0, True, 0.0, 4), 2: Node(LEAF, 0.0, False, 1.0, 1), 3: Node(LEAF, 0.0, False, 5.0, 3)}
+    explainer, decided = _explainer(TreeEnsemble([tree] * 5), FeatureSpec(("a",), "kind")), []
+    sends_left = Node.sends_left
+    monkeypatch.setattr(Node, "sends_left", lambda node, values: decided.append(node) or sends_left(node, values))
+    explained = explainer.explain(pa.array([{"a": 1.0, "kind": "x"}, {"a": 3.0, "kind": "x"}]))
+    assert np.allclose(explained, [[-15, 5]]) and len(decided) == 1
