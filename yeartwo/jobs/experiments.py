@@ -5,7 +5,7 @@ from dataclasses import replace
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -57,15 +57,18 @@ def tune(
     table = three_way_split(modeling_table(spark, warehouse), spec.label, spec.key, seed=settings.seed)
     learner = CalibratedBoosting(spec, settings, fold_column="fold")
     squared_error = (F.col("probability") - F.col(spec.label)) ** 2
+    candidates = sorted(set(candidates))
+    overrides = [{learner.n_trees: n_trees, learner.max_depth: max_depth} for n_trees, max_depth in candidates]
+    fits = learner.fitMultiple(table.where("split = 'train'"), overrides)
 
-    def attempt(n_trees: int, max_depth: int) -> _Trial:
-        overrides = {learner.n_trees: n_trees, learner.max_depth: max_depth}
-        model = Pipeline(stages=[learner]).fit(table.where("split = 'train'"), overrides)
+    def attempt() -> _Trial:
+        number, stage = next(fits)
+        model = PipelineModel([stage])
         [brier] = model.transform(table.where("split = 'validation'")).agg(F.avg(squared_error)).first()
-        return _Trial(n_trees, max_depth, model, brier)
+        return _Trial(*candidates[number], model, brier)
 
-    attempts = [partial(attempt, *candidate) for candidate in sorted(set(candidates))]
-    trials = run_concurrently(spark, attempts, FITS_AT_ONCE)
+    trials = run_concurrently(spark, [attempt] * len(candidates), FITS_AT_ONCE)
+    trials.sort(key=lambda trial: (trial.n_trees, trial.max_depth))
     best = min(trials, key=lambda trial: trial.brier or 0)
     reloaded = PipelineModel.load(publish_model(spark, best.model, model_folder))
 
