@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from yeartwo.functions.numeric import logistic
-from yeartwo.ml.boosting import FITS_AT_ONCE, BoostingSettings, fit_boosted
+from yeartwo.ml.boosting import FITS_AT_ONCE, BoostingSettings, grow_trees, training_rows
 from yeartwo.ml.features import FeatureSpec
 from yeartwo.operators.evaluation import binary_metrics
 from yeartwo.operators.joins import stack
@@ -29,7 +29,7 @@ def backtest(rows: DataFrame, period: str, spec: FeatureSpec, settings: Boosting
     columns = [spec.key, period, spec.label]
 
     def replay(value: object, train_n: int) -> DataFrame:
-        _, trees = fit_boosted(rows.where(F.col(period) < value), spec, settings)
+        trees = grow_trees(training_rows(rows.where(F.col(period) < value), spec, settings), settings)
         probability = logistic(trees.margin(spec)).alias("probability")
         return rows.where(F.col(period) == value).select(*columns, F.lit(train_n).alias("train_n"), probability)
 
